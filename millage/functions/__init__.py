@@ -9,3 +9,12 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """Accept a column or its name, as Spark's own functions do."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def computed_once(value: Column) -> Column:
+    """Keep a costly column from being evaluated again by every filter or join that mentions it.
+
+    Spark pushes such conditions below a projection by copying the expression into them. It cannot
+    push them below a generator, so the value is passed through one that yields exactly one row.
+    """
+    return F.explode(F.array(value))

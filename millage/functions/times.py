@@ -37,3 +37,8 @@ def time_slot(timestamp: ColumnOrName, length: timedelta) -> Column:
 def utc_date(timestamp: ColumnOrName) -> Column:
     """The calendar day of an instant in UTC."""
     return F.date_from_unix_date(time_slot(timestamp, timedelta(days=1)).cast("int"))
+
+
+def year_number(year: ColumnOrName) -> Column:
+    """A year that is written as four digits, as a number; otherwise null."""
+    return F.regexp_extract(year, r"\A[0-9]{4}\z", 0).try_cast("int")

@@ -8,6 +8,21 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millage.sources.scratch import checkpoint
+
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Store and measure a join side, and have it broadcast only if it is small.
+
+    Adaptive execution would find this out too, but only after shuffling the large side as well.
+    """
+    table = checkpoint(table)
+    # A row's JSON text, names included, is a fair stand-in for its size in a hash table.
+    size = table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table.hint("merge")
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``table`` to ``rows`` where one key may hold most of ``rows``. Null matches null.

@@ -33,12 +33,14 @@ _BEFORE_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _COMBINE = {"sum": "coalesce({0} + {1}, {0}, {1})", "min": "least({0}, {1})", "max": "greatest({0}, {1})"}
 
 
-def with_slice(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows by task-sized slice, so that a later slice holds only later rows.
+def with_slice(df: DataFrame, order: Sequence[str], name: str, slices: int | None = None) -> DataFrame:
+    """Number the rows by slice, so that a later slice holds only later rows.
 
-    The borders come from a sample, so the result is stored: a retry must not draw new ones.
+    Unless told how many to make, Spark sizes the slices like any shuffle's partitions. Their borders
+    come from a sample, so the result is stored: each step that reads it must see the same ones.
     """
-    return checkpoint(df.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
+    ranged = df.repartitionByRange(slices, *order) if slices else df.repartitionByRange(*order)
+    return checkpoint(ranged.withColumn(name, F.spark_partition_id()))
 
 
 def with_running(df: DataFrame, by: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
@@ -23,6 +23,7 @@ from millage.sources.scratch import output_folder
 
 DEFAULT_NAMESPACE = "millage"
 EXPIRY_PROPERTY = "expires_at"
+RUN_PROPERTY = "run"
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,10 @@ class StoredTable:
         self.spark = spark
         self.folder = folder
 
+    def exists(self) -> bool:
+        """Whether any version has been written."""
+        return self._manifest_file(1).exists()
+
     def manifest(self) -> Manifest | None:
         """The current version, or None if the table has never been written."""
         # Versions are numbered without gaps, so the last is found by doubling and then bisecting.
@@ -105,13 +110,22 @@ class Warehouse:
         """The table of that name, which need not exist yet."""
         return StoredTable(self.spark, self.path(name))
 
-    def replace(self, name: str, df: DataFrame, expires_at: datetime | None = None, **properties: str) -> DataFrame:
-        """Create or replace a table, record its expiry with it and return the stored rows."""
-        if expires_at:
-            properties[EXPIRY_PROPERTY] = expires_at.isoformat()
-        self.table(name).replace(df, properties)
+    def replace(self, name: str, df: DataFrame, expires_at: datetime | None = None, run: str | None = None) -> DataFrame:
+        """Create or replace a table, record its expiry and its run with it, and return the stored rows."""
+        properties = {EXPIRY_PROPERTY: expires_at and expires_at.isoformat(), RUN_PROPERTY: run}
+        self.table(name).replace(df, {key: value for key, value in properties.items() if value})
         return self.register(name)
 
+    def replace_once(self, name: str, compute: Callable[[], DataFrame], run: str, expires_at: datetime) -> DataFrame:
+        """Like ``replace``, but a restarted ``run`` keeps the table that it wrote before it stopped."""
+        if self.written_by(name) == run:
+            return self.register(name)
+        return self.replace(name, compute(), expires_at, run)
+
+    def written_by(self, name: str) -> str | None:
+        """The run that wrote a table's current version, if it gave its name."""
+        return self.table(name).properties().get(RUN_PROPERTY)
+
     def expires_at(self, name: str) -> datetime:
         """The expiry recorded with a table."""
         return datetime.fromisoformat(self.table(name).properties()[EXPIRY_PROPERTY])
