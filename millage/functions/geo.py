@@ -1,4 +1,4 @@
-"""Points, bounds, distances and web-map tiles."""
+"""Points, bounds and web-map tiles."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from millage.functions import ColumnOrName, as_column
 
 EARTH_RADIUS_M = 6371008.8
+MAX_DISTANCE_M = math.ceil(math.pi * EARTH_RADIUS_M)
 
 
 @dataclass(frozen=True)
@@ -38,17 +39,6 @@ def point(longitude: ColumnOrName, latitude: ColumnOrName) -> Column:
     return F.when(lon.isNotNull() & lat.isNotNull(), F.struct(lon.alias("lon"), lat.alias("lat")))
 
 
-def distance_m(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
-    """The great-circle distance between two points, given by column names, in whole metres."""
-    haversine = (
-        f"pow(sin(radians({lat2} - {lat1}) / 2), 2)"
-        f" + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2)"
-    )
-    # Rounding can push the haversine of opposite points just above 1, where asin is undefined.
-    half_angle = f"nanvl(asin(sqrt(abs({haversine}))), pi() / 2)"
-    return F.expr(f"floor({2 * EARTH_RADIUS_M}D * {half_angle} + 0.5D)")
-
-
 def cartesian(latitude: str, longitude: str) -> list[Column]:
     """Columns ``x``, ``y`` and ``z``: a point's place in space, in metres from the earth's centre.
 

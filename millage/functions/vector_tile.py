@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import struct
+from collections.abc import Iterable
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,23 +37,34 @@ def encode_points(points: ColumnOrName, layer: str) -> Column:
 
     @F.arrow_udf("binary")
     def encode(tiles: pa.Array) -> pa.Array:
-        return pa.array([_tile(tile.values.to_pylist(), layer) for tile in tiles], pa.binary())
+        points = tiles.flatten()
+        fields = {field.name: _as_list(points.field(field.name)) for field in points.type}
+        keys = [name for name in fields if name not in ("x", "y")]
+        rows = zip(*(fields[name] for name in ("x", "y", *keys)), strict=True)
+        sizes = _as_list(tiles.value_lengths())
+        return pa.array([_tile(layer, keys, islice(rows, size)) for size in sizes], pa.binary())
 
     return encode(points)
 
 
-def _tile(points: list[dict], name: str) -> bytes:
-    keys: dict[str, int] = {}
+def _as_list(values: pa.Array) -> list:
+    # Many times faster than ``to_pylist``.
+    return np.where(values.is_valid(), values.to_numpy(zero_copy_only=False), None).tolist()
+
+
+def _tile(name: str, keys: list[str], points: Iterable[tuple]) -> bytes:
     values: dict[bytes, int] = {}
     layer = [_number(_LAYER_VERSION, 2), _block(_LAYER_NAME, name.encode()), _number(_LAYER_EXTENT, 2**EXTENT_BITS)]
-    for point in points:
-        geometry = _varints(_MOVE_TO_ONCE, 2 * point.pop("x"), 2 * point.pop("y"))
-        tags = []
-        for key, value in point.items():
-            if value is not None:
-                tags += keys.setdefault(key, len(keys)), values.setdefault(_value(value), len(values))
-        feature = _block(_FEATURE_TAGS, _varints(*tags)) + _number(_FEATURE_TYPE, _POINT)
-        layer.append(_block(_LAYER_FEATURE, feature + _block(_FEATURE_GEOMETRY, geometry)))
+    is_point = _number(_FEATURE_TYPE, _POINT)
+    for x, y, *attributes in points:
+        tags = b"".join(
+            _varint(key) + _varint(values.setdefault(_value(value), len(values)))
+            for key, value in enumerate(attributes)
+            if value is not None
+        )
+        geometry = _varint(_MOVE_TO_ONCE) + _varint(2 * x) + _varint(2 * y)
+        feature = _block(_FEATURE_TAGS, tags) + is_point + _block(_FEATURE_GEOMETRY, geometry)
+        layer.append(_block(_LAYER_FEATURE, feature))
     layer += [_block(_LAYER_KEY, key.encode()) for key in keys]
     layer += [_block(_LAYER_VALUE, value) for value in values]
     return _block(_TILE_LAYER, b"".join(layer))
@@ -65,18 +79,12 @@ def _value(value: str | float | int) -> bytes:
 
 
 def _number(field: int, number: int) -> bytes:
-    return _varints(field << 3, number)
+    return b"%c%b" % (field << 3, _varint(number))
 
 
 def _block(field: int, content: bytes) -> bytes:
-    return _varints(field << 3 | 2, len(content)) + content
+    return b"%c%b%b" % (field << 3 | 2, _varint(len(content)), content)
 
 
-def _varints(*numbers: int) -> bytes:
-    encoded = bytearray()
-    for number in numbers:
-        while number > 0x7F:
-            encoded.append(number & 0x7F | 0x80)
-            number >>= 7
-        encoded.append(number)
-    return bytes(encoded)
+def _varint(number: int) -> bytes:
+    return number.to_bytes() if number < 0x80 else (number & 0x7F | 0x80).to_bytes() + _varint(number >> 7)

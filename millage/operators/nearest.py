@@ -1,11 +1,10 @@
 """Exact nearest-neighbour join on the globe.
 
 A join on a fixed grid pairs everything within a cell, which turns quadratic as a city fills up.
-Here the sites are sorted along a space-filling curve and packed into leaves of equal size, and the
-leaves into a balanced tree of bounding boxes (Kamel and Faloutsos, "On packing R-trees", 1993).
-Each probe takes a search radius from the leaf next to it on the curve and then descends the tree,
-one join per level, keeping only boxes within that radius. It meets a few dozen sites, however
-dense they are and however far away it lies.
+Here sites and probes are sorted along a space-filling curve and cut into slices of equal size. Each
+probe searches its own slice, which gives it a radius, and is then sent to the few other slices that
+come within that radius (after Xie and others, "Simba", 2016). Both steps descend trees of bounding
+boxes, so a probe meets a few dozen sites, however dense they are and however far away it lies.
 """
 
 from __future__ import annotations
@@ -17,116 +16,106 @@ from pyspark.sql import functions as F
 
 from millage.functions import geo
 from millage.operators.joins import lookup, union_all
-from millage.operators.ordered import Running, top_k, with_running
+from millage.operators.nearest_in_slice import slice_search
+from millage.operators.ordered import top_k, with_slice
+from millage.operators.tasks import tasks_for
 from millage.sources.scratch import checkpoint
 
-LEAF_SIZE = 16
-FAN_OUT = 64
+POINTS_PER_SLICE = 250_000
+SLICES_PER_BOX = 32
 
 _PLACE = ("latitude", "longitude")
-
-# Distances are compared in whole metres, so a site up to a metre further off may still tie.
-_TIE_MARGIN_M = 1.001
-
-# Reading a number's binary digits in base four spreads them out, ready to interleave with another's.
-_SPREAD = "bigint(conv(bin(floor(pmod({}, 360) / 360 * 2147483647)), 4, 10))"
-_CURVE_POSITION = f"{_SPREAD.format('latitude')} * 2 + {_SPREAD.format('longitude')}"
-
-
-def _length(component: str) -> str:
-    return "sqrt({})".format(" + ".join(f"({component}) * ({component})".format(axis=axis) for axis in "xyz"))
-
-
-_TO_SITE = _length("s.{axis} - {axis}")
-_TO_BOX = _length("greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0D)")
-_TO_FAR_CORNER = _length("greatest({axis} - low_{axis}, high_{axis} - {axis})")
+_AXES = ("x", "y", "z")
 
 
 def nearest_sites(
-    probes: DataFrame, sites: DataFrame, k: int, by: Sequence[str] = (), within_m: int | None = None
+    probes: DataFrame,
+    sites: DataFrame,
+    k: int,
+    by: Sequence[str] = (),
+    within_m: int = geo.MAX_DISTANCE_M,
+    points_per_slice: int = POINTS_PER_SLICE,
 ) -> DataFrame:
-    """For each distinct probe, the ``k`` nearest sites that agree with it in the columns ``by``.
+    """For each distinct probe, the ``k`` nearest sites within reach that agree with it in ``by``.
 
     Both inputs have ``latitude`` and ``longitude``; rows that lack either are ignored. Sites also
-    have a column ``site``, which may be a struct, and whose order breaks ties. The result has the
-    probe's ``by``, ``latitude`` and ``longitude``, then ``site``, ``distance_m`` in whole metres
-    and ``rank`` from 1. With ``within_m``, sites further off than that are left out.
+    have a column ``site``, a plain value or a struct of such, whose order breaks ties. The result
+    has the probe's ``by``, ``latitude`` and ``longitude``, and ``nearest``: a sorted and possibly
+    empty array of ``struct<distance_m, site>``, with great-circle distances in whole metres.
     """
     probe = [*by, *_PLACE]
-    points = checkpoint(_assign_leaves(probes, sites, k, by))
-    leaves = checkpoint(
-        points.where("is_site")
-        .groupBy(*by, "node")
-        .agg(
-            F.expr("collect_list(struct(x, y, z, latitude, longitude, site)) AS sites"),
-            *(F.expr(f"min({axis}) AS low_{axis}") for axis in "xyz"),
-            *(F.expr(f"max({axis}) AS high_{axis}") for axis in "xyz"),
-        )
-    )
-    leaf_sites = leaves.select(*by, "node", "sites")
-
-    kth_in_leaf = f"sort_array(transform(sites, s -> {_TO_SITE}))[least({k:d}, size(sites)) - 1]"
-    radius = kth_in_leaf if within_m is None else f"least({kth_in_leaf}, {within_m:d})"
-    visits = lookup(points.where("NOT is_site"), leaf_sites, [*by, "node"], "inner").selectExpr(
-        *probe, "x", "y", "z", f"{radius} + {_TIE_MARGIN_M} AS radius", "0L AS node"
-    )
-    for leaves_per_node in _node_sizes(leaves):
-        visits = _descend(visits, leaves, leaves_per_node, by)
-
-    pairs = (
-        lookup(visits, leaf_sites, [*by, "node"], "inner")
-        .selectExpr(*probe, "x", "y", "z", "radius", "explode(sites) AS s")
-        .where(f"{_TO_SITE} <= radius")
-        .select(*probe, "s.site", geo.distance_m(*_PLACE, "s.latitude", "s.longitude").alias("distance_m"))
+    points = checkpoint(_distinct_points(probes, sites, k, by))
+    slices = tasks_for(points, points_per_slice)
+
+    def search(rows: DataFrame) -> DataFrame:
+        found = rows.selectExpr(*probe, *_AXES, "slice", "array(struct(0L AS distance_m, site)) AS nearest")
+        return rows.groupBy("slice").applyInArrow(slice_search(k, by, within_m), found.schema.toNullable())
+
+    if slices == 1:
+        return search(points.selectExpr("*", "0 AS slice")).select(*probe, "nearest")
+    points = with_slice(points, [*by, "curve", *_PLACE], "slice", slices)
+    at_home = checkpoint(search(points))
+    radius = f"coalesce(get(nearest, {k - 1:d}).distance_m, {within_m:d}) + 0.501D AS radius"
+    sites = points.where("is_site")
+    visits = _other_slices_in_reach(at_home.selectExpr(*probe, *_AXES, "slice", radius), sites, k, by, slices)
+    elsewhere = search(union_all([sites, visits]))
+    return (
+        at_home.union(elsewhere)
+        .groupBy(*probe)
+        .agg(F.expr(f"slice(sort_array(flatten(collect_list(nearest))), 1, {k:d}) AS nearest"))
     )
-    if within_m is not None:
-        pairs = pairs.where(f"distance_m <= {within_m:d}")
-    return top_k(pairs, probe, ["distance_m", "site"], k, "rank")
 
 
-def _assign_leaves(probes: DataFrame, sites: DataFrame, k: int, by: Sequence[str]) -> DataFrame:
-    """Sites and probes in one table, each with the leaf that it falls in as ``node``."""
+def _distinct_points(probes: DataFrame, sites: DataFrame, k: int, by: Sequence[str]) -> DataFrame:
+    """Equal probes count once, and of the sites on one spot only the first ``k`` can be anyone's nearest."""
     points = union_all(
         [sites.selectExpr(*by, *_PLACE, "site", "true AS is_site"), probes.selectExpr(*by, *_PLACE, "false AS is_site")]
-    ).where("latitude IS NOT NULL AND longitude IS NOT NULL")
-    # Of the sites on one spot only the first k can be among anyone's nearest; equal probes count once.
-    points = top_k(points, [*by, *_PLACE, "is_site"], ["site"], k, "copy").where("is_site OR copy = 1")
-    counts = {"sites_so_far": Running("sum", "int(is_site)"), "sites_in_all": Running("sum", "int(is_site)", "all")}
-    ordered = with_running(
-        points.selectExpr("*", f"{_CURVE_POSITION} AS curve"), by, ["curve", *_PLACE, "is_site", "copy"], counts
     )
-    # The last leaf takes the remainder, so that every leaf has k sites if its group has.
-    size = max(LEAF_SIZE, k)
-    leaf = f"greatest(least((sites_so_far - 1) DIV {size}, sites_in_all DIV {size} - 1), 0) AS node"
-    return ordered.select(*by, *_PLACE, "site", "is_site", F.expr(leaf), *geo.cartesian(*_PLACE))
-
-
-def _node_sizes(leaves: DataFrame) -> list[int]:
-    """How many leaves a node spans at each level below the root, from the top down."""
-    last_leaf = leaves.selectExpr("coalesce(max(node), 0)").first()[0]
-    sizes = []
-    while FAN_OUT ** len(sizes) <= last_leaf:
-        sizes.append(FAN_OUT ** len(sizes))
-    return sizes[::-1]
-
-
-def _descend(visits: DataFrame, leaves: DataFrame, leaves_per_node: int, by: Sequence[str]) -> DataFrame:
-    """Move each visit to those children of its node that can still hold one of the nearest sites."""
-    children = (
-        leaves.groupBy(*by, F.expr(f"node DIV {leaves_per_node} AS child"))
-        .agg(
-            *(F.expr(f"min(low_{axis}) AS low_{axis}") for axis in "xyz"),
-            *(F.expr(f"max(high_{axis}) AS high_{axis}") for axis in "xyz"),
-        )
-        .selectExpr("*", f"child DIV {FAN_OUT} AS node")
-    )
-    in_reach = f"{_TO_BOX} <= radius"
-    # Every box holds enough sites, so none of the nearest lies beyond the closest far corner.
-    closest_far_corner = F.min(F.expr(f"least(radius, {_TO_FAR_CORNER} + {_TIE_MARGIN_M})"))
     return (
-        lookup(visits, children, [*by, "node"], "inner")
-        .where(in_reach)
-        .withColumn("radius", closest_far_corner.over(Window.partitionBy(*by, *_PLACE)))
-        .where(in_reach)
-        .selectExpr(*by, *_PLACE, "x", "y", "z", "radius", "child AS node")
+        top_k(points.dropna(subset=_PLACE), [*by, *_PLACE, "is_site"], ["site"], k, "copy")
+        .where("is_site OR copy = 1")
+        .select(*points.columns, *geo.cartesian(*_PLACE))
+        .selectExpr("*", f"{_curve_position('0')} AS curve")
+    )
+
+
+def _other_slices_in_reach(probes: DataFrame, sites: DataFrame, k: int, by: Sequence[str], slices: int) -> DataFrame:
+    """One row for each probe and each slice, other than its own, that may have a site within its radius."""
+    extents = [F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in (*_AXES, "curve") for end in ("min", "max")]
+    in_reach = _length("greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0D)") + " <= radius"
+    # A probe whose own slice has too few sites gets its radius from the closest box that has enough.
+    far_corner = _length("greatest({axis} - min_{axis}, max_{axis} - {axis})")
+    tightest = F.min(F.expr(f"if(sites < {k:d}, radius, least(radius, {far_corner} + 1.001D))"))
+
+    span = SLICES_PER_BOX
+    while span < slices:
+        span *= SLICES_PER_BOX
+    # The curve rises along every axis, so a ball lies between the positions of two opposite corners.
+    visits = probes.selectExpr(
+        "*",
+        f"{_curve_position('-radius')} AS curve_from",
+        f"{_curve_position('radius')} AS curve_to",
+        f"slice DIV {span} AS box",
     )
+    while span := span // SLICES_PER_BOX:
+        boxes = sites.groupBy(*by, F.expr(f"slice DIV {span} AS child")).agg(F.expr("count(*) AS sites"), *extents)
+        visits = (
+            lookup(visits, boxes.selectExpr("*", f"child DIV {SLICES_PER_BOX} AS box"), [*by, "box"], "inner")
+            .where(f"min_curve <= curve_to AND max_curve >= curve_from AND {in_reach}")
+            .where("child <> slice" if span == 1 else "true")
+            .withColumn("radius", tightest.over(Window.partitionBy(*by, *_PLACE)))
+            .where(in_reach)
+            .selectExpr(*probes.columns, "curve_from", "curve_to", "child AS box")
+        )
+    return visits.selectExpr(*by, *_PLACE, *_AXES, "false AS is_site", f"{_curve_position('0')} AS curve", "int(box) AS slice")
+
+
+def _curve_position(shift: str) -> str:
+    """SQL for the Z-order position of a point moved by ``shift`` metres along each axis, on an 8 m grid."""
+    cells = (f"least(greatest(floor(({axis} + {shift}) / 8) + {2**20}, 0), {2**21 - 1})" for axis in _AXES)
+    # Reading a number's binary digits in base eight spreads them out, ready to be interleaved.
+    return " + ".join(f"{2**place} * bigint(conv(bin({cell}), 8, 10))" for place, cell in enumerate(cells))
+
+
+def _length(component: str) -> str:
+    return f"sqrt({' + '.join(f'pow({component.format(axis=axis)}, 2)' for axis in _AXES)})"

@@ -42,7 +42,8 @@ def with_proximity_group(points: DataFrame, hop_m: int, bounds: geo.Bounds) -> D
     if not doubtful.isEmpty():
         probes = lookup(spots, doubtful, "cell", "inner")
         sites = lookup(spots.selectExpr("cell AS other", "latitude", "longitude", "0 AS site"), doubtful, "other", "semi")
-        links = links.union(nearest_sites(probes, sites, 1, ["other"], hop_m).selectExpr(cell, "other"))
+        hops = nearest_sites(probes, sites, 1, ["other"], hop_m).where("size(nearest) > 0")
+        links = links.union(hops.selectExpr(cell, "other"))
     return with_component(points, "cell", links).drop("cell")
 
 

@@ -1,12 +1,24 @@
-"""Support for the few steps that run Python inside tasks."""
+"""Support for the few steps that work on a task's rows as arrays."""
 
 from __future__ import annotations
 
+import math
 import sys
 
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+# With fewer rows than this, starting a task takes longer than running it.
+_MIN_ROWS_PER_TASK = 25_000
 
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need not have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def tasks_for(stored: DataFrame, max_rows_per_task: int) -> int:
+    """Count the rows, and say how many tasks keep each within the limit and the cluster busy."""
+    rows = stored.count()
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return max(1, math.ceil(rows / max_rows_per_task), min(cores, rows // _MIN_ROWS_PER_TASK))

@@ -196,6 +196,23 @@ def estimated_tax_bills(
     return warehouse.replace(BILLS_TABLE, read_bills_table(spark, data_dir, config), config.expires_at)
 
 
+def condo_rollup(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Every condominium as one property, with its members and totals, whether or not the map can show it."""
+    assessments, lots, abatements = read_tables(spark, data_dir, "assessments", "lots", "abatements")
+    return all_properties(assessments.where("condo_number IS NOT NULL"), lots, abatements, config).selectExpr(
+        "CondoNumber",
+        "BoroughBlockLot",
+        "ComponentPropertyBoroughBlockLots",
+        "members",
+        "TaxClass",
+        *VALUE_COLUMNS,
+        "SumOfAppliedAbatements",
+        "TaxBill",
+        "EffectiveTaxRate",
+        "Longitude IS NOT NULL AS on_map",
+    )
+
+
 def _sum_roll(roll: DataFrame, config: RunConfig, by: Sequence[str]) -> DataFrame:
     entries = normalize_roll(roll, keep=by).withColumns(
         {

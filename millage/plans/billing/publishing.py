@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from millage.config import DEFAULT_RUN, RunConfig
 from millage.plans.billing.bills import BILLS_SCHEMA, BILLS_TABLE, bills_table, read_bills_table
-from millage.plans.ingest.loading import TABLE_NAMES, load_delivery, run_identity
+from millage.plans.ingest.loading import load_delivery, run_identity, table_names
 from millage.plans.ranking.cut_points import CUT_POINTS_TABLE, cut_point_lists
 from millage.sources.csv_files import read_csv, write_csv
+from millage.sources.landed import read_landed_files
 from millage.sources.tables import read_table
 from millage.sources.warehouse import Warehouse
 
@@ -54,7 +55,7 @@ def refresh_from_lines(
     Every stage stamps its table with the run's fingerprint. A restart skips the stamped stages, and
     the bills are computed only from source tables that all carry the stamp.
     """
-    tables = {**TABLE_NAMES, **(tables or {})}
+    tables = table_names(tables)
     run = run_identity(lines, config, tables)
     load_delivery(lines, warehouse, config, tables, run)
 
@@ -73,6 +74,17 @@ def refresh_from_lines(
     return warehouse.replace_once(SUMMARY_TABLE, publish, run, config.expires_at)
 
 
+def refresh_from_files(
+    spark: SparkSession,
+    landing_dir: str,
+    config: RunConfig = DEFAULT_RUN,
+    warehouse: Warehouse | None = None,
+    tables: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Do a full refresh straight from a folder of downloaded files named ``<dataset>*.csv``."""
+    return refresh_from_lines(read_landed_files(spark, landing_dir), warehouse or Warehouse(spark), config, tables)
+
+
 def bills_csv_export(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, warehouse: Warehouse | None = None
 ) -> DataFrame:

@@ -74,14 +74,10 @@ def find_neighbours(bills: DataFrame, k: int = NEIGHBOURS, within_m: int = NEIGH
         )
     )
     # Properties on one spot share a search for one neighbour more, from which each strikes itself.
-    nearby = (
-        nearest_sites(properties, properties, k + 1, ["TaxClass"], within_m)
-        .groupBy(*spot)
-        .agg(F.expr("sort_array(collect_list(struct(distance_m, site))) AS nearby"))
-    )
+    nearby = nearest_sites(properties, properties, k + 1, ["TaxClass"], within_m)
     return (
         lookup(properties, nearby, spot, "inner")
-        .selectExpr("site", f"posexplode(slice(filter(nearby, n -> n.site <> site), 1, {k:d})) AS (place, neighbour)")
+        .selectExpr("site", f"posexplode(slice(filter(nearest, n -> n.site <> site), 1, {k:d})) AS (place, neighbour)")
         .select(
             "site.property_key",
             F.expr("place + 1 AS neighbour_rank"),

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,11 +41,15 @@ def cut_extract(source: DataFrame, dataset: str, config: RunConfig = DEFAULT_RUN
     return extract if row_cap is None else extract.orderBy(*extract.columns).limit(row_cap)
 
 
-def export_extract(extract: DataFrame, dataset: str, warehouse: Warehouse) -> DataFrame:
-    """Write an extract as CSV in place of the earlier one, and return what the files hold."""
-    folder = posixpath.join(warehouse.path(EXTRACTS_FOLDER), dataset)
+def export_extract(
+    source: DataFrame, dataset: str, config: RunConfig, warehouse: Warehouse | None, row_cap: int | None = None
+) -> DataFrame:
+    """Write a source's extract as CSV in place of the earlier one, and return what the files hold."""
+    spark = source.sparkSession
+    extract = cut_extract(source, dataset, config, row_cap)
+    folder = (warehouse or Warehouse(spark)).path(f"{EXTRACTS_FOLDER}/{dataset}")
     write_csv(extract, folder)
-    return read_csv(extract.sparkSession, folder, extract.schema)
+    return read_csv(spark, folder, extract.schema)
 
 
 def count_snapshots(assessments: DataFrame) -> DataFrame:
@@ -70,7 +72,7 @@ def source_extracts(
     counts = []
     for dataset in DATASETS:
         source = read_table(spark, data_dir, dataset)
-        written = export_extract(cut_extract(source, dataset, config, row_cap), dataset, warehouse)
+        written = export_extract(source, dataset, config, warehouse, row_cap)
         cap = CUSTOMARY_ROW_CAPS.get(dataset)
         counts.append(
             union_all([source.selectExpr("1 AS in_source"), written.selectExpr("1 AS in_extract")]).selectExpr(
@@ -84,6 +86,27 @@ def source_extracts(
     return union_all(counts)
 
 
+def lots_extract(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Renew the lots extract alone, and return its rows as read back from the CSV."""
+    return export_extract(read_table(spark, data_dir, "lots"), "lots", config, warehouse)
+
+
+def abatements_extract(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Renew the extract of the run's tax year of abatements alone, and return its rows as read back."""
+    return export_extract(read_table(spark, data_dir, "abatements"), "abatements", config, warehouse)
+
+
+def assessments_extract(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Renew the extract of the run's snapshot of the roll alone, and return its rows as read back."""
+    return export_extract(read_table(spark, data_dir, "assessments"), "assessments", config, warehouse)
+
+
 def assessments_snapshot(
     spark: SparkSession, data_dir: str, year: str = "2024", period: str = "3", warehouse: Warehouse | None = None
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +23,13 @@ from millage.sources.warehouse import Warehouse
 QUARANTINE_TABLE = "rejected_lines"
 AUDIT_TABLE = "load_audit"
 
-# The table that each dataset is loaded into, unless the caller names another.
-TABLE_NAMES = {dataset: dataset for dataset in DATASETS}
+
+def table_names(chosen: Mapping[str, str] | None = None) -> dict[str, str]:
+    """The table that each dataset is loaded into: the one chosen, or else one named like the dataset."""
+    chosen = chosen or {}
+    if unknown := set(chosen) - set(DATASETS):
+        raise ValueError(f"unknown datasets: {', '.join(sorted(unknown))}")
+    return {dataset: chosen.get(dataset, dataset) for dataset in DATASETS}
 
 
 def with_outcome(checked: DataFrame, config: RunConfig) -> DataFrame:
@@ -80,7 +86,7 @@ def load_delivery(
     accepted = outcomes.where("outcome = 'loaded'")
     facts = [lines.select("dataset", "file_name").distinct(), outcomes.select("dataset", "outcome")]
     for dataset, name in tables.items():
-        stored = warehouse.replace_once(name, lambda: typed_records(accepted, dataset), run, config.expires_at)
+        stored = warehouse.replace_once(name, partial(typed_records, accepted, dataset), run, config.expires_at)
         size = stored.selectExpr(f"'{dataset}' AS dataset", "count(*) AS row_count")
         facts.append(size.withColumn("expires_at", instant(warehouse.expires_at(name))))
     return warehouse.replace_once(AUDIT_TABLE, lambda: _audit(union_all(facts)), run, config.expires_at)
@@ -95,7 +101,7 @@ def ingest_all(
 ) -> DataFrame:
     """Load the landed files into four tables, stamp each with its expiry and account for every line."""
     lines = read_table(spark, data_dir, "extract_lines")
-    tables = {**TABLE_NAMES, **(tables or {})}
+    tables = table_names(tables)
     return load_delivery(lines, warehouse or Warehouse(spark), config, tables, run_identity(lines, config, tables))
 
 
@@ -110,7 +116,7 @@ def lots_csv_ingest(
 ) -> DataFrame:
     """Replace the loaded lots table alone, keeping keys, postal codes and quoted names intact."""
     lots = _accepted_records(spark, data_dir, "lots")
-    stored = (warehouse or Warehouse(spark)).replace(TABLE_NAMES["lots"], lots, config.expires_at)
+    stored = (warehouse or Warehouse(spark)).replace("lots", lots, config.expires_at)
     return stored.selectExpr("file_name", "line_no", *EXTRACT_COLUMNS["lots"])
 
 
@@ -119,7 +125,7 @@ def abatements_csv_ingest(
 ) -> DataFrame:
     """Replace the loaded abatements table alone with the run's tax year, whatever each file's column order."""
     abatements = abatements_of_year(_accepted_records(spark, data_dir, "abatements"), config)
-    stored = (warehouse or Warehouse(spark)).replace(TABLE_NAMES["abatements"], abatements, config.expires_at)
+    stored = (warehouse or Warehouse(spark)).replace("abatements", abatements, config.expires_at)
     return stored.drop("posted_at")
 
 

@@ -56,9 +56,10 @@ def find_centre_properties(links: DataFrame, bills: DataFrame, within_m: int = C
     sites = on_map(bills).selectExpr(
         "Latitude AS latitude", "Longitude AS longitude", "struct(property_key, EffectiveTaxRate) AS site"
     )
-    nearest = nearest_sites(centres, sites, 1, within_m=within_m)
-    return lookup(centres, nearest, ["latitude", "longitude"]).selectExpr(
-        "link_id", "site.property_key", "distance_m", "site.EffectiveTaxRate"
+    return (
+        lookup(centres, nearest_sites(centres, sites, 1, within_m=within_m), ["latitude", "longitude"])
+        .selectExpr("link_id", "inline_outer(nearest)")
+        .selectExpr("link_id", "site.property_key", "distance_m", "site.EffectiveTaxRate")
     )
 
 

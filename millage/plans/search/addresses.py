@@ -54,12 +54,12 @@ def leading_matches(searches: DataFrame, matches: DataFrame, on: Sequence[str],
     ``site``. A short text can match a third of the city, so searches and matches are never paired
     in full: the nearest come from a tree search, and the rest from the head of each term's list.
     """
-    nearest = nearest_sites(searches, matches, k, on).drop("rank")
+    nearest = lookup(searches, nearest_sites(searches, matches, k, on), [*on, "latitude", "longitude"], "inner")
     placed = matches.selectExpr(*on, "site", "latitude IS NOT NULL AND longitude IS NOT NULL AS placed")
     first = top_k(placed, [*on, "placed"], ["site"], k, "rank").drop("rank")
     return union_all(
         [
-            lookup(searches, nearest, [*on, "latitude", "longitude"], "inner"),
+            nearest.selectExpr(*searches.columns, "inline(nearest)"),
             lookup(searches, first, on, "inner").where("latitude IS NULL OR NOT placed").drop("placed"),
         ]
     )

@@ -1,9 +1,9 @@
 """Resolving free-form addresses to ranked lots.
 
-Every lot is known by its full address and by its street alone, and a query is tried in the same two
-forms. A form is matched exactly, as the start of a name or, failing both, within two edits. Each
-concession lowers the ``confidence``; among equally confident lots the nearest to the map's centre
-comes first.
+Every lot is known by its full address and by its street alone. A query is tried as an address and,
+if that finds nothing, as a street. Either form is matched exactly, as the start of a name or,
+failing both, within two edits. Each concession lowers the ``confidence``; among equally confident
+lots the nearest to the map's centre comes first.
 """
 
 from __future__ import annotations
@@ -31,13 +31,19 @@ OTHER_HOUSE_NUMBER = 40
 
 def geocode(queries: DataFrame, lots: DataFrame, k: int = MATCHES_PER_QUERY) -> DataFrame:
     """Each query's ``k`` most likely lots, with a ``match_type`` and a ``confidence`` from 0 to 1."""
-    names = checkpoint(_lot_names(lots))
-    forms = checkpoint(_query_forms(queries, names))
-    matches = checkpoint(_match_forms(forms, names))
-
-    # One search for each way in which a form matches, within the named borough and anywhere.
-    way = ["form", "borough", "slip"]
-    searches = checkpoint(lookup(forms, matches.select(*way).distinct(), ["form", "borough"], "inner"))
+    named_lots = checkpoint(_lot_names(lots))
+    forms = checkpoint(_query_forms(queries, lots))
+    name_matches = checkpoint(_match_names(forms, named_lots.select("name").distinct()))
+    searches = checkpoint(_searches(forms, name_matches))
+
+    # Only now do names turn into lots, and only for the forms and boroughs that are still searched.
+    way = ["form", "slip", "borough"]
+    wanted = lookup(name_matches, searches.select(*way).distinct(), ["form", "slip"], "inner")
+    matches = checkpoint(
+        lookup(named_lots, wanted, "name", "inner")
+        .where("borough IS NULL OR borough = lot_borough")
+        .select(*way, "latitude", "longitude", "site")
+    )
     candidates = (
         leading_matches(searches, matches, way, k)
         .groupBy("query_id", "site")
@@ -74,12 +80,12 @@ def _lot_names(lots: DataFrame) -> DataFrame:
             F.expr("upper(borough) AS lot_borough"),
             "latitude",
             "longitude",
-            F.expr("struct(bbl, address, borough, latitude, longitude) AS site"),
+            F.expr("struct(bbl, address, latitude, longitude) AS site"),
         )
     )
 
 
-def _query_forms(queries: DataFrame, names: DataFrame) -> DataFrame:
+def _query_forms(queries: DataFrame, lots: DataFrame) -> DataFrame:
     """One row per query, ``form`` and ``borough`` (null for anywhere), with the ``doubt`` it carries."""
     parts = (
         tidy_queries(queries)
@@ -90,9 +96,9 @@ def _query_forms(queries: DataFrame, names: DataFrame) -> DataFrame:
     )
     # A borough's code is its initial and one later letter, so either the code or the name finds it.
     codes = (
-        names.where("length(lot_borough) = 2")
-        .groupBy(F.expr("left(lot_borough, 1) AS initial"))
-        .agg(F.expr("collect_set(lot_borough) AS codes"))
+        lots.where("length(borough) = 2")
+        .groupBy(F.expr("upper(left(borough, 1)) AS initial"))
+        .agg(F.expr("collect_set(upper(borough)) AS codes"))
     )
     named = "filter(codes, code -> size(codes) = 1 OR contains(substr(locality, 2), right(code, 1)))"
     # A last word such as "W" may be an abbreviation or the start of a name, so both are tried.
@@ -117,20 +123,24 @@ def _query_forms(queries: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-def _match_forms(forms: DataFrame, names: DataFrame) -> DataFrame:
-    """One row per form, borough asked for and matching lot, with the cost of the match as ``slip``."""
+def _match_names(forms: DataFrame, names: DataFrame) -> DataFrame:
+    """One row per distinct form and name that it matches, with what the match costs as ``slip``."""
     started = checkpoint(prefix_join(forms, "form", names, "name", MIN_QUERY_LENGTH)).selectExpr(
         "*",
         f"""CASE
             WHEN name = form THEN 0 WHEN startswith(name, form || ' ') THEN {UNFINISHED_NAME} ELSE {UNFINISHED_WORD}
         END AS slip""",
     )
-    long_forms = forms.select("form").where(f"length(form) >= {MIN_FUZZY_LENGTH}")
-    unmatched = lookup(long_forms, started.select("form").distinct(), "form", "anti")
-    spellings = close_spellings(unmatched, names.select("name")).selectExpr(
-        "typed AS form", "known AS name", f"edits * {PER_EDIT} AS slip"
-    )
-    matches = union_all([started, lookup(names, spellings, "name", "inner")]).selectExpr(
-        "form", "explode(array_distinct(array(lot_borough, NULL))) AS borough", "slip", "latitude", "longitude", "site"
+    long_forms = forms.select("form").where(f"length(form) >= {MIN_FUZZY_LENGTH}").distinct()
+    spellings = close_spellings(long_forms.join(started.select("form").distinct(), "form", "anti"), names)
+    return started.unionByName(spellings.selectExpr("typed AS form", "known AS name", f"edits * {PER_EDIT} AS slip"))
+
+
+def _searches(forms: DataFrame, name_matches: DataFrame) -> DataFrame:
+    """One row for each way in which a query's form matches; its street counts only if its address does not."""
+    return (
+        lookup(forms, name_matches.select("form", "slip").distinct(), "form", "inner")
+        .selectExpr("*", "min(by_street) OVER (PARTITION BY query_id) AS needs_street")
+        .where("by_street = needs_street")
+        .drop("needs_street")
     )
-    return lookup(matches, forms.select("form", "borough").distinct(), ["form", "borough"], "semi")

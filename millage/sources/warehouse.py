@@ -9,6 +9,7 @@ expiry tells the storage's lifecycle rules what may go.
 from __future__ import annotations
 
 import json
+import logging
 import posixpath
 import uuid
 from collections.abc import Callable, Mapping
@@ -21,6 +22,8 @@ from pyspark.sql.types import StructType
 from millage.sources.files import SharedPath
 from millage.sources.scratch import output_folder
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_NAMESPACE = "millage"
 EXPIRY_PROPERTY = "expires_at"
 RUN_PROPERTY = "run"
@@ -87,6 +90,7 @@ class StoredTable:
         kept = previous.folders if previous and keep_rows else []
         manifest = Manifest(version, df.schema.jsonValue(), [*kept, name], dict(properties or {}))
         self._manifest_file(version).publish_text(json.dumps(asdict(manifest)))
+        logger.info("wrote version %d of %s", version, self.folder)
         return manifest
 
     def _manifest_file(self, version: int) -> SharedPath:
