@@ -40,4 +40,4 @@ def is_searchable(text: ColumnOrName) -> Column:
 
 def leading_number(text: ColumnOrName) -> Column:
     """The decimal numeral that a text starts with, so ``16x`` is 16; null if there is none."""
-    return F.regexp_extract(text, rf"\A{_SPACE}*+({_NUMERAL})", 1).try_cast("double")
+    return F.get(F.regexp_extract_all(text, F.lit(rf"\A{_SPACE}*+({_NUMERAL})"), 1), 0).cast("double")

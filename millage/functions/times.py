@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from millage.config import RETENTION
-from millage.functions import ColumnOrName
+from millage.functions import ColumnOrName, as_column
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -41,4 +41,4 @@ def utc_date(timestamp: ColumnOrName) -> Column:
 
 def year_number(year: ColumnOrName) -> Column:
     """A year that is written as four digits, as a number; otherwise null."""
-    return F.regexp_extract(year, r"\A[0-9]{4}\z", 0).try_cast("int")
+    return F.when(F.rlike(year, F.lit(r"\A[0-9]{4}\z")), as_column(year).cast("int"))

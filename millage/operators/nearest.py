@@ -18,7 +18,7 @@ from millage.functions import geo
 from millage.operators.joins import lookup, union_all
 from millage.operators.nearest_in_slice import slice_search
 from millage.operators.ordered import top_k, with_slice
-from millage.operators.tasks import tasks_for
+from millage.operators.tasks import apply_to_slices, tasks_for
 from millage.sources.scratch import checkpoint
 
 POINTS_PER_SLICE = 250_000
@@ -49,7 +49,7 @@ def nearest_sites(
 
     def search(rows: DataFrame) -> DataFrame:
         found = rows.selectExpr(*probe, *_AXES, "slice", "array(struct(0L AS distance_m, site)) AS nearest")
-        return rows.groupBy("slice").applyInArrow(slice_search(k, by, within_m), found.schema.toNullable())
+        return apply_to_slices(rows, "slice", slices, slice_search(k, by, within_m), found.schema)
 
     if slices == 1:
         return search(points.selectExpr("*", "0 AS slice")).select(*probe, "nearest")

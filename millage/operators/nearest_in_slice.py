@@ -34,7 +34,7 @@ def slice_search(k: int, by: Sequence[str], within_m: int) -> Callable[[pa.Table
     """A function from the sites and probes of a slice to its probes with their ``nearest`` sites."""
 
     def search(points: pa.Table) -> pa.Table:
-        points = points.sort_by([(name, "ascending") for name in (*by, "curve", "x")])
+        points = points.take(_ascending(points.select([*by, "curve", "x"])))
         is_site = points["is_site"].to_numpy()
         sites = points["site"].filter(is_site).combine_chunks()
         places = np.column_stack([points[axis].to_numpy() for axis in "xyz"])
@@ -42,7 +42,7 @@ def slice_search(k: int, by: Sequence[str], within_m: int) -> Callable[[pa.Table
         start, stop = (np.searchsorted(groups[is_site], groups[~is_site], side) for side in ("left", "right"))
 
         # A site's key is its distance and then its rank among ties, so that one number orders both.
-        by_rank = pc.sort_indices(sites, null_placement="at_start").to_numpy()
+        by_rank = _ascending(pa.table({"site": sites}).flatten())
         levels = _box_levels(places[is_site], np.argsort(by_rank), k)
         probes = (places[~is_site], start, stop, np.cumsum(is_site)[~is_site])
         batches = range(0, max(len(start), 1), _PROBES_AT_ONCE)
@@ -56,6 +56,12 @@ def slice_search(k: int, by: Sequence[str], within_m: int) -> Callable[[pa.Table
     return search
 
 
+def _ascending(table: pa.Table) -> np.ndarray:
+    """The order in which Spark would sort the rows by all columns."""
+    keys = [(position, "ascending") for position in range(table.num_columns)]
+    return pc.sort_indices(table, keys, null_placement="at_start").to_numpy()
+
+
 def _steps(column: pa.ChunkedArray) -> np.ndarray:
     """How many times the column's value has changed up to each row."""
     codes = pc.rank(column, tiebreaker="dense").to_numpy()

@@ -9,7 +9,6 @@ costs no more than one that covers a house.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -19,13 +18,13 @@ from pyspark.sql import functions as F
 
 from millage.operators.joins import lookup, union_all
 from millage.operators.ordered import with_slice
-from millage.operators.tasks import ship_with_tasks
+from millage.operators.tasks import apply_to_slices, ship_with_tasks, tasks_for
 from millage.sources.scratch import checkpoint
 
 ship_with_tasks(__name__)
 
 BOX = ("west", "east", "south", "north")
-ROWS_PER_STRIP = 500_000
+ROWS_PER_STRIP = 250_000
 
 # ``x_side`` and ``y_side`` sort a corner just before or after the points on its line, so that a box
 # includes its edges. ``sign`` says whether the corner adds or subtracts, and is 0 for a point.
@@ -50,15 +49,15 @@ def sums_in_boxes(
         .selectExpr("*", "0 AS x_side", "0 AS y_side", "0 AS sign")
     )
     events = checkpoint(union_all([corners, spots]))
-    strips = max(2, math.ceil(events.count() / rows_per_strip))
+    strips = tasks_for(events, rows_per_strip)
     events = with_slice(events, ["y", "y_side", "x", *BOX], "grid_row", strips)
     events = with_slice(events, ["x", "x_side", "y", *BOX], "grid_column", strips)
 
-    parts = union_all([_sums_within_strips(events, weights), _sums_of_whole_cells(events, weights, strips)])
+    parts = union_all([_sums_within_strips(events, weights, strips), _sums_of_whole_cells(events, weights, strips)])
     return parts.groupBy(*BOX).agg(*(F.expr(f"sum(sign * {name}) AS {name}") for name in weights))
 
 
-def _sums_within_strips(events: DataFrame, weights: Sequence[str]) -> DataFrame:
+def _sums_within_strips(events: DataFrame, weights: Sequence[str], strips: int) -> DataFrame:
     """For each corner, the points of its own column, and those of its own row in earlier columns."""
     carried = [*BOX, "sign", *weights]
     in_column = events.selectExpr("2 * grid_column AS strip", "x", "x_side", "y", "y_side", *carried)
@@ -73,7 +72,7 @@ def _sums_within_strips(events: DataFrame, weights: Sequence[str]) -> DataFrame:
         result = pa.table([*(strip[name] for name in (*BOX, "sign")), *sums.T], names=carried)
         return result.filter(strip["sign"].to_numpy() != 0)
 
-    return in_column.union(in_row).groupBy("strip").applyInArrow(sweep, events.select(*carried).schema.toNullable())
+    return apply_to_slices(in_column.union(in_row), "strip", 2 * strips, sweep, events.select(*carried).schema)
 
 
 def _sums_of_earlier_and_lower(ranks: np.ndarray, weights: np.ndarray) -> np.ndarray:

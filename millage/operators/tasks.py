@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 # With fewer rows than this, starting a task takes longer than running it.
 _MIN_ROWS_PER_TASK = 25_000
@@ -22,3 +25,13 @@ def tasks_for(stored: DataFrame, max_rows_per_task: int) -> int:
     rows = stored.count()
     cores = stored.sparkSession.sparkContext.defaultParallelism
     return max(1, math.ceil(rows / max_rows_per_task), min(cores, rows // _MIN_ROWS_PER_TASK))
+
+
+def apply_to_slices(
+    rows: DataFrame, column: str, slices: int, function: Callable[[pa.Table], pa.Table], schema: StructType
+) -> DataFrame:
+    """Apply ``function`` to each slice, numbered from 0 in ``column``, in a task of its own.
+
+    Hashing the numbers, as a plain ``groupBy`` does, would give some tasks several and others none.
+    """
+    return rows.repartitionById(slices, column).groupBy(column).applyInArrow(function, schema.toNullable())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millage.config import DEFAULT_RUN, RunConfig
-from millage.functions import permalinks, styles
+from millage.functions import computed_once, permalinks, styles
 from millage.plans.billing.bills import read_bills
 from millage.plans.billing.lookups import with_bill
 from millage.sources.tables import read_table
@@ -21,9 +21,13 @@ def decode_openings(openings: DataFrame) -> DataFrame:
     zero or not a finite number takes its default, and ranges are not checked.
     """
     kept = [column for column in openings.columns if column != "fragment"]
-    numbers = openings.withColumns(
-        {"names": permalinks.setting_names("fragment"), "values": permalinks.setting_values("fragment")}
-    ).withColumns({name: permalinks.setting_number("names", "values", name) for name in _SETTINGS})
+    settings = F.struct(*(permalinks.setting_number("names", "values", name).alias(name) for name in _SETTINGS))
+    numbers = (
+        openings.withColumn("names", permalinks.setting_names("fragment"))
+        .withColumn("values", permalinks.setting_values("fragment"))
+        .withColumn("settings", computed_once(settings))
+        .selectExpr(*kept, "settings.*")
+    )
     return numbers.selectExpr(
         *kept,
         *(

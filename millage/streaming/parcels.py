@@ -51,5 +51,13 @@ def stream_latest_assessment(spark: SparkSession, data_dir: str, warehouse: Ware
 
 def _keep_current(aggregate: DataFrame, warehouse: Warehouse, name: str, keys: list[str]) -> DataFrame:
     table = KeyedTable(warehouse, name, aggregate.schema, keys)
-    run_stream(aggregate, warehouse, name, table.upsert, mode="update")
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        if table.has_batch(batch_id):
+            # Spark commits the aggregation's state only if the batch is computed, even a repeated one.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.upsert(changed, batch_id)
+
+    run_stream(aggregate, warehouse, name, store, mode="update")
     return table.read()
