@@ -69,6 +69,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             command.add_argument("--tax-year", help="of the abatements; by default the year before the run")
             command.add_argument("--abatement-period", default=DEFAULT_RUN.abatement_period)
             command.add_argument("--rate", type=_class_rate, action="append", default=[], metavar="CLASS=RATE")
+            command.add_argument("--require-latitude", action="store_true", help="drop bills with half a location")
         case "warehouse":
             command.add_argument("--warehouse", metavar="FOLDER", help="by default a new one in the scratch space")
             command.add_argument("--namespace", help="under which the tables appear in the catalog")
@@ -94,6 +95,7 @@ def _argument(spark: SparkSession, name: str, options: argparse.Namespace) -> ob
                 tax_year=options.tax_year,
                 abatement_period=options.abatement_period,
                 class_rates={**DEFAULT_RUN.class_rates, **dict(options.rate)},
+                require_latitude=options.require_latitude,
             )
         case "warehouse":
             return Warehouse(spark, options.warehouse, options.namespace)

@@ -27,7 +27,8 @@ class RunConfig:
     """Which roll, which abatements and which rates a run uses.
 
     No job reads the clock: everything dated derives from ``run_time``, so a run can be repeated.
-    The roll's year and period are independent of the abatements' tax year and period.
+    The roll's year and period are independent of the abatements' tax year and period. A property
+    needs a longitude to get a bill, and with ``require_latitude`` a latitude too.
     """
 
     run_time: datetime = datetime(2026, 4, 1, tzinfo=UTC)
@@ -36,6 +37,7 @@ class RunConfig:
     tax_year: str | None = None
     abatement_period: str = "2Q"
     class_rates: Mapping[int, Decimal] = field(default_factory=CLASS_RATES.copy)
+    require_latitude: bool = False
 
     def __post_init__(self) -> None:
         if self.run_time.tzinfo is None:

@@ -56,9 +56,10 @@ def locality(plain: ColumnOrName) -> Column:
 
 def spelt_out(line: ColumnOrName) -> Column:
     """A street line with its abbreviations written in full."""
-    words = ", ".join(f"'{short}', '{full}'" for short, full in {**STREET_TYPES, **DIRECTIONS}.items())
-    full_forms = F.expr(f"map({words})")
-    return F.array_join(F.transform(F.split(line, " "), lambda word: F.coalesce(F.try_element_at(full_forms, word), word)), " ")
+    entries = (f"'{short}', '{full}'" for short, full in {**STREET_TYPES, **DIRECTIONS}.items())
+    full_forms = F.expr(f"map({', '.join(entries)})")
+    words = F.transform(F.split(line, " "), lambda word: F.coalesce(F.try_element_at(full_forms, word), word))
+    return F.array_join(words, " ")
 
 
 def street_name(line: ColumnOrName) -> Column:

@@ -14,8 +14,8 @@ DEFAULT_VIEW = {"lat": 40.76114, "lng": -73.95083, "zoom": 14.5}
 # The zoom at which the map shows a single property.
 PROPERTY_ZOOM = 17.0
 
-# One setting of a fragment: a separator, the name without a leading "!", and the value.
-_SETTING = r"[#|&](?!=)!?+([^=]*+)=([^&]++)"
+# One setting of a fragment, with its name and its value.
+_SETTING = r"[#|&]([^=]+)=([^&]+)"
 
 
 def encode_fragment(latitude: ColumnOrName, longitude: ColumnOrName, zoom: float, bbl: ColumnOrName) -> Column:
@@ -37,8 +37,9 @@ def setting_values(fragment: ColumnOrName) -> Column:
 
 
 def setting_number(names: ColumnOrName, values: ColumnOrName, name: str) -> Column:
-    """The number in the last setting of that name; null if it is absent or holds none."""
-    return leading_number(F.get(values, F.array_position(names, name).cast("int") - 1))
+    """The number in the last setting of that name, which may have a leading ``!``; null if there is none."""
+    latest = F.least(*(F.nullifzero(F.array_position(names, spelling)) for spelling in (name, f"!{name}")))
+    return leading_number(F.element_at(values, latest.cast("int")))
 
 
 def _setting_parts(fragment: ColumnOrName, group: int) -> Column:

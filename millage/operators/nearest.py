@@ -107,7 +107,9 @@ def _other_slices_in_reach(probes: DataFrame, sites: DataFrame, k: int, by: Sequ
             .where(in_reach)
             .selectExpr(*probes.columns, "curve_from", "curve_to", "child AS box")
         )
-    return visits.selectExpr(*by, *_PLACE, *_AXES, "false AS is_site", f"{_curve_position('0')} AS curve", "int(box) AS slice")
+    return visits.selectExpr(
+        *by, *_PLACE, *_AXES, "false AS is_site", f"{_curve_position('0')} AS curve", "int(box) AS slice"
+    )
 
 
 def _curve_position(shift: str) -> str:

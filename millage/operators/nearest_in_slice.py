@@ -49,7 +49,9 @@ def slice_search(k: int, by: Sequence[str], within_m: int) -> Callable[[pa.Table
         found = [_descend(levels, *(part[at : at + _PROBES_AT_ONCE] for part in probes), k, within_m) for at in batches]
         counts, keys = map(np.concatenate, zip(*found, strict=True))
 
-        entries = pa.StructArray.from_arrays([keys >> 32, sites.take(by_rank[keys & 0xFFFFFFFF])], ["distance_m", "site"])
+        entries = pa.StructArray.from_arrays(
+            [keys >> 32, sites.take(by_rank[keys & 0xFFFFFFFF])], ["distance_m", "site"]
+        )
         nearest = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]), entries)
         return points.drop_columns(["site", "is_site", "curve"]).filter(~is_site).append_column("nearest", nearest)
 
@@ -81,7 +83,13 @@ def _box_levels(places: np.ndarray, ranks: np.ndarray, k: int) -> list[_Level]:
 
 
 def _descend(
-    levels: list[_Level], places: np.ndarray, start: np.ndarray, stop: np.ndarray, home: np.ndarray, k: int, within_m: int
+    levels: list[_Level],
+    places: np.ndarray,
+    start: np.ndarray,
+    stop: np.ndarray,
+    home: np.ndarray,
+    k: int,
+    within_m: int,
 ) -> tuple[np.ndarray, np.ndarray]:
     """How many sites each probe finds among its own, from ``start`` to ``stop``, and their keys in order."""
     probe = np.flatnonzero(start < stop)

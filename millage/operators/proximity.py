@@ -41,7 +41,7 @@ def with_proximity_group(points: DataFrame, hop_m: int, bounds: geo.Bounds) -> D
     doubtful = neighbours.where("NOT linked").select("cell", "other")
     if not doubtful.isEmpty():
         probes = lookup(spots, doubtful, "cell", "inner")
-        sites = lookup(spots.selectExpr("cell AS other", "latitude", "longitude", "0 AS site"), doubtful, "other", "semi")
+        sites = lookup(spots.withColumnRenamed("cell", "other"), doubtful, "other", "semi").selectExpr("*", "0 AS site")
         hops = nearest_sites(probes, sites, 1, ["other"], hop_m).where("size(nearest) > 0")
         links = links.union(hops.selectExpr(cell, "other"))
     return with_component(points, "cell", links).drop("cell")
@@ -74,12 +74,15 @@ def _neighbouring_cells(spots: DataFrame, steps: list[int], reach_m: float) -> D
     )
     cells = boxes.join(witnesses, "cell")
     summary = "struct(crowded, low, high, witnesses)"
-    these = cells.selectExpr("cell", f"{summary} AS a", f"explode(array({', '.join(f'cell + {s}' for s in steps)})) AS other")
+    later_cells = ", ".join(f"cell + {step}" for step in steps)
+    these = cells.selectExpr("cell", f"{summary} AS a", f"explode(array({later_cells})) AS other")
     those = cells.selectExpr("cell AS other", f"{summary} AS b")
 
     chord = 2 * geo.EARTH_RADIUS_M * math.sin(reach_m / (2 * geo.EARTH_RADIUS_M))
     apart = " + ".join(f"(p.{axis} - q.{axis}) * (p.{axis} - q.{axis})" for axis in "xyz")
-    box_gap = " + ".join(f"pow(greatest(a.low.{axis} - b.high.{axis}, b.low.{axis} - a.high.{axis}, 0D), 2)" for axis in "xyz")
+    box_gap = " + ".join(
+        f"pow(greatest(a.low.{axis} - b.high.{axis}, b.low.{axis} - a.high.{axis}, 0D), 2)" for axis in "xyz"
+    )
     return (
         these.join(those.hint("shuffle_hash"), "other")
         .where(f"{box_gap} < {chord**2}D")

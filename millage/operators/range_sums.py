@@ -100,7 +100,9 @@ def _sums_of_whole_cells(events: DataFrame, weights: Sequence[str], strips: int)
     # Each point is booked one cell up and to the right, so the totals leave out a cell's own strips.
     booked = events.where("sign = 0").selectExpr(*(f"{axis} + 1 AS {axis}" for axis in cell), *weights)
     every_cell = events.sparkSession.range(strips**2).selectExpr(
-        f"int(id DIV {strips}) AS grid_row", f"int(id % {strips}) AS grid_column", *(f"0L AS {name}" for name in weights)
+        f"int(id DIV {strips}) AS grid_row",
+        f"int(id % {strips}) AS grid_column",
+        *(f"0L AS {name}" for name in weights),
     )
     totals = booked.union(every_cell).groupBy(*cell).agg(*(F.expr(f"sum({name}) AS {name}") for name in weights))
     for along, across in (cell, cell[::-1]):

@@ -55,10 +55,16 @@ def check_condominiums(roll: DataFrame, lots: DataFrame) -> DataFrame:
     parcels = (
         normalize_roll(roll.where("condo_number IS NOT NULL"))
         .groupBy("CondoNumber", F.expr("BoroughBlockLot AS bbl"))
-        .agg(F.expr("bool_or(NOT IsCondoUnit) AS is_billing_lot"), F.expr("bit_or(shiftleft(1, int(TaxClass))) AS classes"))
+        .agg(
+            F.expr("bool_or(NOT IsCondoUnit) AS is_billing_lot"),
+            F.expr("bit_or(shiftleft(1, int(TaxClass))) AS classes"),
+        )
     )
     lot_facts = distinct_lots(lots, "longitude", "condono").select(
-        "bbl", "longitude", F.expr("true AS has_lot"), keys.citywide_condo_number("bbl", "condono", width=5).alias("lot_number")
+        "bbl",
+        "longitude",
+        F.expr("true AS has_lot"),
+        keys.citywide_condo_number("bbl", "condono", width=5).alias("lot_number"),
     )
     return (
         lookup(parcels, lot_facts, "bbl")
@@ -70,7 +76,9 @@ def check_condominiums(roll: DataFrame, lots: DataFrame) -> DataFrame:
             F.expr("bigint(coalesce(bit_count(bit_or(classes)), 0)) AS tax_classes"),
             F.expr("count_if(has_lot AND NOT lot_number <=> CondoNumber) AS number_mismatches"),
         )
-        .selectExpr("*", "billing_lots = 1 AND located_parcels = 1 AND tax_classes = 1 AND number_mismatches = 0 AS is_sound")
+        .selectExpr(
+            "*", "billing_lots = 1 AND located_parcels = 1 AND tax_classes = 1 AND number_mismatches = 0 AS is_sound"
+        )
     )
 
 

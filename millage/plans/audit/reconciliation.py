@@ -9,7 +9,7 @@ from millage.config import DEFAULT_RUN, RunConfig
 from millage.functions import keys
 from millage.functions.geo import CITY_BOUNDS
 from millage.operators.joins import lookup, union_all
-from millage.plans.billing.bills import all_properties
+from millage.plans.billing.bills import all_properties, location_test
 from millage.plans.billing.parcels import billed_abatements, billed_roll, distinct_lots, normalize_roll
 from millage.sources.tables import read_tables
 
@@ -22,15 +22,15 @@ MEASURES = {
 }
 
 
-def list_unlocated(properties: DataFrame, lots: DataFrame) -> DataFrame:
-    """The properties without a longitude, with the middle of their block as a stand-in point."""
+def list_unlocated(properties: DataFrame, lots: DataFrame, config: RunConfig) -> DataFrame:
+    """The properties without a location, with the middle of their block as a stand-in point."""
     block_centres = (
         distinct_lots(lots, "latitude", "longitude")
         .where(CITY_BOUNDS.contains("latitude", "longitude"))
         .groupBy(keys.tax_block("bbl").alias("tax_block"))
         .agg(F.expr("avg(latitude) AS block_latitude"), F.expr("avg(longitude) AS block_longitude"))
     )
-    lost = properties.where("Longitude IS NULL").selectExpr(
+    lost = properties.where(f"NOT {location_test(config)}").selectExpr(
         "property_key",
         "members",
         "TaxClass",
@@ -42,54 +42,56 @@ def list_unlocated(properties: DataFrame, lots: DataFrame) -> DataFrame:
     return lookup(lost, block_centres, "tax_block").drop("tax_block")
 
 
-def reconcile(roll: DataFrame, abatements: DataFrame, properties: DataFrame) -> DataFrame:
+def reconcile(roll: DataFrame, abatements: DataFrame, properties: DataFrame, config: RunConfig) -> DataFrame:
     """For each measure: ``billed_total = source_total - unmatched + multiplied - unlocated``.
 
     The source side is summed independently of the bills, so the two can be held against each other.
     """
-    credits = abatements.select(keys.normalize_key("parid").alias("BoroughBlockLot"), F.expr("appliedabt AS SumOfAppliedAbatements"))
-    parcels = (
-        union_all([normalize_roll(roll).selectExpr("*", "BoroughBlockLot AS roll_key"), credits])
-        .groupBy("BoroughBlockLot")
-        .agg(F.expr("count(roll_key) AS roll_rows"), *(F.expr(f"sum({column}) AS {column}") for column in MEASURES.values()))
+    entries = normalize_roll(roll).selectExpr("*", "BoroughBlockLot AS roll_key")
+    credits = abatements.withColumns(
+        {"BoroughBlockLot": keys.normalize_key("parid"), "SumOfAppliedAbatements": F.col("appliedabt")}
     )
+    sums = (F.expr(f"sum({column}) AS {column}") for column in MEASURES.values())
+    parcels = union_all([entries, credits]).groupBy("BoroughBlockLot").agg(F.expr("count(roll_key) AS entries"), *sums)
     parts = union_all(
         [
-            _totals_by_part(parcels, "if(roll_rows > 0, 'matched', 'unmatched')"),
-            _totals_by_part(properties, "if(Longitude IS NULL, 'unlocated', 'billed')"),
+            _split_totals(parcels, "entries > 0", "matched", "unmatched"),
+            _split_totals(properties, location_test(config), "billed", "unlocated"),
         ]
     )
-
-    def total(measure: str, *names: str) -> str:
-        return f"CAST(coalesce(sum({measure}) FILTER (WHERE part IN ({', '.join(map(repr, names))})), 0) AS decimal(28,2))"
-
-    rows = (
-        f"""struct(
-            '{measure}' AS measure,
-            {total(measure, "matched", "unmatched")} AS source_total,
-            {total(measure, "unmatched")} AS unmatched,
-            CAST({total(measure, "billed", "unlocated")} - {total(measure, "matched")} AS decimal(28,2)) AS multiplied,
-            {total(measure, "unlocated")} AS unlocated,
-            {total(measure, "billed")} AS billed_total
-        )"""
-        for measure in MEASURES
+    amounts = {
+        "source_total": "sum(matched) + sum(unmatched)",
+        "unmatched": "sum(unmatched)",
+        "multiplied": "sum(billed) + sum(unlocated) - sum(matched)",
+        "unlocated": "sum(unlocated)",
+        "billed_total": "sum(billed)",
+    }
+    return parts.groupBy("measure").agg(
+        *(F.expr(f"CAST({amount} AS decimal(28,2)) AS {name}") for name, amount in amounts.items())
     )
-    return parts.selectExpr(f"array({', '.join(rows)}) AS rows").selectExpr("inline(rows)")
 
 
 def unlocated_properties(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """List the properties that the map loses for lack of a location, with the tax that they pay."""
     assessments, lots, abatements = read_tables(spark, data_dir, "assessments", "lots", "abatements")
-    return list_unlocated(all_properties(assessments, lots, abatements, config), lots)
+    return list_unlocated(all_properties(assessments, lots, abatements, config), lots, config)
 
 
 def bill_reconciliation(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Account for every dollar of value and abatement between the source tables and the bills."""
     assessments, lots, abatements = read_tables(spark, data_dir, "assessments", "lots", "abatements")
     properties = all_properties(assessments, lots, abatements, config)
-    return reconcile(billed_roll(assessments, config), billed_abatements(abatements, config), properties)
+    return reconcile(billed_roll(assessments, config), billed_abatements(abatements, config), properties, config)
+
 
+def _split_totals(rows: DataFrame, test: str, passing: str, failing: str) -> DataFrame:
+    """One row per measure, with its total over the rows that pass a test and over those that fail it."""
 
-def _totals_by_part(rows: DataFrame, part: str) -> DataFrame:
-    sums = (F.expr(f"sum(CAST({column} AS decimal(28,2))) AS {measure}") for measure, column in MEASURES.items())
-    return rows.groupBy(F.expr(f"{part} AS part")).agg(*sums)
+    def total(column: str, condition: str) -> str:
+        return f"coalesce(sum(CAST({column} AS decimal(28,2))) FILTER (WHERE {condition}), 0)"
+
+    totals = (
+        f"struct({total(column, test)} AS {passing}, {total(column, f'NOT {test}')} AS {failing}) AS {measure}"
+        for measure, column in MEASURES.items()
+    )
+    return rows.selectExpr(*totals).unpivot([], list(MEASURES), "measure", "totals").select("measure", "totals.*")

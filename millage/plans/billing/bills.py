@@ -150,23 +150,32 @@ def all_properties(
     return roll_up(ledger, config)
 
 
-def located(properties: DataFrame) -> DataFrame:
-    """The properties that get a bill: those with a longitude, whether or not they have a latitude.
+def location_test(config: RunConfig) -> str:
+    """The SQL condition under which a rolled-up property counts as located."""
+    return "Latitude IS NOT NULL" if config.require_latitude else "Longitude IS NOT NULL"
+
+
+def located(properties: DataFrame, config: RunConfig) -> DataFrame:
+    """The properties that get a bill: those that a lot gives a location.
 
     This must follow the roll-up. Most units have no lot, yet their tax belongs to their building.
     """
-    return properties.where("Longitude IS NOT NULL")
+    return properties.where(location_test(config))
 
 
 def compute_bills(
     assessments: DataFrame, lots: DataFrame, abatements: DataFrame, config: RunConfig = DEFAULT_RUN
 ) -> DataFrame:
     """The bills with their working columns and without districts, as the analyses use them."""
-    return located(all_properties(assessments, lots, abatements, config))
+    return located(all_properties(assessments, lots, abatements, config), config)
 
 
 def bills_table(
-    assessments: DataFrame, lots: DataFrame, abatements: DataFrame, districts: DataFrame, config: RunConfig = DEFAULT_RUN
+    assessments: DataFrame,
+    lots: DataFrame,
+    abatements: DataFrame,
+    districts: DataFrame,
+    config: RunConfig = DEFAULT_RUN,
 ) -> DataFrame:
     """The bills as published: the columns of ``BILLS_SCHEMA``, in order."""
     bills = compute_bills(assessments, lots, abatements, config)
@@ -209,7 +218,7 @@ def condo_rollup(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT
         "SumOfAppliedAbatements",
         "TaxBill",
         "EffectiveTaxRate",
-        "Longitude IS NOT NULL AS on_map",
+        f"{location_test(config)} AS on_map",
     )
 
 

@@ -67,7 +67,9 @@ def property_lookup(
     spark: SparkSession, data_dir: str, key: str | None = EXAMPLE_PARCEL, config: RunConfig = DEFAULT_RUN
 ) -> DataFrame:
     """The bill for one parcel key, or no row. Only the properties that the parcel is part of are billed."""
-    assessments, lots, abatements, districts = read_tables(spark, data_dir, "assessments", "lots", "abatements", "districts")
+    assessments, lots, abatements, districts = read_tables(
+        spark, data_dir, "assessments", "lots", "abatements", "districts"
+    )
     roll = billed_roll(assessments, config).withColumns(
         {"parcel": normalize_key("parid"), "property": normalize_key(F.coalesce("condo_number", "parid"))}
     )

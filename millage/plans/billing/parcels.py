@@ -29,9 +29,14 @@ def abatements_of_year(abatements: DataFrame, config: RunConfig) -> DataFrame:
     return abatements.where(F.col("taxyr") == config.abatement_year)
 
 
+def abatements_of_period(abatements: DataFrame, config: RunConfig) -> DataFrame:
+    """The abatement rows, of any year, whose period is spelt exactly like the run's."""
+    return abatements.where(F.col("period") == config.abatement_period)
+
+
 def billed_abatements(abatements: DataFrame, config: RunConfig) -> DataFrame:
-    """The abatement rows that the run credits: one period of its tax year, spelt exactly."""
-    return abatements_of_year(abatements, config).where(F.col("period") == config.abatement_period)
+    """The abatement rows that the run credits: one period of its tax year."""
+    return abatements_of_period(abatements_of_year(abatements, config), config)
 
 
 def normalize_roll(roll: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

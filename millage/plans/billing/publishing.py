@@ -19,19 +19,21 @@ from millage.sources.warehouse import Warehouse
 SUMMARY_TABLE = "published_summary"
 
 
-def export_folder(warehouse: Warehouse, config: RunConfig) -> str:
-    """Where the export of the run's date lies."""
-    return warehouse.path(f"exports/bills_{config.run_time:%Y%m%d}")
+def export_name(config: RunConfig) -> str:
+    """The name of the export for the run's date."""
+    return f"bills_{config.run_time:%Y%m%d}"
 
 
 def read_published_bills(warehouse: Warehouse, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """The export of the run's date, with the types of the bills table."""
-    return read_csv(warehouse.spark, export_folder(warehouse, config), BILLS_SCHEMA)
+    return read_csv(warehouse.spark, warehouse.export_folder(export_name(config)), BILLS_SCHEMA)
 
 
-def publish_bills(bills: DataFrame, warehouse: Warehouse, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+def publish_bills(
+    bills: DataFrame, warehouse: Warehouse, config: RunConfig = DEFAULT_RUN, run: str | None = None
+) -> DataFrame:
     """Replace the export of the run's date, leaving other dates alone, and return what it holds."""
-    write_csv(bills, export_folder(warehouse, config))
+    warehouse.export(export_name(config), bills, write_csv, run)
     return read_published_bills(warehouse, config)
 
 
@@ -69,7 +71,7 @@ def refresh_from_lines(
     cut_points = warehouse.replace_once(CUT_POINTS_TABLE, lambda: cut_point_lists(bills), run, config.expires_at)
 
     def publish() -> DataFrame:
-        return summarize_classes(publish_bills(bills, warehouse, config), cut_points)
+        return summarize_classes(publish_bills(bills, warehouse, config, run), cut_points)
 
     return warehouse.replace_once(SUMMARY_TABLE, publish, run, config.expires_at)
 

@@ -70,7 +70,10 @@ def find_neighbours(bills: DataFrame, k: int = NEIGHBOURS, within_m: int = NEIGH
     spot = ["TaxClass", "latitude", "longitude"]
     properties = checkpoint(
         on_map(taxable(bills)).selectExpr(
-            "TaxClass", "Latitude AS latitude", "Longitude AS longitude", "struct(property_key, EffectiveTaxRate) AS site"
+            "TaxClass",
+            "Latitude AS latitude",
+            "Longitude AS longitude",
+            "struct(property_key, EffectiveTaxRate) AS site",
         )
     )
     # Properties on one spot share a search for one neighbour more, from which each strikes itself.
@@ -94,7 +97,11 @@ def rental_condo_pairs(spark: SparkSession, data_dir: str, config: RunConfig = D
 
 
 def nearest_comparables(
-    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, k: int = NEIGHBOURS, within_m: int = NEIGHBOURHOOD_M
+    spark: SparkSession,
+    data_dir: str,
+    config: RunConfig = DEFAULT_RUN,
+    k: int = NEIGHBOURS,
+    within_m: int = NEIGHBOURHOOD_M,
 ) -> DataFrame:
     """Show how differently each property and its nearest neighbours of the same class are taxed."""
     return find_neighbours(read_bills(spark, data_dir, config), k, within_m)

@@ -42,7 +42,13 @@ def estimate_rate_spread(bills: DataFrame, accuracy: int = SKETCH_ACCURACY) -> D
         )
         .where("properties > 0")
         .selectExpr(
-            "AssemblyDistrict", "TaxClass", "properties", "p[0] AS p10", "p[1] AS p50", "p[2] AS p90", "p90 / p10 AS spread"
+            "AssemblyDistrict",
+            "TaxClass",
+            "properties",
+            "p[0] AS p10",
+            "p[1] AS p50",
+            "p[2] AS p90",
+            "p90 / p10 AS spread",
         )
     )
 

@@ -33,7 +33,9 @@ def find_peer_outliers(bills: DataFrame, min_peers: int = MIN_PEERS) -> DataFram
         .selectExpr(*group, "group_size AS peers", "peer_median")
         .where(f"peers >= {min_peers:d}")
     )
-    side = "CASE WHEN 2 * EffectiveTaxRate < peer_median THEN 'low' WHEN EffectiveTaxRate > 2 * peer_median THEN 'high' END"
+    side = """CASE
+        WHEN EffectiveTaxRate < peer_median / 2 THEN 'low' WHEN EffectiveTaxRate > peer_median * 2 THEN 'high'
+    END"""
     return (
         lookup(rates, peers, group, "inner")
         .selectExpr("*", "EffectiveTaxRate / peer_median AS ratio", f"{side} AS side")

@@ -73,7 +73,9 @@ def suits_index(bills: DataFrame) -> DataFrame:
             F.expr("sum(market_value) * double(sum(tax_total)) AS square"),
         )
         .where("square > 0")
-        .selectExpr("scope", "properties", "trapezoids / square AS curve_area", "round(1 - 2 * curve_area, 6) AS suits_index")
+        .selectExpr(
+            "scope", "properties", "trapezoids / square AS curve_area", "round(1 - 2 * curve_area, 6) AS suits_index"
+        )
     )
 
 

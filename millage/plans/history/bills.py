@@ -11,6 +11,7 @@ from millage.config import DEFAULT_RUN, RunConfig
 from millage.functions.times import year_number
 from millage.operators.merging import apply_changes, compare_versions
 from millage.plans.billing.bills import BILLS_TABLE, located, parcel_ledger, read_bills_table, roll_up
+from millage.plans.billing.parcels import abatements_of_period
 from millage.plans.history.roll import TENTATIVE_PERIOD
 from millage.sources.scratch import checkpoint
 from millage.sources.tables import read_tables
@@ -39,9 +40,9 @@ def bills_of_all_years(
 ) -> DataFrame:
     """The bills of every ``tax_year`` on the roll in one pass, each with the abatements of the year before."""
     roll = assessments.where(F.col("period") == config.roll_period).withColumn("tax_year", year_number("year"))
-    credits = abatements.where(F.col("period") == config.abatement_period).withColumn("tax_year", year_number("taxyr") + 1)
+    credits = abatements_of_period(abatements, config).withColumn("tax_year", year_number("taxyr") + 1)
     ledger = parcel_ledger(roll.where("tax_year IS NOT NULL"), lots, credits, config, by=["tax_year"])
-    return located(roll_up(ledger, config, by=["tax_year"]))
+    return located(roll_up(ledger, config, by=["tax_year"]), config)
 
 
 def with_yearly_change(bills: DataFrame) -> DataFrame:

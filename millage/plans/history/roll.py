@@ -35,7 +35,11 @@ def latest_issues(assessments: DataFrame, keep: Sequence[str] = ()) -> DataFrame
         assessments.groupBy(normalize_key("parid").alias("parid"), "year", "period")
         .agg(F.expr(f"max(struct({', '.join((*ISSUE_ORDER, *keep))})) AS issue"), F.expr("count(*) AS source_rows"))
         .selectExpr(
-            "parid", "year", "period", *(f"issue.{name}" for name in (*TRACKED_COLUMNS, "extracted_at", *keep)), "source_rows"
+            "parid",
+            "year",
+            "period",
+            *(f"issue.{name}" for name in (*TRACKED_COLUMNS, "extracted_at", *keep)),
+            "source_rows",
         )
     )
 
@@ -94,9 +98,8 @@ def condense_history(assessments: DataFrame) -> DataFrame:
 
 def trace_lineages(assessments: DataFrame) -> DataFrame:
     """Each parcel with its lineage: all parcels that shared condominium numbers tie it to, at any time."""
-    memberships = checkpoint(
-        assessments.select(normalize_key("parid").alias("parid"), normalize_key("condo_number").alias("number")).distinct()
-    )
+    pairs = assessments.select(normalize_key("parid").alias("parid"), normalize_key("condo_number").alias("number"))
+    memberships = checkpoint(pairs.distinct())
     parcels = memberships.groupBy("parid").agg(F.expr("min(number) AS first_number"))
     # The graph is that of the numbers, and only a parcel that had several adds an edge to it.
     numbered = lookup(memberships.where("number IS NOT NULL"), parcels, "parid")
@@ -123,7 +126,8 @@ def roll_upsert(
     warehouse = warehouse or Warehouse(spark)
     assessments = read_table(spark, data_dir, "assessments")
     if not warehouse.table(ROLL_TABLE).exists():
-        warehouse.replace(ROLL_TABLE, snapshot_values(assessments, config.roll_year, TENTATIVE_PERIOD), config.expires_at)
+        tentative = snapshot_values(assessments, config.roll_year, TENTATIVE_PERIOD)
+        warehouse.replace(ROLL_TABLE, tentative, config.expires_at)
     return merge_roll(snapshot_values(assessments, config.roll_year, config.roll_period), warehouse, config)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,6 @@ from millage.sources.schemas import DATASETS, SCHEMAS
 from millage.sources.tables import read_table
 from millage.sources.warehouse import Warehouse
 
-EXTRACTS_FOLDER = "extracts"
 SNAPSHOTS_TABLE = "assessment_snapshots"
 
 # Each extract holds a leading run of its source's columns.
@@ -28,7 +29,9 @@ EXTRACT_COLUMNS = {
 CUSTOMARY_ROW_CAPS = {"lots": 10_000_000, "abatements": 10_000_000_000, "assessments": 10_000_000}
 
 
-def cut_extract(source: DataFrame, dataset: str, config: RunConfig = DEFAULT_RUN, row_cap: int | None = None) -> DataFrame:
+def cut_extract(
+    source: DataFrame, dataset: str, config: RunConfig = DEFAULT_RUN, row_cap: int | None = None
+) -> DataFrame:
     """The rows and columns of a source that the run needs, unchanged.
 
     ``row_cap`` is for trial runs. It keeps the first rows in column order, so a rerun keeps the same.
@@ -47,8 +50,7 @@ def export_extract(
     """Write a source's extract as CSV in place of the earlier one, and return what the files hold."""
     spark = source.sparkSession
     extract = cut_extract(source, dataset, config, row_cap)
-    folder = (warehouse or Warehouse(spark)).path(f"{EXTRACTS_FOLDER}/{dataset}")
-    write_csv(extract, folder)
+    folder = (warehouse or Warehouse(spark)).export(f"{dataset}_extract", extract, write_csv)
     return read_csv(spark, folder, extract.schema)
 
 
@@ -114,11 +116,10 @@ def assessments_snapshot(
 
     Only that snapshot's partition is replaced; the snapshots stored earlier stay.
     """
-    folder = (warehouse or Warehouse(spark)).path(SNAPSHOTS_TABLE)
-    snapshot = roll_snapshot(read_table(spark, data_dir, "assessments"), year, period)
-    snapshot.write.option("partitionOverwriteMode", "dynamic").parquet(folder, "overwrite", ["year", "period"])
-    stored = spark.read.schema(snapshot.schema).parquet(folder)
-    return roll_snapshot(stored, year, period).selectExpr(*snapshot.columns)
+    table = (warehouse or Warehouse(spark)).table(SNAPSHOTS_TABLE)
+    partition = f"year={quote(year, safe='')}/period={quote(period, safe='')}"
+    table.replace(roll_snapshot(read_table(spark, data_dir, "assessments"), year, period), partition=partition)
+    return table.read(partition)
 
 
 def available_periods(spark: SparkSession, data_dir: str) -> DataFrame:

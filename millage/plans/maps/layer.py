@@ -77,7 +77,9 @@ def count_bands(bills: DataFrame, view: MapView = DEFAULT_MAP) -> DataFrame:
     )
 
 
-def map_layer(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, view: MapView = DEFAULT_MAP) -> DataFrame:
+def map_layer(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, view: MapView = DEFAULT_MAP
+) -> DataFrame:
     """A styled point for every property within the map's bounds, coloured by its effective rate."""
     points = style_points(read_bills(spark, data_dir, config), view)
     return points.selectExpr("property_key", "Latitude", "Longitude", "EffectiveTaxRate", *STYLE_COLUMNS)

@@ -14,8 +14,8 @@ from millage.plans.billing.measures import pooled_totals, valued
 from millage.plans.maps.layer import DEFAULT_MAP, MapView, on_map, style_points
 from millage.sources.warehouse import Warehouse
 
-TILE_SUMMARY_FOLDER = "exports/tile_summary"
-GEOJSON_FOLDER = "exports/geojson"
+TILE_SUMMARY_EXPORT = "tile_summary"
+GEOJSON_EXPORT = "geojson"
 
 # From the furthest that the map zooms out to where single houses are told apart.
 ZOOM_LEVELS = range(13, 20)
@@ -23,7 +23,9 @@ ZOOM_LEVELS = range(13, 20)
 _FEATURE_SCHEMA = """
     id string,
     geometry struct<coordinates: array<double>>,
-    properties struct<Address: string, TaxBill: decimal(18,2), EffectiveTaxRate: double, colour: string, radius: double>,
+    properties struct<
+        Address: string, TaxBill: decimal(18,2), EffectiveTaxRate: double, colour: string, radius: double
+    >,
     tile_x bigint,
     tile_y bigint
 """
@@ -51,23 +53,25 @@ def summarize_tiles(bills: DataFrame, view: MapView = DEFAULT_MAP, zooms: range
     )
 
 
-def write_by_zoom(tiles: DataFrame, folder: str) -> DataFrame:
-    """Write tiles in place of the earlier ones, with a folder per zoom, and return what was written."""
-    tiles.write.parquet(folder, "overwrite", "zoom")
-    return tiles.sparkSession.read.schema(tiles.schema).parquet(folder).selectExpr(*tiles.columns)
+def export_by_zoom(tiles: DataFrame, name: str, warehouse: Warehouse) -> DataFrame:
+    """Replace an export with the tiles, in a folder per zoom, and return what was written."""
+    folder = warehouse.export(name, tiles, lambda rows, path: rows.write.parquet(path, partitionBy="zoom"))
+    return warehouse.spark.read.schema(tiles.schema).parquet(folder).selectExpr(*tiles.columns)
 
 
 def write_geojson(points: DataFrame, folder: str, zoom: int = min(ZOOM_LEVELS)) -> None:
-    """Write styled points in place of the earlier export: a feature per line and a folder per tile."""
+    """Write styled points to a new folder: a feature per line and a folder per tile."""
     feature = """to_json(named_struct(
         'type', 'Feature',
         'id', property_key,
         'geometry', named_struct('type', 'Point', 'coordinates', array(Longitude, Latitude)),
         'properties', struct(Address, TaxBill, EffectiveTaxRate, colour, radius)
     )) AS feature"""
-    lines = points.select(F.expr(feature), tile_x("Longitude", zoom).alias("tile_x"), tile_y("Latitude", zoom).alias("tile_y"))
+    lines = points.select(
+        F.expr(feature), tile_x("Longitude", zoom).alias("tile_x"), tile_y("Latitude", zoom).alias("tile_y")
+    )
     # Rebalancing gathers each tile into few files, but spreads a crowded tile over several tasks.
-    lines.hint("rebalance", "tile_x", "tile_y").write.mode("overwrite").partitionBy("tile_x", "tile_y").text(folder)
+    lines.hint("rebalance", "tile_x", "tile_y").write.partitionBy("tile_x", "tile_y").text(folder)
 
 
 def read_geojson(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +95,7 @@ def map_tile_summary(
 ) -> DataFrame:
     """Aggregate the map's properties into tiles at zooms 13 to 19, and write a folder for each zoom."""
     tiles = summarize_tiles(read_bills(spark, data_dir, config), view)
-    return write_by_zoom(tiles, (warehouse or Warehouse(spark)).path(TILE_SUMMARY_FOLDER))
+    return export_by_zoom(tiles, TILE_SUMMARY_EXPORT, warehouse or Warehouse(spark))
 
 
 def map_geojson_export(
@@ -102,6 +106,5 @@ def map_geojson_export(
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Publish the styled points as GeoJSON for any renderer, and return them as read back."""
-    folder = (warehouse or Warehouse(spark)).path(GEOJSON_FOLDER)
-    write_geojson(style_points(read_bills(spark, data_dir, config), view), folder)
-    return read_geojson(spark, folder)
+    points = style_points(read_bills(spark, data_dir, config), view)
+    return read_geojson(spark, (warehouse or Warehouse(spark)).export(GEOJSON_EXPORT, points, write_geojson))

@@ -12,11 +12,11 @@ from millage.functions.vector_tile import EXTENT_BITS, encode_points
 from millage.operators.joins import broadcast_if_small, lookup
 from millage.plans.billing.bills import read_bills
 from millage.plans.maps.layer import DEFAULT_MAP, MapView, on_map
-from millage.plans.maps.tiles import ZOOM_LEVELS, write_by_zoom
+from millage.plans.maps.tiles import ZOOM_LEVELS, export_by_zoom
 from millage.sources.scratch import checkpoint
 from millage.sources.warehouse import Warehouse
 
-VECTOR_TILES_FOLDER = "exports/vector_tiles"
+VECTOR_TILES_EXPORT = "vector_tiles"
 LAYER_NAME = "properties"
 MAX_TILE_BYTES = 64 * 1024
 
@@ -75,7 +75,7 @@ def map_vector_tiles(
 ) -> DataFrame:
     """Build the map's vector tiles for zooms 13 to 19, and store them with a folder for each zoom."""
     tiles = build_vector_tiles(read_bills(spark, data_dir, config), view, max_bytes=max_bytes)
-    return write_by_zoom(tiles, (warehouse or Warehouse(spark)).path(VECTOR_TILES_FOLDER))
+    return export_by_zoom(tiles, VECTOR_TILES_EXPORT, warehouse or Warehouse(spark))
 
 
 def _thin(placed: DataFrame, budget: int) -> DataFrame:

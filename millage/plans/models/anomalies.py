@@ -18,7 +18,7 @@ from millage.functions.times import year_number
 from millage.operators.joins import lookup
 from millage.operators.ordered import with_rank
 from millage.operators.quantiles import exact_quantiles
-from millage.plans.billing.parcels import distinct_lots, sum_abatements
+from millage.plans.billing.parcels import abatements_of_period, distinct_lots, sum_abatements
 from millage.plans.history.roll import latest_issues
 from millage.sources.scratch import checkpoint
 from millage.sources.tables import read_tables
@@ -70,7 +70,7 @@ def measure_parcels(
         .where("next_year IS NULL")
         .withColumns({"TaxClass": major_tax_class("curtaxclass"), "credit_year": year_number("year") - 1})
     )
-    billed = abatements.where(F.col("period") == config.abatement_period).withColumn("credit_year", year_number("taxyr"))
+    billed = abatements_of_period(abatements, config).withColumn("credit_year", year_number("taxyr"))
     credits = sum_abatements(billed, by=["credit_year"]).selectExpr(
         "BoroughBlockLot AS parid", "credit_year", "SumOfAppliedAbatements AS abated"
     )
@@ -100,7 +100,12 @@ def score_parcels(measured: DataFrame) -> DataFrame:
     norms = F.broadcast(
         exact_quantiles(stacked, ["TaxClass", "measure"], "value", [10, 50, 90])
         .groupBy("TaxClass")
-        .agg(*(F.expr(f"sort_array(collect_list(if(measure = '{name}', quantile, NULL))) AS usual_{name}") for name in MEASURES))
+        .agg(
+            *(
+                F.expr(f"sort_array(collect_list(if(measure = '{name}', quantile, NULL))) AS usual_{name}")
+                for name in MEASURES
+            )
+        )
     )
 
     def deviation(name: str) -> str:
@@ -111,7 +116,9 @@ def score_parcels(measured: DataFrame) -> DataFrame:
     reasons = [*MEASURES, *FAULTS]
     scored = (
         lookup(measured, norms, "TaxClass")
-        .selectExpr(*kept, *map(deviation, MEASURES), *(f"if({name}, {FAULT_DEVIATION}D, 0) AS {name}" for name in FAULTS))
+        .selectExpr(
+            *kept, *map(deviation, MEASURES), *(f"if({name}, {FAULT_DEVIATION}D, 0) AS {name}" for name in FAULTS)
+        )
         .selectExpr(
             *kept,
             f"round(sqrt({' + '.join(f'{name} * {name}' for name in reasons)}), 4) AS anomaly_score",

@@ -68,7 +68,10 @@ def predict_market_values(examples: DataFrame) -> DataFrame:
         predicted = lots.withColumn("predicted_value", F.lit(lowest).cast("double"))
     else:
         places = FeatureHasher(
-            inputCols=list(PLACE_COLUMNS), categoricalCols=list(PLACE_COLUMNS), numFeatures=_PLACE_SLOTS, outputCol="place"
+            inputCols=list(PLACE_COLUMNS),
+            categoricalCols=list(PLACE_COLUMNS),
+            numFeatures=_PLACE_SLOTS,
+            outputCol="place",
         )
         featured = _with_features(places.transform(lots), "place").withColumn("label", F.log("market_value"))
         model = LinearRegression(solver="normal", regParam=1e-3).fit(featured.where(in_training))

@@ -33,7 +33,9 @@ def regress_rates(bills: DataFrame, year: int) -> DataFrame:
     samples = (
         taxable(valued(bills))
         .where(f"TaxClass IN (1, 2) AND YearBuilt BETWEEN {EARLIEST_YEAR_BUILT} AND {year:d}")
-        .selectExpr("TaxClass", "ln(EffectiveTaxRate) AS r", "ln(CurrentMarketTotalValue) AS v", f"{year:d} - YearBuilt AS a")
+        .selectExpr(
+            "TaxClass", "ln(EffectiveTaxRate) AS r", "ln(CurrentMarketTotalValue) AS v", f"{year:d} - YearBuilt AS a"
+        )
     )
     moments = samples.groupBy("TaxClass").agg(
         F.expr("count(*) AS properties"),
@@ -85,7 +87,9 @@ def segment_blocks(blocks: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     if not standardized:
         return blocks.withColumn("segment", F.lit(0))
 
-    points = VectorAssembler(inputCols=list(standardized), outputCol="features").transform(blocks.withColumns(standardized))
+    points = VectorAssembler(inputCols=list(standardized), outputCol="features").transform(
+        blocks.withColumns(standardized)
+    )
     models = []
     for seed in range(MAX_STARTS):
         models.append(KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment").fit(points))
@@ -100,6 +104,8 @@ def rate_driver_regression(spark: SparkSession, data_dir: str, config: RunConfig
     return regress_rates(read_bills(spark, data_dir, config), int(config.roll_year))
 
 
-def block_segments(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, segments: int = SEGMENTS) -> DataFrame:
+def block_segments(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, segments: int = SEGMENTS
+) -> DataFrame:
     """Sort the city's blocks into types by property value, tax rate and share of small homes."""
     return segment_blocks(describe_blocks(read_bills(spark, data_dir, config)), segments)

@@ -24,7 +24,8 @@ def find_mismatches(roll: DataFrame, lots: DataFrame) -> DataFrame:
 
 def find_networks(roll: DataFrame, lots: DataFrame) -> DataFrame:
     """Each name with its network: all names that chains of shared parcels lead to."""
-    claims = checkpoint(_named_parcels(roll, "parid", "owner").union(_named_parcels(lots, "bbl", "ownername")).distinct())
+    named = _named_parcels(roll, "parid", "owner").union(_named_parcels(lots, "bbl", "ownername"))
+    claims = checkpoint(named.distinct())
     # Tying each name to its parcel's first name connects as much as tying all pairs would.
     first_names = claims.groupBy("parcel").agg(F.expr("min(owner_name) AS first_name"))
     ties = checkpoint(

@@ -37,12 +37,12 @@ def class_cut_point(bills: DataFrame, tax_class: int, percent: int) -> Column:
 
 def estimate_cut_points(bills: DataFrame, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
     """Cut points from one mergeable sketch per class. The two ends and the class's size are exact."""
-    sketch = F.expr(f"percentile_approx(EffectiveTaxRate, array({', '.join(f'{p / 100}D' for p in PERCENTS)}), {accuracy:d})")
+    fractions = ", ".join(f"{percent / 100}D" for percent in PERCENTS)
     return (
         taxable(bills)
         .groupBy("TaxClass")
         .agg(
-            sketch.alias("estimates"),
+            F.expr(f"percentile_approx(EffectiveTaxRate, array({fractions}), {accuracy:d}) AS estimates"),
             F.expr("count(*) AS properties"),
             F.expr("min(EffectiveTaxRate) AS least_rate"),
             F.expr("max(EffectiveTaxRate) AS greatest_rate"),

@@ -13,8 +13,9 @@ SELECT
     response_id,
     hit_no,
     query_id,
-    concat(hit ->> '$.properties.name', ', ', hit ->> '$.properties.neighbourhood', ', ', hit ->> '$.properties.borough')
-        AS label,
+    concat(
+        hit ->> '$.properties.name', ', ', hit ->> '$.properties.neighbourhood', ', ', hit ->> '$.properties.borough'
+    ) AS label,
     hit ->> '$.properties.addendum.pad.bbl' AS bbl,
     try_cast(hit ->> '$.geometry.coordinates[0]' AS DOUBLE) AS longitude,
     try_cast(hit ->> '$.geometry.coordinates[1]' AS DOUBLE) AS latitude

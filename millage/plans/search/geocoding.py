@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from millage.functions import addresses, computed_once
 from millage.functions.text import MIN_QUERY_LENGTH
-from millage.operators.joins import lookup, union_all
+from millage.operators.joins import broadcast_if_small, lookup
 from millage.operators.ordered import top_k
 from millage.operators.prefixes import prefix_join
 from millage.operators.spelling import close_spellings
@@ -47,7 +47,10 @@ def geocode(queries: DataFrame, lots: DataFrame, k: int = MATCHES_PER_QUERY) ->
     candidates = (
         leading_matches(searches, matches, way, k)
         .groupBy("query_id", "site")
-        .agg(F.expr("min(struct(doubt + slip AS cost, by_street, slip)) AS best"), F.expr("min(distance_m) AS distance_m"))
+        .agg(
+            F.expr("min(struct(doubt + slip AS cost, by_street, slip)) AS best"),
+            F.expr("min(distance_m) AS distance_m"),
+        )
     )
     ranked = top_k(candidates, ["query_id"], ["best.cost", F.asc_nulls_last("distance_m"), "site"], k, "match_rank")
     return ranked.selectExpr(
@@ -104,7 +107,7 @@ def _query_forms(queries: DataFrame, lots: DataFrame) -> DataFrame:
     # A last word such as "W" may be an abbreviation or the start of a name, so both are tried.
     lines = F.array_distinct(F.array("typed", addresses.spelt_out("typed")))
     return (
-        lookup(parts, codes, "initial")
+        lookup(parts, broadcast_if_small(codes), "initial")
         .withColumn("named", F.expr(f"coalesce({named}, array())"))
         .withColumn("line", F.explode(lines))
         .withColumn("street", addresses.street_name("line"))

@@ -46,7 +46,8 @@ def decode_links(openings: DataFrame) -> DataFrame:
 def resolve_links(links: DataFrame, bills: DataFrame) -> DataFrame:
     """Each decoded link with the bill that it selects and the look of that property's marker."""
     found = F.col("found")
-    return with_bill(links.select("link_id", "bbl", "zoom"), bills, "Address", "TaxBill", "EffectiveTaxRate").withColumns(
+    resolved = with_bill(links.select("link_id", "bbl", "zoom"), bills, "Address", "TaxBill", "EffectiveTaxRate")
+    return resolved.withColumns(
         {
             "colour": F.when(found, styles.rate_colour("EffectiveTaxRate")),
             "radius": F.when(found, styles.marker_radius("zoom", selected=found)),

@@ -9,7 +9,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructType
+
+from millage.functions.keys import normalize_key
+from millage.sources.schemas import KEY_COLUMNS
 
 _DIALECT = {
     "header": True,
@@ -24,11 +28,11 @@ MAX_ROWS_PER_FILE = 1_000_000
 
 
 def write_csv(df: DataFrame, folder: str) -> None:
-    """Write ``df`` in place of an earlier export, as files that each start with a header.
+    """Write ``df`` to a new folder, as files that each start with a header.
 
     Null is an empty field and empty text is a quoted empty field.
     """
-    df.write.mode("overwrite").options(
+    df.write.options(
         **_DIALECT,
         lineSep="\n",
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -39,12 +43,24 @@ def write_csv(df: DataFrame, folder: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, line_end: str = "\n") -> DataFrame:
     """Read CSV with a header, stopping at a row or a header that does not fit the schema.
 
-    Without a schema the types are detected, which costs a second pass and turns keys into numbers.
+    Without a schema the types are detected, which costs a second pass. Keys still come back as
+    text, since a key that was taken for a double would read ``1.00001001E9`` and join nothing.
     """
     # Unquoted empty fields are read as the null marker. One that no field holds keeps "" apart.
     reader = spark.read.options(
         **_DIALECT, lineSep=line_end, multiLine=True, nullValue=uuid.uuid4().hex, mode="FAILFAST"
     )
     if schema is None:
-        return reader.csv(path, inferSchema=True)
+        return with_clean_keys(reader.csv(path, inferSchema=True))
     return reader.csv(path, schema=schema, enforceSchema=False)
+
+
+def with_clean_keys(df: DataFrame) -> DataFrame:
+    """Turn whichever key columns a table has into normalized text."""
+    for field in df.schema:
+        if field.name in KEY_COLUMNS:
+            key = F.col(field.name)
+            if isinstance(field.dataType, NumericType):
+                key = F.call_function("format_number", key, F.lit("0.########"))
+            df = df.withColumn(field.name, normalize_key(key))
+    return df

@@ -13,13 +13,11 @@ from pyspark.sql import functions as F
 
 from millage.functions import computed_once
 from millage.functions.csv_fields import NUMBER_PATTERNS, is_bad_number, split_fields
-from millage.functions.keys import normalize_key
 from millage.operators.joins import broadcast_if_small, lookup
+from millage.sources.csv_files import with_clean_keys
 from millage.sources.schemas import DATASETS, SCHEMAS
 from millage.sources.scratch import checkpoint
 
-KEY_COLUMNS = ("bbl", "parid", "condo_number")
-
 
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of a folder's files that are named ``<dataset>*.csv``, numbered from 1 per file."""
@@ -37,7 +35,9 @@ def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     offsets = (
         read.groupBy("file_name", "block")
         .agg(F.expr("count(*) AS lines"), F.expr("max(read_no) AS last_read"))
-        .selectExpr("file_name", "block", "sum(lines) OVER (PARTITION BY file_name ORDER BY block) - last_read AS shift")
+        .selectExpr(
+            "file_name", "block", "sum(lines) OVER (PARTITION BY file_name ORDER BY block) - last_read AS shift"
+        )
     )
     return lookup(read, broadcast_if_small(offsets), ["file_name", "block"]).selectExpr(
         "file_name",
@@ -72,7 +72,9 @@ def parse_headers(lines: DataFrame) -> DataFrame:
         number_types[dataset] = f"map({', '.join(numeric)})"
     return (
         header_lines(lines)
-        .withColumns({"names": split_fields("line"), "columns": _by_dataset(columns), "types": _by_dataset(number_types)})
+        .withColumns(
+            {"names": split_fields("line"), "columns": _by_dataset(columns), "types": _by_dataset(number_types)}
+        )
         .selectExpr(
             "file_name",
             "line AS header",
@@ -121,8 +123,7 @@ def typed_records(accepted: DataFrame, dataset: str) -> DataFrame:
             for position, field in enumerate(SCHEMAS[dataset])
         ),
     )
-    keys = {name: normalize_key(name) for name in KEY_COLUMNS if name in SCHEMAS[dataset].names}
-    return typed.withColumns(keys) if keys else typed
+    return with_clean_keys(typed)
 
 
 def _by_dataset(values: Mapping[str, str]) -> Column:

@@ -85,3 +85,6 @@ SCHEMAS = {
 
 # The sources that arrive as CSV extracts, in the order in which they are loaded.
 DATASETS = ("lots", "abatements", "assessments", "districts")
+
+# The columns, in any source, that hold a parcel key or a condominium number.
+KEY_COLUMNS = ("bbl", "parid", "condo_number")

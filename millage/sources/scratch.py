@@ -27,9 +27,9 @@ def scratch_root(spark: SparkSession) -> str:
     return root
 
 
-def output_folder(spark: SparkSession, chosen: str | None) -> str:
-    """Where a job writes: the folder chosen by the caller, or else a new one in the scratch space."""
-    return chosen or posixpath.join(scratch_root(spark), f"millage-{uuid.uuid4().hex}")
+def new_scratch_folder(spark: SparkSession) -> str:
+    """A path in the scratch space that nothing else uses."""
+    return posixpath.join(scratch_root(spark), f"millage-{uuid.uuid4().hex}")
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

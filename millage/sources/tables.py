@@ -23,11 +23,10 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A source table as a stream of the files that it has and gains, with its declared schema."""
     path = posixpath.join(data_dir, f"{name}.parquet")
     if not SharedPath(spark, path).is_folder():
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
         path = posixpath.join(data_dir, f"{{{name}}}.parquet")
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BYTES_PER_BATCH}
-    return spark.readStream.schema(SCHEMAS[name]).options(**limit).parquet(path)
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(path)

@@ -1,9 +1,9 @@
-"""Parquet tables that change all at once or not at all.
+"""Tables and exports that change all at once or not at all.
 
-Spark's overwrite empties a folder before it fills it, so a job that stops halfway leaves no table.
-Here each write goes to a new folder, and a small numbered manifest then names the folders that make
-up the table. Nothing is ever removed: readers of an older version are undisturbed, and the recorded
-expiry tells the storage's lifecycle rules what may go.
+Spark's overwrite empties a folder before it fills it, so a job that stops halfway leaves nothing
+usable. Here each write goes to a new folder, and a small numbered manifest then names the folders
+that are current. Nothing is ever removed: readers of an older version are undisturbed, and the
+recorded expiry tells the storage's lifecycle rules what may go.
 """
 
 from __future__ import annotations
@@ -20,18 +20,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from millage.sources.files import SharedPath
-from millage.sources.scratch import output_folder
+from millage.sources.scratch import new_scratch_folder
 
 logger = logging.getLogger(__name__)
 
 DEFAULT_NAMESPACE = "millage"
+SCRATCH_NAMESPACE = "millage_scratch"
 EXPIRY_PROPERTY = "expires_at"
 RUN_PROPERTY = "run"
 
+# Writes a DataFrame's rows into a folder that does not exist yet.
+Writer = Callable[[DataFrame, str], None]
+
+
+def write_parquet(df: DataFrame, folder: str) -> None:
+    """The writer of ordinary tables."""
+    df.write.parquet(folder)
+
 
 @dataclass(frozen=True)
 class Manifest:
-    """One version of a table."""
+    """One version of a table, with its folders given relative to the table's."""
 
     version: int
     schema: dict
@@ -42,79 +51,87 @@ class Manifest:
 class StoredTable:
     """A table in a folder of its own. It supports one writer at a time."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, write: Writer = write_parquet) -> None:
         self.spark = spark
         self.folder = folder
+        self._write = write
 
     def exists(self) -> bool:
         """Whether any version has been written."""
         return self._manifest_file(1).exists()
 
-    def manifest(self) -> Manifest | None:
-        """The current version, or None if the table has never been written."""
-        # Versions are numbered without gaps, so the last is found by doubling and then bisecting.
-        present, absent = 0, 1
-        while self._manifest_file(absent).exists():
-            present, absent = absent, 2 * absent
-        while absent - present > 1:
-            middle = (present + absent) // 2
-            present, absent = (middle, absent) if self._manifest_file(middle).exists() else (present, middle)
-        return Manifest(**json.loads(self._manifest_file(present).read_text())) if present else None
+    def manifest(self) -> Manifest:
+        """The current version."""
+        if not self.exists():
+            raise FileNotFoundError(f"nothing has been written to {self.folder}")
+        # Versions are numbered without gaps, so strides that double and then halve find the last.
+        version = stride = 1
+        while self._manifest_file(version + stride).exists():
+            version, stride = version + stride, 2 * stride
+        while stride := stride // 2:
+            if self._manifest_file(version + stride).exists():
+                version += stride
+        return Manifest(**json.loads(self._manifest_file(version).read_text()))
 
     def properties(self) -> dict[str, str]:
-        """What was recorded with the current version."""
-        manifest = self.manifest()
-        return manifest.properties if manifest else {}
+        """What was recorded with the current version; nothing if there is none."""
+        return self.manifest().properties if self.exists() else {}
+
+    def location(self) -> str:
+        """The one folder that holds a table which was last replaced whole."""
+        (name,) = self.manifest().folders
+        return posixpath.join(self.folder, name)
 
-    def read(self) -> DataFrame:
-        """The current version. Later writes do not affect the returned DataFrame."""
+    def read(self, partition: str = "") -> DataFrame:
+        """The current rows of a Parquet table, or of one partition. Later writes do not affect them."""
         manifest = self.manifest()
-        if manifest is None:
-            raise FileNotFoundError(f"no table has been written to {self.folder}")
-        paths = [posixpath.join(self.folder, name) for name in manifest.folders]
+        paths = [posixpath.join(self.folder, name) for name in manifest.folders if _lies_in(name, partition)]
         return self.spark.read.schema(StructType.fromJson(manifest.schema)).parquet(*paths)
 
-    def replace(self, df: DataFrame, properties: Mapping[str, str] | None = None) -> Manifest:
-        """Make ``df`` the whole table. It may itself be computed from the table."""
-        return self._commit(df, properties, keep_rows=False)
+    def replace(self, df: DataFrame, properties: Mapping[str, str] | None = None, partition: str = "") -> None:
+        """Make ``df`` the whole table, or the whole of one partition. It may be computed from the table."""
+        self._commit(df, properties, partition, keep=lambda name: not _lies_in(name, partition))
 
-    def append(self, df: DataFrame, properties: Mapping[str, str] | None = None) -> Manifest:
+    def append(self, df: DataFrame, properties: Mapping[str, str] | None = None) -> None:
         """Add the rows of ``df`` to the table."""
-        return self._commit(df, properties, keep_rows=True)
-
-    def _commit(self, df: DataFrame, properties: Mapping[str, str] | None, keep_rows: bool) -> Manifest:
-        previous = self.manifest()
-        version = previous.version + 1 if previous else 1
-        name = f"v{version}-{uuid.uuid4().hex}"
-        df.write.parquet(posixpath.join(self.folder, name))
-        kept = previous.folders if previous and keep_rows else []
-        manifest = Manifest(version, df.schema.jsonValue(), [*kept, name], dict(properties or {}))
+        self._commit(df, properties, "", keep=lambda name: True)
+
+    def _commit(
+        self, df: DataFrame, properties: Mapping[str, str] | None, partition: str, keep: Callable[[str], bool]
+    ) -> None:
+        previous = self.manifest() if self.exists() else Manifest(0, {}, [], {})
+        version = previous.version + 1
+        name = posixpath.join(partition, f"v{version}-{uuid.uuid4().hex}")
+        self._write(df, posixpath.join(self.folder, name))
+        folders = [*filter(keep, previous.folders), name]
+        manifest = Manifest(version, df.schema.jsonValue(), folders, dict(properties or {}))
         self._manifest_file(version).publish_text(json.dumps(asdict(manifest)))
-        logger.info("wrote version %d of %s", version, self.folder)
-        return manifest
+        logger.info("wrote %s", posixpath.join(self.folder, name))
 
     def _manifest_file(self, version: int) -> SharedPath:
         return SharedPath(self.spark, posixpath.join(self.folder, "_manifests", f"{version}.json"))
 
 
 class Warehouse:
-    """A folder of stored tables, offered to SQL users as one namespace of the session's catalog."""
+    """A folder of tables and exports. SQL users find the tables in one namespace of the catalog."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None, namespace: str | None = None) -> None:
-        """Without a folder the warehouse is a new one in the scratch space, under a name of its own."""
+        """Without a folder the warehouse is a new, empty one in the scratch space."""
         self.spark = spark
-        self.folder = SharedPath(spark, output_folder(spark, folder)).qualified()
-        self.namespace = namespace or (DEFAULT_NAMESPACE if folder else f"millage_{uuid.uuid4().hex}")
+        self.folder = SharedPath(spark, folder or new_scratch_folder(spark)).qualified()
+        self.namespace = namespace or (DEFAULT_NAMESPACE if folder else SCRATCH_NAMESPACE)
 
     def path(self, name: str) -> str:
-        """The folder for a table or an export."""
+        """A place within the warehouse."""
         return posixpath.join(self.folder, name)
 
     def table(self, name: str) -> StoredTable:
         """The table of that name, which need not exist yet."""
         return StoredTable(self.spark, self.path(name))
 
-    def replace(self, name: str, df: DataFrame, expires_at: datetime | None = None, run: str | None = None) -> DataFrame:
+    def replace(
+        self, name: str, df: DataFrame, expires_at: datetime | None = None, run: str | None = None
+    ) -> DataFrame:
         """Create or replace a table, record its expiry and its run with it, and return the stored rows."""
         properties = {EXPIRY_PROPERTY: expires_at and expires_at.isoformat(), RUN_PROPERTY: run}
         self.table(name).replace(df, {key: value for key, value in properties.items() if value})
@@ -135,18 +152,33 @@ class Warehouse:
         return datetime.fromisoformat(self.table(name).properties()[EXPIRY_PROPERTY])
 
     def register(self, name: str) -> DataFrame:
-        """Point ``<namespace>.<name>`` at a replaced table's current version and return its rows."""
-        table = self.table(name)
-        manifest, rows = table.manifest(), table.read()
-        (folder,) = manifest.folders
-        location = posixpath.join(table.folder, folder)
-        target = f"{_identifier(self.namespace)}.{_identifier(name)}"
-        settings = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in manifest.properties.items())
-        properties = f"TBLPROPERTIES ({settings})" if settings else ""
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_identifier(self.namespace)}")
-        # Replacing a view swaps place, columns and properties in one step, and owns no files.
-        self.spark.sql(f"CREATE OR REPLACE VIEW {target} {properties} AS SELECT * FROM parquet.{_identifier(location)}")
-        return rows
+        """Point ``<namespace>.<name>`` at a replaced table's current version and return its rows.
+
+        The catalog entry is a view, so replacing or dropping it never touches a file.
+        """
+        table, namespace = self.table(name), _identifier(self.namespace)
+        pairs = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in table.properties().items())
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+        self.spark.sql(
+            f"""CREATE OR REPLACE VIEW {namespace}.{_identifier(name)} {f"TBLPROPERTIES ({pairs})" if pairs else ""}
+            AS SELECT * FROM parquet.{_identifier(table.location())}"""
+        )
+        return table.read()
+
+    def export(self, name: str, df: DataFrame, write: Writer, run: str | None = None) -> str:
+        """Replace an export with the files that ``write`` makes, once per ``run``, and return their folder."""
+        export = StoredTable(self.spark, self.path(f"exports/{name}"), write)
+        if run is None or export.properties().get(RUN_PROPERTY) != run:
+            export.replace(df, {RUN_PROPERTY: run} if run else {})
+        return export.location()
+
+    def export_folder(self, name: str) -> str:
+        """The folder that holds an export's current files and nothing else."""
+        return self.table(f"exports/{name}").location()
+
+
+def _lies_in(folder: str, partition: str) -> bool:
+    return not partition or posixpath.dirname(folder) == partition
 
 
 def _identifier(name: str) -> str:

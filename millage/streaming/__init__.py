@@ -2,4 +2,5 @@
 
 Rows may come months late and must still count, so no job has a watermark. Each job works off what
 has arrived and returns its table. Run again on the same warehouse, it resumes from its checkpoint.
+With ``poll_seconds`` it keeps running instead, and looks for new files at that interval.
 """

@@ -13,7 +13,7 @@ from millage.sources.schemas import SCHEMAS
 from millage.sources.scratch import checkpoint
 from millage.sources.tables import read_tables, stream_table
 from millage.sources.warehouse import Warehouse
-from millage.streaming.sinks import INITIAL_BATCH, KeyedTable, run_stream
+from millage.streaming.sinks import INITIAL_BATCH, KeyedTable, KeyFilter, run_stream
 
 BILLS_TABLE = "live_bills"
 MEMBERS_TABLE = "live_bill_members"
@@ -41,7 +41,7 @@ class LiveBills:
         no_abatements = lots.sparkSession.createDataFrame([], SCHEMAS["abatements"]).limit(0)
         ledger = parcel_ledger(billed_roll(assessments, config), lots, no_abatements, config)
         self._members.replace(ledger.selectExpr("BoroughBlockLot", "property_key", "members", "taxed_members"))
-        bills = located(roll_up(ledger, config)).withColumn("initial_bill", F.col("TaxBill"))
+        bills = located(roll_up(ledger, config), config).withColumn("initial_bill", F.col("TaxBill"))
         self._store(bills, INITIAL_BATCH)
 
     def credit(self, abatements: DataFrame, batch_id: int) -> None:
@@ -57,8 +57,10 @@ class LiveBills:
                 F.expr("CAST(sum(SumOfAppliedAbatements * taxed_members) AS decimal(28,2)) AS deducted"),
             )
         )
-        credited = self._bills.read(only=credits.select("property_key")).join(credits, "property_key")
-        totals = {"net_tax": F.expr("net_tax - deducted"), "abated": F.expr("coalesce(SumOfAppliedAbatements, 0) + granted")}
+        credited = self._bills.read(only=KeyFilter(credits, "property_key")).join(credits, "property_key")
+        totals = {
+            "net_tax": F.expr("net_tax - deducted"), "abated": F.expr("coalesce(SumOfAppliedAbatements, 0) + granted")
+        }
         self._store(credited.withColumns(totals).withColumns(billed_amounts("net_tax", "abated")), batch_id)
 
     def read(self) -> DataFrame:
@@ -70,11 +72,16 @@ class LiveBills:
 
 
 def stream_bill_updates(
-    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    config: RunConfig = DEFAULT_RUN,
+    warehouse: Warehouse | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep every property's bill and rate current as abatements arrive."""
     warehouse = warehouse or Warehouse(spark)
     bills = LiveBills(warehouse)
     bills.start(*read_tables(spark, data_dir, "assessments", "lots"), config)
-    run_stream(billed_abatements(stream_table(spark, data_dir, "abatements"), config), warehouse, BILLS_TABLE, bills.credit)
+    credits = billed_abatements(stream_table(spark, data_dir, "abatements"), config)
+    run_stream(credits, bills.credit, warehouse, BILLS_TABLE, poll_seconds)
     return bills.read()

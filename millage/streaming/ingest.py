@@ -14,9 +14,10 @@ from millage.sources.schemas import DATASETS, SCHEMAS
 from millage.sources.scratch import checkpoint
 from millage.sources.tables import stream_table
 from millage.sources.warehouse import Warehouse
-from millage.streaming.sinks import GrowingTable, KeyedTable, run_stream
+from millage.streaming.sinks import GrowingTable, KeyedTable, KeyFilter, run_stream
 
 _LINES = SCHEMAS["extract_lines"]
+_REJECTED_LINES = "file_name string, line_no bigint, dataset string, reason string, line string"
 
 
 class StreamedDelivery:
@@ -31,9 +32,7 @@ class StreamedDelivery:
         self._headers = GrowingTable(warehouse, "live_headers", _LINES)
         self._waiting = KeyedTable(warehouse, "live_waiting_lines", _LINES, ["file_name", "line_no"])
         self._files = GrowingTable(warehouse, "live_files", "file_name string, dataset string, filtered bigint")
-        self._rejected = GrowingTable(
-            warehouse, f"live_{QUARANTINE_TABLE}", "file_name string, line_no bigint, dataset string, reason string, line string"
-        )
+        self._rejected = GrowingTable(warehouse, f"live_{QUARANTINE_TABLE}", _REJECTED_LINES)
         self.tables = {
             dataset: GrowingTable(warehouse, f"live_{dataset}", StructType([*_LINES[:2], *SCHEMAS[dataset]]))
             for dataset in DATASETS
@@ -46,7 +45,7 @@ class StreamedDelivery:
         self._headers.append(header_lines(batch), batch_id)
         headers = self._headers.read()
         readable_files = broadcast_if_small(headers.select("file_name"))
-        released = self._waiting.read(only=header_lines(batch).select("file_name"))
+        released = self._waiting.read(only=KeyFilter(header_lines(batch), "file_name"))
         ready = batch.join(readable_files, "file_name", "semi").unionByName(released)
 
         outcomes = checkpoint(with_outcome(check_lines(ready, headers), self._config))
@@ -63,8 +62,14 @@ class StreamedDelivery:
 
     def file_report(self) -> DataFrame:
         """For each file seen, how many of its lines are loaded, rejected and filtered."""
-        loaded = [table.read().selectExpr("file_name", f"'{name}' AS dataset", "1 AS loaded") for name, table in self.tables.items()]
-        rejected = [table.read().selectExpr("file_name", "dataset", "1 AS rejected") for table in (self._rejected, self._waiting)]
+        loaded = [
+            table.read().selectExpr("file_name", f"'{name}' AS dataset", "1 AS loaded")
+            for name, table in self.tables.items()
+        ]
+        rejected = [
+            table.read().selectExpr("file_name", "dataset", "1 AS rejected")
+            for table in (self._rejected, self._waiting)
+        ]
         return (
             union_all([self._files.read(), *loaded, *rejected])
             .groupBy("file_name", "dataset")
@@ -77,10 +82,15 @@ class StreamedDelivery:
 
 
 def stream_extract_ingest(
-    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    config: RunConfig = DEFAULT_RUN,
+    warehouse: Warehouse | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Append each landed line exactly once to its table or to the quarantine, and report by file."""
     warehouse = warehouse or Warehouse(spark)
     delivery = StreamedDelivery(warehouse, config)
-    run_stream(stream_table(spark, data_dir, "extract_lines"), warehouse, "live_delivery", delivery.load_batch)
+    lines = stream_table(spark, data_dir, "extract_lines")
+    run_stream(lines, delivery.load_batch, warehouse, "live_delivery", poll_seconds)
     return delivery.file_report()

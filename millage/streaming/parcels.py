@@ -37,19 +37,26 @@ def newest_assessments(assessments: DataFrame) -> DataFrame:
     )
 
 
-def stream_abatement_totals(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_abatement_totals(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, poll_seconds: int | None = None
+) -> DataFrame:
     """Keep every parcel's abatement totals current as credits are posted."""
+    keys = ["parid", "taxyr", "period"]
     totals = total_by_period(stream_table(spark, data_dir, "abatements"))
-    return _keep_current(totals, warehouse or Warehouse(spark), TOTALS_TABLE, ["parid", "taxyr", "period"])
+    return _keep_current(totals, keys, warehouse or Warehouse(spark), TOTALS_TABLE, poll_seconds)
 
 
-def stream_latest_assessment(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_latest_assessment(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, poll_seconds: int | None = None
+) -> DataFrame:
     """Keep each parcel's newest assessment while roll rows arrive out of order."""
     newest = newest_assessments(stream_table(spark, data_dir, "assessments"))
-    return _keep_current(newest, warehouse or Warehouse(spark), LATEST_TABLE, ["parid"])
+    return _keep_current(newest, ["parid"], warehouse or Warehouse(spark), LATEST_TABLE, poll_seconds)
 
 
-def _keep_current(aggregate: DataFrame, warehouse: Warehouse, name: str, keys: list[str]) -> DataFrame:
+def _keep_current(
+    aggregate: DataFrame, keys: list[str], warehouse: Warehouse, name: str, poll_seconds: int | None
+) -> DataFrame:
     table = KeyedTable(warehouse, name, aggregate.schema, keys)
 
     def store(changed: DataFrame, batch_id: int) -> None:
@@ -59,5 +66,5 @@ def _keep_current(aggregate: DataFrame, warehouse: Warehouse, name: str, keys: l
         else:
             table.upsert(changed, batch_id)
 
-    run_stream(aggregate, warehouse, name, store, mode="update")
+    run_stream(aggregate, store, warehouse, name, poll_seconds, mode="update")
     return table.read()

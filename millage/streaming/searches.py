@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from millage.functions.text import is_searchable
 from millage.functions.times import microseconds, time_slot
-from millage.operators.joins import broadcast_if_small, lookup, union_all
+from millage.operators.joins import lookup, union_all
 from millage.plans.search.replies import with_shown_features
 from millage.sources.scratch import checkpoint
 from millage.sources.tables import stream_table
 from millage.sources.warehouse import Warehouse
-from millage.streaming.sinks import GrowingTable, KeyedTable, run_stream
+from millage.streaming.sinks import GrowingTable, KeyedTable, KeyFilter, run_stream
 
 SESSIONS_TABLE = "live_search_sessions"
 OUTCOMES_TABLE = "live_search_outcomes"
@@ -53,13 +53,12 @@ def merge_sessions(sessions: DataFrame, gap: timedelta = SESSION_GAP) -> DataFra
     slots = _merge_by(sessions, time_slot("started_at", gap))
     in_time = "PARTITION BY visitor_id ORDER BY started_at"
     latest_end = f"max(unix_micros(ended_at)) OVER ({in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    numbered = slots.selectExpr("*", f"unix_micros(started_at) - {latest_end} > {microseconds(gap)} AS after_break").selectExpr(
-        "*", f"count_if(after_break) OVER ({in_time}) AS session_no"
-    )
+    marked = slots.selectExpr("*", f"unix_micros(started_at) - {latest_end} > {microseconds(gap)} AS after_break")
+    numbered = marked.selectExpr("*", f"count_if(after_break) OVER ({in_time}) AS session_no")
     return _merge_by(numbered, F.col("session_no"))
 
 
-def judge_searches(searches: DataFrame, replies: DataFrame, deadline: timedelta = REPLY_DEADLINE) -> DataFrame:
+def search_outcomes(searches: DataFrame, replies: DataFrame, deadline: timedelta = REPLY_DEADLINE) -> DataFrame:
     """Each search with its timely replies, the wait for the first, and whether any showed a hit."""
     return (
         lookup(replies, searches, "query_id", "inner")
@@ -70,48 +69,52 @@ def judge_searches(searches: DataFrame, replies: DataFrame, deadline: timedelta
         .agg(
             F.expr("count(wait) AS replies"),
             F.expr("min(wait) DIV 1000 AS wait_ms"),
-            F.expr("CASE max(shown) WHEN true THEN 'shown' WHEN false THEN 'nothing_shown' ELSE 'unanswered' END AS outcome"),
+            F.expr("if(count(wait) = 0, 'unanswered', if(bool_or(shown), 'shown', 'nothing_shown')) AS outcome"),
         )
     )
 
 
-def stream_search_sessions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_search_sessions(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, poll_seconds: int | None = None
+) -> DataFrame:
     """Keep each visitor's search sessions, with the text that each ended on. A late row may join two."""
     warehouse = warehouse or Warehouse(spark)
     sessions = KeyedTable(warehouse, SESSIONS_TABLE, _SESSIONS_SCHEMA, ["visitor_id", "started_at"])
 
     def extend_sessions(batch: DataFrame, batch_id: int) -> None:
-        earlier = sessions.read(only=batch.select("visitor_id"))
+        earlier = sessions.read(only=KeyFilter(batch, "visitor_id"))
         sessions.upsert(merge_sessions(batch.unionByName(earlier)), batch_id, replaced=earlier)
 
-    run_stream(as_sessions(stream_table(spark, data_dir, "address_queries")), warehouse, SESSIONS_TABLE, extend_sessions)
+    keystrokes = as_sessions(stream_table(spark, data_dir, "address_queries"))
+    run_stream(keystrokes, extend_sessions, warehouse, SESSIONS_TABLE, poll_seconds)
     return sessions.read().drop("last_query_id")
 
 
-def stream_search_responses(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_search_responses(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, poll_seconds: int | None = None
+) -> DataFrame:
     """Keep, for every search that was sent, whether the address service answered it in time.
 
     Spark's own outer join of two streams needs a watermark and would drop late rows. So replies are
-    stored, and a search is judged again whenever it or one of its replies arrives.
+    stored, and a search's outcome is renewed whenever it or one of its replies arrives.
     """
     warehouse = warehouse or Warehouse(spark)
     replies = GrowingTable(warehouse, REPLIES_TABLE, _REPLIES_SCHEMA)
     outcomes = KeyedTable(warehouse, OUTCOMES_TABLE, _OUTCOMES_SCHEMA, ["query_id"])
 
-    def judge_batch(batch: DataFrame, batch_id: int) -> None:
+    def update_outcomes(batch: DataFrame, batch_id: int) -> None:
         if outcomes.has_batch(batch_id):
             return
         batch = checkpoint(batch)
         replies.append(batch.where("received_at IS NOT NULL"), batch_id)
-        touched = batch.select("query_id").distinct()
-        searches = union_all([batch.where("typed_at IS NOT NULL"), outcomes.read(only=touched)]).select("query_id", "typed_at")
-        their_replies = lookup(replies.read(), broadcast_if_small(touched), "query_id", "semi")
-        outcomes.upsert(judge_searches(searches, their_replies), batch_id)
+        touched = KeyFilter(batch, "query_id")
+        searches = union_all([batch.where("typed_at IS NOT NULL"), outcomes.read(touched)])
+        outcomes.upsert(search_outcomes(searches.select("query_id", "typed_at"), replies.read(touched)), batch_id)
 
     sent = stream_table(spark, data_dir, "address_queries").where(is_searchable("text")).select("query_id", "typed_at")
     answers = with_shown_features(stream_table(spark, data_dir, "geocoder_responses").where("query_id IS NOT NULL"))
     answered = answers.selectExpr("query_id", "received_at", "(array_size(features) > 0) IS TRUE AS shown")
-    run_stream(union_all([sent, answered]), warehouse, OUTCOMES_TABLE, judge_batch)
+    run_stream(union_all([sent, answered]), update_outcomes, warehouse, OUTCOMES_TABLE, poll_seconds)
     return outcomes.read().drop("typed_at")
 
 

@@ -7,12 +7,13 @@ the same step as that batch's rows, so it knows when to decline the repeat.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millage.operators.joins import broadcast_if_small, lookup
+from millage.operators.joins import broadcast_if_small
 from millage.operators.ordered import top_k
 from millage.sources.warehouse import Warehouse
 
@@ -26,16 +27,42 @@ _BATCH_PROPERTY = "batch"
 
 
 def run_stream(
-    stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    warehouse: Warehouse,
+    name: str,
+    poll_seconds: int | None = None,
+    mode: str = "append",
 ) -> None:
-    """Pass all that has arrived to ``handle``, batch by batch, and return once it is done.
+    """Pass the stream to ``handle`` batch by batch, until it has caught up or, if it polls, until it is stopped.
 
     The checkpoint lies in the warehouse, because it is only valid together with the tables there.
     """
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(availableNow=True)
+    trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
     writer.option("checkpointLocation", warehouse.path(f"_checkpoints/{name}")).start().awaitTermination()
 
 
+class KeyFilter:
+    """Narrows stored rows to the keys that a batch touches, so that the rest is never shuffled."""
+
+    def __init__(self, batch: DataFrame, column: str) -> None:
+        self._batch = batch
+        self._column = column
+
+    @cached_property
+    def _keys(self) -> DataFrame:
+        return broadcast_if_small(self._batch.select(self._column).distinct())
+
+    @cached_property
+    def _range(self) -> Row:
+        return self._keys.select(F.min(self._column), F.max(self._column)).first()
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        # Days and identifiers rise with time, so Parquet's statistics let the range skip most old files.
+        return rows.where(F.col(self._column).between(*self._range)).join(self._keys, self._column, "semi")
+
+
 class _BatchSink:
     def __init__(self, warehouse: Warehouse, name: str, schema: StructType | str) -> None:
         self._table = warehouse.table(name)
@@ -59,12 +86,14 @@ class GrowingTable(_BatchSink):
         """Add a batch's rows, unless they are there already."""
         self._append_once(rows.selectExpr(*self._empty.columns), batch_id)
 
-    def read(self, before_batch: int | None = None) -> DataFrame:
-        """All rows so far, or those of the batches before a given one."""
+    def read(self, only: KeyFilter | None = None, before_batch: int | None = None) -> DataFrame:
+        """The rows so far; if asked, ``only`` those that pass a filter, or those from before a batch."""
         if not self._table.exists():
             return self._empty
         rows = self._table.read()
-        return (rows if before_batch is None else rows.where(f"_batch < {before_batch}")).drop("_batch")
+        if before_batch is not None:
+            rows = rows.where(f"_batch < {before_batch}")
+        return (only(rows) if only else rows).selectExpr(*self._empty.columns)
 
 
 class KeyedTable(_BatchSink):
@@ -88,14 +117,13 @@ class KeyedTable(_BatchSink):
         if len(manifest.folders) >= MAX_PENDING_BATCHES:
             self._table.replace(self._newest(self._table.read()), manifest.properties)
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or ``only`` those that match a table of some of the key columns."""
+    def read(self, only: KeyFilter | None = None) -> DataFrame:
+        """The current rows, or ``only`` those that pass a filter on one of the key columns."""
         if not self._table.exists():
             return self._empty
         changes = self._table.read()
-        if only is not None:
-            changes = lookup(changes, broadcast_if_small(only.distinct()), only.columns, "semi")
-        return self._newest(changes).drop("_batch", "_deleted")
+        return self._newest(only(changes) if only else changes).selectExpr(*self._empty.columns)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
-        return top_k(changes, self._keys, [F.desc("_batch"), "_deleted"], 1, "_age").where("NOT _deleted").drop("_age")
+        newest = top_k(changes, self._keys, [F.desc("_batch"), "_deleted"], 1, "_age")
+        return newest.where("NOT _deleted").drop("_age")

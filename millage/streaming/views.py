@@ -14,7 +14,7 @@ from millage.plans.search.links import decode_openings
 from millage.sources.scratch import checkpoint
 from millage.sources.tables import stream_table
 from millage.sources.warehouse import Warehouse
-from millage.streaming.sinks import GrowingTable, KeyedTable, run_stream
+from millage.streaming.sinks import GrowingTable, KeyedTable, KeyFilter, run_stream
 
 VIEWS_TABLE = "live_daily_views"
 COUNTED_TABLE = "live_counted_views"
@@ -35,7 +35,9 @@ class DailyViews:
     def __init__(self, warehouse: Warehouse, bills: DataFrame) -> None:
         group = "view_date date, AssemblyDistrict bigint"
         self._counted = GrowingTable(warehouse, COUNTED_TABLE, f"{group}, kind string, item string")
-        self.counts = KeyedTable(warehouse, VIEWS_TABLE, f"{group}, views bigint, properties bigint, visitors bigint", _GROUP)
+        self.counts = KeyedTable(
+            warehouse, VIEWS_TABLE, f"{group}, views bigint, properties bigint, visitors bigint", _GROUP
+        )
         self._districts = checkpoint(bills_by_key(bills, "AssemblyDistrict"))
 
     def count_batch(self, openings: DataFrame, batch_id: int) -> None:
@@ -50,22 +52,24 @@ class DailyViews:
             .where("item IS NOT NULL")
             .distinct()
         )
-        # Only the days in this batch can repeat, and Parquet's statistics skip the files of the others.
-        first_day, last_day = sightings.selectExpr("min(view_date)", "max(view_date)").first()
-        counted = self._counted.read(before_batch=batch_id).where(F.col("view_date").between(first_day, last_day))
-        fresh = lookup(sightings, counted, sightings.columns, "anti")
+        same_days = KeyFilter(sightings, "view_date")
+        fresh = lookup(sightings, self._counted.read(same_days, before_batch=batch_id), sightings.columns, "anti")
         self._counted.append(fresh, batch_id)
 
         gains = fresh.selectExpr(*_GROUP, *(f"bigint(kind = '{kind}') AS {kind}" for kind in _COUNTS))
-        totals = gains.unionByName(self.counts.read(only=sightings.select(*_GROUP))).groupBy(*_GROUP)
+        totals = gains.unionByName(self.counts.read(same_days)).groupBy(*_GROUP)
         self.counts.upsert(totals.agg(*(F.expr(f"sum({kind}) AS {kind}") for kind in _COUNTS)), batch_id)
 
 
 def stream_property_views(
-    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    config: RunConfig = DEFAULT_RUN,
+    warehouse: Warehouse | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep count of the views, viewed properties and visitors per UTC day and assembly district."""
     warehouse = warehouse or Warehouse(spark)
     views = DailyViews(warehouse, read_district_bills(spark, data_dir, config))
-    run_stream(stream_table(spark, data_dir, "permalinks"), warehouse, VIEWS_TABLE, views.count_batch)
+    run_stream(stream_table(spark, data_dir, "permalinks"), views.count_batch, warehouse, VIEWS_TABLE, poll_seconds)
     return views.counts.read()

@@ -28,7 +28,9 @@ DISTRICTS = {
 }
 
 _STREETS = ("ALDER STREET", "ALDERMAN STREET", "West Birch Avenue", "CAFÉ PLACE", "100% LANE", "O'HARE_ROAD")
-_OWNERS = (None, "", " \t", "OWNER UNLISTED", "owner\xa0unlisted", 'Quill "Q" Holdings, Inc.', "back\\slash", "ÉTÉ\nLLC")
+_OWNERS = (
+    None, "", " \t", "OWNER UNLISTED", "owner\xa0unlisted", 'Quill "Q" Holdings, Inc.', "back\\slash", "ÉTÉ\nLLC"
+)
 _SPOTS = ((40.705, -74.015), (40.71, -74.01), (40.71, -73.99), (40.705, -73.955), (40.76114, -73.95083))
 _ODD_SPOTS = (
     (None, None),
@@ -94,13 +96,16 @@ def _spelling(random: Random, key: str | None) -> str | None:
 
 def _near(random: Random, spread: int) -> tuple[float, float]:
     latitude, longitude = random.choice(_SPOTS)
-    return round(latitude + random.randint(-spread, spread) / 7e3, 7), round(longitude + random.randint(-spread, spread) / 7e3, 7)
+    north, east = (random.randint(-spread, spread) / 7e3 for _ in range(2))
+    return round(latitude + north, 7), round(longitude + east, 7)
 
 
 def _assessments(random: Random, parcels: list[str]) -> list[dict]:
     def entry(parcel: str) -> dict:
         market = random.choice((None, 0, -5000, 7, 200_000, 200_000, 400_000, *random.sample(range(10**7), 9)))
-        taxable = random.choice((None, -100, 50, *[(market or 1000) * share // 100 for share in (2, 5, 10, 45, 45, 45, 45)]))
+        taxable = random.choice(
+            (None, -100, 50, *[(market or 1000) * share // 100 for share in (2, 5, 10, 45, 45, 45, 45)])
+        )
         condo = f"{parcel[0]}{random.randint(1, 14):05}" if random.random() < 0.3 else None
         return {
             "condo_number": _spelling(random, condo),
@@ -120,7 +125,15 @@ def _assessments(random: Random, parcels: list[str]) -> list[dict]:
             for _ in range(random.choice((0, 1, 1, 1, 1, 1, 1, 1, 2, 3)) or parcel == "2000010001"):
                 values = entry(parcel) if random.random() < 0.15 else values
                 issued = random.choice((None, START, START, START + timedelta(microseconds=1)))
-                records.append({"parid": _spelling(random, parcel), "year": year, "period": period, "extracted_at": issued, **values})
+                records.append(
+                    {
+                        "parid": _spelling(random, parcel),
+                        "year": year,
+                        "period": period,
+                        "extracted_at": issued,
+                        **values,
+                    }
+                )
     return records
 
 
@@ -128,7 +141,8 @@ def _lots(random: Random, parcels: list[str]) -> list[dict]:
     records = []
     for parcel in sorted({*random.sample(parcels, 190), "2000010001", "4000090009"}):
         latitude, longitude = random.choice(_ODD_SPOTS) if random.random() < 0.15 else _near(random, 4)
-        address = f"{random.choice(('', 1, 10, 10, 100, 101, '10-4'))}{random.choice('  \t\xa0')}{random.choice(_STREETS)}"
+        number, space = random.choice(("", 1, 10, 10, 100, 101, "10-4")), random.choice("  \t\xa0")
+        address = f"{number}{space}{random.choice(_STREETS)}"
         record = {
             "bbl": _spelling(random, parcel),
             "latitude": latitude,
@@ -178,7 +192,10 @@ def _extract_lines(random: Random, tables: dict[str, list[dict]]) -> list[dict]:
         "abatements_no_header.csv": [None, "1000010001,2025", ""],
         "abatements_numbers.csv": [
             "taxyr,appliedabt,case_id,note",
-            *(f"2025,{amount},1,x" for amount in ("1.234", "1.", ".5", "+1", "1e3", " 1", "9" * 16, "9" * 17, "-0.5", "٣")),
+            *(
+                f"2025,{amount},1,x"
+                for amount in ("1.234", "1.", ".5", "+1", "1e3", " 1", "9" * 16, "9" * 17, "-0.5", "٣")
+            ),
             *(f'2025,1,{case},""""' for case in (2**63 - 1, 2**63, -(2**63), "007", "1.0", '""')),
         ],
         "lots_numbers.csv": ["latitude,bbl,numfloors", f"{'9' * 400},6000010001,1", "1,6000010002,two", "-1,,3"],
@@ -207,7 +224,9 @@ def _address_queries(random: Random, lots: list[dict]) -> list[dict]:
         text = random.choice(lots)["address"] or "10 "
         place = random.randrange(len(text))
         typo = text[:place] + random.choice(("", "x", "xy", "🏠", "xyz")) + text[place + random.randint(0, 2) :]
-        return random.choice((None, " 1\n", "🏠🏠", "10 %", "10_", text.lower(), text[:place], text[:place], typo, typo, text * 40))
+        return random.choice(
+            (None, " 1\n", "🏠🏠", "10 %", "10_", text.lower(), text[:place], text[:place], typo, typo, text * 40)
+        )
 
     records = []
     for query_id in range(300):
@@ -215,7 +234,14 @@ def _address_queries(random: Random, lots: list[dict]) -> list[dict]:
         moment = START + timedelta(minutes=15 * random.randint(0, 90), microseconds=random.choice((0, 0, 1)))
         visitor = random.choice((None, 1, 2, 3, 4, 5))
         records.append(
-            {"query_id": query_id, "text": typed(), "focus_lat": latitude, "focus_lon": longitude, "visitor_id": visitor, "typed_at": moment}
+            {
+                "query_id": query_id,
+                "text": typed(),
+                "focus_lat": latitude,
+                "focus_lon": longitude,
+                "visitor_id": visitor,
+                "typed_at": moment,
+            }
         )
     return records
 
@@ -223,7 +249,9 @@ def _address_queries(random: Random, lots: list[dict]) -> list[dict]:
 def _responses(random: Random, queries: list[dict], parcels: list[str]) -> list[dict]:
     def feature() -> dict | None:
         coordinates = random.choice(([], [-74], [None, 40.7], [-74.000005, 40.123455, 3], list(_near(random, 4))[::-1]))
-        properties = {"name": 'A "b"', "borough": None, "addendum": {"pad": {"bbl": _spelling(random, random.choice(parcels))}}}
+        properties = {
+            "name": 'A "b"', "borough": None, "addendum": {"pad": {"bbl": _spelling(random, random.choice(parcels))}}
+        }
         whole = {"geometry": {"coordinates": coordinates}, "properties": properties}
         return random.choice((None, {}, {"geometry": None, "properties": {"neighbourhood": "Hill"}}, *[whole] * 6))
 
@@ -231,7 +259,9 @@ def _responses(random: Random, queries: list[dict], parcels: list[str]) -> list[
     for response_id in range(400):
         query = random.choice(queries)
         echo = random.choice((None, f"\xa0{query['text']}\t", f"{query['text']}".swapcase(), *[query["text"]] * 5))
-        features = random.choice(({}, {"features": None}, *[{"features": [feature() for _ in range(n)]} for n in range(4)]))
+        features = random.choice(
+            ({}, {"features": None}, *[{"features": [feature() for _ in range(n)]} for n in range(4)])
+        )
         body = json.dumps({"geocoding": {"query": {"text": echo}}, **features})
         wait = random.choice((-1, 0, 999, 250_500, 10_000_000, 10_000_001))
         records.append(
@@ -239,7 +269,9 @@ def _responses(random: Random, queries: list[dict], parcels: list[str]) -> list[
                 "response_id": response_id,
                 "query_id": random.choice((None, -1, *[query["query_id"]] * 8)),
                 "text": query["text"],
-                "body": random.choice((None, "", "<html>", body[:-1], f"{body} x", f"{body}]", f"[{body}]", *[body] * 20)),
+                "body": random.choice(
+                    (None, "", "<html>", body[:-1], f"{body} x", f"{body}]", f"[{body}]", *[body] * 20)
+                ),
                 "http_status": random.choice((None, 199, 299, 300, *[200] * 10)),
                 "received_at": query["typed_at"] + timedelta(microseconds=wait),
             }
@@ -256,6 +288,11 @@ def _permalinks(random: Random, parcels: list[str]) -> list[dict]:
     records = []
     for link_id, fragment in enumerate([*_ODD_FRAGMENTS, *(link() for _ in range(300))]):
         opened_at = START + timedelta(hours=random.randint(0, 30))
-        record = {"link_id": link_id, "fragment": fragment, "visitor_id": random.choice((None, 1, 2, 3)), "opened_at": opened_at}
+        record = {
+            "link_id": link_id,
+            "fragment": fragment,
+            "visitor_id": random.choice((None, 1, 2, 3)),
+            "opened_at": opened_at,
+        }
         records += [record] * random.choice((1, 1, 1, 2))
     return records

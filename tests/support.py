@@ -24,10 +24,12 @@ from millage.sources.schemas import SCHEMAS
 
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     """Add one file of rows to each named source table in a data folder. Omitted columns are null."""
-    for name, rows in tables.items():
+    for name, records in tables.items():
         table_folder = folder / f"{name}.parquet"
         table_folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(_arrow_table(name, rows), table_folder / f"{uuid.uuid4().hex}.parquet")
+        # Spark ignores hidden files, so a running stream never sees half of one.
+        pq.write_table(_arrow_table(name, records), table_folder / ".draft")
+        (table_folder / ".draft").rename(table_folder / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 

@@ -111,6 +111,11 @@ def test_periods_and_finer_rates_are_parameters(spark, city):
     assert read_bills(spark, city, RunConfig(roll_year="2025")).isEmpty()
 
 
+def test_a_latitude_can_be_required(spark, city):
+    bills = read_bills(spark, city, RunConfig(require_latitude=True))
+    assert rows(bills.selectExpr("count(*)", "count(Latitude)")) == [(10, 10)]
+
+
 @pytest.mark.parametrize(
     "wrong", [{"run_time": datetime(2026, 1, 1)}, {"class_rates": {1: 0.2}}, {"class_rates": {1: Decimal("1e-7")}}]
 )
@@ -161,7 +166,9 @@ def test_repeats_multiply_the_bill_without_multiplying_rows(spark):
 
 def test_bills_do_not_depend_on_partitioning_or_ansi_mode(spark, awkward_dir):
     expected = rows(read_bills_table(spark, awkward_dir))
-    with spark_settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "13", "spark.sql.ansi.enabled": "false"}):
+    with spark_settings(
+        spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "13", "spark.sql.ansi.enabled": "false"}
+    ):
         assert rows(read_bills_table(spark, awkward_dir)) == in_order(expected)
 
 

@@ -43,8 +43,12 @@ def test_cut_points(spark, data_dir):
 
 def test_cut_points_of_a_class_far_larger_than_the_sketch(spark):
     size = 1_000_003
-    rates = spark.range(0, size, 1, 16).selectExpr("1 AS TaxClass", f"double(1 + id * 7919 % {size}) AS EffectiveTaxRate")
-    assert all(abs(rank - position * size / 100) <= size / 1000 for _, position, _, rank in rows(estimate_cut_points(rates)))
+    rates = spark.range(0, size, 1, 16).selectExpr(
+        "1 AS TaxClass", f"double(1 + id * 7919 % {size}) AS EffectiveTaxRate"
+    )
+    assert all(
+        abs(rank - position * size / 100) <= size / 1000 for _, position, _, rank in rows(estimate_cut_points(rates))
+    )
 
 
 def test_district_quantiles(spark, data_dir):
@@ -54,7 +58,9 @@ def test_district_quantiles(spark, data_dir):
     for district, tax_class, size, p10, p50, p90, spread in estimates:
         rates = groups[district, tax_class]
         assert (size, spread) == (len(rates), p90 / p10)
-        assert all(rank_error(rates, p, size * share) <= size / 100 + 1 for p, share in ((p10, 0.1), (p50, 0.5), (p90, 0.9)))
+        assert all(
+            rank_error(rates, p, size * share) <= size / 100 + 1 for p, share in ((p10, 0.1), (p50, 0.5), (p90, 0.9))
+        )
 
 
 def test_distinct_owners(spark, data_dir):

@@ -50,7 +50,9 @@ def test_percent_text(spark):
 
 
 def test_record_links(spark):
-    cases = {"1000010010": "https://zoning.example/lot/1/00001/0010", "77": "https://zoning.example/lot/7/7/", None: None}
+    cases = {
+        "1000010010": "https://zoning.example/lot/1/00001/0010", "77": "https://zoning.example/lot/7/7/", None: None
+    }
     check(spark, "string", formats.zoning_url, cases)
 
 
@@ -62,7 +64,9 @@ def test_bands_include_their_upper_bound(spark):
 def test_markers_grow_with_zoom_selection_and_touch(spark):
     plain = {15.5: 0.5, 15.51: 1.0, 17.0: 1.5, 18.0: 3.0, 18.5: 5.0, 19.0: 10.0, 22.0: 15.0}
     check(spark, "double", lambda zoom: styles.marker_radius(zoom, F.lit(False)), plain)
-    check(spark, "double", lambda zoom: styles.marker_radius(zoom, F.lit(True), touchscreen=True), {17.0: 3.0, 18.0: 10.0})
+    check(
+        spark, "double", lambda zoom: styles.marker_radius(zoom, F.lit(True), touchscreen=True), {17.0: 3.0, 18.0: 10.0}
+    )
 
 
 def test_tiles(spark):
@@ -111,12 +115,16 @@ COORDINATES = st.integers(-18_000_000, 18_000_000).filter(bool).map(lambda steps
 @settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.tuples(COORDINATES, COORDINATES, st.none() | st.integers(1, 10**15 - 1).map(str)), min_size=40))
 def test_decoding_inverts_encoding(spark, places):
-    links = frame(spark, "y double, x double, key string", places).withColumn("fragment", encode_fragment("y", "x", 17.25, "key"))
+    links = frame(spark, "y double, x double, key string", places).withColumn(
+        "fragment", encode_fragment("y", "x", 17.25, "key")
+    )
     assert all((y, x, 17.25, key) == tuple(decoded) for y, x, key, *decoded in rows(decode_openings(links)))
 
 
 def test_comparison_within_a_class(spark):
-    lists = frame(spark, "TaxClass int, cut_points array<double>", [(1, [(n + 1) / 10_000 for n in range(101)]), (3, [0.5] * 101)])
+    lists = frame(
+        spark, "TaxClass int, cut_points array<double>", [(1, [(n + 1) / 10_000 for n in range(101)]), (3, [0.5] * 101)]
+    )
     cases = [
         (1, None, None, None, None),
         (1, -0.001, 0, "lower", 100),
@@ -128,5 +136,7 @@ def test_comparison_within_a_class(spark):
         (2, 0.01, None, None, None),
         (3, 0.5, 0, "lower", 100),
     ]
-    compared = with_comparison(frame(spark, "TaxClass int, EffectiveTaxRate double", [case[:2] for case in cases]), lists)
+    compared = with_comparison(
+        frame(spark, "TaxClass int, EffectiveTaxRate double", [case[:2] for case in cases]), lists
+    )
     assert rows(compared.drop("percentile", "comparison_colour")) == cases

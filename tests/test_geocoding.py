@@ -34,7 +34,9 @@ CASES = [
 
 def test_best_match_for_each_way_of_writing_an_address(spark):
     lots = [{"bbl": k, "address": a, "borough": b, "latitude": y, "longitude": -74.0} for k, a, b, y in LOTS * 2]
-    queries = [{"query_id": n, "text": text, "focus_lat": y, "focus_lon": -74.0} for n, (text, y, _) in enumerate(CASES)]
+    queries = [
+        {"query_id": n, "text": text, "focus_lat": y, "focus_lon": -74.0} for n, (text, y, _) in enumerate(CASES)
+    ]
     matches = geocode(source_frame(spark, "address_queries", queries), source_frame(spark, "lots", lots))
     best = {row.query_id: (row.bbl, row.match_type) for row in matches.where("match_rank = 1").collect()}
     assert [best.get(number) for number in range(len(CASES))] == [expected for _, _, expected in CASES]
@@ -42,12 +44,17 @@ def test_best_match_for_each_way_of_writing_an_address(spark):
 
 def test_reworded_and_mistyped_addresses_lead_back_to_their_lot(spark, sample_dirs):
     data_dir, random = sample_dirs / "sf0.01", Random(1)
-    lots = rows(run_sql(data_dir, f"FROM ({plain_sql('tidy_lots')}) WHERE address IS NOT NULL AND latitude + longitude < 0"))
+    lots = rows(
+        run_sql(data_dir, f"FROM ({plain_sql('tidy_lots')}) WHERE address IS NOT NULL AND latitude + longitude < 0")
+    )
 
     def reworded(address):
         place = random.randrange(address.index(" ") + 1, len(address))
-        short = address.replace("STREET", "St.").replace("AVENUE", "Ave").replace("BOULEVARD", "blvd").replace("EAST ", "E ")
-        return random.choice((short, f"{short} apt 4b", f"{short}, New City", f"{address[:place]}q{address[place + 1 :]}"))
+        abbreviations = {"STREET": "St.", "AVENUE": "Ave", "BOULEVARD": "blvd", "EAST": "E"}
+        short = " ".join(abbreviations.get(word, word) for word in address.split())
+        return random.choice(
+            (short, f"{short} apt 4b", f"{short}, New City", f"{address[:place]}q{address[place + 1 :]}")
+        )
 
     queries = [
         {"query_id": number, "text": reworded(address), "focus_lat": latitude, "focus_lon": longitude}
@@ -62,4 +69,5 @@ def test_matches_are_ranked_without_gaps_or_repeats(spark, awkward_dir):
     assert len(matches) > 100
     for _, ranked in matches.groupby("query_id"):
         assert list(ranked.match_rank) == list(range(1, len(ranked) + 1)) and len(ranked) <= 5
-        assert ranked.bbl.is_unique and ranked.confidence.is_monotonic_decreasing and ranked.confidence.between(0, 1).all()
+        assert ranked.bbl.is_unique and ranked.confidence.is_monotonic_decreasing
+        assert ranked.confidence.between(0, 1).all()

@@ -36,19 +36,25 @@ def test_tax_classes_beat_the_commonest_on_held_out_blocks(spark, sample_dirs, w
     model_error, baseline_error = (known != predicted).mean(), (known != 1).mean()
 
     assert model_error <= 0.25 * baseline_error
-    assert rows(warehouse.table(lots.CLASS_REPORT_TABLE).read()) == [pytest.approx((len(known), model_error, baseline_error))]
+    assert rows(warehouse.table(lots.CLASS_REPORT_TABLE).read()) == [
+        pytest.approx((len(known), model_error, baseline_error))
+    ]
 
 
 def test_every_lot_gets_a_value_that_held_out_rows_do_not_influence(examples):
     altered = examples.withColumn("market_value", F.expr("if(held_out, 1, market_value)"))
-    before, after = (dict(rows(lots.predict_market_values(e).select("parid", "predicted_value"))) for e in (examples, altered))
+    before, after = (
+        dict(rows(lots.predict_market_values(e).select("parid", "predicted_value"))) for e in (examples, altered)
+    )
     assert after == pytest.approx(before, rel=1e-9)
     assert all(0 < value < float("inf") for value in before.values())
 
 
 def test_every_lot_gets_a_class_that_held_out_rows_do_not_influence(examples):
     altered = examples.withColumn("known_class", F.expr("if(held_out, 3, known_class)"))
-    before, after = (dict(rows(lots.predict_tax_classes(e).select("bbl", "predicted_class"))) for e in (examples, altered))
+    before, after = (
+        dict(rows(lots.predict_tax_classes(e).select("bbl", "predicted_class"))) for e in (examples, altered)
+    )
     assert after == before
     assert set(before.values()) <= {1, 2, 3, 4}
 
@@ -61,13 +67,20 @@ def test_models_with_one_label_or_none(examples, label):
 
 
 def test_models_when_all_lots_look_alike(examples):
-    blank = examples.withColumns({name: F.lit(None).cast("bigint") for name in (*lots.SIZE_COLUMNS, *lots.PLACE_COLUMNS, "age", "condono")})
-    assert lots.predict_market_values(blank).where("predicted_value > 0").select("predicted_value").distinct().count() == 1
+    blank = examples.withColumns(
+        {name: F.lit(None).cast("bigint") for name in (*lots.SIZE_COLUMNS, *lots.PLACE_COLUMNS, "age", "condono")}
+    )
+    values = lots.predict_market_values(blank)
+    assert values.where("predicted_value > 0").select("predicted_value").distinct().count() == 1
     assert rows(lots.predict_tax_classes(blank).select("predicted_class").distinct()) == [(1,)]
 
 
 def test_regression_recovers_an_exact_law_and_declines_an_ambiguous_fit(spark):
-    lawful = [(1, value, year, np.exp(-2 - 0.01 * (2026 - year)) * value**-0.25) for value in (10**5, 10**7) for year in (1900, 1990)]
+    lawful = [
+        (1, value, year, np.exp(-2 - 0.01 * (2026 - year)) * value**-0.25)
+        for value in (10**5, 10**7)
+        for year in (1900, 1990)
+    ]
     collinear = [(2, 10**5, 1900, 0.01), (2, 10**6, 1950, 0.02), (2, 10**7, 2000, 0.05)]
     schema = "TaxClass int, CurrentMarketTotalValue bigint, YearBuilt int, EffectiveTaxRate double"
     fits = rows(rates.regress_rates(frame(spark, schema, lawful + collinear).selectExpr("*", "1 AS TaxBill"), 2026))
@@ -77,7 +90,8 @@ def test_regression_recovers_an_exact_law_and_declines_an_ambiguous_fit(spark):
 def test_segments_explain_most_of_the_variance_between_blocks(spark, sample_dirs):
     data_dir = sample_dirs / "sf0.01"
     blocks = rows(rates.block_segments(spark, str(data_dir)))
-    sql = f"""SELECT tax_block, count(*), avg(ln(CurrentMarketTotalValue)), avg(ln(EffectiveTaxRate)), avg((TaxClass = 1)::INT)
+    sql = f"""SELECT tax_block, count(*), avg(ln(CurrentMarketTotalValue)), avg(ln(EffectiveTaxRate)),
+            avg((TaxClass = 1)::INT)
         FROM ({plain_sql("valued_bills")}) WHERE EffectiveTaxRate > 0 GROUP BY ALL"""
     assert [block[:5] for block in blocks] == [pytest.approx(block) for block in rows(run_sql(data_dir, sql))]
 
@@ -110,7 +124,8 @@ def test_planted_anomalies_come_first_with_their_reason(spark, tmp_path):
     credit = {"parid": "4", "taxyr": "2025", "period": "2Q", "appliedabt": Decimal(20_000)}
 
     data_dir = write_tables(tmp_path, assessments=roll.values(), lots=[], abatements=[credit])
-    first = anomalies.assessment_anomaly_scores(spark, data_dir).where("review_rank <= 4").select("parid", "main_reason")
+    scores = anomalies.assessment_anomaly_scores(spark, data_dir)
+    first = scores.where("review_rank <= 4").select("parid", "main_reason")
 
     assert dict(rows(first)) == {"1": "market_change", "2": "value_per_area", "3": "missing_value", "4": "abated_share"}
 

@@ -37,7 +37,8 @@ def test_lookup_splits_a_hot_key_that_a_plain_join_leaves_whole(spark):
 
 
 def test_lookup_matches_null_with_null(spark):
-    left, right = frame(spark, "key int", [(None,), (1,), (2,)]), frame(spark, "key int, v string", [(None, "a"), (1, "b")])
+    left = frame(spark, "key int", [(None,), (1,), (2,)])
+    right = frame(spark, "key int, v string", [(None, "a"), (1, "b")])
     assert rows(joins.lookup(left, right, "key")) == [(None, "a"), (1, "b"), (2, None)]
 
 
@@ -65,8 +66,12 @@ def test_exact_quantiles_match_sorting(spark):
 
 def test_running_aggregates_carry_across_slices(spark):
     random = Random(2)
-    samples = [(random.choice((None, 1, 2, 2, 2)), place, random.choice((None, None, place % 97))) for place in range(900)]
-    columns = {"so_far": Running("sum", "v"), "least_ahead": Running("min", "v", "onward"), "top": Running("max", "v", "all")}
+    samples = [
+        (random.choice((None, 1, 2, 2, 2)), place, random.choice((None, None, place % 97))) for place in range(900)
+    ]
+    columns = {
+        "so_far": Running("sum", "v"), "least_ahead": Running("min", "v", "onward"), "top": Running("max", "v", "all")
+    }
 
     result = with_running(frame(spark, "g int, place int, v int", samples), ["g"], ["place"], columns)
 
@@ -110,7 +115,10 @@ def test_components_of_a_chain_a_hub_and_scattered_pairs(spark, node_type, edges
     nodes = [name(number) for number in range(1610)]
 
     result = with_component(
-        frame(spark, f"node {node_type}", zip(nodes)), "node", frame(spark, f"a {node_type}, b {node_type}", edges), edges_per_task
+        frame(spark, f"node {node_type}", zip(nodes)),
+        "node",
+        frame(spark, f"a {node_type}, b {node_type}", edges),
+        edges_per_task,
     )
 
     assert result.count() == len(nodes)
@@ -128,7 +136,11 @@ def test_prefix_join_matches_startswith(spark):
     terms = [text[: random.randrange(32)] for text in texts] + ["a" * 4999, "a" * 5001, "a_a"]
 
     result = prefix_join(
-        frame(spark, "term string", zip([None, *terms])), "term", frame(spark, "text string", zip([None, *texts])), "text", 3
+        frame(spark, "term string", zip([None, *terms])),
+        "term",
+        frame(spark, "text string", zip([None, *texts])),
+        "text",
+        3,
     )
 
     assert rows(result) == in_order({(t, text) for t in terms for text in texts if len(t) >= 3 and text.startswith(t)})
@@ -157,7 +169,9 @@ def test_close_spellings_match_brute_force(spark, monkeypatch, comparisons_per_f
         return text
 
     typed = [mistyped(text) for text in known]
-    result = spelling.close_spellings(frame(spark, "t string", zip([None, *typed])), frame(spark, "k string", zip(known)))
+    result = spelling.close_spellings(
+        frame(spark, "t string", zip([None, *typed])), frame(spark, "k string", zip(known))
+    )
 
     pairs = {(a, b, edit_distance(a, b)) for a in typed for b in known if abs(len(a) - len(b)) <= 2}
     assert rows(result) == in_order(pair for pair in pairs if pair[2] <= 2)

@@ -28,6 +28,10 @@ from tests.support import assert_matches_sql, rows, run_sql, spark_settings, wri
 NEXT_DAY = replace(DEFAULT_RUN, run_time=datetime(2026, 4, 2, tzinfo=UTC))
 
 
+def export_path(warehouse, name):
+    return Path(warehouse.export_folder(name).removeprefix("file:"))
+
+
 def test_each_rejected_line_gets_its_first_reason(spark, tmp_path, warehouse):
     # Made-up lines, damaged on purpose.
     reasons = {
@@ -75,8 +79,8 @@ def test_a_refresh_stopped_at_every_stage_ends_like_an_unbroken_one(spark, awkwa
     for _ in range(2):
         assert_matches_sql(full_refresh(spark, awkward_dir, warehouse=warehouse), awkward_dir, "full_refresh")
 
-    sources = ["lots", "abatements", "assessments", "districts"]
-    assert written == ["rejected_lines", *sources, "load_audit", "bills", "cut_points", "published_summary"]
+    loading = ["rejected_lines", "lots", "abatements", "assessments", "districts", "load_audit"]
+    assert written == [*loading, "bills", "cut_points", "bills_20260401", "published_summary"]
 
 
 def test_a_new_delivery_replaces_every_table(spark, awkward_dir, sample_dirs, warehouse):
@@ -126,15 +130,15 @@ def test_an_export_replaces_only_its_own_date_and_can_be_reported_on(spark, awkw
 
 def test_a_capped_rerun_replaces_the_extracts(spark, awkward_dir, warehouse):
     source_extracts(spark, awkward_dir, warehouse=warehouse)
-    assert {row.row_count for row in source_extracts(spark, awkward_dir, warehouse=warehouse, row_cap=3).collect()} == {3}
+    capped = source_extracts(spark, awkward_dir, warehouse=warehouse, row_cap=3)
+    assert {row.row_count for row in capped.collect()} == {3}
 
 
 def test_storing_a_snapshot_leaves_the_others(spark, awkward_dir, warehouse):
     for year, period in (("2025", "1"), ("2025", "3"), ("2025", "3")):
         assessments_snapshot(spark, awkward_dir, year, period, warehouse)
     expected = read_table(spark, awkward_dir, "assessments").where("year = '2025'")
-    stored = spark.read.schema(expected.schema).parquet(warehouse.path("assessment_snapshots"))
-    assert rows(stored.select(*expected.columns)) == rows(expected)
+    assert rows(warehouse.table("assessment_snapshots").read()) == rows(expected)
 
 
 def test_merging_the_roll_again_changes_nothing(spark, awkward_dir, warehouse):
@@ -151,20 +155,21 @@ def test_refreshed_bills_equal_fresh_ones_and_get_a_new_expiry(spark, awkward_di
     assert warehouse.expires_at("bills") == datetime(2026, 5, 28, tzinfo=UTC)
 
 
-def test_a_geojson_rerun_leaves_only_its_own_features(spark, awkward_dir, tmp_path, warehouse):
+def test_a_geojson_rerun_leaves_only_its_own_features(spark, awkward_dir, warehouse):
     map_geojson_export(spark, awkward_dir, warehouse=warehouse)
     corner = MapView(bounds=Bounds(40.75, 40.77, -73.96, -73.94), zoom=16, selected=None)
     exported = map_geojson_export(spark, awkward_dir, view=corner, warehouse=warehouse)
 
-    files = (tmp_path / "warehouse/exports/geojson").glob("tile_x=*/tile_y=*/part-*")
+    files = export_path(warehouse, "geojson").glob("tile_x=*/tile_y=*/part-*")
     features = [json.loads(line) for path in files for line in path.read_bytes().splitlines()]
     assert len(features) == exported.count() > 0
     for feature in features:
-        assert (feature["type"], feature["geometry"]["type"], feature["properties"]["radius"]) == ("Feature", "Point", 1)
+        assert (feature["type"], feature["geometry"]["type"]) == ("Feature", "Point")
+        assert feature["properties"]["radius"] == 1
         assert feature["geometry"]["coordinates"][1] > 40.75
 
 
-def test_tile_summaries_get_a_folder_per_zoom(spark, awkward_dir, tmp_path, warehouse):
+def test_tile_summaries_get_a_folder_per_zoom(spark, awkward_dir, warehouse):
     map_tile_summary(spark, awkward_dir, warehouse=warehouse)
-    folders = (tmp_path / "warehouse/exports/tile_summary").glob("zoom=*")
+    folders = export_path(warehouse, "tile_summary").glob("zoom=*")
     assert sorted(folder.name for folder in folders) == [f"zoom={zoom}" for zoom in range(13, 20)]

@@ -13,7 +13,9 @@ from millage.operators.range_sums import sums_in_boxes
 from tests.support import AS_IF_LARGE, frame, in_order, metres_between, partition_by, rows, spark_settings, union_find
 
 POLYGONS = "area bigint, polygon_no int, rings array<array<array<double>>>"
-ODD_PLACES = [(0.0, 0.0), (-74.0, 40.7), (89.9999, 10.0), (89.9999, -170.0), (1.0, 179.9999), (1.0, -179.9999), (400.7, 286.0)]
+ODD_PLACES = [
+    (0.0, 0.0), (-74.0, 40.7), (89.9999, 10.0), (89.9999, -170.0), (1.0, 179.9999), (1.0, -179.9999), (400.7, 286.0)
+]
 
 
 def strictly_inside(x, y, rings):
@@ -75,11 +77,15 @@ def test_nearest_sites_match_brute_force(spark, monkeypatch, k, within_m, points
     random = Random(k)
     kinds = [None, "rare", *["small"] * 3, *["large"] * 150]
     sites = [(random.choice(kinds), *place, f"s{random.randrange(10**6)}") for place in scattered(random, 700)]
-    probes = [(random.choice((None, "rare", "small", "large", "large", "absent")), *place) for place in scattered(random, 500)]
+    probes = [
+        (random.choice((None, "rare", "small", "large", "large", "absent")), *place) for place in scattered(random, 500)
+    ]
 
     result = nearest.nearest_sites(
         frame(spark, "kind string, latitude double, longitude double", [*probes, ("large", None, 1.0)]),
-        frame(spark, "kind string, latitude double, longitude double, site string", [*sites, ("large", 40.7, None, "a")]),
+        frame(
+            spark, "kind string, latitude double, longitude double, site string", [*sites, ("large", 40.7, None, "a")]
+        ),
         k,
         ["kind"],
         within_m,
@@ -91,7 +97,8 @@ def test_nearest_sites_match_brute_force(spark, monkeypatch, k, within_m, points
         return [entry for entry in all_sites if entry[0] <= within_m][:k]
 
     assert len(result) == len(set(probes))
-    assert {row[:3]: [tuple(entry) for entry in row.nearest] for row in result} == {p: by_brute_force(*p) for p in probes}
+    found = {row[:3]: [tuple(entry) for entry in row.nearest] for row in result}
+    assert found == {probe: by_brute_force(*probe) for probe in probes}
 
 
 def test_nearest_sites_without_sites_or_probes(spark):
@@ -108,7 +115,9 @@ def test_box_sums_match_brute_force(spark, rows_per_strip):
         (float(random.choice((7, random.randrange(40), random.randrange(40)))), random.randrange(160) / 4, 1, weight)
         for weight in random.choices((None, -5, 0, 10**14, 3), k=1500)
     ]
-    boxes = [(*sorted(random.choices(range(-3, 44), k=2)), *sorted(random.choices(range(-3, 44), k=2))) for _ in range(400)]
+    boxes = [
+        (*sorted(random.choices(range(-3, 44), k=2)), *sorted(random.choices(range(-3, 44), k=2))) for _ in range(400)
+    ]
     boxes = [tuple(map(float, box)) for box in [*boxes, *boxes[:20], (7, 7, -1e300, 1e300), (-0.0, 0.0, 0.0, 50)]]
 
     with spark_settings(spark, AS_IF_LARGE):
@@ -132,11 +141,17 @@ def test_box_sums_match_brute_force(spark, rows_per_strip):
 def test_proximity_groups_match_brute_force(spark, monkeypatch, witnesses):
     monkeypatch.setattr(proximity, "WITNESSES_PER_CELL", witnesses)
     random = Random(3)
-    centres = [(lat + random.uniform(0, 0.003), -73.9 + random.uniform(0, 0.004)) for lat in (40.41, 41.19) for _ in range(45)]
-    places = [(lat + random.uniform(0, 1e-4), lon + random.uniform(0, 1e-4)) for lat, lon in random.choices(centres, k=500)]
+    centres = [
+        (lat + random.uniform(0, 0.003), -73.9 + random.uniform(0, 0.004)) for lat in (40.41, 41.19) for _ in range(45)
+    ]
+    places = [
+        (lat + random.uniform(0, 1e-4), lon + random.uniform(0, 1e-4)) for lat, lon in random.choices(centres, k=500)
+    ]
     points = [(number, *place) for number, place in enumerate(places + places[:1] * 40)]
 
-    grouped = proximity.with_proximity_group(frame(spark, "id int, latitude double, longitude double", points), 30, CITY_BOUNDS)
+    grouped = proximity.with_proximity_group(
+        frame(spark, "id int, latitude double, longitude double", points), 30, CITY_BOUNDS
+    )
 
     hops = [(a, b) for a, *here in points for b, *there in points if metres_between(*here, *there) <= 30]
     assert partition_by(rows(grouped.select("id", "component"))) == union_find(hops)

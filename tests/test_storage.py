@@ -22,30 +22,32 @@ FIELDS = st.none() | st.text('a",\\ \t\n\r#é\xa0\ufeff🏠', max_size=6)
 @given(st.lists(st.tuples(FIELDS, FIELDS), min_size=60))
 @example([(None, None), ("", ""), (None, ""), ("\r\n", '""'), ("\\", '\\"'), ("#", " "), ("a", "b")])
 def test_any_text_survives_csv(spark, tmp_path_factory, records):
-    folder = str(tmp_path_factory.mktemp("csv"))
+    folder = str(tmp_path_factory.mktemp("csv") / "export")
     written = frame(spark, "a string, b string", records)
     write_csv(written, folder)
     assert rows(read_csv(spark, folder, written.schema)) == rows(written)
 
 
 def test_csv_is_written_in_the_standard_dialect(spark, tmp_path):
-    write_csv(frame(spark, "a string, b string, c string", [('x,"y"\\', None, "")]).coalesce(1), str(tmp_path))
-    assert [path.read_text() for path in tmp_path.glob("*.csv")] == ['a,b,c\n"x,""y""\\",,""\n']
+    write_csv(frame(spark, "a string, b string, c string", [('x,"y"\\', None, "")]).coalesce(1), str(tmp_path / "out"))
+    assert [path.read_text() for path in tmp_path.glob("out/*.csv")] == ['a,b,c\n"x,""y""\\",,""\n']
 
 
 def test_csv_types_can_be_detected_and_a_wrong_header_is_refused(spark, tmp_path):
-    (tmp_path / "extract.csv").write_text('count,share,name\r\n1,0.5,"a ""b"""\r\n,2,\r\n')
+    (tmp_path / "extract.csv").write_text('bbl,count,share,name\r\n1000010010.00000000,1,0.5,"a ""b"""\r\n7.5,,2,\r\n')
     detected = read_csv(spark, str(tmp_path), line_end="\r\n")
-    assert detected.dtypes == [("count", "int"), ("share", "double"), ("name", "string")]
-    assert rows(detected) == [(None, 2.0, None), (1, 0.5, 'a "b"')]
+    assert [kind for _, kind in detected.dtypes] == ["string", "int", "double", "string"]
+    assert rows(detected) == [("1000010010", 1, 0.5, 'a "b"'), ("7.5", None, 2.0, None)]
     with pytest.raises(Exception, match="header does not conform"):
-        read_csv(spark, str(tmp_path), detected.toDF("share", "count", "name").schema, "\r\n").collect()
+        read_csv(spark, str(tmp_path), detected.toDF("bbl", "share", "count", "name").schema, "\r\n").collect()
 
 
 def test_a_failed_write_leaves_the_old_table(spark, warehouse):
     warehouse.replace("numbers", spark.range(3))
     with pytest.raises(Exception, match="halfway"):
-        warehouse.replace("numbers", spark.range(0, 100, 1, 4).selectExpr("if(id < 99, id, raise_error('halfway')) AS id"))
+        warehouse.replace(
+            "numbers", spark.range(0, 100, 1, 4).selectExpr("if(id < 99, id, raise_error('halfway')) AS id")
+        )
     assert rows(warehouse.table("numbers").read()) == rows(spark.table("millage.numbers")) == [(0,), (1,), (2,)]
 
 
@@ -76,7 +78,9 @@ def test_a_manifest_is_never_overwritten(spark, tmp_path):
 
 def session_like(master, settings):
     chosen = []
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: next(iter(chosen), None), setCheckpointDir=chosen.append)
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: next(iter(chosen), None), setCheckpointDir=chosen.append
+    )
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 
@@ -101,4 +105,4 @@ def test_a_keyed_table_updates_deletes_compacts_and_declines_repeats(spark, ware
 
     assert len(warehouse.table("keyed").manifest().folders) == 1
     assert rows(table.read()) == [(None, "c"), (1, "b")]
-    assert rows(table.read(only=frame(spark, "key int", [(None,), (2,)]))) == [(None, "c")]
+    assert rows(table.read(only=sinks.KeyFilter(frame(spark, "key int", [(1,), (2,)]), "key"))) == [(1, "b")]

@@ -1,5 +1,7 @@
 """Each streaming job ends with the batch answer, whatever the order of arrival and wherever it stops."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from random import Random
 
@@ -10,6 +12,7 @@ from millage.jobs import find_jobs
 from millage.plain_sql import plain_sql
 from millage.sources.warehouse import StoredTable
 from millage.streaming.ingest import StreamedDelivery, stream_extract_ingest
+from millage.streaming.parcels import stream_abatement_totals
 from tests.awkward_city import awkward_tables
 from tests.support import assert_matches_sql, rows, run_sql, write_tables
 
@@ -45,7 +48,7 @@ def test_shuffled_arrivals_and_a_stop(spark, tmp_path, warehouse, monkeypatch, n
     deliver(0)
     job(spark, data_dir, warehouse=warehouse)
     deliver(1)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="before the batch was acknowledged"):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped before the batch"):
         patch.setattr(StoredTable, "append", append_and_stop)
         job(spark, data_dir, warehouse=warehouse)
     deliver(2)
@@ -55,7 +58,9 @@ def test_shuffled_arrivals_and_a_stop(spark, tmp_path, warehouse, monkeypatch, n
 
 @pytest.mark.parametrize(("name", "streamed", "_"), STREAMS)
 def test_nothing_has_arrived_yet(spark, tmp_path, name, streamed, _):
-    data_dir = write_tables(tmp_path, **{table: records for table, records in awkward_tables().items() if table not in streamed})
+    data_dir = write_tables(
+        tmp_path, **{table: records for table, records in awkward_tables().items() if table not in streamed}
+    )
     for table in streamed:
         (tmp_path / f"{table}.parquet").mkdir()
     result = find_jobs()[name](spark, data_dir)
@@ -68,3 +73,20 @@ def test_streamed_tables_hold_what_a_batch_load_would(spark, awkward_dir, wareho
     assert_matches_sql(delivery.quarantine().drop("line"), awkward_dir, "csv_rejected_lines")
     lots = run_sql(awkward_dir, plain_sql("lots_csv_ingest"))
     assert rows(delivery.tables["lots"].read().select(*lots.column_names)) == rows(lots)
+
+
+def test_a_polling_job_picks_up_files_until_it_is_stopped(spark, tmp_path, warehouse):
+    abatements = awkward_tables()["abatements"]
+    data_dir = write_tables(tmp_path, abatements=abatements[::2])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_abatement_totals, spark, data_dir, warehouse, poll_seconds=1)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            write_tables(tmp_path, abatements=abatements[1::2])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_sql(running.result(), data_dir, "stream_abatement_totals")
