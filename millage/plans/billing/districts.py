@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millage.functions import wkt
+from millage.functions import computed_once, wkt
 from millage.operators.containment import with_containing_area
 from millage.plans.billing.parcels import distinct_lots
 from millage.sources.tables import read_table, read_tables
@@ -21,7 +21,7 @@ def parse_boundaries(districts: DataFrame) -> DataFrame:
     return (
         districts.where("the_geom IS NOT NULL")
         .select("assembly_district", F.posexplode(texts).alias("position", "polygon"))
-        .withColumn("rings", wkt.polygon_rings("polygon"))
+        .withColumn("rings", computed_once(wkt.polygon_rings("polygon")))
         .select(
             "assembly_district",
             F.expr("position + 1 AS polygon_no"),

@@ -2,8 +2,8 @@
 
 Spark's overwrite empties a folder before it fills it, so a job that stops halfway leaves nothing
 usable. Here each write goes to a new folder, and a small numbered manifest then names the folders
-that are current. Nothing is ever removed: readers of an older version are undisturbed, and the
-recorded expiry tells the storage's lifecycle rules what may go.
+that are current. Nothing is ever removed: readers of an older version are undisturbed, and clearing
+out the folders that are no longer named is left to the storage's housekeeping.
 """
 
 from __future__ import annotations
