@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millage.functions import geo
-from millage.operators.joins import lookup, union_all
+from millage.operators.joins import broadcast_if_small, lookup, union_all
 from millage.operators.nearest_in_slice import slice_search
 from millage.operators.ordered import top_k, with_slice
 from millage.operators.tasks import apply_to_slices, tasks_for
@@ -98,9 +98,13 @@ def _other_slices_in_reach(probes: DataFrame, sites: DataFrame, k: int, by: Sequ
         f"slice DIV {span} AS box",
     )
     while span := span // SLICES_PER_BOX:
-        boxes = sites.groupBy(*by, F.expr(f"slice DIV {span} AS child")).agg(F.expr("count(*) AS sites"), *extents)
+        boxes = broadcast_if_small(
+            sites.groupBy(*by, F.expr(f"slice DIV {span} AS child"))
+            .agg(F.expr("count(*) AS sites"), *extents)
+            .selectExpr("*", f"child DIV {SLICES_PER_BOX} AS box")
+        )
         visits = (
-            lookup(visits, boxes.selectExpr("*", f"child DIV {SLICES_PER_BOX} AS box"), [*by, "box"], "inner")
+            lookup(visits, boxes, [*by, "box"], "inner")
             .where(f"min_curve <= curve_to AND max_curve >= curve_from AND {in_reach}")
             .where("child <> slice" if span == 1 else "true")
             .withColumn("radius", tightest.over(Window.partitionBy(*by, *_PLACE)))

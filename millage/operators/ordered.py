@@ -51,14 +51,19 @@ def with_running(df: DataFrame, by: Sequence[str], order: Sequence[str], columns
     totals, carried, results = [], [], []
     for name, (function, column, span) in columns.items():
         totals.append(F.expr(f"{function}({column}) AS _{name}"))
-        other_slices = _window(by, ["_slice"], span, _WHOLE if span == "all" else _BEFORE_ROW)
-        carried.append(f"{function}(_{name}) OVER {other_slices} AS _{name}")
-        own_slice = f"{function}({column}) OVER {_window(keys, order, span, _THROUGH_ROW)}"
-        results.append(f"{f'_{name}' if span == 'all' else _COMBINE[function].format(f'_{name}', own_slice)} AS {name}")
+        carried.append(f"{function}(_{name}) OVER {_window(by, ['_slice'], span, _BEFORE_ROW)} AS _{name}")
+        in_slice = f"{function}({column}) OVER {_window(keys, order, span, _THROUGH_ROW)}"
+        combine = "coalesce({0}, {1})" if span == "all" else _COMBINE[function]
+        results.append(f"{combine.format(f'_{name}', in_slice)} AS {name}")
 
-    # This window sees one row per slice of a group, so no more rows than there are partitions.
-    offsets = sliced.groupBy(*keys).agg(*totals).selectExpr(*keys, *carried)
-    return lookup(sliced, offsets, keys).selectExpr(*df.columns, *results)
+    # Only the groups that cross a border carry anything over, which makes two rows per slice at most.
+    offsets = (
+        sliced.groupBy(*keys)
+        .agg(*totals)
+        .selectExpr(*keys, *carried, f"count(*) OVER {_window(by, ['_slice'], 'all', _WHOLE)} AS _slices")
+        .where("_slices > 1")
+    )
+    return lookup(sliced, F.broadcast(offsets), keys).selectExpr(*df.columns, *results)
 
 
 def with_rank(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -80,4 +85,4 @@ def _window(partition: Sequence[str], order: Sequence[str], span: str, frame: st
     # Spark recomputes a frame that runs to the end for every row, so "onward" sorts backwards instead.
     ordering = ", ".join(f"{column} DESC" if span == "onward" else column for column in order)
     partitioning = f"PARTITION BY {', '.join(partition)}" if partition else ""
-    return f"({partitioning} ORDER BY {ordering} {frame})"
+    return f"({partitioning} ORDER BY {ordering} {_WHOLE if span == 'all' else frame})"

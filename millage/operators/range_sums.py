@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millage.operators.joins import lookup, union_all
+from millage.operators.joins import broadcast_if_small, lookup, union_all
 from millage.operators.ordered import with_slice
 from millage.operators.tasks import apply_to_slices, ship_with_tasks, tasks_for
 from millage.sources.scratch import checkpoint
@@ -108,4 +108,4 @@ def _sums_of_whole_cells(events: DataFrame, weights: Sequence[str], strips: int)
     for along, across in (cell, cell[::-1]):
         running = (f"sum({name}) OVER (PARTITION BY {across} ORDER BY {along}) AS {name}" for name in weights)
         totals = totals.selectExpr(*cell, *running)
-    return lookup(events.where("sign <> 0").select(*BOX, "sign", *cell), totals, cell).drop(*cell)
+    return lookup(events.where("sign <> 0").select(*BOX, "sign", *cell), broadcast_if_small(totals), cell).drop(*cell)

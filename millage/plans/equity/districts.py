@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millage.config import DEFAULT_RUN, RunConfig
-from millage.operators.joins import lookup
+from millage.operators.joins import broadcast_if_small, lookup
 from millage.operators.quantiles import exact_medians
 from millage.plans.billing.bills import read_bills, read_district_bills
 from millage.plans.billing.measures import pooled_totals, taxable, valued
@@ -66,7 +66,7 @@ def measure_uniformity(bills: DataFrame) -> DataFrame:
         .selectExpr(*group, "EffectiveTaxRate AS rate", "CurrentMarketTotalValue AS value")
     )
     return (
-        lookup(rates, exact_medians(rates, group, "rate", "median_rate"), group)
+        lookup(rates, broadcast_if_small(exact_medians(rates, group, "rate", "median_rate")), group)
         .groupBy(*group)
         .agg(
             F.expr("count(*) AS properties"),

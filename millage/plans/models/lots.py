@@ -7,7 +7,6 @@ file's own value totals are never used: they are copies of what is to be predict
 from __future__ import annotations
 
 import logging
-import math
 
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from millage.config import DEFAULT_RUN, RunConfig
 from millage.functions.keys import major_tax_class
 from millage.operators.quantiles import exact_medians
+from millage.operators.tasks import tasks_for
 from millage.plans.billing.parcels import distinct_lots
 from millage.plans.history.roll import snapshot_values
 from millage.sources.scratch import checkpoint
@@ -98,10 +98,10 @@ def predict_tax_classes(examples: DataFrame) -> DataFrame:
     """A class for every lot, from a decision tree over its size and age; null only without training rows."""
     lots = checkpoint(examples)
     in_training = "known_class IS NOT NULL AND NOT held_out"
-    if training_rows := lots.where(in_training).count():
+    if not lots.where(in_training).isEmpty():
         featured = _with_features(lots.withColumn("is_condo", F.isnotnull("condono")), "is_condo")
         # The tree samples its split points by position, so the rows get an order that only they determine.
-        tasks = max(2, math.ceil(training_rows / _TRAINING_ROWS_PER_TASK))
+        tasks = tasks_for(lots.where(in_training), _TRAINING_ROWS_PER_TASK)
         training = featured.where(in_training).repartition(tasks, "bbl").sortWithinPartitions("bbl")
         tree = DecisionTreeClassifier(labelCol="known_class", maxDepth=6, maxBins=64, minInstancesPerNode=5, seed=0)
         predicted = tree.fit(training).transform(featured)

@@ -28,17 +28,20 @@ PER_EDIT = 15
 OTHER_BOROUGH = 20
 OTHER_HOUSE_NUMBER = 40
 
+_FEW_LOTS = 8
+
 
 def geocode(queries: DataFrame, lots: DataFrame, k: int = MATCHES_PER_QUERY) -> DataFrame:
     """Each query's ``k`` most likely lots, with a ``match_type`` and a ``confidence`` from 0 to 1."""
     named_lots = checkpoint(_lot_names(lots))
     forms = checkpoint(_query_forms(queries, lots))
-    name_matches = checkpoint(_match_names(forms, named_lots.select("name").distinct()))
+    name_matches = checkpoint(_match_names(forms, named_lots))
     searches = checkpoint(_searches(forms, name_matches))
 
-    # Only now do names turn into lots, and only for the forms and boroughs that are still searched.
-    way = ["form", "slip", "borough"]
-    wanted = lookup(name_matches, searches.select(*way).distinct(), ["form", "slip"], "inner")
+    # Only now do names turn into lots, and only for the lists and boroughs that are still searched.
+    way = ["list_name", "slip", "borough"]
+    lists = name_matches.drop("form").distinct()
+    wanted = lookup(lists, searches.select(*way).distinct(), ["list_name", "slip"], "inner")
     matches = checkpoint(
         lookup(named_lots, wanted, "name", "inner")
         .where("borough IS NULL OR borough = lot_borough")
@@ -126,23 +129,33 @@ def _query_forms(queries: DataFrame, lots: DataFrame) -> DataFrame:
     )
 
 
-def _match_names(forms: DataFrame, names: DataFrame) -> DataFrame:
-    """One row per distinct form and name that it matches, with what the match costs as ``slip``."""
-    started = checkpoint(prefix_join(forms, "form", names, "name", MIN_QUERY_LENGTH)).selectExpr(
+def _match_names(forms: DataFrame, named_lots: DataFrame) -> DataFrame:
+    """One row per distinct form and name that it matches, with what the match costs as ``slip``.
+
+    The lots that a form matches make up one list, which is named after the form. But a name with
+    many lots may be misspelt in countless ways, so all its misspellings share one list.
+    """
+    names = named_lots.groupBy("name").agg(F.expr(f"count(*) > {_FEW_LOTS} AS is_common"))
+    started = checkpoint(prefix_join(forms, "form", names.select("name"), "name", MIN_QUERY_LENGTH)).selectExpr(
         "*",
+        "form AS list_name",
         f"""CASE
             WHEN name = form THEN 0 WHEN startswith(name, form || ' ') THEN {UNFINISHED_NAME} ELSE {UNFINISHED_WORD}
         END AS slip""",
     )
     long_forms = forms.select("form").where(f"length(form) >= {MIN_FUZZY_LENGTH}").distinct()
-    spellings = close_spellings(long_forms.join(started.select("form").distinct(), "form", "anti"), names)
-    return started.unionByName(spellings.selectExpr("typed AS form", "known AS name", f"edits * {PER_EDIT} AS slip"))
+    unmatched = long_forms.join(started.select("form").distinct(), "form", "anti")
+    spellings = close_spellings(unmatched, names.select("name")).toDF("form", "name", "edits")
+    corrected = lookup(spellings, names, "name").selectExpr(
+        "form", "name", "if(is_common, name, form) AS list_name", f"edits * {PER_EDIT} AS slip"
+    )
+    return started.unionByName(corrected)
 
 
 def _searches(forms: DataFrame, name_matches: DataFrame) -> DataFrame:
     """One row for each way in which a query's form matches; its street counts only if its address does not."""
     return (
-        lookup(forms, name_matches.select("form", "slip").distinct(), "form", "inner")
+        lookup(forms, name_matches.drop("name").distinct(), "form", "inner")
         .selectExpr("*", "min(by_street) OVER (PARTITION BY query_id) AS needs_street")
         .where("by_street = needs_street")
         .drop("needs_street")

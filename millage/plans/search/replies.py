@@ -36,7 +36,7 @@ def with_shown_features(responses: DataFrame) -> DataFrame:
     is_current = strip_space("reply.geocoding.query.text") == strip_space("text")
     return (
         responses.withColumn("reply", computed_once(F.when(usable, reply)))
-        .withColumn("features", F.when(is_current, F.col("reply.features")))
+        .withColumn("features", computed_once(F.when(is_current, F.col("reply.features"))))
         .drop("reply")
     )
 
