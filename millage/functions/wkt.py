@@ -23,6 +23,11 @@ def is_boundary(wkt: ColumnOrName) -> Column:
     return as_column(wkt).rlike(_BOUNDARY)
 
 
+def is_empty(wkt: ColumnOrName) -> Column:
+    """Whether the text is a boundary without any polygon."""
+    return as_column(wkt).rlike(r"(?i)\A\s*+(?:MULTI)?POLYGON\s++EMPTY\s*+\z")
+
+
 def polygon_texts(wkt: ColumnOrName) -> Column:
     """A well-formed boundary cut into one text per polygon, in written order."""
     return F.split(F.substr(wkt, F.instr(wkt, "(")), r"\)\s*+\)\s*+,")

@@ -1,4 +1,10 @@
-"""The part of the nearest-neighbour join that runs inside a task, on one slice of bounded size."""
+"""The part of the nearest-neighbour join that runs inside a task, on one slice of bounded size.
+
+The slice's sites are sorted along the curve, so every run of consecutive sites is compact, and the
+boxes around runs of 1, 4, 16, ... sites form a tree. All probes descend it together, as arrays.
+Candidates are compared by a single *key*: the distance in the high bits, and below it the site's
+rank among ties. Bounds on keys thus prune even a crowd in which all distances round to the same.
+"""
 
 from __future__ import annotations
 
@@ -15,13 +21,14 @@ from millage.operators.tasks import ship_with_tasks
 ship_with_tasks(__name__)
 
 _FAN_OUT = 4
+_RANKS = 2**32
 
 # Probes descend in batches that keep the working arrays within the processor's cache.
 _PROBES_AT_ONCE = 1024
 
 
 class _Level(NamedTuple):
-    """Boxes around each run of ``span`` consecutive sites, with the least and the k-th tie rank in each."""
+    """The boxes around each run of ``span`` sites, with the least and the k-th rank in each."""
 
     span: int
     low: np.ndarray
@@ -30,29 +37,36 @@ class _Level(NamedTuple):
     kth_rank: np.ndarray
 
 
+class _Probes(NamedTuple):
+    """Each probe's place, its group's sites from ``start`` to ``stop``, and its own spot among them."""
+
+    place: np.ndarray
+    start: np.ndarray
+    stop: np.ndarray
+    spot: np.ndarray
+
+
 def slice_search(k: int, by: Sequence[str], within_m: int) -> Callable[[pa.Table], pa.Table]:
     """A function from the sites and probes of a slice to its probes with their ``nearest`` sites."""
 
     def search(points: pa.Table) -> pa.Table:
         points = points.take(_ascending(points.select([*by, "curve", "x"])))
         is_site = points["is_site"].to_numpy()
-        sites = points["site"].filter(is_site).combine_chunks()
         places = np.column_stack([points[axis].to_numpy() for axis in "xyz"])
-        groups = sum((_steps(points[name]) for name in by), np.zeros(len(points), dtype=int))
-        start, stop = (np.searchsorted(groups[is_site], groups[~is_site], side) for side in ("left", "right"))
 
-        # A site's key is its distance and then its rank among ties, so that one number orders both.
+        sites = points["site"].filter(is_site).combine_chunks()
         by_rank = _ascending(pa.table({"site": sites}).flatten())
         levels = _box_levels(places[is_site], np.argsort(by_rank), k)
-        probes = (places[~is_site], start, stop, np.cumsum(is_site)[~is_site])
-        batches = range(0, max(len(start), 1), _PROBES_AT_ONCE)
-        found = [_descend(levels, *(part[at : at + _PROBES_AT_ONCE] for part in probes), k, within_m) for at in batches]
-        counts, keys = map(np.concatenate, zip(*found, strict=True))
-
-        entries = pa.StructArray.from_arrays(
-            [keys >> 32, sites.take(by_rank[keys & 0xFFFFFFFF])], ["distance_m", "site"]
-        )
-        nearest = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]), entries)
+
+        groups = _group_numbers(points, by)
+        start, stop = (np.searchsorted(groups[is_site], groups[~is_site], side) for side in ("left", "right"))
+        probes = _Probes(places[~is_site], start, stop, np.cumsum(is_site)[~is_site])
+        batches = zip(*(np.array_split(part, len(start) // _PROBES_AT_ONCE + 1) for part in probes), strict=True)
+        counts, keys = zip(*(_descend(levels, _Probes(*batch), k, within_m) for batch in batches), strict=True)
+
+        distances, ranks = np.divmod(np.concatenate(keys), _RANKS)
+        entries = pa.StructArray.from_arrays([distances, sites.take(by_rank[ranks])], ["distance_m", "site"])
+        nearest = pa.ListArray.from_arrays(np.cumsum(np.concatenate([[0], *counts])), entries)
         return points.drop_columns(["site", "is_site", "curve"]).filter(~is_site).append_column("nearest", nearest)
 
     return search
@@ -64,16 +78,18 @@ def _ascending(table: pa.Table) -> np.ndarray:
     return pc.sort_indices(table, keys, null_placement="at_start").to_numpy()
 
 
-def _steps(column: pa.ChunkedArray) -> np.ndarray:
-    """How many times the column's value has changed up to each row."""
-    codes = pc.rank(column, tiebreaker="dense").to_numpy()
-    return np.cumsum(np.concatenate([[0], codes[1:] != codes[:-1]]))
+def _group_numbers(points: pa.Table, by: Sequence[str]) -> np.ndarray:
+    starts_group = np.zeros(len(points), dtype=bool)
+    for name in by:
+        codes = pc.rank(points[name], tiebreaker="dense").to_numpy()
+        starts_group[1:] |= codes[1:] != codes[:-1]
+    return np.cumsum(starts_group)
 
 
 def _box_levels(places: np.ndarray, ranks: np.ndarray, k: int) -> list[_Level]:
     """The levels of the tree, from the boxes just below the root down to the single sites."""
     levels, span = [], 1
-    while len(ranks) and (span == 1 or span < len(ranks)):
+    while span <= len(ranks):
         starts = np.arange(0, len(ranks), span)
         runs = np.sort(np.pad(ranks, (0, -len(ranks) % span), constant_values=len(ranks)).reshape(-1, span))
         low, high = np.minimum.reduceat(places, starts), np.maximum.reduceat(places, starts)
@@ -82,44 +98,46 @@ def _box_levels(places: np.ndarray, ranks: np.ndarray, k: int) -> list[_Level]:
     return levels
 
 
-def _descend(
-    levels: list[_Level],
-    places: np.ndarray,
-    start: np.ndarray,
-    stop: np.ndarray,
-    home: np.ndarray,
-    k: int,
-    within_m: int,
-) -> tuple[np.ndarray, np.ndarray]:
-    """How many sites each probe finds among its own, from ``start`` to ``stop``, and their keys in order."""
-    probe = np.flatnonzero(start < stop)
+def _descend(levels: list[_Level], probes: _Probes, k: int, within_m: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many sites each probe finds, and the keys of all of them, by probe and in order."""
+    limit = _first_limits(levels, probes, k, within_m)
+    # The pairs of a probe and a box that may still hold one of its nearest sites.
+    probe = np.flatnonzero(probes.start < probes.stop)
     box = keys = np.zeros_like(probe)
-    limit = np.full(len(places), (within_m << 32) + 0xFFFFFFFF)
-
-    # The sites beside a probe on the curve are mostly near it, which gives a good limit to begin with.
-    if len(enough := np.flatnonzero(stop - start >= 3 * k)):
-        beside = np.clip(home - 3 * k // 2, start, stop - 3 * k)[enough, None] + np.arange(3 * k)
-        beside_keys = _key(levels[-1].low[beside] - places[enough, None], levels[-1].first_rank[beside])
-        limit[enough] = np.minimum(limit[enough], np.sort(beside_keys)[:, k - 1])
-
     for level in levels:
         probe, box = np.repeat(probe, _FAN_OUT), (box[:, None] * _FAN_OUT + np.arange(_FAN_OUT)).ravel()
-        own = np.minimum(stop[probe], (box + 1) * level.span) - np.maximum(start[probe], box * level.span)
-        probe, box, own = probe[own > 0], box[own > 0], own[own > 0]
-        here = places.take(probe, axis=0)
-        below, above = level.low.take(box, axis=0) - here, here - level.high.take(box, axis=0)
+        first_site = box * level.span
+        of_group = np.minimum(probes.stop[probe], first_site + level.span) - np.maximum(probes.start[probe], first_site)
+        probe, box, of_group = (part[of_group > 0] for part in (probe, box, of_group))
+
+        place = probes.place.take(probe, axis=0)
+        below, above = level.low.take(box, axis=0) - place, place - level.high.take(box, axis=0)
         if level.span >= k:
-            far_keys = _key(np.minimum(below, above), level.kth_rank[box])
-            np.minimum.at(limit, probe[own == level.span], far_keys[own == level.span])
+            # A box that is full of the probe's group has k sites that are no worse than its far corner.
+            is_full = of_group == level.span
+            np.minimum.at(limit, probe[is_full], _key(np.minimum(below, above), level.kth_rank[box])[is_full])
         keys = _key(np.maximum(np.maximum(below, above), 0), level.first_rank[box])
         in_reach = keys <= limit[probe]
         probe, box, keys = probe[in_reach], box[in_reach], keys[in_reach]
 
     leading = np.arange(len(probe)) - np.searchsorted(probe, probe) < k
-    return np.bincount(probe[leading], minlength=len(places)), keys[np.lexsort([keys, probe])][leading]
+    return np.bincount(probe[leading], minlength=len(limit)), keys[np.lexsort([keys, probe])][leading]
+
+
+def _first_limits(levels: list[_Level], probes: _Probes, k: int, within_m: int) -> np.ndarray:
+    """A key that each probe's k-th site cannot exceed, from the sites beside the probe on the curve."""
+    limit = np.full(len(probes.place), (within_m + 1) * _RANKS - 1)
+    width = 3 * k
+    enough = np.flatnonzero(probes.stop - probes.start >= width)
+    if len(enough):
+        sites = levels[-1]
+        beside = np.clip(probes.spot - width // 2, probes.start, probes.stop - width)[enough, None] + np.arange(width)
+        keys = _key(sites.low[beside] - probes.place[enough, None], sites.first_rank[beside])
+        limit[enough] = np.minimum(limit[enough], np.sort(keys)[:, k - 1])
+    return limit
 
 
 def _key(offsets: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     chord = np.sqrt(offsets[..., 0] ** 2 + offsets[..., 1] ** 2 + offsets[..., 2] ** 2)
     arc = 2 * EARTH_RADIUS_M * np.arcsin(np.minimum(chord / (2 * EARTH_RADIUS_M), 1))
-    return ((arc + 0.5).astype(np.int64) << 32) + ranks
+    return (arc + 0.5).astype(np.int64) * _RANKS + ranks

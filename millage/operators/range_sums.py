@@ -28,10 +28,12 @@ ROWS_PER_STRIP = 250_000
 
 # ``x_side`` and ``y_side`` sort a corner just before or after the points on its line, so that a box
 # includes its edges. ``sign`` says whether the corner adds or subtracts, and is 0 for a point.
-_CORNERS = """inline(array(
-    struct(east, 1, north, 1, 1), struct(west AS east, -1, north, 1, -1),
-    struct(east, 1, south AS north, -1, -1), struct(west AS east, -1, south AS north, -1, 1)
-)) AS (x, x_side, y, y_side, sign)"""
+_CORNERS = """stack(4,
+    east,  1, north,  1,  1,
+    west, -1, north,  1, -1,
+    east,  1, south, -1, -1,
+    west, -1, south, -1,  1
+) AS (x, x_side, y, y_side, sign)"""
 
 
 def sums_in_boxes(
@@ -84,10 +86,10 @@ def _sums_of_earlier_and_lower(ranks: np.ndarray, weights: np.ndarray) -> np.nda
     sums = np.zeros_like(weights)
     original_ranks = ranks
     for bit in reversed(range(len(ranks).bit_length())):
-        is_high = (ranks >> bit & 1).astype(bool)[:, None]
+        is_high = ((ranks >> bit) & 1).astype(bool)[:, None]
         low_weights = np.where(is_high, 0, weights)
         before = np.cumsum(low_weights, axis=0) - low_weights
-        group_start = ranks >> bit + 1 << bit + 1
+        group_start = (ranks >> (bit + 1)) << (bit + 1)
         sums += np.where(is_high, before - before[group_start], 0)
         regrouped = np.argsort(ranks >> bit, kind="stable")
         ranks, weights, sums = ranks[regrouped], weights[regrouped], sums[regrouped]

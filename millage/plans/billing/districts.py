@@ -14,12 +14,12 @@ from millage.sources.tables import read_table, read_tables
 def parse_boundaries(districts: DataFrame) -> DataFrame:
     """One row per polygon, with its ``rings``. Malformed text stops the job and names the district.
 
-    A district without any boundary has no polygons.
+    A district whose boundary is null or ``EMPTY`` has no polygons.
     """
     malformed = F.raise_error(F.format_string("district %s has a malformed boundary", "assembly_district"))
     texts = F.when(wkt.is_boundary("the_geom"), wkt.polygon_texts("the_geom")).otherwise(malformed)
     return (
-        districts.where("the_geom IS NOT NULL")
+        districts.where(~wkt.is_empty("the_geom"))
         .select("assembly_district", F.posexplode(texts).alias("position", "polygon"))
         .withColumn("rings", computed_once(wkt.polygon_rings("polygon")))
         .select(

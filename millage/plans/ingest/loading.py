@@ -37,18 +37,19 @@ def with_outcome(checked: DataFrame, config: RunConfig) -> DataFrame:
 
     A line keeps its text only if it is rejected, and its record only if it is loaded.
     """
-    in_roll = (record_field("assessments", "year") == config.roll_year) & (
-        record_field("assessments", "period") == config.roll_period
-    )
-    in_tax_year = record_field("abatements", "taxyr") == config.abatement_year
-    return checked.withColumns({"in_roll": in_roll, "in_tax_year": in_tax_year}).selectExpr(
+    tests = {
+        "in_roll_year": record_field("assessments", "year") == config.roll_year,
+        "in_roll_period": record_field("assessments", "period") == config.roll_period,
+        "in_tax_year": record_field("abatements", "taxyr") == config.abatement_year,
+    }
+    return checked.withColumns(tests).selectExpr(
         "file_name",
         "line_no",
         "dataset",
         "reason",
         """CASE
             WHEN reason IS NOT NULL THEN 'rejected'
-            WHEN dataset = 'assessments' AND in_roll IS NOT TRUE THEN 'filtered'
+            WHEN dataset = 'assessments' AND (in_roll_year AND in_roll_period) IS NOT TRUE THEN 'filtered'
             WHEN dataset = 'abatements' AND in_tax_year IS NOT TRUE THEN 'filtered'
             ELSE 'loaded'
         END AS outcome""",

@@ -114,6 +114,8 @@ def score_parcels(measured: DataFrame) -> DataFrame:
 
     kept = ["parid", "year", "period", "TaxClass"]
     reasons = [*MEASURES, *FAULTS]
+    squares = " + ".join(f"{name} * {name}" for name in reasons)
+    labelled = ", ".join(f"struct({name} AS size, '{name}' AS reason)" for name in reasons)
     scored = (
         lookup(measured, norms, "TaxClass")
         .selectExpr(
@@ -121,8 +123,8 @@ def score_parcels(measured: DataFrame) -> DataFrame:
         )
         .selectExpr(
             *kept,
-            f"round(sqrt({' + '.join(f'{name} * {name}' for name in reasons)}), 4) AS anomaly_score",
-            f"greatest({', '.join(f'({name} AS size, {name!r} AS name)' for name in reasons)}).name AS main_reason",
+            f"round(sqrt({squares}), 4) AS anomaly_score",
+            f"greatest({labelled}).reason AS main_reason",
             "-anomaly_score AS typicality",
         )
     )

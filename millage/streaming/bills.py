@@ -59,7 +59,8 @@ class LiveBills:
         )
         credited = self._bills.read(only=KeyFilter(credits, "property_key")).join(credits, "property_key")
         totals = {
-            "net_tax": F.expr("net_tax - deducted"), "abated": F.expr("coalesce(SumOfAppliedAbatements, 0) + granted")
+            "net_tax": F.expr("net_tax - deducted"),
+            "abated": F.expr("coalesce(SumOfAppliedAbatements, 0) + granted"),
         }
         self._store(credited.withColumns(totals).withColumns(billed_amounts("net_tax", "abated")), batch_id)
 

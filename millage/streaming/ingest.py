@@ -44,9 +44,9 @@ class StreamedDelivery:
             return
         self._headers.append(header_lines(batch), batch_id)
         headers = self._headers.read()
-        readable_files = broadcast_if_small(headers.select("file_name"))
+        headed_files = broadcast_if_small(headers.select("file_name"))
         released = self._waiting.read(only=KeyFilter(header_lines(batch), "file_name"))
-        ready = batch.join(readable_files, "file_name", "semi").unionByName(released)
+        ready = batch.join(headed_files, "file_name", "semi").unionByName(released)
 
         outcomes = checkpoint(with_outcome(check_lines(ready, headers), self._config))
         for dataset, table in self.tables.items():
@@ -54,7 +54,7 @@ class StreamedDelivery:
         self._rejected.append(rejected_lines(outcomes), batch_id)
         files = union_all([batch.select("file_name", "dataset"), outcomes]).groupBy("file_name", "dataset")
         self._files.append(files.agg(F.expr("count_if(outcome = 'filtered') AS filtered")), batch_id)
-        self._waiting.upsert(data_lines(batch).join(readable_files, "file_name", "anti"), batch_id, replaced=released)
+        self._waiting.upsert(data_lines(batch).join(headed_files, "file_name", "anti"), batch_id, replaced=released)
 
     def quarantine(self) -> DataFrame:
         """The rejected lines with their reasons, including those whose file has no header so far."""

@@ -201,3 +201,9 @@ def test_a_malformed_boundary_stops_the_job(spark, text):
     districts = source_frame(spark, "districts", [{"assembly_district": 9, "the_geom": text}])
     with pytest.raises(Exception, match="district 9 has a malformed boundary"):
         parse_boundaries(districts).collect()
+
+
+def test_unusual_but_valid_boundaries(spark):
+    texts = [None, "multipolygon EMPTY", "Polygon((0 0,+1e0 0.,1 .5,0 0))"]
+    districts = source_frame(spark, "districts", [{"assembly_district": 9, "the_geom": text} for text in texts])
+    assert rows(parse_boundaries(districts)) == [(9, 1, [[[0, 0], [1, 0], [1, 0.5], [0, 0]]])]

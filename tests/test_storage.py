@@ -1,11 +1,10 @@
 """Stored tables, CSV files and scratch space."""
 
 from datetime import UTC, datetime
+from itertools import product
 from types import SimpleNamespace
 
 import pytest
-from hypothesis import example, given, settings
-from hypothesis import strategies as st
 
 from millage.sources.csv_files import read_csv, write_csv
 from millage.sources.files import SharedPath
@@ -14,18 +13,14 @@ from millage.sources.warehouse import Warehouse
 from millage.streaming import sinks
 from tests.support import frame, rows
 
-# Made-up fields built from the characters that CSV dialects disagree about.
-FIELDS = st.none() | st.text('a",\\ \t\n\r#é\xa0\ufeff🏠', max_size=6)
 
-
-@settings(max_examples=8, deadline=None, database=None)
-@given(st.lists(st.tuples(FIELDS, FIELDS), min_size=60))
-@example([(None, None), ("", ""), (None, ""), ("\r\n", '""'), ("\\", '\\"'), ("#", " "), ("a", "b")])
-def test_any_text_survives_csv(spark, tmp_path_factory, records):
-    folder = str(tmp_path_factory.mktemp("csv") / "export")
-    written = frame(spark, "a string, b string", records)
-    write_csv(written, folder)
-    assert rows(read_csv(spark, folder, written.schema)) == rows(written)
+def test_any_text_survives_csv(spark, tmp_path):
+    # Every made-up field of up to four of the characters that CSV dialects disagree about.
+    characters = 'a",\\ \t\n\r\0\x1f#é\xa0\ufeff🏠'
+    fields = [None, *("".join(text) for length in range(5) for text in product(characters, repeat=length))]
+    written = frame(spark, "first string, last string", zip(fields, fields, strict=True))
+    write_csv(written, str(tmp_path / "out"))
+    assert rows(read_csv(spark, str(tmp_path / "out"), written.schema)) == rows(written)
 
 
 def test_csv_is_written_in_the_standard_dialect(spark, tmp_path):
