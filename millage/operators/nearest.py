@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from millage.functions import geo
 from millage.operators.joins import broadcast_if_small, lookup, union_all
-from millage.operators.nearest_in_slice import slice_search
+from millage.operators.nearest_in_slice import CURVE_CELL_M, slice_search
 from millage.operators.ordered import top_k, with_slice
 from millage.operators.tasks import apply_to_slices, tasks_for
 from millage.sources.scratch import checkpoint
@@ -55,6 +55,7 @@ def nearest_sites(
         return search(points.selectExpr("*", "0 AS slice")).select(*probe, "nearest")
     points = with_slice(points, [*by, "curve", *_PLACE], "slice", slices)
     at_home = checkpoint(search(points))
+    # A site up to half a metre beyond the k-th distance is rounded to it, and may win the tie.
     radius = f"coalesce(get(nearest, {k - 1:d}).distance_m, {within_m:d}) + 0.501D AS radius"
     sites = points.where("is_site")
     visits = _other_slices_in_reach(at_home.selectExpr(*probe, *_AXES, "slice", radius), sites, k, by, slices)
@@ -117,8 +118,9 @@ def _other_slices_in_reach(probes: DataFrame, sites: DataFrame, k: int, by: Sequ
 
 
 def _curve_position(shift: str) -> str:
-    """SQL for the Z-order position of a point moved by ``shift`` metres along each axis, on an 8 m grid."""
-    cells = (f"least(greatest(floor(({axis} + {shift}) / 8) + {2**20}, 0), {2**21 - 1})" for axis in _AXES)
+    """SQL for the Z-order position of a point moved by ``shift`` metres along each axis."""
+    steps = (f"floor(({axis} + {shift}) / {CURVE_CELL_M})" for axis in _AXES)
+    cells = (f"least(greatest({step} + {2**20}, 0), {2**21 - 1})" for step in steps)
     # Reading a number's binary digits in base eight spreads them out, ready to be interleaved.
     return " + ".join(f"{2**place} * bigint(conv(bin({cell}), 8, 10))" for place, cell in enumerate(cells))
 

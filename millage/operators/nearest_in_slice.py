@@ -20,6 +20,10 @@ from millage.operators.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# Three coordinates in steps of this many metres just fit one 64-bit position on the curve.
+CURVE_CELL_M = 8
+
+_FINE_BITS = 10
 _FAN_OUT = 4
 _RANKS = 2**32
 
@@ -50,7 +54,8 @@ def slice_search(k: int, by: Sequence[str], within_m: int) -> Callable[[pa.Table
     """A function from the sites and probes of a slice to its probes with their ``nearest`` sites."""
 
     def search(points: pa.Table) -> pa.Table:
-        points = points.take(_ascending(points.select([*by, "curve", "x"])))
+        order = points.select([*by, "curve"]).append_column("fine", [_position_within_cell(points)])
+        points = points.take(_ascending(order))
         is_site = points["is_site"].to_numpy()
         places = np.column_stack([points[axis].to_numpy() for axis in "xyz"])
 
@@ -72,6 +77,16 @@ def slice_search(k: int, by: Sequence[str], within_m: int) -> Callable[[pa.Table
     return search
 
 
+def _position_within_cell(points: pa.Table) -> np.ndarray:
+    """The curve continued down to a centimetre, so that runs stay compact even in a crowd."""
+    position = np.zeros(len(points), dtype=np.int64)
+    for axis, name in enumerate("xyz"):
+        steps = (points[name].to_numpy() / CURVE_CELL_M % 1 * 2**_FINE_BITS).astype(np.int64)
+        for bit in range(_FINE_BITS):
+            position |= ((steps >> bit) & 1) << (3 * bit + axis)
+    return position
+
+
 def _ascending(table: pa.Table) -> np.ndarray:
     """The order in which Spark would sort the rows by all columns."""
     keys = [(position, "ascending") for position in range(table.num_columns)]
