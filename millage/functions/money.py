@@ -16,9 +16,14 @@ from millage.functions import ColumnOrName, as_column
 RATE_PLACES = 8
 
 
+def unrounded_type(config: RunConfig, whole_digits: int) -> str:
+    """The decimal type with as many places as the run's rates, which keeps a tax amount exact."""
+    return f"decimal({whole_digits + config.rate_places},{config.rate_places})"
+
+
 def class_rate(tax_class: ColumnOrName, config: RunConfig) -> Column:
     """The run's rate for a class; null for a class that has none."""
-    rate_type = f"decimal({config.rate_places + 2},{config.rate_places})"
+    rate_type = unrounded_type(config, 2)
     entries = (f"{number:d}L, CAST({rate:f} AS {rate_type})" for number, rate in config.class_rates.items())
     return F.try_element_at(F.expr(f"map({', '.join(entries)})"), tax_class)
 

@@ -205,6 +205,20 @@ def estimated_tax_bills(
     return warehouse.replace(BILLS_TABLE, read_bills_table(spark, data_dir, config), config.expires_at)
 
 
+def bill_components(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """What each parcel adds to its property: the component list as rows, for condominiums of any size."""
+    assessments, lots, abatements = read_tables(spark, data_dir, "assessments", "lots", "abatements")
+    ledger = parcel_ledger(billed_roll(assessments, config), lots, billed_abatements(abatements, config), config)
+    return ledger.selectExpr(
+        "property_key",
+        "BoroughBlockLot",
+        "members",
+        *VALUE_COLUMNS,
+        "CAST(abated AS decimal(28,2)) AS SumOfAppliedAbatements",
+        f"CAST(net_tax AS {money.unrounded_type(config, 24)}) AS net_tax",
+    )
+
+
 def condo_rollup(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Every condominium as one property, with its members and totals, whether or not the map can show it."""
     assessments, lots, abatements = read_tables(spark, data_dir, "assessments", "lots", "abatements")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from millage.config import DEFAULT_RUN, RunConfig
 from millage.functions.keys import normalize_key
+from millage.functions.money import unrounded_type
 from millage.operators.joins import broadcast_if_small, lookup
 from millage.plans.billing.bills import BILLS_SCHEMA, bills_table, compute_bills
 from millage.plans.billing.parcels import billed_roll, tax_roll_entries
@@ -39,7 +40,7 @@ def with_bill(selections: DataFrame, bills: DataFrame, *columns: str) -> DataFra
 
 def share_out_buildings(entries: DataFrame, bills: DataFrame, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Each condominium unit's tax and its share of the building's, from taxed roll entries."""
-    exact = f"decimal({24 + config.rate_places},{config.rate_places})"
+    exact = unrounded_type(config, 24)
     parcels = (
         entries.where("CondoNumber IS NOT NULL")
         .groupBy("CondoNumber", F.expr("BoroughBlockLot AS unit_bbl"), "IsCondoUnit")

@@ -99,7 +99,7 @@ def tax_roll_entries(assessments: DataFrame, abatements: DataFrame, config: RunC
     base = money.tax_base("CurrentTaxableValue", "CurrentExemptionValue")
     net_tax = money.net_tax(base, "tax_rate", "SumOfAppliedAbatements")
     rated = entries.withColumn("tax_rate", money.class_rate("TaxClass", config))
-    exact = f"decimal({20 + config.rate_places},{config.rate_places})"
+    exact = money.unrounded_type(config, 20)
     return lookup(rated, credits, "BoroughBlockLot").withColumn("net_tax", net_tax.cast(exact))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millage.config import DEFAULT_RUN, RunConfig
 from millage.functions.keys import borough_digit
+from millage.functions.money import unrounded_type
 from millage.plans.billing.measures import sums_with_subtotals
 from millage.plans.billing.parcels import parcel_net_tax
 
@@ -21,7 +22,7 @@ _AMOUNTS = {
 
 def total_relief(entries: DataFrame, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """From gross to net tax by borough and class, with subtotals, over the entries whose tax is known."""
-    exact = f"decimal({24 + config.rate_places},{config.rate_places})"
+    exact = unrounded_type(config, 24)
     detail = (
         entries.where("net_tax IS NOT NULL")
         .groupBy(borough_digit("BoroughBlockLot").alias("borough_digit"), F.expr("string(TaxClass) AS tax_class"))

@@ -9,8 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from millage.sources.files import SharedPath
 from millage.sources.schemas import SCHEMAS
 
-# Bounds a micro-batch, so that a stream works off a large backlog in steps that it can resume from.
-MAX_BYTES_PER_BATCH = 64 * 2**30
+_STREAM_OPTIONS = {
+    # A large backlog is worked off in steps that a stream can resume from.
+    "maxBytesPerTrigger": 64 * 2**30,
+    # By default Spark ignores a new file whose own date is a week older than the newest it has seen.
+    "maxFileAge": "36500d",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,4 +33,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if not SharedPath(spark, path).is_folder():
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
         path = posixpath.join(data_dir, f"{{{name}}}.parquet")
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(path)
+    return spark.readStream.schema(SCHEMAS[name]).options(**_STREAM_OPTIONS).parquet(path)

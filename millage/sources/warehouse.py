@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import logging
 import posixpath
+import threading
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
@@ -29,6 +30,9 @@ SCRATCH_NAMESPACE = "millage_scratch"
 EXPIRY_PROPERTY = "expires_at"
 RUN_PROPERTY = "run"
 
+# Spark replaces a view by dropping and creating it, which jobs in parallel threads must not interleave.
+_CATALOG_LOCK = threading.Lock()
+
 # Writes a DataFrame's rows into a folder that does not exist yet.
 Writer = Callable[[DataFrame, str], None]
 
@@ -158,11 +162,11 @@ class Warehouse:
         """
         table, namespace = self.table(name), _identifier(self.namespace)
         pairs = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in table.properties().items())
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
-        self.spark.sql(
-            f"""CREATE OR REPLACE VIEW {namespace}.{_identifier(name)} {f"TBLPROPERTIES ({pairs})" if pairs else ""}
-            AS SELECT * FROM parquet.{_identifier(table.location())}"""
-        )
+        properties = f"TBLPROPERTIES ({pairs})" if pairs else ""
+        query = f"SELECT * FROM parquet.{_identifier(table.location())}"
+        with _CATALOG_LOCK:
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{_identifier(name)} {properties} AS {query}")
         return table.read()
 
     def export(self, name: str, df: DataFrame, write: Writer, run: str | None = None) -> str:

@@ -33,7 +33,7 @@ class StreamedDelivery:
         self._waiting = KeyedTable(warehouse, "live_waiting_lines", _LINES, ["file_name", "line_no"])
         self._files = GrowingTable(warehouse, "live_files", "file_name string, dataset string, filtered bigint")
         self._rejected = GrowingTable(warehouse, f"live_{QUARANTINE_TABLE}", _REJECTED_LINES)
-        self.tables = {
+        self._tables = {
             dataset: GrowingTable(warehouse, f"live_{dataset}", StructType([*_LINES[:2], *SCHEMAS[dataset]]))
             for dataset in DATASETS
         }
@@ -49,7 +49,7 @@ class StreamedDelivery:
         ready = batch.join(headed_files, "file_name", "semi").unionByName(released)
 
         outcomes = checkpoint(with_outcome(check_lines(ready, headers), self._config))
-        for dataset, table in self.tables.items():
+        for dataset, table in self._tables.items():
             table.append(typed_records(outcomes.where("outcome = 'loaded'"), dataset), batch_id)
         self._rejected.append(rejected_lines(outcomes), batch_id)
         files = union_all([batch.select("file_name", "dataset"), outcomes]).groupBy("file_name", "dataset")
@@ -64,7 +64,7 @@ class StreamedDelivery:
         """For each file seen, how many of its lines are loaded, rejected and filtered."""
         loaded = [
             table.read().selectExpr("file_name", f"'{name}' AS dataset", "1 AS loaded")
-            for name, table in self.tables.items()
+            for name, table in self._tables.items()
         ]
         rejected = [
             table.read().selectExpr("file_name", "dataset", "1 AS rejected")

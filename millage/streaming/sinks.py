@@ -24,6 +24,7 @@ INITIAL_BATCH = -1
 MAX_PENDING_BATCHES = 16
 
 _BATCH_PROPERTY = "batch"
+_KEYS_PROPERTY = "keys"
 
 
 def run_stream(
@@ -43,6 +44,13 @@ def run_stream(
     writer.option("checkpointLocation", warehouse.path(f"_checkpoints/{name}")).start().awaitTermination()
 
 
+def read_live_table(warehouse: Warehouse, name: str) -> DataFrame:
+    """The current rows of a table that a streaming job keeps. Any session may read it while the job runs."""
+    table = warehouse.table(name)
+    keys = table.properties().get(_KEYS_PROPERTY)
+    return (_newest(table.read(), keys.split(",")) if keys else table.read()).drop("_batch", "_deleted")
+
+
 class KeyFilter:
     """Narrows stored rows to the keys that a batch touches, so that the rest is never shuffled."""
 
@@ -74,9 +82,10 @@ class _BatchSink:
         last = self._table.properties().get(_BATCH_PROPERTY)
         return last is not None and int(last) >= batch_id
 
-    def _append_once(self, rows: DataFrame, batch_id: int) -> None:
+    def _append_once(self, rows: DataFrame, batch_id: int, keys: Sequence[str] = ()) -> None:
         if not self.has_batch(batch_id):
-            self._table.append(rows.selectExpr("*", f"{batch_id}L AS _batch"), {_BATCH_PROPERTY: str(batch_id)})
+            properties = {_BATCH_PROPERTY: str(batch_id), _KEYS_PROPERTY: ",".join(keys)}
+            self._table.append(rows.selectExpr("*", f"{batch_id}L AS _batch"), properties)
 
 
 class GrowingTable(_BatchSink):
@@ -112,18 +121,19 @@ class KeyedTable(_BatchSink):
         changes = rows.selectExpr(*self._empty.columns, "false AS _deleted")
         if replaced is not None:
             changes = changes.union(replaced.selectExpr(*self._empty.columns, "true AS _deleted"))
-        self._append_once(changes, batch_id)
+        self._append_once(changes, batch_id, self._keys)
         manifest = self._table.manifest()
         if len(manifest.folders) >= MAX_PENDING_BATCHES:
-            self._table.replace(self._newest(self._table.read()), manifest.properties)
+            self._table.replace(_newest(self._table.read(), self._keys), manifest.properties)
 
     def read(self, only: KeyFilter | None = None) -> DataFrame:
         """The current rows, or ``only`` those that pass a filter on one of the key columns."""
         if not self._table.exists():
             return self._empty
         changes = self._table.read()
-        return self._newest(only(changes) if only else changes).selectExpr(*self._empty.columns)
+        return _newest(only(changes) if only else changes, self._keys).selectExpr(*self._empty.columns)
+
 
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        newest = top_k(changes, self._keys, [F.desc("_batch"), "_deleted"], 1, "_age")
-        return newest.where("NOT _deleted").drop("_age")
+def _newest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    newest = top_k(changes, keys, [F.desc("_batch"), "_deleted"], 1, "_age")
+    return newest.where("NOT _deleted").drop("_age")

@@ -1,5 +1,6 @@
 """Each streaming job ends with the batch answer, whatever the order of arrival and wherever it stops."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -12,7 +13,8 @@ from millage.jobs import find_jobs
 from millage.plain_sql import plain_sql
 from millage.sources.warehouse import StoredTable
 from millage.streaming.ingest import StreamedDelivery, stream_extract_ingest
-from millage.streaming.parcels import stream_abatement_totals
+from millage.streaming.parcels import TOTALS_TABLE, stream_abatement_totals
+from millage.streaming.sinks import read_live_table
 from tests.awkward_city import awkward_tables
 from tests.support import assert_matches_sql, rows, run_sql, write_tables
 
@@ -72,7 +74,7 @@ def test_streamed_tables_hold_what_a_batch_load_would(spark, awkward_dir, wareho
     delivery = StreamedDelivery(warehouse)
     assert_matches_sql(delivery.quarantine().drop("line"), awkward_dir, "csv_rejected_lines")
     lots = run_sql(awkward_dir, plain_sql("lots_csv_ingest"))
-    assert rows(delivery.tables["lots"].read().select(*lots.column_names)) == rows(lots)
+    assert rows(read_live_table(warehouse, "live_lots").select(*lots.column_names)) == rows(lots)
 
 
 def test_a_polling_job_picks_up_files_until_it_is_stopped(spark, tmp_path, warehouse):
@@ -87,6 +89,17 @@ def test_a_polling_job_picks_up_files_until_it_is_stopped(spark, tmp_path, wareh
             query.processAllAvailable()
             write_tables(tmp_path, abatements=abatements[1::2])
             query.processAllAvailable()
+            assert_matches_sql(read_live_table(warehouse, TOTALS_TABLE), data_dir, "stream_abatement_totals")
         finally:
             query.stop()
     assert_matches_sql(running.result(), data_dir, "stream_abatement_totals")
+
+
+def test_a_file_with_an_old_date_still_counts(spark, tmp_path, warehouse):
+    abatements = awkward_tables()["abatements"]
+    data_dir = write_tables(tmp_path, abatements=abatements[::2])
+    stream_abatement_totals(spark, data_dir, warehouse)
+    write_tables(tmp_path, abatements=abatements[1::2])
+    for path in tmp_path.glob("abatements.parquet/*"):
+        os.utime(path, (0, 0))
+    assert_matches_sql(stream_abatement_totals(spark, data_dir, warehouse), data_dir, "stream_abatement_totals")
