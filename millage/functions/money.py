@@ -50,14 +50,12 @@ def effective_rate(tax: ColumnOrName, market_value: ColumnOrName) -> Column:
     return F.round(quotient, RATE_PLACES).cast("double")
 
 
-def exact_rate(rate: ColumnOrName) -> Column:
-    """A published rate back as the decimal that it was rounded to, for exact arithmetic."""
-    return as_column(rate).cast(f"decimal(18,{RATE_PLACES})")
-
-
 def tax_at_rate(market_value: ColumnOrName, rate: ColumnOrName) -> Column:
-    """The unrounded tax that a published rate asks of a market value."""
-    return as_column(market_value).cast("decimal(19,0)") * exact_rate(rate)
+    """The exact tax that a published rate asks of a market value.
+
+    The product has 37 digits, so that adding an amount to it does not make Spark drop a place.
+    """
+    return as_column(market_value).cast("decimal(19,0)") * as_column(rate).cast(f"decimal(17,{RATE_PLACES})")
 
 
 def rate_gap(rate: ColumnOrName, own_rate: ColumnOrName) -> Column:

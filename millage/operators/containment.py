@@ -38,7 +38,7 @@ def with_containing_area(
 ) -> DataFrame:
     """Add to each point the least ``area`` that has a polygon strictly containing it, else null.
 
-    ``polygons`` has the columns ``area``, ``polygon_no`` and ``rings``. A point on any ring, or in a
+    ``polygons`` has a row per polygon with its ``area`` and ``rings``. A point on any ring, or in a
     hole, is not in that polygon. Every point keeps exactly one row. The points are not shuffled
     unless the boundaries are too large to broadcast.
     """
@@ -60,7 +60,9 @@ def with_containing_area(
 
 def _edges(polygons: DataFrame, area: str) -> DataFrame:
     """One row per edge. Each runs northwards, so a ring's direction cannot affect any rounding."""
-    rings = polygons.selectExpr(f"{area} AS area", "polygon_no", "explode(rings) AS ring")
+    # Every row is a polygon of its own: pooled with a repeat of itself, its crossings would cancel out.
+    numbered = polygons.selectExpr(f"{area} AS area", "monotonically_increasing_id() AS polygon_no", "rings")
+    rings = numbered.selectExpr("area", "polygon_no", "explode(rings) AS ring")
     return (
         rings.withColumn("xs", F.expr("transform(ring, vertex -> vertex[0])"))
         .selectExpr("area", "polygon_no", "ring", "array_max(xs) - array_min(xs) AS width")

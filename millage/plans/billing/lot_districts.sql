@@ -1,5 +1,6 @@
 WITH points AS (SELECT DISTINCT BoroughBlockLot, Latitude, Longitude FROM {{lots_normalize}}),
-rings AS (SELECT assembly_district, polygon_no, unnest(rings) AS ring FROM {{district_polygons}}),
+polygons AS (SELECT assembly_district, row_number() OVER () AS polygon_no, rings FROM {{district_polygons}}),
+rings AS (SELECT assembly_district, polygon_no, unnest(rings) AS ring FROM polygons),
 edges AS (
     SELECT assembly_district, polygon_no, a[1] AS x1, a[2] AS y1, b[1] AS x2, b[2] AS y2
     FROM (SELECT assembly_district, polygon_no, unnest(ring[:-2]) AS a, unnest(ring[2:]) AS b FROM rings)

@@ -198,6 +198,7 @@ def _extract_lines(random: Random, tables: dict[str, list[dict]]) -> list[dict]:
             ),
             *(f'2025,1,{case},""""' for case in (2**63 - 1, 2**63, -(2**63), "007", "1.0", '""')),
         ],
+        "districts_again.csv": ["assembly_district,the_geom", f'65,"{DISTRICTS[65]}"', f',"{DISTRICTS[12]}"', "3,"],
         "lots_numbers.csv": ["latitude,bbl,numfloors", f"{'9' * 400},6000010001,1", "1,6000010002,two", "-1,,3"],
     }
     for dataset, records in tables.items():

@@ -9,6 +9,7 @@ import pytest
 from millage.plans.audit.reconciliation import bill_reconciliation, unlocated_properties
 from millage.plans.billing.bills import read_bills
 from millage.plans.billing.parcels import assessments_normalize
+from millage.plans.equity.outliers import rank_shortfalls
 from millage.plans.maps.tiles import summarize_tiles
 from millage.plans.ranking.percentiles import rate_percentiles
 from millage.plans.reform.single_rate import capped_reform_rate, solve_capped_rate
@@ -59,3 +60,16 @@ def test_of_many_rates_that_keep_the_revenue_the_least_is_taken(spark):
     schema = "property_key string, TaxBill decimal(18,2), CurrentMarketTotalValue bigint"
     solved = solve_capped_rate(frame(spark, schema, bills)).select("solved_rate", "new_bill")
     assert rows(solved) == [pytest.approx((0.012, 80)), pytest.approx((0.012, 120))]
+
+
+def test_a_shortfall_is_rounded_only_once(spark):
+    home = spark.range(1).selectExpr(
+        "'a' AS property_key",
+        "'' AS Address",
+        "1 AS AssemblyDistrict",
+        "1 AS TaxClass",
+        "1L AS CurrentMarketTotalValue",
+        "0.02499996D AS EffectiveTaxRate",
+        "CAST(0.01 AS decimal(18,2)) AS TaxBill",
+    )
+    assert rows(rank_shortfalls(home).select("shortfall")) == [(Decimal("0.01"),)]

@@ -46,6 +46,7 @@ def test_containment_matches_exact_geometry(spark, monkeypatch, reverse, max_bro
         (2, 1, [star(random, 10, 5, 8)]),
         (7, 1, [star(random, 0, 0, 2)]),
     ]
+    polygons += [polygons[1], (2, 1, [star(random, 12, 8, 6)])]
     # Whole coordinates put many points exactly on vertices and edges.
     points = [(float(x), float(y)) for x in range(-23, 20) for y in range(-15, 23)]
     expected = [(x, y, min((a for a, _, r in polygons if strictly_inside(x, y, r)), default=None)) for x, y in points]
