@@ -9,7 +9,6 @@ shares, and no task ever holds more than its share.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millage.operators.joins import lookup
-from millage.operators.tasks import ship_with_tasks
+from millage.operators.tasks import ship_with_tasks, tasks_for
 from millage.sources.scratch import checkpoint
 
 ship_with_tasks(__name__)
@@ -34,22 +33,18 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame, edges_per_task:
     """
     edges = _simple_graph(edges.toDF("a", "b"))
     passes = []
-    while edge_count := edges.count():
-        shares = math.ceil(edge_count / edges_per_task)
+    while True:
+        shares = tasks_for(edges, edges_per_task)
         leaders = _merge_within_shares(edges, shares, seed=len(passes))
-        passes.append(leaders)
         if shares == 1:
             break
+        passes.append(leaders)
         edges = _simple_graph(_follow(_follow(edges, "a", leaders), "b", leaders))
 
-    labelled = rows.withColumn("component", F.col(node))
-    if not passes:
-        return labelled
     # Later passes are smaller, so the chain of merges is resolved from its end.
-    final = passes.pop()
-    while passes:
-        final = _follow(passes.pop(), "leader", final)
-    return _follow(labelled, "component", final)
+    for earlier in reversed(passes):
+        leaders = _follow(earlier, "leader", leaders)
+    return _follow(rows.withColumn("component", F.col(node)), "component", leaders)
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:

@@ -72,9 +72,8 @@ def parse_headers(lines: DataFrame) -> DataFrame:
         number_types[dataset] = f"map({', '.join(numeric)})"
     return (
         header_lines(lines)
-        .withColumns(
-            {"names": split_fields("line"), "columns": _by_dataset(columns), "types": _by_dataset(number_types)}
-        )
+        .withColumn("names", computed_once(split_fields("line")))
+        .withColumns({"columns": _by_dataset(columns), "types": _by_dataset(number_types)})
         .selectExpr(
             "file_name",
             "line AS header",

@@ -89,8 +89,7 @@ class StoredTable:
     def read(self, partition: str = "") -> DataFrame:
         """The current rows of a Parquet table, or of one partition. Later writes do not affect them."""
         manifest = self.manifest()
-        paths = [posixpath.join(self.folder, name) for name in manifest.folders if _lies_in(name, partition)]
-        return self.spark.read.schema(StructType.fromJson(manifest.schema)).parquet(*paths)
+        return self._read(manifest, [name for name in manifest.folders if _lies_in(name, partition)])
 
     def replace(self, df: DataFrame, properties: Mapping[str, str] | None = None, partition: str = "") -> None:
         """Make ``df`` the whole table, or the whole of one partition. It may be computed from the table."""
@@ -100,6 +99,17 @@ class StoredTable:
         """Add the rows of ``df`` to the table."""
         self._commit(df, properties, "", keep=lambda name: True)
 
+    def compact(self, max_folders: int) -> None:
+        """If the table has more folders than this, rewrite its newest ones as one. No row changes."""
+        manifest = self.manifest()
+        newest = manifest.folders[max_folders - 1 :]
+        if len(newest) > 1:
+            self._commit(self._read(manifest, newest), manifest.properties, "", keep=lambda name: name not in newest)
+
+    def _read(self, manifest: Manifest, folders: list[str]) -> DataFrame:
+        paths = (posixpath.join(self.folder, name) for name in folders)
+        return self.spark.read.schema(StructType.fromJson(manifest.schema)).parquet(*paths)
+
     def _commit(
         self, df: DataFrame, properties: Mapping[str, str] | None, partition: str, keep: Callable[[str], bool]
     ) -> None:

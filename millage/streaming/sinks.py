@@ -20,7 +20,7 @@ from millage.sources.warehouse import Warehouse
 # The number under which a table's starting rows are stored; Spark counts batches from 0.
 INITIAL_BATCH = -1
 
-# A keyed table is rewritten once it consists of this many batches of changes.
+# This many batches are rewritten as one, so that reading a table does not slow down as a stream runs on.
 MAX_PENDING_BATCHES = 16
 
 _BATCH_PROPERTY = "batch"
@@ -94,6 +94,12 @@ class GrowingTable(_BatchSink):
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows, unless they are there already."""
         self._append_once(rows.selectExpr(*self._empty.columns), batch_id)
+        # Folders of equal size merge as the digits of a counter carry, so each row is rewritten only a few times.
+        batches, folders = batch_id + 1, 0
+        while batches:
+            batches, digit = divmod(batches, MAX_PENDING_BATCHES)
+            folders += digit
+        self._table.compact(folders)
 
     def read(self, only: KeyFilter | None = None, before_batch: int | None = None) -> DataFrame:
         """The rows so far; if asked, ``only`` those that pass a filter, or those from before a batch."""

@@ -101,3 +101,15 @@ def test_a_keyed_table_updates_deletes_compacts_and_declines_repeats(spark, ware
     assert len(warehouse.table("keyed").manifest().folders) == 1
     assert rows(table.read()) == [(None, "c"), (1, "b")]
     assert rows(table.read(only=sinks.KeyFilter(frame(spark, "key int", [(1,), (2,)]), "key"))) == [(1, "b")]
+
+
+def test_a_growing_table_keeps_few_folders_and_each_batch_once(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(sinks, "MAX_PENDING_BATCHES", 2)
+    table, folders = sinks.GrowingTable(warehouse, "growing", "id bigint"), []
+    for batch_id in (0, 1, 1, 2, 3, 4):
+        table.append(spark.range(batch_id, batch_id + 1), batch_id)
+        folders.append(len(warehouse.table("growing").manifest().folders))
+
+    assert folders == [1, 1, 1, 2, 1, 2]
+    assert rows(table.read()) == rows(spark.range(5))
+    assert rows(table.read(before_batch=3)) == rows(spark.range(3))
