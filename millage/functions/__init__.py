@@ -1,4 +1,4 @@
-"""Column expressions. All are built from Spark's own functions and run inside the JVM."""
+"""Column expressions. All but the tile encoder are built from Spark's own functions and run in the JVM."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

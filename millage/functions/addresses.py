@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from millage.functions import ColumnOrName
+from millage.functions import ColumnOrName, as_column
 from millage.functions.text import tidy
 
 # Customary postal abbreviations.
@@ -33,6 +33,9 @@ _UNACCENTED = "AAAAAACEEEEIIIINOOOOOUUUUY"
 _UNIT = rf"(?:#|\b(?:{'|'.join(UNIT_WORDS)})\b) *+[^ ,]*+"
 _STREET_TYPE = "|".join(sorted({*STREET_TYPES, *STREET_TYPES.values()}))
 
+# Punctuation, or the space that is missing between a number and a word (but not in "5TH" or "7A").
+_WORD_BREAK = r"[^\p{L}\p{N},-]+|(?<=[0-9])(?=\p{L}{3})"
+
 # The street line ends at a comma, or else after the last street type that follows a name.
 _LINE_AND_LOCALITY = rf"\A([^,]*+(?=,)|.*?\p{{L}}(?: (?:{_STREET_TYPE})\b)++|.*+)[ ,]*+(.*+)\z"
 _HOUSE_NUMBER = r"\A[0-9][0-9-]*+[A-Z]?(?: |\z)"
@@ -41,7 +44,7 @@ _HOUSE_NUMBER = r"\A[0-9][0-9-]*+[A-Z]?(?: |\z)"
 def plain_address(text: ColumnOrName) -> Column:
     """The tidied text without accents, an apartment, or punctuation other than commas and hyphens."""
     without_unit = F.regexp_replace(F.translate(tidy(text), _ACCENTED, _UNACCENTED), _UNIT, " ")
-    return F.trim(F.regexp_replace(without_unit, r"[^\p{L}\p{N},-]+", " "))
+    return F.trim(F.regexp_replace(without_unit, _WORD_BREAK, " "))
 
 
 def street_line(plain: ColumnOrName) -> Column:
@@ -62,6 +65,15 @@ def spelt_out(line: ColumnOrName) -> Column:
     return F.array_join(words, " ")
 
 
+def with_finished_type(line: ColumnOrName) -> Column:
+    """A street line whose last word, if it follows a name and starts just one street type, is that type."""
+    types = F.lit(sorted(set(STREET_TYPES.values())))
+    last_word = F.regexp_extract(line, r"\p{L} (\p{L}++)\z", 1)
+    started = F.filter(types, lambda street_type: street_type.startswith(last_word))
+    finished = F.concat(line, F.substr(F.get(started, 0), F.length(last_word) + 1))
+    return F.when(F.size(started) == 1, finished).otherwise(as_column(line))
+
+
 def street_name(line: ColumnOrName) -> Column:
     """A street line without its house number."""
     return F.regexp_replace(line, _HOUSE_NUMBER, "")

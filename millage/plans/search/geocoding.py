@@ -145,7 +145,10 @@ def _match_names(forms: DataFrame, named_lots: DataFrame) -> DataFrame:
     )
     long_forms = forms.select("form").where(f"length(form) >= {MIN_FUZZY_LENGTH}").distinct()
     unmatched = long_forms.join(started.select("form").distinct(), "form", "anti")
-    spellings = close_spellings(unmatched, names.select("name")).toDF("form", "name", "edits")
+    # Edits are counted against whole names, so the rest of a half-typed "AVEN" is filled in first.
+    mistyped = checkpoint(unmatched.withColumn("typed", addresses.with_finished_type("form")))
+    close = close_spellings(mistyped.select("typed"), names.select("name")).withColumnRenamed("known", "name")
+    spellings = mistyped.join(close, "typed")
     corrected = lookup(spellings, names, "name").selectExpr(
         "form", "name", "if(is_common, name, form) AS list_name", f"edits * {PER_EDIT} AS slip"
     )

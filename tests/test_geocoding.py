@@ -23,6 +23,8 @@ CASES = [
     ("12 cafe blvd", 40.70, ("4", "exact")),
     ("90 w ald", None, ("3", "partial")),
     ("90 west adler street", None, ("3", "corrected")),
+    ("90 west aldr stre", None, ("3", "corrected")),
+    ("12cafe boul", None, ("4", "partial")),
     ("west alder street", 40.712, ("3", "street")),
     ("7777 west alder street", 40.69, ("1", "street")),
     ("12 nowhere lane", 40.70, None),
