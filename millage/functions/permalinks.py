@@ -17,6 +17,9 @@ PROPERTY_ZOOM = 17.0
 # One setting of a fragment, with its name and its value.
 _SETTING = r"[#|&]([^=]+)=([^&]+)"
 
+# A stretch that is no setting. Skipping it whole saves trying again from every separator within it.
+_NO_SETTING = r"[#|&][^=]+"
+
 
 def encode_fragment(latitude: ColumnOrName, longitude: ColumnOrName, zoom: float, bbl: ColumnOrName) -> Column:
     """The fragment that opens the map at a point; null if a coordinate is, while ``bbl`` may be."""
@@ -43,5 +46,5 @@ def setting_number(names: ColumnOrName, values: ColumnOrName, name: str) -> Colu
 
 
 def _setting_parts(fragment: ColumnOrName, group: int) -> Column:
-    fragment = as_column(fragment)
-    return F.when(fragment.startswith("#!"), F.reverse(F.regexp_extract_all(fragment, F.lit(_SETTING), group)))
+    parts = F.regexp_extract_all(fragment, F.lit(f"{_SETTING}|{_NO_SETTING}"), group)
+    return F.when(as_column(fragment).startswith("#!"), F.reverse(parts))

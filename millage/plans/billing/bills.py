@@ -3,7 +3,7 @@
 A property is an ordinary parcel or a whole condominium. Its members are its roll rows, each counted
 once per lot row of its parcel, as a plain join would count them. No row is actually multiplied:
 each source is summed per parcel before it is shuffled, and repeats become weights. A parcel that
-holds a third of any source therefore reaches the joins as one row.
+holds a third of any source therefore reaches the joins as one row per property that it is in.
 """
 
 from __future__ import annotations

@@ -1,14 +1,16 @@
 """The column functions on cases worked out by hand."""
 
+import re
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from millage.functions import addresses, formats, geo, keys, styles, text, times
+from millage.functions import addresses, csv_fields, formats, geo, keys, styles, text, times
 from millage.functions.permalinks import encode_fragment
 from millage.plans.ranking.percentiles import with_comparison
 from millage.plans.search.links import decode_openings
@@ -109,6 +111,32 @@ def test_decoding_links(spark, fragment, decoded):
     assert rows(decode_openings(frame(spark, "fragment string", [(fragment,)]))) == [decoded]
 
 
+def test_settings_are_the_successive_matches_in_any_jumble(spark):
+    pieces = ("&", "|", "=", "!", "zoom", "7", "zoom=3")
+    fragments = ["#!" + "".join(jumble) for jumble in product(pieces, repeat=5)]
+
+    def zoom_of(fragment):
+        found = {name.removeprefix("!"): value for name, value in re.findall(r"[#|&]([^=]+)=([^&]+)", fragment)}
+        return float(re.match(r"\d*", found.get("zoom", ""))[0] or 14.5)
+
+    links = frame(spark, "fragment string", zip(fragments)).selectExpr("fragment AS link", "fragment")
+    assert dict(rows(decode_openings(links).select("link", "zoom"))) == {link: zoom_of(link) for link in fragments}
+
+
+def test_texts_of_a_million_characters_are_read_whole(spark):
+    def repeated(before, piece, after):
+        return F.concat(F.lit(before), F.repeat(F.lit(piece), 10**6), F.lit(after))
+
+    links = spark.range(1).select(repeated("#!", "&", "=&zoom=3").alias("fragment"))
+    assert rows(decode_openings(links).select("zoom")) == [(3.0,)]
+    lengths = spark.range(1).select(
+        F.length(text.strip_space(repeated("a", " ", "b "))).alias("stripped"),
+        F.length(csv_fields.split_fields(repeated('"', 'a""', '",b'))[0]).alias("field"),
+        F.length(addresses.locality(addresses.plain_address(repeated("1 ", "a ", "st dunmoor")))).alias("locality"),
+    )
+    assert rows(lengths) == [(10**6 + 2, 2 * 10**6, 7)]
+
+
 COORDINATES = st.integers(-18_000_000, 18_000_000).filter(bool).map(lambda steps: steps / 100_000)
 
 
