@@ -81,10 +81,10 @@ def _share_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     by_hash = np.argsort(hashes)
     nodes = ends.dictionary.take(by_hash)
     a, b = np.split(np.argsort(by_hash)[codes], 2)
-    yield pa.record_batch({"node": nodes, "leader": nodes.take(_least_connected(a, b, len(nodes)))})
+    yield pa.record_batch({"node": nodes, "leader": nodes.take(least_connected(a, b, len(nodes)))})
 
 
-def _least_connected(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarray:
+def least_connected(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarray:
     """For nodes numbered from 0, the least node that each is connected to."""
     leader = np.arange(node_count)
     while len(a):

@@ -39,3 +39,10 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """
     scratch_root(df.sparkSession)
     return df.checkpoint()
+
+
+def store(df: DataFrame, *partition_by: str) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table: readers skip columns and partitions, and Spark knows its size."""
+    folder = new_scratch_folder(df.sparkSession)
+    df.write.partitionBy(*partition_by).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder).select(*(f"`{name}`" for name in df.columns))
