@@ -72,9 +72,9 @@ class Encoder:
         self._tokenizer.no_padding()
         self._slot_bits = slot_bits
         self._slots = np.zeros((2**slot_bits, _KEY_BYTES + _VALUE_BYTES), np.uint8)
-        self._pair_flags = self._flag_byte_pairs()
         self._spelling = self._letter_spellings()
         self._letters = frozenset(map(chr, self._spelling)) - {" "}
+        self._pair_flags = self._flag_byte_pairs()
         if not self._passes_probe():
             self._letters = frozenset()
         if not self._passes_probe():
@@ -92,6 +92,7 @@ class Encoder:
         """All chunks, and the number of each text's first."""
         data, text_borders = flat_bytes(texts)
         flags = self._pair_flags.ravel().take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        flags[text_borders[(text_borders > 0) & (text_borders < len(data))] - 1] = 0
         is_border = np.zeros(len(data) + 1, bool)
         is_border[:-2] = flags & _STARTS_WORD > 0
         is_border[1:-1] |= flags & _STARTS_LINE > 0
@@ -128,7 +129,7 @@ class Encoder:
     def _flag_byte_pairs(self) -> np.ndarray:
         """A chunk ends before the blank that leads a word, after a line end that does, and after its letters."""
         flags = np.zeros((256, 256), np.uint8)
-        for letter in map(str.encode, _LATIN_LETTERS):
+        for letter in map(str.encode, self._letters):
             flags[ord(" "), letter[0]] |= _STARTS_WORD
             flags[ord("\n"), letter[0]] |= _STARTS_WORD | _STARTS_LINE
             flags[letter[0] if len(letter) > 1 else slice(None), letter[-1]] |= _ENDS_LETTER
