@@ -4,9 +4,9 @@ One set of weights over hashed text features gives each text a score, and ordere
 scores into grades: ``P(grade >= g) = sigmoid(score - threshold of g)``. So all ratings train the same
 weights, and the chance of reaching a grade can never be less than that of a better one.
 
-The features are each word without case or outer punctuation, and each word's shape: its case, its
-closing mark and whether it repeats the word before. Their values are the roots of their shares of
-the text's words, so length does not matter.
+The features are each word without case or outer punctuation; its stems, so that inflected forms learn
+from one another; and its shape, which is its case, its closing mark and whether it repeats the word
+before. Their values are the roots of their shares of the text's words, so length does not matter.
 """
 
 from __future__ import annotations
@@ -29,11 +29,13 @@ from millage.sources.scratch import checkpoint
 ship_with_tasks(__name__)
 
 FEATURE_BITS = 22
+STEM_LENGTHS = (4, 6)
 MAX_EXAMPLES = 20_000
 MAX_FEATURE_VALUES = 6_000_000
 RIDGE = 1e-3
 
 _MIN_EXAMPLES_PER_FEATURE = 3
+_MIN_RELEVANCE = 0.05
 _MAX_STEPS = 150
 _REMEMBERED_STEPS = 8
 
@@ -131,8 +133,15 @@ def hashed_features(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.n
     shape_hashes = hash_texts(shapes.dictionary)[shapes.indices.to_numpy()][codes]
     shape_hashes[1:] += (codes[1:] == codes[:-1]) & (rows[1:] == rows[:-1])
 
-    hashes = np.concatenate([hash_texts(bare_words(distinct))[codes], shape_hashes]).view(np.int64)
-    entries, counts = np.unique(np.tile(rows, 2) << FEATURE_BITS | hashes % 2**FEATURE_BITS, return_counts=True)
+    bare = bare_words(distinct)
+    found = [(rows, shape_hashes), (rows, hash_texts(bare)[codes])]
+    for length in STEM_LENGTHS:
+        stems = pc.utf8_slice_codeunits(bare, 0, length).dictionary_encode()
+        longer = (pc.utf8_length(bare).to_numpy() > length)[codes]
+        found.append((rows[longer], ~hash_texts(stems.dictionary)[stems.indices.to_numpy()][codes[longer]]))
+
+    keys = [own << FEATURE_BITS | hashes.view(np.int64) & 2**FEATURE_BITS - 1 for own, hashes in found]
+    entries, counts = np.unique(np.concatenate(keys), return_counts=True)
     entry_rows = entries >> FEATURE_BITS
     values = np.sqrt(counts / np.bincount(rows)[entry_rows])
     return entry_rows, (entries % 2**FEATURE_BITS).astype(np.int32), values.astype(np.float32)
@@ -156,6 +165,8 @@ def _fit(sample: pa.Table, ridge: float) -> OrdinalModel:
     rows, values = pc.list_parent_indices(sample["features"]).to_numpy()[used], values[used]
     features, columns = np.flatnonzero(common).astype(np.int32), (np.cumsum(common) - 1)[hashed[used]]
     cuts = len(grades) - 1
+    relevance = _relevance(columns, ranks[rows], len(features), len(grades))
+    values = values * relevance.astype(np.float32)[columns]
 
     def thresholds_of(point: np.ndarray) -> np.ndarray:
         # Every threshold after the first is a positive step, which keeps them in order.
@@ -176,7 +187,20 @@ def _fit(sample: pa.Table, ridge: float) -> OrdinalModel:
 
     best = _minimize(loss_and_gradient, np.zeros(cuts + len(features)))
     thresholds = tuple(thresholds_of(best).tolist())
-    return OrdinalModel(tuple(grades.tolist()), thresholds, features, best[cuts:].astype(np.float32))
+    return OrdinalModel(tuple(grades.tolist()), thresholds, features, (best[cuts:] * relevance).astype(np.float32))
+
+
+def _relevance(columns: np.ndarray, ranks: np.ndarray, n_features: int, n_grades: int) -> np.ndarray:
+    """By how much each feature is surely more common in some grade than in the others, as a log ratio.
+
+    Scaling features by it spares the telling ones most of the ridge, so that a few rude words are not drowned by
+    thousands of harmless ones (after Wang and Manning, "Baselines and bigrams", 2012).
+    """
+    inside = np.bincount(columns * n_grades + ranks, minlength=n_features * n_grades).reshape(-1, n_grades)
+    outside = inside.sum(axis=1, keepdims=True) - inside
+    ratios = np.log((inside + 1) / (inside.sum(axis=0) + 1)) - np.log((outside + 1) / (outside.sum(axis=0) + 1))
+    standard_error = np.sqrt(1 / (inside + 1) + 1 / (outside + 1))
+    return np.maximum((ratios - 2 * standard_error).max(axis=1), _MIN_RELEVANCE)
 
 
 def _minimize(function: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
