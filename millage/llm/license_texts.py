@@ -1,5 +1,7 @@
 """The standard wordings of common licences and of their notices, by SPDX identifier."""
 
+RIGHTS_RESERVED = "LicenseRef-Proprietary"
+
 _BSD_CONDITIONS = """
 Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
 following conditions are met: Redistributions of source code must retain the above copyright notice, this list of
@@ -85,7 +87,7 @@ _ONE_LINE_NOTICES = (
     ("MIT", "Licensed under the MIT License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0 Universal."),
-    ("LicenseRef-Proprietary", "Copyright. All rights reserved."),
+    (RIGHTS_RESERVED, "Copyright. All rights reserved."),
     *((key, f"This work is licensed under the GNU {name}, version {n}.") for key, (name, n) in _GNU_LICENSES.items()),
     *((f"CC-{code}-4.0", f"Licensed under CC {code} 4.0.") for code in _CREATIVE_COMMONS),
     *(

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millage.llm.license_texts import TEMPLATES
+from millage.llm.license_texts import RIGHTS_RESERVED, TEMPLATES
 from millage.operators.joins import broadcast_if_small, lookup
 from millage.sources.scratch import checkpoint
 
@@ -39,7 +39,8 @@ def scan_licenses(
     A licence file, known by its name, is matched whole; if it resembles no template it is ``NOASSERTION``, and
     still hides the licences above it. In other files every comment block or line that speaks of licensing is
     a header, wherever in the text it stands. Among several headers, or several licence files in a directory,
-    the one that shares the most weight with its template wins, and then the last by name.
+    a licence beats a bare "all rights reserved"; then the one that shares the most weight with its template wins,
+    and then the last by name.
 
     A null or empty text has no header. A row with a null path neither inherits nor passes on, and null repos are
     one repo. Every row is returned; those with the same id, repo and path share a result. No rows give no rows.
@@ -60,6 +61,7 @@ def scan_licenses(
 
     distinct = passages.select("passage_id", "passage").dropDuplicates(["passage_id"])
     evidence = F.struct(
+        F.coalesce(F.col("license") != RIGHTS_RESERVED, F.lit(False)).alias("grants"),
         F.coalesce("shared_weight", F.lit(0.0)).alias("shared_weight"),
         F.coalesce("license", F.lit(UNRECOGNIZED)).alias("license"),
         F.col("path").alias("license_path"),
