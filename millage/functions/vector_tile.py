@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import struct
-from collections.abc import Iterable
-from itertools import islice
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,54 +35,70 @@ def encode_points(points: ColumnOrName, layer: str) -> Column:
 
     @F.arrow_udf("binary")
     def encode(tiles: pa.Array) -> pa.Array:
-        points = tiles.flatten()
-        fields = {field.name: _as_list(points.field(field.name)) for field in points.type}
-        keys = [name for name in fields if name not in ("x", "y")]
-        rows = zip(*(fields[name] for name in ("x", "y", *keys)), strict=True)
-        sizes = _as_list(tiles.value_lengths())
-        return pa.array([_tile(layer, keys, islice(rows, size)) for size in sizes], pa.binary())
+        return _tiles(tiles, layer)
 
     return encode(points)
 
 
-def _as_list(values: pa.Array) -> list:
-    # Many times faster than ``to_pylist``.
-    return np.where(values.is_valid(), values.to_numpy(zero_copy_only=False), None).tolist()
+def _tiles(tiles: pa.ListArray, name: str) -> pa.Array:
+    """All features of all tiles are encoded together, a field at a time."""
+    points, tile_of = tiles.flatten(), tiles.value_parent_indices().to_numpy()
+    keys = [field.name for field in points.type if field.name not in ("x", "y")]
+
+    # A tile lists each distinct value once, and its features refer to the values by number.
+    encoded = pa.concat_arrays([_values(points.field(key)) for key in keys]).dictionary_encode()
+    filled = encoded.is_valid().to_numpy(zero_copy_only=False)
+    uses = (np.tile(tile_of, len(keys)) << 32 | encoded.indices.fill_null(0).to_numpy())[filled]
+    listed, numbers = np.unique(uses), np.zeros(len(encoded), np.int64)
+    numbers[filled] = np.searchsorted(listed, uses) - np.searchsorted(listed, uses >> 32 << 32)
+    tags = pc.if_else(filled, _joined(_varints(np.repeat(np.arange(len(keys)), len(points))), _varints(numbers)), b"")
+    tags = _joined(*(tags.slice(key * len(points), len(points)) for key in range(len(keys))))
+
+    geometry = _joined(bytes([_MOVE_TO_ONCE]), *(_varints(2 * points.field(axis).to_numpy()) for axis in "xy"))
+    is_point = _numbers(_FEATURE_TYPE, [_POINT])[0]
+    features = _joined(_blocks(_FEATURE_TAGS, tags), is_point, _blocks(_FEATURE_GEOMETRY, geometry))
+    layers = _joined(
+        *_numbers(_LAYER_VERSION, [2]),
+        *_blocks(_LAYER_NAME, pa.array([name])),
+        *_numbers(_LAYER_EXTENT, [2**EXTENT_BITS]),
+        _by_tile(_blocks(_LAYER_FEATURE, features), tile_of, len(tiles)),
+        *_blocks(_LAYER_KEY, pa.array(keys)),
+        _by_tile(_blocks(_LAYER_VALUE, encoded.dictionary.take(listed % 2**32)), listed >> 32, len(tiles)),
+    )
+    return _blocks(_TILE_LAYER, layers)
+
+
+def _by_tile(parts: pa.Array, tile_of: np.ndarray, tiles: int) -> pa.Array:
+    return pc.binary_join(pa.ListArray.from_arrays(np.searchsorted(tile_of, np.arange(tiles + 1)), parts), b"")
 
 
-def _tile(name: str, keys: list[str], points: Iterable[tuple]) -> bytes:
-    values: dict[bytes, int] = {}
-    layer = [_number(_LAYER_VERSION, 2), _block(_LAYER_NAME, name.encode()), _number(_LAYER_EXTENT, 2**EXTENT_BITS)]
-    is_point = _number(_FEATURE_TYPE, _POINT)
-    for x, y, *attributes in points:
-        tags = b"".join(
-            _varint(key) + _varint(values.setdefault(_value(value), len(values)))
-            for key, value in enumerate(attributes)
-            if value is not None
-        )
-        geometry = _varint(_MOVE_TO_ONCE) + _varint(2 * x) + _varint(2 * y)
-        feature = _block(_FEATURE_TAGS, tags) + is_point + _block(_FEATURE_GEOMETRY, geometry)
-        layer.append(_block(_LAYER_FEATURE, feature))
-    layer += [_block(_LAYER_KEY, key.encode()) for key in keys]
-    layer += [_block(_LAYER_VALUE, value) for value in values]
-    return _block(_TILE_LAYER, b"".join(layer))
+def _values(values: pa.Array) -> pa.Array:
+    if pa.types.is_floating(values.type):
+        bits = pa.array(values.fill_null(0).to_numpy().astype("<f8")).view(pa.binary(8)).cast(pa.binary())
+        return pc.if_else(values.is_valid(), _joined(bytes([_VALUE_DOUBLE << 3 | 1]), bits), None)
+    if pa.types.is_integer(values.type):
+        return pc.if_else(values.is_valid(), _numbers(_VALUE_UNSIGNED, values.fill_null(0)), None)
+    return _blocks(_VALUE_TEXT, values)
 
 
-def _value(value: str | float | int) -> bytes:
-    if isinstance(value, str):
-        return _block(_VALUE_TEXT, value.encode())
-    if isinstance(value, float):
-        return struct.pack("<Bd", _VALUE_DOUBLE << 3 | 1, value)
-    return _number(_VALUE_UNSIGNED, value)
+def _numbers(field: int, numbers: ArrayLike) -> pa.Array:
+    return _joined(bytes([field << 3]), _varints(numbers))
 
 
-def _number(field: int, number: int) -> bytes:
-    return b"%c%b" % (field << 3, _varint(number))
+def _blocks(field: int, contents: pa.Array) -> pa.Array:
+    sizes = _varints(pc.binary_length(contents).fill_null(0))
+    return _joined(bytes([field << 3 | 2]), sizes, contents.cast(pa.binary()))
 
 
-def _block(field: int, content: bytes) -> bytes:
-    return b"%c%b%b" % (field << 3 | 2, _varint(len(content)), content)
+def _varints(numbers: ArrayLike) -> pa.Array:
+    numbers = np.asarray(numbers, np.int64)
+    shifts = np.arange(0, int(numbers.max(initial=1)).bit_length(), 7)
+    rests = numbers[:, None] >> shifts
+    needed = (rests > 0) | (shifts == 0)
+    digits = (rests & 0x7F | (rests > 0x7F) << 7).astype(np.uint8)[needed]
+    offsets = np.concatenate([[0], np.cumsum(needed.sum(axis=1))]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(numbers), [None, pa.py_buffer(offsets), pa.py_buffer(digits)])
 
 
-def _varint(number: int) -> bytes:
-    return number.to_bytes() if number < 0x80 else (number & 0x7F | 0x80).to_bytes() + _varint(number >> 7)
+def _joined(*parts: pa.Array | pa.Scalar | bytes) -> pa.Array:
+    return pc.binary_join_element_wise(*parts, b"")

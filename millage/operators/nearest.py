@@ -51,8 +51,6 @@ def nearest_sites(
         found = rows.selectExpr(*probe, *_AXES, "slice", "array(struct(0L AS distance_m, site)) AS nearest")
         return apply_to_slices(rows, "slice", slices, slice_search(k, by, within_m), found.schema)
 
-    if slices == 1:
-        return search(points.selectExpr("*", "0 AS slice")).select(*probe, "nearest")
     points = with_slice(points, [*by, "curve", *_PLACE], "slice", slices)
     at_home = checkpoint(search(points))
     # A site up to half a metre beyond the k-th distance is rounded to it, and may win the tie.

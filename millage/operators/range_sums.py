@@ -1,10 +1,11 @@
 """Exact sums over the points inside each of many boxes, without pairing boxes with points.
 
 A box's total follows from what lies south-west of each of its four corners. Points and corners are
-cut into columns and rows of equal, task-sized population. South-west of a corner are then part of
-its own column, part of its own row, and a block of whole cells. The first two are found by a sweep
-within one strip and the last by running totals over the cells, so a box that covers half the city
-costs no more than one that covers a house.
+cut into columns of equal, task-sized population, and a sweep finds the share of a corner's own column.
+The columns are then joined into blocks, a fixed number at a time and level by level. Each block is cut
+into task-sized rows, so that what its earlier parts hold south of a corner is part of one row, found by
+another sweep, and whole cells, found by running totals. The cells grow only in step with the data, and
+a box that covers half the city costs no more than one that covers a house.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ ship_with_tasks(__name__)
 
 BOX = ("west", "east", "south", "north")
 ROWS_PER_STRIP = 250_000
+PARTS_PER_BLOCK = 1024
 
 # ``x_side`` and ``y_side`` sort a corner just before or after the points on its line, so that a box
 # includes its edges. ``sign`` says whether the corner adds or subtracts, and is 0 for a point.
@@ -37,7 +39,11 @@ _CORNERS = """stack(4,
 
 
 def sums_in_boxes(
-    boxes: DataFrame, points: DataFrame, weights: Sequence[str], rows_per_strip: int = ROWS_PER_STRIP
+    boxes: DataFrame,
+    points: DataFrame,
+    weights: Sequence[str],
+    rows_per_strip: int = ROWS_PER_STRIP,
+    parts_per_block: int = PARTS_PER_BLOCK,
 ) -> DataFrame:
     """One row per distinct box with the sum of each weight over its points, edges included.
 
@@ -52,29 +58,35 @@ def sums_in_boxes(
     )
     events = checkpoint(union_all([corners, spots]))
     strips = tasks_for(events, rows_per_strip)
-    events = with_slice(events, ["y", "y_side", "x", *BOX], "grid_row", strips)
     events = with_slice(events, ["x", "x_side", "y", *BOX], "grid_column", strips)
 
-    parts = union_all([_sums_within_strips(events, weights, strips), _sums_of_whole_cells(events, weights, strips)])
-    return parts.groupBy(*BOX).agg(*(F.expr(f"sum(sign * {name}) AS {name}") for name in weights))
-
-
-def _sums_within_strips(events: DataFrame, weights: Sequence[str], strips: int) -> DataFrame:
-    """For each corner, the points of its own column, and those of its own row in earlier columns."""
+    shares, span = [_sums_within_strips(events.selectExpr("*", "0 AS block"), "grid_column", weights, strips)], 1
+    while span < strips:
+        parts = min(parts_per_block, -(-strips // span))
+        blocks = events.selectExpr(
+            "*", f"grid_column DIV {span * parts} AS block", f"int(grid_column DIV {span} % {parts}) AS part"
+        )
+        blocks = with_slice(blocks, ["block", "y", "y_side", "x", *BOX], "grid_row", strips)
+        by_part = blocks.withColumns({"x": F.col("part"), "x_side": -F.abs("sign")})
+        shares += [_sums_within_strips(by_part, "grid_row", weights, strips), _sums_of_cells(blocks, weights, parts)]
+        span *= parts
+    return union_all(shares).groupBy(*BOX).agg(*(F.expr(f"sum(sign * {name}) AS {name}") for name in weights))
+
+
+def _sums_within_strips(events: DataFrame, strip_column: str, weights: Sequence[str], strips: int) -> DataFrame:
+    """For each corner, the points south-west of it that share its strip and its block."""
     carried = [*BOX, "sign", *weights]
-    in_column = events.selectExpr("2 * grid_column AS strip", "x", "x_side", "y", "y_side", *carried)
-    in_row = events.selectExpr(
-        "2 * grid_row + 1 AS strip", "double(grid_column) AS x", "-abs(sign) AS x_side", "y", "y_side", *carried
-    )
 
     def sweep(strip: pa.Table) -> pa.Table:
-        strip = strip.take(np.lexsort([strip["x_side"].to_numpy(), strip["x"].to_numpy()]))
-        y_ranks = np.argsort(np.lexsort([strip["y_side"].to_numpy(), strip["y"].to_numpy()]))
+        # Blocks are ordered one way along x and the other along y, so none lies south-west of another.
+        strip = strip.take(np.lexsort([strip["x_side"].to_numpy(), strip["x"].to_numpy(), -strip["block"].to_numpy()]))
+        y_ranks = np.argsort(np.lexsort([strip[name].to_numpy() for name in ("y_side", "y", "block")]))
         sums = _sums_of_earlier_and_lower(y_ranks, np.column_stack([strip[name].to_numpy() for name in weights]))
         result = pa.table([*(strip[name] for name in (*BOX, "sign")), *sums.T], names=carried)
         return result.filter(strip["sign"].to_numpy() != 0)
 
-    return apply_to_slices(in_column.union(in_row), "strip", 2 * strips, sweep, events.select(*carried).schema)
+    rows = events.select(strip_column, "block", "x", "x_side", "y", "y_side", *carried)
+    return apply_to_slices(rows, strip_column, strips, sweep, events.select(*carried).schema)
 
 
 def _sums_of_earlier_and_lower(ranks: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -96,18 +108,14 @@ def _sums_of_earlier_and_lower(ranks: np.ndarray, weights: np.ndarray) -> np.nda
     return sums[original_ranks]
 
 
-def _sums_of_whole_cells(events: DataFrame, weights: Sequence[str], strips: int) -> DataFrame:
-    """For each corner, the points that lie both in an earlier column and in an earlier row."""
-    cell = ["grid_row", "grid_column"]
-    # Each point is booked one cell up and to the right, so the totals leave out a cell's own strips.
-    booked = events.where("sign = 0").selectExpr(*(f"{axis} + 1 AS {axis}" for axis in cell), *weights)
-    every_cell = events.sparkSession.range(strips**2).selectExpr(
-        f"int(id DIV {strips}) AS grid_row",
-        f"int(id % {strips}) AS grid_column",
-        *(f"0L AS {name}" for name in weights),
-    )
-    totals = booked.union(every_cell).groupBy(*cell).agg(*(F.expr(f"sum({name}) AS {name}") for name in weights))
-    for along, across in (cell, cell[::-1]):
-        running = (f"sum({name}) OVER (PARTITION BY {across} ORDER BY {along}) AS {name}" for name in weights)
-        totals = totals.selectExpr(*cell, *running)
+def _sums_of_cells(events: DataFrame, weights: Sequence[str], parts: int) -> DataFrame:
+    """For each corner, the points of its block that lie both in an earlier part and in an earlier row."""
+    cell = ["block", "grid_row", "part"]
+    rows = events.select("block", "grid_row").distinct()
+    every_cell = rows.selectExpr("*", f"explode(sequence(0, {parts - 1})) AS part")
+    totals = union_all([events.where("sign = 0").select(*cell, *weights), every_cell]).groupBy(*cell)
+    totals = totals.agg(*(F.expr(f"sum({name}) AS {name}") for name in weights))
+    for along, across in (("part", "grid_row"), ("grid_row", "part")):
+        earlier = f"PARTITION BY block, {across} ORDER BY {along} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        totals = totals.selectExpr(*cell, *(f"sum({name}) OVER ({earlier}) AS {name}" for name in weights))
     return lookup(events.where("sign <> 0").select(*BOX, "sign", *cell), broadcast_if_small(totals), cell).drop(*cell)

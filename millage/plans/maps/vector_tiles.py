@@ -12,7 +12,8 @@ from millage.functions.vector_tile import EXTENT_BITS, encode_points
 from millage.operators.joins import broadcast_if_small, lookup
 from millage.plans.billing.bills import read_bills
 from millage.plans.maps.layer import DEFAULT_MAP, MapView, on_map
-from millage.plans.maps.tiles import ZOOM_LEVELS, export_by_zoom
+from millage.plans.maps.tiles import export_by_zoom
+from millage.plans.maps.views import MAX_LEVEL, MIN_LEVEL
 from millage.sources.scratch import checkpoint
 from millage.sources.warehouse import Warehouse
 
@@ -28,7 +29,7 @@ _TILE = ("zoom", "tile_x", "tile_y")
 
 
 def build_vector_tiles(
-    bills: DataFrame, view: MapView = DEFAULT_MAP, zooms: range = ZOOM_LEVELS, max_bytes: int = MAX_TILE_BYTES
+    bills: DataFrame, zooms: range, view: MapView = DEFAULT_MAP, max_bytes: int = MAX_TILE_BYTES
 ) -> DataFrame:
     """One row per zoom and occupied tile, with the encoded ``tile`` and what it holds.
 
@@ -72,9 +73,11 @@ def map_vector_tiles(
     view: MapView = DEFAULT_MAP,
     warehouse: Warehouse | None = None,
     max_bytes: int = MAX_TILE_BYTES,
+    min_zoom: int = MIN_LEVEL,
+    max_zoom: int = MAX_LEVEL,
 ) -> DataFrame:
-    """Build the map's vector tiles for zooms 13 to 19, and store them with a folder for each zoom."""
-    tiles = build_vector_tiles(read_bills(spark, data_dir, config), view, max_bytes=max_bytes)
+    """Build vector tiles, by default for every zoom that the map allows, and store them with a folder for each."""
+    tiles = build_vector_tiles(read_bills(spark, data_dir, config), range(min_zoom, max_zoom + 1), view, max_bytes)
     return export_by_zoom(tiles, VECTOR_TILES_EXPORT, warehouse or Warehouse(spark))
 
 

@@ -50,9 +50,10 @@ FAULTS = {
     "unknown_class": "rate IS NULL",
 }
 
-# In standard deviations: what a fault counts as, and the most that any one measure can count.
+# In standard deviations: what a fault counts as, and the size from which a measure grows only
+# logarithmically. It still grows, so the odder of two parcels always ranks first.
 FAULT_DEVIATION = 8.0
-MAX_DEVIATION = 25.0
+DAMPING_SCALE = 25.0
 
 # The distance from the 10th to the 90th percentile of a normal distribution, in standard deviations.
 _NORMAL_SPREAD = 2.5631
@@ -110,7 +111,8 @@ def score_parcels(measured: DataFrame) -> DataFrame:
 
     def deviation(name: str) -> str:
         spread = f"greatest((usual_{name}[2] - usual_{name}[0]) / {_NORMAL_SPREAD}, {MEASURES[name].least_spread})"
-        return f"if({name} IS NULL, 0, least(abs({name} - usual_{name}[1]) / {spread}, {MAX_DEVIATION})) AS {name}"
+        size = f"abs({name} - usual_{name}[1]) / {spread}"
+        return f"if({name} IS NULL, 0, {DAMPING_SCALE} * log1p({size} / {DAMPING_SCALE})) AS {name}"
 
     kept = ["parid", "year", "period", "TaxClass"]
     reasons = [*MEASURES, *FAULTS]

@@ -3,6 +3,7 @@
 import pytest
 
 from millage.jobs import find_jobs
+from millage.operators import tasks
 from millage.plain_sql import has_plain_sql
 from tests.support import assert_matches_sql, physical_plan
 
@@ -17,6 +18,14 @@ def test_on_the_awkward_city(spark, awkward_dir, name):
     assert_matches_sql(result, awkward_dir, name)
 
 
+@pytest.mark.parametrize(
+    "name", ["address_to_bill", "nearest_comparables", "nearest_property", "viewport_summary", "low_rate_clusters"]
+)
+def test_on_the_awkward_city_in_many_slices(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(tasks, "_MIN_ROWS_PER_TASK", 20)
+    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, name)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_on_the_sample_city(spark, sample_dirs, name):
     data_dir = str(sample_dirs / "sf0.001")

@@ -130,6 +130,15 @@ def test_planted_anomalies_come_first_with_their_reason(spark, tmp_path):
     assert dict(rows(first)) == {"1": "market_change", "2": "value_per_area", "3": "missing_value", "4": "abated_share"}
 
 
+def test_of_two_extreme_anomalies_the_greater_comes_first(spark, tmp_path):
+    usual = {"year": "2026", "period": "3", "curtaxclass": "1", "curmkttot": 2000, "curtxbtot": 100, "curtxbextot": 0}
+    roll = [{"parid": str(parcel), **usual} for parcel in range(50)]
+    credits = [{"parid": str(n), "taxyr": "2025", "period": "2Q", "appliedabt": Decimal(1000**n)} for n in (1, 2)]
+    data_dir = write_tables(tmp_path, assessments=roll, lots=[], abatements=credits)
+    first = anomalies.assessment_anomaly_scores(spark, data_dir).where("review_rank <= 2")
+    assert rows(first.select("review_rank", "parid")) == [(1, "2"), (2, "1")]
+
+
 def test_every_parcel_gets_a_finite_score_and_its_own_rank(spark, awkward_dir):
     ranked = rows(anomalies.assessment_anomaly_scores(spark, awkward_dir).select("review_rank", "anomaly_score"))
     ranks, scores = zip(*ranked, strict=True)

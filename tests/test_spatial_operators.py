@@ -8,8 +8,7 @@ from random import Random
 import pytest
 
 from millage.functions.geo import CITY_BOUNDS
-from millage.operators import containment, nearest, proximity
-from millage.operators.range_sums import sums_in_boxes
+from millage.operators import containment, nearest, proximity, range_sums
 from tests.support import AS_IF_LARGE, frame, in_order, metres_between, partition_by, rows, spark_settings, union_find
 
 POLYGONS = "area bigint, polygon_no int, rings array<array<array<double>>>"
@@ -108,8 +107,10 @@ def test_nearest_sites_without_sites_or_probes(spark):
     assert rows(nearest.nearest_sites(places.limit(0), places, 2)) == []
 
 
-@pytest.mark.parametrize("rows_per_strip", [10**6, 400])
-def test_box_sums_match_brute_force(spark, rows_per_strip):
+@pytest.mark.parametrize(("rows_per_strip", "parts_per_block"), [(10**6, 1024), (400, 1024), (300, 3)])
+def test_box_sums_match_brute_force(spark, monkeypatch, rows_per_strip, parts_per_block):
+    cell_counts = []
+    monkeypatch.setattr(range_sums, "broadcast_if_small", lambda cells: cell_counts.append(cells.count()) or cells)
     random = Random(2)
     # A third of the points lie on one vertical line, and many lie on the boxes' edges.
     points = [
@@ -123,11 +124,12 @@ def test_box_sums_match_brute_force(spark, rows_per_strip):
 
     with spark_settings(spark, AS_IF_LARGE):
         result = rows(
-            sums_in_boxes(
+            range_sums.sums_in_boxes(
                 frame(spark, "west double, east double, south double, north double", boxes),
                 frame(spark, "x double, y double, n int, weight bigint", points),
                 ["n", "weight"],
                 rows_per_strip,
+                parts_per_block,
             )
         )
 
@@ -136,6 +138,8 @@ def test_box_sums_match_brute_force(spark, rows_per_strip):
         return west, east, south, north, len(weights), sum(weights)
 
     assert result == in_order(by_brute_force(*box) for box in set(boxes))
+    strips = 1 + (len(points) + 4 * len(boxes)) // rows_per_strip
+    assert all(count <= 2 * strips * min(strips, parts_per_block) for count in cell_counts)
 
 
 @pytest.mark.parametrize("witnesses", [16, 1])

@@ -45,10 +45,11 @@ def decode(tile):
 
 @pytest.mark.parametrize("max_bytes", [MAX_TILE_BYTES, 900])
 def test_tiles_fit_their_limit_and_account_for_every_point(spark, awkward_dir, max_bytes):
+    all_zooms = plain_sql("bill_tiles").replace("range(13, 20)", "range(13, 23)")
     sql = f"""SELECT zoom, tile_x, tile_y, property_key, EffectiveTaxRate, colour,
             floor(4096 * (2 ** zoom * (Longitude + 180) / 360 - tile_x)),
             floor(4096 * (2 ** zoom * (1 - asinh(tan(radians(Latitude))) / pi()) / 2 - tile_y))
-        FROM ({plain_sql("bill_tiles")})"""
+        FROM ({all_zooms})"""
     points = {row[:4]: row[4:] for row in rows(run_sql(awkward_dir, sql))}
     tiles = map_vector_tiles(spark, awkward_dir, max_bytes=max_bytes).collect()
 
