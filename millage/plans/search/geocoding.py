@@ -31,10 +31,10 @@ OTHER_HOUSE_NUMBER = 40
 _FEW_LOTS = 8
 
 
-def geocode(queries: DataFrame, lots: DataFrame, k: int = MATCHES_PER_QUERY) -> DataFrame:
+def geocode(queries: DataFrame, lots: DataFrame, boroughs: DataFrame, k: int = MATCHES_PER_QUERY) -> DataFrame:
     """Each query's ``k`` most likely lots, with a ``match_type`` and a ``confidence`` from 0 to 1."""
     named_lots = checkpoint(_lot_names(lots))
-    forms = checkpoint(_query_forms(queries, lots))
+    forms = checkpoint(_query_forms(queries, boroughs))
     name_matches = checkpoint(_match_names(forms, named_lots))
     searches = checkpoint(_searches(forms, name_matches))
 
@@ -73,7 +73,7 @@ def geocode(queries: DataFrame, lots: DataFrame, k: int = MATCHES_PER_QUERY) ->
 
 def address_free_text_geocode(spark: SparkSession, data_dir: str, k: int = MATCHES_PER_QUERY) -> DataFrame:
     """Resolve typed addresses to lots despite abbreviations, typos, apartments, boroughs or a missing number."""
-    return geocode(*read_tables(spark, data_dir, "address_queries", "lots"), k)
+    return geocode(*read_tables(spark, data_dir, "address_queries", "lots", "boroughs"), k)
 
 
 def _lot_names(lots: DataFrame) -> DataFrame:
@@ -91,27 +91,39 @@ def _lot_names(lots: DataFrame) -> DataFrame:
     )
 
 
-def _query_forms(queries: DataFrame, lots: DataFrame) -> DataFrame:
+def _named_boroughs(localities: DataFrame, boroughs: DataFrame) -> DataFrame:
+    """For each distinct ``locality``, the codes ``named`` by the last of its comma parts that names any.
+
+    A part names a borough by its code, its name or the start of that. Others, such as a neighbourhood, are ignored.
+    """
+    starts = f"transform(sequence({MIN_QUERY_LENGTH}, length(name)), size -> left(name, size))"
+    spellings = (
+        boroughs.select(F.upper("borough").alias("code"), addresses.plain_address("borough_name").alias("name"))
+        .selectExpr("code", f"explode(array_append({starts}, code)) AS part")
+        .groupBy("part")
+        .agg(F.expr("collect_set(code) AS codes"))
+    )
+    # A state and a postal code may follow without a comma.
+    parts = localities.distinct().selectExpr("locality", "posexplode(split(locality, ',')) AS (place, part)")
+    parts = parts.withColumn("part", F.regexp_replace(F.trim("part"), r"( [A-Z]{2})? [0-9-]+\z", ""))
+    found = parts.join(broadcast_if_small(spellings), "part")
+    return found.groupBy("locality").agg(F.expr("max_by(codes, place) AS named"))
+
+
+def _query_forms(queries: DataFrame, boroughs: DataFrame) -> DataFrame:
     """One row per query, ``form`` and ``borough`` (null for anywhere), with the ``doubt`` it carries."""
-    parts = (
+    parts = checkpoint(
         tidy_queries(queries)
         .where(f"length(query_text) >= {MIN_QUERY_LENGTH}")
         .withColumn("plain", computed_once(addresses.plain_address("query_text")))
         .withColumns({"typed": addresses.street_line("plain"), "locality": addresses.locality("plain")})
-        .withColumn("initial", F.expr("left(locality, 1)"))
-    )
-    # A borough's code is its initial and one later letter, so either the code or the name finds it.
-    codes = (
-        lots.where("length(borough) = 2")
-        .groupBy(F.expr("upper(left(borough, 1)) AS initial"))
-        .agg(F.expr("collect_set(upper(borough)) AS codes"))
+        .drop("query_text", "plain")
     )
-    named = "filter(codes, code -> size(codes) = 1 OR contains(substr(locality, 2), right(code, 1)))"
     # A last word such as "W" may be an abbreviation or the start of a name, so both are tried.
     lines = F.array_distinct(F.array("typed", addresses.spelt_out("typed")))
     return (
-        lookup(parts, broadcast_if_small(codes), "initial")
-        .withColumn("named", F.expr(f"coalesce({named}, array())"))
+        lookup(parts, _named_boroughs(parts.select("locality"), boroughs), "locality")
+        .withColumn("named", F.expr("coalesce(named, array())"))
         .withColumn("line", F.explode(lines))
         .withColumn("street", addresses.street_name("line"))
         .withColumn("form", F.expr("explode(array_distinct(array(line, street)))"))

@@ -13,16 +13,15 @@ from millage.plans.billing.bills import read_bills
 from millage.plans.billing.lookups import with_bill
 from millage.sources.tables import read_table
 
-REPLY_SCHEMA = """
-    geocoding struct<query: struct<text: string>>,
-    features array<struct<
-        geometry: struct<coordinates: array<double>>,
-        properties: struct<
-            name: string, neighbourhood: string, borough: string, addendum: struct<pad: struct<bbl: string>>
-        >
-    >>
+# The features are read one by one, so that a malformed one does not take the others with it.
+REPLY_SCHEMA = "geocoding struct<query: struct<text: string>>, features array<string>"
+FEATURE_SCHEMA = """
+    geometry struct<coordinates: array<double>>,
+    properties struct<name: string, neighbourhood: string, borough: string, addendum: struct<pad: struct<bbl: string>>>
 """
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def with_shown_features(responses: DataFrame) -> DataFrame:
     """Add each reply's ``features``, which are null if the search box would have discarded the reply.
@@ -30,9 +29,11 @@ def with_shown_features(responses: DataFrame) -> DataFrame:
     It discards a failed request, a body that is not one whole JSON object, and an answer to a text
     that the visitor has since changed.
     """
-    # ``from_json`` salvages what it can from a damaged body, so wholeness is checked on its own.
-    usable = F.expr("http_status BETWEEN 200 AND 299 AND json_array_length('[' || body || ', 0]') = 2")
-    reply = F.from_json("body", REPLY_SCHEMA, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    # ``from_json`` salvages what it can from a damaged body, so wholeness is checked on its own: a parser must get
+    # from the body straight to a member that is named by the body's digest, which no body can itself contain.
+    members = """json_object_keys('{"body":' || body || ',"' || md5(body) || '":0}')"""
+    usable = F.expr(f"http_status BETWEEN 200 AND 299 AND {members} = array('body', md5(body))")
+    reply = F.from_json("body", REPLY_SCHEMA, _STRICT_JSON)
     is_current = strip_space("reply.geocoding.query.text") == strip_space("text")
     return (
         responses.withColumn("reply", computed_once(F.when(usable, reply)))
@@ -47,6 +48,7 @@ def flatten_replies(responses: DataFrame) -> DataFrame:
     return (
         with_shown_features(responses)
         .selectExpr("response_id", "query_id", "posexplode(features) AS (place, hit)")
+        .withColumn("hit", computed_once(F.from_json("hit", FEATURE_SCHEMA, _STRICT_JSON)))
         .selectExpr(
             "response_id",
             "place + 1 AS hit_no",

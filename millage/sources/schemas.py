@@ -81,6 +81,7 @@ SCHEMAS = {
         response_id=WHOLE, query_id=WHOLE, text=TEXT, body=TEXT, http_status=IntegerType(), received_at=INSTANT
     ),
     "permalinks": schema_of(link_id=WHOLE, fragment=TEXT, visitor_id=WHOLE, opened_at=INSTANT),
+    "boroughs": schema_of(borough=TEXT, borough_name=TEXT),
 }
 
 # The sources that arrive as CSV extracts, in the order in which they are loaded.

@@ -27,6 +27,8 @@ DISTRICTS = {
     12: "POLYGON ((-73.9903 40.7011, -73.9707 40.7097, -73.9899 40.7193, -73.9961 40.7103, -73.9903 40.7011))",
 }
 
+BOROUGHS = [{"borough": "DM", "borough_name": "Dunmoor"}, {"borough": "YB", "borough_name": "Yarrow Bay"}]
+
 _STREETS = ("ALDER STREET", "ALDERMAN STREET", "West Birch Avenue", "CAFÉ PLACE", "100% LANE", "O'HARE_ROAD")
 _OWNERS = (
     None, "", " \t", "OWNER UNLISTED", "owner\xa0unlisted", 'Quill "Q" Holdings, Inc.', "back\\slash", "ÉTÉ\nLLC"
@@ -60,7 +62,7 @@ _ODD_FRAGMENTS = (
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
-    """The rows of all ten source tables."""
+    """The rows of all source tables."""
     random = Random(seed)
     parcels = [f"{borough}{block:05}{lot:04}" for borough in (1, 2, 5) for block in (1, 2, 5) for lot in range(1, 25)]
     parcels += ["1000010001E", "1000010002 ", "1000010003.5", "77", "9000010001"]
@@ -73,6 +75,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     queries = _address_queries(random, tables["lots"])
     return {
         **tables,
+        "boroughs": BOROUGHS,
         "extract_lines": _extract_lines(random, tables),
         "stored_cut_points": [
             {"tax_class": "1", "cut_points": ["5e-08", " 0.004x", None, "0.002", "0.02031", "0.02031", "n/a"]},

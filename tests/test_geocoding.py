@@ -4,7 +4,8 @@ from random import Random
 
 from millage.plain_sql import plain_sql
 from millage.plans.search.geocoding import address_free_text_geocode, geocode
-from millage.sources.tables import read_table
+from millage.sources.tables import read_tables
+from tests.awkward_city import BOROUGHS
 from tests.support import rows, run_sql, source_frame
 
 LOTS = [
@@ -20,6 +21,10 @@ CASES = [
     ("12 w. alder st", 40.79, ("2", "exact")),
     ("12 West Alder Street, Dunmoor", 40.79, ("1", "exact")),
     ("12 west alder st apt 3c yb", 40.70, ("2", "exact")),
+    ("12 West Alder Street, Dormer Hill, Yarrow Bay", 40.70, ("2", "exact")),
+    ("12 West Alder Street, Yewbank, Dunmoor, ZZ 01001", 40.79, ("1", "exact")),
+    ("12 West Alder Street, Dormer Hill", 40.79, ("2", "exact")),
+    ("12 west alder st yarr", 40.70, ("2", "exact")),
     ("12 cafe blvd", 40.70, ("4", "exact")),
     ("90 w ald", None, ("3", "partial")),
     ("90 west adler street", None, ("3", "corrected")),
@@ -39,7 +44,8 @@ def test_best_match_for_each_way_of_writing_an_address(spark):
     queries = [
         {"query_id": n, "text": text, "focus_lat": y, "focus_lon": -74.0} for n, (text, y, _) in enumerate(CASES)
     ]
-    matches = geocode(source_frame(spark, "address_queries", queries), source_frame(spark, "lots", lots))
+    tables = {"address_queries": queries, "lots": lots, "boroughs": BOROUGHS}
+    matches = geocode(*(source_frame(spark, *table) for table in tables.items()))
     best = {row.query_id: (row.bbl, row.match_type) for row in matches.where("match_rank = 1").collect()}
     assert [best.get(number) for number in range(len(CASES))] == [expected for _, _, expected in CASES]
 
@@ -62,7 +68,8 @@ def test_reworded_and_mistyped_addresses_lead_back_to_their_lot(spark, sample_di
         {"query_id": number, "text": reworded(address), "focus_lat": latitude, "focus_lon": longitude}
         for number, (_, address, latitude, longitude) in enumerate(lots)
     ]
-    matches = geocode(source_frame(spark, "address_queries", queries), read_table(spark, str(data_dir), "lots"), k=1)
+    places = read_tables(spark, str(data_dir), "lots", "boroughs")
+    matches = geocode(source_frame(spark, "address_queries", queries), *places, k=1)
     assert sum(lots[number][0] == bbl for number, bbl in rows(matches.select("query_id", "bbl"))) >= 0.98 * len(lots)
 
 
