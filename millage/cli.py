@@ -1,4 +1,4 @@
-"""The command line: one subcommand for each job, and ``refresh`` for a folder of downloaded CSV files."""
+"""The command line: a subcommand for each job, ``refresh`` for downloaded files and ``serve`` for stored bills."""
 
 from __future__ import annotations
 
@@ -16,6 +16,7 @@ from millage.functions.geo import Bounds
 from millage.jobs import find_jobs
 from millage.plans.billing.publishing import refresh_from_files
 from millage.plans.maps.layer import DEFAULT_MAP, MapView
+from millage.plans.search.serving import serve_stored_bills
 from millage.session import build_session
 from millage.sources.warehouse import Warehouse
 
@@ -27,7 +28,7 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser whose subcommands and options follow the jobs' signatures."""
     parser = argparse.ArgumentParser(prog="millage", description="Property-tax analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in {"refresh": refresh_from_files, **find_jobs()}.items():
+    for name, job in {"refresh": refresh_from_files, "serve": serve_stored_bills, **find_jobs()}.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -70,11 +71,14 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             command.add_argument("--abatement-period", default=DEFAULT_RUN.abatement_period)
             command.add_argument("--rate", type=_class_rate, action="append", default=[], metavar="CLASS=RATE")
             command.add_argument("--require-latitude", action="store_true", help="drop bills with half a location")
+            command.add_argument("--stored-bills", metavar="FOLDER", help="read the bills from this stored table")
         case "warehouse":
             command.add_argument("--warehouse", metavar="FOLDER", help="by default a new one in the scratch space")
             command.add_argument("--namespace", help="under which the tables appear in the catalog")
         case "tables":
             command.add_argument("--table", type=_table_name, action="append", default=[], metavar="DATASET=NAME")
+        case "key_columns":
+            command.add_argument("--key-columns", nargs="*", default=parameter.default, help="that stay text")
         case "view":
             command.add_argument("--bounds", type=float, nargs=4, metavar=("SOUTH", "NORTH", "WEST", "EAST"))
             command.add_argument("--zoom", type=float, default=DEFAULT_MAP.zoom)
@@ -82,7 +86,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             command.add_argument("--selected", default=DEFAULT_MAP.selected, metavar="KEY")
         case name:
             kind = _PLAIN_TYPES[parameter.annotation.removesuffix(" | None")]
-            command.add_argument(f"--{name.replace('_', '-')}", type=kind, default=parameter.default)
+            required = parameter.default is parameter.empty
+            command.add_argument(f"--{name.replace('_', '-')}", type=kind, default=parameter.default, required=required)
 
 
 def _argument(spark: SparkSession, name: str, options: argparse.Namespace) -> object:
@@ -96,6 +101,7 @@ def _argument(spark: SparkSession, name: str, options: argparse.Namespace) -> ob
                 abatement_period=options.abatement_period,
                 class_rates={**DEFAULT_RUN.class_rates, **dict(options.rate)},
                 require_latitude=options.require_latitude,
+                stored_bills=options.stored_bills,
             )
         case "warehouse":
             return Warehouse(spark, options.warehouse, options.namespace)

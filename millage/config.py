@@ -29,6 +29,9 @@ class RunConfig:
     No job reads the clock: everything dated derives from ``run_time``, so a run can be repeated.
     The roll's year and period are independent of the abatements' tax year and period. A property
     needs a longitude to get a bill, and with ``require_latitude`` a latitude too.
+
+    ``stored_bills`` is the folder of a stored table of bills. If it is set, the jobs that report on the
+    bills read that table instead of computing them.
     """
 
     run_time: datetime = datetime(2026, 4, 1, tzinfo=UTC)
@@ -38,6 +41,7 @@ class RunConfig:
     abatement_period: str = "2Q"
     class_rates: Mapping[int, Decimal] = field(default_factory=CLASS_RATES.copy)
     require_latitude: bool = False
+    stored_bills: str | None = None
 
     def __post_init__(self) -> None:
         if self.run_time.tzinfo is None:

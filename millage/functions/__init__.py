@@ -11,6 +11,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def column_named(name: str) -> Column:
+    """The column with exactly this name, whatever dots or backticks are in it."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def computed_once(value: Column) -> Column:
     """Keep a costly column from being evaluated again by every filter or join that mentions it.
 

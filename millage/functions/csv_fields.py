@@ -16,6 +16,8 @@ _FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
 
 WHOLE_NUMBER = r"\A-?[0-9]++\z"
 DECIMAL_NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
+# Eighteen digits always fit a bigint.
+SAFE_WHOLE_NUMBER = r"\A-?[0-9]{1,18}\z"
 MONEY_NUMBER = r"\A-?[0-9]++(?:\.[0-9]{1,2})?\z"
 
 # How a field must be written to load into a column of each numeric type.
@@ -41,6 +43,20 @@ def is_bad_number(field: Column, type_name: Column) -> Column:
     return bad.otherwise(False)
 
 
+def detected_type(field: Column) -> Column:
+    """An aggregate: the narrowest of ``bigint``, ``double`` and ``string`` that keeps every filled field.
+
+    A number with a leading zero is a code, such as a postal one, and makes its column text.
+    """
+    width = (
+        F.when(field.rlike(r"\A0[0-9]"), 2)
+        .when(field.rlike(SAFE_WHOLE_NUMBER), 0)
+        .when(field.rlike(DECIMAL_NUMBER), 1)
+        .when(field != "", 2)
+    )
+    return F.lit(["bigint", "double", "string"])[F.coalesce(F.max(width), F.lit(2))]
+
+
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)

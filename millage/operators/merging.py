@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from millage.operators.joins import broadcast_if_small
+
 
 def compare_versions(old: DataFrame, new: DataFrame, key: str, compared: Sequence[str]) -> DataFrame:
     """One row per value of the expression ``key``: the ``key``, both rows as ``old`` and ``new``, and an ``action``.
@@ -29,5 +31,6 @@ def compare_versions(old: DataFrame, new: DataFrame, key: str, compared: Sequenc
 def apply_changes(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """The stored rows after the inserts, updates and deletes that ``compare_versions`` found."""
     changes = changes.where("action <> 'keep'")
-    untouched = stored.selectExpr("*", f"{key} AS key").join(changes.select("key"), "key", "anti").drop("key")
+    touched = broadcast_if_small(changes.select("key"))
+    untouched = stored.selectExpr("*", f"{key} AS key").join(touched, "key", "anti").drop("key")
     return untouched.unionByName(changes.where("action <> 'delete'").select("new.*"))

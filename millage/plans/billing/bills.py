@@ -19,10 +19,12 @@ from millage.functions import keys, money
 from millage.plans.billing.districts import with_assembly_district
 from millage.plans.billing.parcels import billed_abatements, billed_roll, normalize_roll, sum_abatements
 from millage.sources.schemas import MONEY, REAL, TEXT, WHOLE, schema_of
+from millage.sources.scratch import checkpoint
 from millage.sources.tables import read_table, read_tables
-from millage.sources.warehouse import Warehouse
+from millage.sources.warehouse import StoredTable, Warehouse
 
 BILLS_TABLE = "bills"
+DETAILS_TABLE = "bill_details"
 
 BILLS_SCHEMA = schema_of(
     BoroughBlockLot=TEXT,
@@ -182,27 +184,46 @@ def bills_table(
     return with_assembly_district(bills, districts).selectExpr(*BILLS_SCHEMA.names)
 
 
+def read_stored_bills(spark: SparkSession, folder: str) -> DataFrame:
+    """A warehouse's ``bills`` or ``bill_details``, by the table's folder. Only the latter has the working columns."""
+    return StoredTable(spark, folder).read().withColumn("property_key", F.coalesce("CondoNumber", "BoroughBlockLot"))
+
+
 def read_bills(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
-    """``compute_bills`` over a folder of source tables."""
+    """The run's stored bills if it names any, or else ``compute_bills`` over a folder of source tables."""
+    if config.stored_bills:
+        return read_stored_bills(spark, config.stored_bills).drop("AssemblyDistrict")
     return compute_bills(*read_tables(spark, data_dir, "assessments", "lots", "abatements"), config)
 
 
 def read_district_bills(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """``read_bills`` with each bill's ``AssemblyDistrict``."""
+    if config.stored_bills:
+        return read_stored_bills(spark, config.stored_bills)
     return with_assembly_district(read_bills(spark, data_dir, config), read_table(spark, data_dir, "districts"))
 
 
 def read_bills_table(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
-    """``bills_table`` over a folder of source tables."""
-    return bills_table(*read_tables(spark, data_dir, "assessments", "lots", "abatements", "districts"), config)
+    """``read_district_bills`` with only the published columns."""
+    return read_district_bills(spark, data_dir, config).selectExpr(*BILLS_SCHEMA.names)
 
 
 def estimated_tax_bills(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Compute every property's bill and effective rate, and replace the bills table with them."""
-    warehouse = warehouse or Warehouse(spark)
-    return warehouse.replace(BILLS_TABLE, read_bills_table(spark, data_dir, config), config.expires_at)
+    bills = read_bills_table(spark, data_dir, config).sortWithinPartitions("BoroughBlockLot")
+    return (warehouse or Warehouse(spark)).replace(BILLS_TABLE, bills, config.expires_at)
+
+
+def bill_details(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Store the bills with their working columns and in key order, for reports and analyses to start from."""
+    bills = read_district_bills(spark, data_dir, config)
+    columns = [*BILLS_SCHEMA.names, *(name for name in bills.columns if name not in BILLS_SCHEMA.names)]
+    in_order = checkpoint(bills.select(*columns)).orderBy("BoroughBlockLot", "property_key")
+    return (warehouse or Warehouse(spark)).replace(DETAILS_TABLE, in_order, config.expires_at)
 
 
 def bill_components(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
@@ -225,7 +246,6 @@ def condo_rollup(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT
     return all_properties(assessments.where("condo_number IS NOT NULL"), lots, abatements, config).selectExpr(
         "CondoNumber",
         "BoroughBlockLot",
-        "ComponentPropertyBoroughBlockLots",
         "members",
         "TaxClass",
         *VALUE_COLUMNS,

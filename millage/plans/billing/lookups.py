@@ -7,6 +7,9 @@ leads from a unit to its building.
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +17,8 @@ from millage.config import DEFAULT_RUN, RunConfig
 from millage.functions.keys import normalize_key
 from millage.functions.money import unrounded_type
 from millage.operators.joins import broadcast_if_small, lookup
-from millage.plans.billing.bills import BILLS_SCHEMA, bills_table, compute_bills
-from millage.plans.billing.parcels import billed_roll, tax_roll_entries
+from millage.plans.billing.bills import BILLS_SCHEMA, bills_table, compute_bills, read_stored_bills
+from millage.plans.billing.parcels import billed_roll, normalize_roll, tax_roll_entries
 from millage.sources.tables import read_tables
 
 # The parcel that is looked up and highlighted when the caller names none.
@@ -34,8 +37,35 @@ def bills_by_key(bills: DataFrame, *columns: str) -> DataFrame:
 
 def with_bill(selections: DataFrame, bills: DataFrame, *columns: str) -> DataFrame:
     """Add to each row whether a bill was ``found`` for its ``bbl``, and that bill's named columns."""
-    index = bills_by_key(bills, *columns).selectExpr("bbl", "true AS found", *columns)
-    return lookup(selections, index, "bbl").fillna({"found": False})
+    index = bills_by_key(bills, *columns).selectExpr("bbl", "0L AS _spread", "true AS found", *columns)
+    # Many rows select nothing. They can match nothing either, so they are dealt evenly over the tasks.
+    spread = selections.withColumn("_spread", F.expr("if(bbl IS NULL, xxhash64(*), 0L)"))
+    return lookup(spread, index, ["bbl", "_spread"]).drop("_spread").fillna({"found": False})
+
+
+def find_bill(bills: DataFrame, key: str | None) -> DataFrame:
+    """The published columns of the bill for one key, or no row. A stored table's scan gets the key as a filter."""
+    return bills_by_key(bills.where(F.col("BoroughBlockLot") == key), *BILLS_SCHEMA.names).drop("bbl")
+
+
+def bill_properties(
+    properties: DataFrame,
+    assessments: DataFrame,
+    lots: DataFrame,
+    abatements: DataFrame,
+    districts: DataFrame,
+    config: RunConfig,
+) -> DataFrame:
+    """The rows of ``bills_table`` for the distinct ``property_key`` values of ``properties`` alone.
+
+    The scans are narrowed to the range of the keys, and no other property's rows are shuffled while the keys
+    are few enough to broadcast.
+    """
+    properties = broadcast_if_small(properties.selectExpr("property_key AS key"))
+    members = _with_keys(billed_roll(assessments, config), ["condo_number", "parid"], properties)
+    parcels = broadcast_if_small(members.select(normalize_key("parid").alias("key")).distinct())
+    lots, abatements = _with_keys(lots, ["bbl"], parcels), _with_keys(abatements, ["parid"], parcels)
+    return bills_table(members, lots, abatements, districts, config)
 
 
 def share_out_buildings(entries: DataFrame, bills: DataFrame, config: RunConfig = DEFAULT_RUN) -> DataFrame:
@@ -68,23 +98,12 @@ def property_lookup(
     spark: SparkSession, data_dir: str, key: str | None = EXAMPLE_PARCEL, config: RunConfig = DEFAULT_RUN
 ) -> DataFrame:
     """The bill for one parcel key, or no row. Only the properties that the parcel is part of are billed."""
-    assessments, lots, abatements, districts = read_tables(
-        spark, data_dir, "assessments", "lots", "abatements", "districts"
-    )
-    roll = billed_roll(assessments, config).withColumns(
-        {"parcel": normalize_key("parid"), "property": normalize_key(F.coalesce("condo_number", "parid"))}
-    )
-    properties = broadcast_if_small(roll.where(F.col("parcel") == key).select("property").distinct())
-    members = roll.join(properties, "property", "semi")
-    parcels = broadcast_if_small(members.select("parcel").distinct())
-    bills = bills_table(
-        members,
-        lots.withColumn("parcel", normalize_key("bbl")).join(parcels, "parcel", "semi"),
-        abatements.withColumn("parcel", normalize_key("parid")).join(parcels, "parcel", "semi"),
-        districts,
-        config,
-    )
-    return bills_by_key(bills.where(F.col("BoroughBlockLot") == key), *BILLS_SCHEMA.names).drop("bbl")
+    if config.stored_bills:
+        return find_bill(read_stored_bills(spark, config.stored_bills), key)
+    sources = read_tables(spark, data_dir, "assessments", "lots", "abatements", "districts")
+    entries = normalize_roll(billed_roll(sources[0], config).where(F.col("parid").startswith(F.lit(key))))
+    properties = entries.where(F.col("BoroughBlockLot") == key).select("property_key").distinct()
+    return find_bill(bill_properties(properties, *sources, config), key)
 
 
 def condo_unit_shares(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
@@ -92,3 +111,12 @@ def condo_unit_shares(spark: SparkSession, data_dir: str, config: RunConfig = DE
     assessments, lots, abatements = read_tables(spark, data_dir, "assessments", "lots", "abatements")
     entries = tax_roll_entries(assessments, abatements, config)
     return share_out_buildings(entries, compute_bills(assessments, lots, abatements, config), config)
+
+
+def _with_keys(rows: DataFrame, columns: list[str], keys: DataFrame) -> DataFrame:
+    """The rows in which the first filled one of ``columns`` is, once normalized, a ``key`` of ``keys``."""
+    # As written a key may go on with a point, and "/" is the next character after that.
+    least, beyond = map(F.lit, keys.selectExpr("min(key)", "max(key || '/')").first())
+    in_range = reduce(operator.or_, (F.col(column).between(least, beyond) for column in columns))
+    keyed = rows.where(in_range).withColumn("key", normalize_key(F.coalesce(*columns)))
+    return keyed.join(keys, "key", "semi").drop("key")

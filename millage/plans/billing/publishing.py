@@ -8,15 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millage.config import DEFAULT_RUN, RunConfig
+from millage.functions.times import instant
+from millage.operators.joins import union_all
 from millage.plans.billing.bills import BILLS_SCHEMA, BILLS_TABLE, bills_table, read_bills_table
+from millage.plans.billing.parcels import billed_roll
+from millage.plans.ingest.extracts import as_source_table, export_extract
 from millage.plans.ingest.loading import load_delivery, run_identity, table_names
 from millage.plans.ranking.cut_points import CUT_POINTS_TABLE, cut_point_lists
-from millage.sources.csv_files import read_csv, write_csv
+from millage.sources.csv_files import LINE_END, read_csv, write_csv
 from millage.sources.landed import read_landed_files
 from millage.sources.tables import read_table
 from millage.sources.warehouse import Warehouse
 
 SUMMARY_TABLE = "published_summary"
+EXTRACT_AUDIT_TABLE = "extract_audit"
 
 
 def export_name(config: RunConfig) -> str:
@@ -26,7 +31,7 @@ def export_name(config: RunConfig) -> str:
 
 def read_published_bills(warehouse: Warehouse, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """The export of the run's date, with the types of the bills table."""
-    return read_csv(warehouse.spark, warehouse.export_folder(export_name(config)), BILLS_SCHEMA)
+    return read_csv(warehouse.spark, warehouse.export_folder(export_name(config)), BILLS_SCHEMA, LINE_END)
 
 
 def publish_bills(
@@ -49,17 +54,12 @@ def summarize_classes(bills: DataFrame, cut_points: DataFrame) -> DataFrame:
     return totals.join(cut_points.selectExpr("TaxClass", "cut_points[50] AS median_rate"), "TaxClass", "left")
 
 
-def refresh_from_lines(
-    lines: DataFrame, warehouse: Warehouse, config: RunConfig = DEFAULT_RUN, tables: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Load a delivery, compute bills and cut points from it, publish them and return their summary.
+def publish_loaded(warehouse: Warehouse, config: RunConfig, tables: Mapping[str, str], run: str) -> DataFrame:
+    """Compute bills and cut points from the tables that ``run`` has loaded, publish them and return their summary.
 
-    Every stage stamps its table with the run's fingerprint. A restart skips the stamped stages, and
+    Every stage stamps its own result with the run's fingerprint. A restart skips the stamped stages, and
     the bills are computed only from source tables that all carry the stamp.
     """
-    tables = table_names(tables)
-    run = run_identity(lines, config, tables)
-    load_delivery(lines, warehouse, config, tables, run)
 
     def compute_bills() -> DataFrame:
         sources = {dataset: warehouse.table(name).read() for dataset, name in tables.items()}
@@ -69,11 +69,8 @@ def refresh_from_lines(
 
     bills = warehouse.replace_once(BILLS_TABLE, compute_bills, run, config.expires_at)
     cut_points = warehouse.replace_once(CUT_POINTS_TABLE, lambda: cut_point_lists(bills), run, config.expires_at)
-
-    def publish() -> DataFrame:
-        return summarize_classes(publish_bills(bills, warehouse, config, run), cut_points)
-
-    return warehouse.replace_once(SUMMARY_TABLE, publish, run, config.expires_at)
+    summary = summarize_classes(publish_bills(bills, warehouse, config, run), cut_points)
+    return warehouse.replace_once(SUMMARY_TABLE, lambda: summary, run, config.expires_at)
 
 
 def refresh_from_files(
@@ -83,8 +80,44 @@ def refresh_from_files(
     warehouse: Warehouse | None = None,
     tables: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Do a full refresh straight from a folder of downloaded files named ``<dataset>*.csv``."""
-    return refresh_from_lines(read_landed_files(spark, landing_dir), warehouse or Warehouse(spark), config, tables)
+    """Do a full refresh straight from a folder of downloaded ``<dataset>*.csv`` or ``<dataset>*/*.csv``.
+
+    The roll is usually downloaded one snapshot at a time, so a roll file without a year or a period is taken
+    to hold the run's. If no roll row loads, the job stops and publishes nothing.
+    """
+    warehouse, tables = warehouse or Warehouse(spark), table_names(tables)
+    lines = read_landed_files(spark, landing_dir)
+    run = f"files-{run_identity(lines, config, tables)}"
+    load_delivery(lines, warehouse, config, tables, run, assume_snapshot=True)
+    _require_roll(warehouse.table(tables["assessments"]).read(), config)
+    return publish_loaded(warehouse, config, tables, run)
+
+
+def extract_load_publish(
+    spark: SparkSession,
+    data_dir: str,
+    config: RunConfig = DEFAULT_RUN,
+    warehouse: Warehouse | None = None,
+    tables: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Cut the run's CSV extracts, load those very files, and publish the bills computed from them.
+
+    The result is what the dated export then holds. If the run's snapshot of the roll has no row, the job
+    stops before it changes any extract, table or export.
+    """
+    warehouse, tables = warehouse or Warehouse(spark), table_names(tables)
+    _require_roll(billed_roll(read_table(spark, data_dir, "assessments"), config), config)
+    loaded = {}
+    for dataset, name in tables.items():
+        extract = export_extract(read_table(spark, data_dir, dataset), dataset, config, warehouse)
+        loaded[dataset] = warehouse.replace(name, as_source_table(extract, dataset, config), config.expires_at)
+    sizes = (rows.selectExpr(f"'{dataset}' AS dataset", "count(*) AS row_count") for dataset, rows in loaded.items())
+    audit = union_all(sizes).withColumn("expires_at", instant(config.expires_at))
+    warehouse.replace(EXTRACT_AUDIT_TABLE, audit, config.expires_at)
+
+    _require_roll(loaded["assessments"], config)
+    bills = warehouse.replace(BILLS_TABLE, bills_table(**loaded, config=config), config.expires_at)
+    return publish_bills(bills, warehouse, config)
 
 
 def bills_csv_export(
@@ -102,5 +135,14 @@ def full_refresh(
     tables: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Go from the landed files to loaded tables, bills, cut points and the export. Safe to restart."""
+    warehouse, tables = warehouse or Warehouse(spark), table_names(tables)
     lines = read_table(spark, data_dir, "extract_lines")
-    return refresh_from_lines(lines, warehouse or Warehouse(spark), config, tables)
+    run = run_identity(lines, config, tables)
+    load_delivery(lines, warehouse, config, tables, run)
+    return publish_loaded(warehouse, config, tables, run)
+
+
+def _require_roll(roll: DataFrame, config: RunConfig) -> None:
+    if roll.isEmpty():
+        snapshot = f"year {config.roll_year}, period {config.roll_period}"
+        raise RuntimeError(f"the roll has no row for {snapshot}; nothing was published")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,17 @@ from pyspark.sql import functions as F
 
 from millage.config import DEFAULT_RUN, RunConfig
 from millage.functions.times import year_number
+from millage.operators.joins import broadcast_if_small, union_all
 from millage.operators.merging import apply_changes, compare_versions
-from millage.plans.billing.bills import BILLS_TABLE, located, parcel_ledger, read_bills_table, roll_up
-from millage.plans.billing.parcels import abatements_of_period
+from millage.plans.billing.bills import BILLS_TABLE, bills_table, located, parcel_ledger, roll_up
+from millage.plans.billing.lookups import bill_properties
+from millage.plans.billing.parcels import (
+    abatements_of_period,
+    billed_abatements,
+    billed_roll,
+    normalize_roll,
+    roll_snapshot,
+)
 from millage.plans.history.roll import TENTATIVE_PERIOD
 from millage.sources.scratch import checkpoint
 from millage.sources.tables import read_tables
@@ -20,11 +29,33 @@ from millage.sources.warehouse import Warehouse
 _PROPERTY_KEY = "coalesce(CondoNumber, BoroughBlockLot)"
 
 
-def merge_bills(bills: DataFrame, warehouse: Warehouse, config: RunConfig = DEFAULT_RUN) -> DataFrame:
-    """Merge fresh bills into the stored table in one step, renew its expiry and list what changed."""
-    stored = warehouse.table(BILLS_TABLE).read()
-    changes = checkpoint(compare_versions(stored, bills, _PROPERTY_KEY, stored.columns).where("action <> 'keep'"))
-    warehouse.replace(BILLS_TABLE, apply_changes(stored, changes, _PROPERTY_KEY), config.expires_at)
+def changed_properties(old_roll: DataFrame, new_roll: DataFrame) -> DataFrame:
+    """The ``property_key`` of every roll entry that one roll has more often than the other.
+
+    An entry that moves to another condominium is such an entry under both keys.
+    """
+    old, new = normalize_roll(old_roll), normalize_roll(new_roll)
+    balance = union_all([old.withColumn("copies", F.lit(-1)), new.withColumn("copies", F.lit(1))])
+    unequal = balance.groupBy(*new.columns).agg(F.expr("sum(copies) AS surplus")).where("surplus <> 0")
+    return unequal.select("property_key").distinct()
+
+
+def merge_bills(
+    bills: DataFrame,
+    warehouse: Warehouse,
+    config: RunConfig = DEFAULT_RUN,
+    properties: DataFrame | None = None,
+    run: str | None = None,
+) -> DataFrame:
+    """Merge fresh bills into the stored table in one step, renew its expiry and list what changed.
+
+    If only some ``properties`` were billed afresh, all others are carried over without being compared.
+    """
+    stored = earlier = warehouse.table(BILLS_TABLE).read()
+    if properties is not None:
+        earlier = stored.join(broadcast_if_small(properties), F.expr(f"property_key = {_PROPERTY_KEY}"), "semi")
+    changes = checkpoint(compare_versions(earlier, bills, _PROPERTY_KEY, stored.columns).where("action <> 'keep'"))
+    warehouse.replace(BILLS_TABLE, apply_changes(stored, changes, _PROPERTY_KEY), config.expires_at, run)
     return changes.selectExpr(
         "key AS property_key",
         "action",
@@ -65,15 +96,40 @@ def with_yearly_change(bills: DataFrame) -> DataFrame:
 def bills_incremental_refresh(
     spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Bring the stored bills up to the run's roll. If none are stored, they start from the tentative roll."""
+    """Bring the stored bills up to the run's roll. If none are stored, they start from the tentative roll.
+
+    The table is stamped with what it was computed from. As long as that still holds, the two snapshots of
+    the roll are compared and only the properties in which they differ are billed. If any other source or
+    parameter has changed, or another job wrote the table, all properties are.
+    """
     warehouse = warehouse or Warehouse(spark)
+    sources = read_tables(spark, data_dir, "assessments", "lots", "abatements", "districts")
+    stamps = _input_stamps(*sources, config)
     if not warehouse.table(BILLS_TABLE).exists():
-        tentative = read_bills_table(spark, data_dir, replace(config, roll_period=TENTATIVE_PERIOD))
-        warehouse.replace(BILLS_TABLE, tentative, config.expires_at)
-    return merge_bills(read_bills_table(spark, data_dir, config), warehouse, config)
+        tentative = bills_table(*sources, replace(config, roll_period=TENTATIVE_PERIOD))
+        warehouse.replace(BILLS_TABLE, tentative, config.expires_at, stamps.get((config.roll_year, TENTATIVE_PERIOD)))
+
+    stamp = stamps.get((config.roll_year, config.roll_period))
+    billed_from = {known: snapshot for snapshot, known in stamps.items()}.get(warehouse.written_by(BILLS_TABLE))
+    if billed_from is None:
+        return merge_bills(bills_table(*sources, config), warehouse, config, run=stamp)
+    touched = checkpoint(changed_properties(roll_snapshot(sources[0], *billed_from), billed_roll(sources[0], config)))
+    return merge_bills(bill_properties(touched, *sources, config), warehouse, config, touched, stamp)
 
 
 def bill_year_over_year(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Every year's bills, and each property's change from the year before."""
     sources = read_tables(spark, data_dir, "assessments", "lots", "abatements")
     return with_yearly_change(bills_of_all_years(*sources, config))
+
+
+def _input_stamps(
+    assessments: DataFrame, lots: DataFrame, abatements: DataFrame, districts: DataFrame, config: RunConfig
+) -> dict[tuple[str, str], str]:
+    """For each of the roll's few snapshots, a fingerprint of all that its bills depend on. No row is shuffled."""
+    digest = "CAST(xxhash64(to_json(struct(*))) AS decimal(20,0)) AS digest"
+    others = (source.selectExpr(digest) for source in (lots, billed_abatements(abatements, config), districts))
+    digests = union_all([assessments.selectExpr("(year, period) AS snapshot", digest), *others])
+    sums = dict(digests.groupBy("snapshot").sum("digest").collect())
+    shared = (sums.pop(None, None), sorted(config.class_rates.items()), config.require_latitude)
+    return {tuple(snapshot): hashlib.sha256(repr((own, shared)).encode()).hexdigest() for snapshot, own in sums.items()}

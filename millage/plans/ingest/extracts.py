@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from millage.config import DEFAULT_RUN, RunConfig
 from millage.operators.joins import union_all
+from millage.operators.ordered import with_rank
 from millage.plans.billing.parcels import abatements_of_year, billed_roll, roll_snapshot
-from millage.sources.csv_files import read_csv, write_csv
+from millage.sources.csv_files import LINE_END, read_csv, write_csv
 from millage.sources.schemas import DATASETS, SCHEMAS
 from millage.sources.tables import read_table
 from millage.sources.warehouse import Warehouse
@@ -41,7 +42,10 @@ def cut_extract(
     elif dataset == "abatements":
         source = abatements_of_year(source, config)
     extract = source.selectExpr(*EXTRACT_COLUMNS[dataset])
-    return extract if row_cap is None else extract.orderBy(*extract.columns).limit(row_cap)
+    if row_cap is None:
+        return extract
+    # Spark's own limit takes 32 bits, and would send all rows that it keeps through one task.
+    return with_rank(extract, [], extract.columns).where(F.col("rank") <= row_cap).select(*extract.columns)
 
 
 def export_extract(
@@ -51,7 +55,14 @@ def export_extract(
     spark = source.sparkSession
     extract = cut_extract(source, dataset, config, row_cap)
     folder = (warehouse or Warehouse(spark)).export(f"{dataset}_extract", extract, write_csv)
-    return read_csv(spark, folder, extract.schema)
+    return read_csv(spark, folder, extract.schema, LINE_END)
+
+
+def as_source_table(extract: DataFrame, dataset: str, config: RunConfig) -> DataFrame:
+    """An extract with all columns of its source. The roll's rows get the run's snapshot; what else was cut is null."""
+    if dataset == "assessments":
+        extract = extract.withColumns({"year": F.lit(config.roll_year), "period": F.lit(config.roll_period)})
+    return extract.to(SCHEMAS[dataset])
 
 
 def count_snapshots(assessments: DataFrame) -> DataFrame:

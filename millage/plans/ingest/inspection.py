@@ -6,14 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millage.config import DEFAULT_RUN, RunConfig
-from millage.functions.csv_fields import DECIMAL_NUMBER
+from millage.functions.csv_fields import DECIMAL_NUMBER, SAFE_WHOLE_NUMBER
 from millage.functions.times import expiry, instant
 from millage.sources.landed import check_lines, parse_headers
 from millage.sources.tables import read_table
 
-# Eighteen digits always fit a bigint.
-_SAFE_WHOLE_NUMBER = r"\A-?[0-9]{1,18}\z"
-
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """For each file and header field, the narrowest type that holds every value, with the evidence.
@@ -29,7 +26,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         .groupBy("file_name", "place")
         .agg(
             F.expr("count(*) AS filled_values"),
-            F.count_if(value.rlike(_SAFE_WHOLE_NUMBER)).alias("whole_values"),
+            F.count_if(value.rlike(SAFE_WHOLE_NUMBER)).alias("whole_values"),
             F.count_if(value.rlike(DECIMAL_NUMBER)).alias("numeric_values"),
         )
     )

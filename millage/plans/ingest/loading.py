@@ -15,8 +15,8 @@ from millage.operators.joins import union_all
 from millage.plans.billing.parcels import abatements_of_year
 from millage.plans.ingest.extracts import EXTRACT_COLUMNS
 from millage.sources.landed import check_lines, record_field, typed_records
-from millage.sources.schemas import DATASETS
-from millage.sources.scratch import checkpoint
+from millage.sources.schemas import DATASETS, SCHEMAS
+from millage.sources.scratch import store
 from millage.sources.tables import read_table
 from millage.sources.warehouse import Warehouse
 
@@ -70,21 +70,28 @@ def run_identity(lines: DataFrame, config: RunConfig, tables: Mapping[str, str])
 
 
 def load_delivery(
-    lines: DataFrame, warehouse: Warehouse, config: RunConfig, tables: Mapping[str, str], run: str
+    lines: DataFrame,
+    warehouse: Warehouse,
+    config: RunConfig,
+    tables: Mapping[str, str],
+    run: str,
+    assume_snapshot: bool = False,
 ) -> DataFrame:
     """Replace the quarantine and the four source tables, and return the audit of the load.
 
-    The lines are parsed once. The loads follow one another, so the first failure stops the job, and
-    a restart of the same ``run`` leaves alone the tables that it has already written.
+    The lines are parsed once and staged by dataset and outcome, so each load reads only its own. The loads
+    follow one another, so the first failure stops the job, and a restart of the same ``run`` leaves alone
+    the tables that it has already written. With ``assume_snapshot``, a roll file that has no column for the
+    year or the period belongs to the run's.
     """
-    if warehouse.written_by(AUDIT_TABLE) == run and all(warehouse.written_by(name) == run for name in tables.values()):
-        for name in (QUARANTINE_TABLE, *tables.values()):
-            warehouse.register(name)
-        return warehouse.register(AUDIT_TABLE)
-
-    outcomes = checkpoint(with_outcome(check_lines(lines), config))
-    warehouse.replace_once(QUARANTINE_TABLE, lambda: rejected_lines(outcomes), run, config.expires_at)
-    accepted = outcomes.where("outcome = 'loaded'")
+    written = (QUARANTINE_TABLE, *tables.values(), AUDIT_TABLE)
+    if all(warehouse.written_by(name) == run for name in written):
+        return [warehouse.register(name) for name in written][-1]
+
+    checked = _in_run_snapshot(check_lines(lines), config) if assume_snapshot else check_lines(lines)
+    outcomes = store(with_outcome(checked, config), "dataset", "outcome")
+    accepted, rejected = outcomes.where("outcome = 'loaded'"), outcomes.where("outcome = 'rejected'")
+    warehouse.replace_once(QUARANTINE_TABLE, lambda: rejected_lines(rejected), run, config.expires_at)
     facts = [lines.select("dataset", "file_name").distinct(), outcomes.select("dataset", "outcome")]
     for dataset, name in tables.items():
         stored = warehouse.replace_once(name, partial(typed_records, accepted, dataset), run, config.expires_at)
@@ -135,6 +142,14 @@ def _accepted_records(spark: SparkSession, data_dir: str, dataset: str) -> DataF
     return typed_records(check_lines(lines).where("reason IS NULL"), dataset)
 
 
+def _in_run_snapshot(checked: DataFrame, config: RunConfig) -> DataFrame:
+    # In a record a field is null only if its file lacks the column.
+    snapshot = {"year": config.roll_year, "period": config.roll_period}
+    defaults = F.array(*(F.lit(snapshot.get(name)) for name in SCHEMAS["assessments"].names))
+    filled = F.zip_with("record", defaults, lambda field, default: F.coalesce(field, default))
+    return checked.withColumn("record", F.when(F.col("dataset") == "assessments", filled).otherwise(F.col("record")))
+
+
 def _audit(facts: DataFrame) -> DataFrame:
     return facts.groupBy("dataset").agg(
         F.expr("count(file_name) AS files"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,11 @@ from millage.sources.tables import read_table
 
 
 def describe_properties(
-    bills: DataFrame, lists: DataFrame, finance_url: str = formats.FINANCE_URL, zoning_url: str = formats.ZONING_URL
+    bills: DataFrame,
+    lists: DataFrame,
+    finance_url: str = formats.FINANCE_URL,
+    zoning_url: str = formats.ZONING_URL,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Word every bill for display. ``bills`` may be the bills table or a published export."""
     return with_comparison(bills, lists).select(
@@ -34,6 +40,7 @@ def describe_properties(
         "comparison_colour",
         formats.finance_url("BoroughBlockLot", finance_url).alias("finance_url"),
         formats.zoning_url("BoroughBlockLot", zoning_url).alias("zoning_url"),
+        *keep,
     )
 
 

@@ -9,9 +9,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import StructType
 
+from millage.functions import column_named
+from millage.functions.csv_fields import detected_type
 from millage.functions.keys import normalize_key
 from millage.sources.schemas import KEY_COLUMNS
 
@@ -26,6 +27,9 @@ _DIALECT = {
 
 # A file with line ends inside its fields is read by one task, so no file may grow without bound.
 MAX_ROWS_PER_FILE = 1_000_000
+LINE_END = "\n"
+
+_CODE_COLUMNS = (*KEY_COLUMNS, "zipcode")
 
 
 def write_csv(df: DataFrame, folder: str) -> None:
@@ -35,33 +39,37 @@ def write_csv(df: DataFrame, folder: str) -> None:
     """
     df.write.options(
         **_DIALECT,
-        lineSep="\n",
+        lineSep=LINE_END,
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
         maxRecordsPerFile=MAX_ROWS_PER_FILE,
     ).csv(folder)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, line_end: str = "\n") -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, line_end: str | None = None
+) -> DataFrame:
     """Read CSV with a header, stopping at a row or a header that does not fit the schema.
 
-    Without a schema the types are detected, which costs a second pass. Keys still come back as
-    text, since a key that was taken for a double would read ``1.00001001E9`` and join nothing.
+    Unless it is given, the line end is that of the first header. Without a schema the types are detected,
+    which costs a second pass. Keys and postal codes stay text, since a key that was taken for a double
+    would read ``1.00001001E9`` and join nothing.
     """
+    if line_end is None:
+        header = spark.read.text(path, lineSep="\n").first()
+        line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
     # Unquoted empty fields are read as the null marker. One that no field holds keeps "" apart.
     reader = spark.read.options(
         **_DIALECT, lineSep=line_end, multiLine=True, nullValue=uuid.uuid4().hex, mode="FAILFAST"
     )
-    if schema is None:
-        return with_clean_keys(reader.csv(path, inferSchema=True))
-    return reader.csv(path, schema=schema, enforceSchema=False)
+    if schema is not None:
+        return reader.csv(path, schema=schema, enforceSchema=False)
+    texts = reader.csv(path)
+    fields = {name: column_named(name) for name in texts.columns}
+    types = dict(zip(fields, texts.agg(*map(detected_type, fields.values())).first(), strict=True))
+    typed = {name: field.try_cast(types[name]) for name, field in fields.items() if name not in _CODE_COLUMNS}
+    return with_clean_keys(texts.withColumns(typed))
 
 
 def with_clean_keys(df: DataFrame) -> DataFrame:
-    """Turn whichever key columns a table has into normalized text."""
-    for field in df.schema:
-        if field.name in KEY_COLUMNS:
-            key = F.col(field.name)
-            if isinstance(field.dataType, NumericType):
-                key = F.call_function("format_number", key, F.lit("0.########"))
-            df = df.withColumn(field.name, normalize_key(key))
-    return df
+    """Normalize whichever key columns a table has."""
+    return df.withColumns({name: normalize_key(name) for name in df.columns if name in KEY_COLUMNS})

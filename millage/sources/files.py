@@ -34,6 +34,12 @@ class SharedPath:
         finally:
             stream.close()
 
+    def move_to(self, target: SharedPath) -> None:
+        """Give the file or folder a new path, which must be free."""
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise FileExistsError(f"could not move {self.qualified()} to {target.qualified()}")
+
     def publish_text(self, text: str) -> None:
         """Create the file so that readers see all of it or none. It must not exist yet."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")

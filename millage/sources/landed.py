@@ -15,16 +15,22 @@ from millage.functions import computed_once
 from millage.functions.csv_fields import NUMBER_PATTERNS, is_bad_number, split_fields
 from millage.operators.joins import broadcast_if_small, lookup
 from millage.sources.csv_files import with_clean_keys
+from millage.sources.files import SharedPath
 from millage.sources.schemas import DATASETS, SCHEMAS
 from millage.sources.scratch import checkpoint
 
 
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of a folder's files that are named ``<dataset>*.csv``, numbered from 1 per file."""
-    names = ",".join(DATASETS)
+    """The lines of a folder's ``<dataset>*.csv`` and ``<dataset>*/*.csv``, numbered from 1 per file."""
+    depth = len([step for step in SharedPath(spark, folder).qualified().split("/") if step])
+    path = "array_remove(split(_metadata.file_path, '/'), '')"
+    file_name = f"url_decode(replace(array_join(slice({path}, {depth + 1}, size({path})), '/'), '+', '%2B'))"
+    dataset = f"^({'|'.join(DATASETS)})"
     read = checkpoint(
-        spark.read.text(folder, pathGlobFilter=f"{{{names}}}*.csv").selectExpr(
-            "_metadata.file_name",
+        spark.read.text(folder, pathGlobFilter="*.csv", recursiveFileLookup=True)
+        .where(f"{file_name} RLIKE '{dataset}'")
+        .selectExpr(
+            f"{file_name} AS file_name",
             "_metadata.file_block_start AS block",
             "_metadata.file_modification_time AS landed_at",
             "monotonically_increasing_id() AS read_no",
@@ -42,7 +48,7 @@ def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     return lookup(read, broadcast_if_small(offsets), ["file_name", "block"]).selectExpr(
         "file_name",
         "read_no + shift AS line_no",
-        f"regexp_extract(file_name, '^({'|'.join(DATASETS)})') AS dataset",
+        f"regexp_extract(file_name, '{dataset}') AS dataset",
         "landed_at",
         "line",
     )
@@ -85,7 +91,7 @@ def parse_headers(lines: DataFrame) -> DataFrame:
 
 
 def check_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """The data lines with their ``fields`` and the first ``reason`` to reject them, if any.
+    """The data lines with their ``fields``, the header's ``names`` and the first ``reason`` to reject them, if any.
 
     ``layout_fault`` is that reason unless it is only a bad number. ``record`` has the fields in the
     order of the dataset's table. The headers come from ``lines`` unless they are given.
@@ -103,7 +109,7 @@ def check_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame
         .withColumn("fields", computed_once(split_fields("line")))
         .selectExpr("*", f"{layout_fault} AS layout_fault", "transform(positions, p -> get(fields, p)) AS record")
         .withColumn("reason", F.coalesce("layout_fault", F.when(has_bad_number, "number")))
-        .drop("header", "names", "number_types", "positions")
+        .drop("header", "number_types", "positions")
     )
 
 

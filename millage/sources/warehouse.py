@@ -1,9 +1,9 @@
 """Tables and exports that change all at once or not at all.
 
 Spark's overwrite empties a folder before it fills it, so a job that stops halfway leaves nothing
-usable. Here each write goes to a new folder, and a small numbered manifest then names the folders
-that are current. Nothing is ever removed: readers of an older version are undisturbed, and clearing
-out the folders that are no longer named is left to the storage's housekeeping.
+usable. Here each write goes to a new folder. For a table, a small numbered manifest then names the
+folders that are current. An export is for other tools, so its finished folder takes a fixed path, and
+the edition that was there goes to the archive. Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ SCRATCH_NAMESPACE = "millage_scratch"
 EXPIRY_PROPERTY = "expires_at"
 RUN_PROPERTY = "run"
 
+_RUN_FILE = "_RUN"
+
 # Spark replaces a view by dropping and creating it, which jobs in parallel threads must not interleave.
 _CATALOG_LOCK = threading.Lock()
 
@@ -37,11 +39,6 @@ _CATALOG_LOCK = threading.Lock()
 Writer = Callable[[DataFrame, str], None]
 
 
-def write_parquet(df: DataFrame, folder: str) -> None:
-    """The writer of ordinary tables."""
-    df.write.parquet(folder)
-
-
 @dataclass(frozen=True)
 class Manifest:
     """One version of a table, with its folders given relative to the table's."""
@@ -55,10 +52,9 @@ class Manifest:
 class StoredTable:
     """A table in a folder of its own. It supports one writer at a time."""
 
-    def __init__(self, spark: SparkSession, folder: str, write: Writer = write_parquet) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        self._write = write
 
     def exists(self) -> bool:
         """Whether any version has been written."""
@@ -99,12 +95,12 @@ class StoredTable:
         """Add the rows of ``df`` to the table."""
         self._commit(df, properties, "", keep=lambda name: True)
 
-    def compact(self, max_folders: int) -> None:
-        """If the table has more folders than this, rewrite its newest ones as one. No row changes."""
+    def compact(self, max_folders: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """If the table has more folders than this, rewrite its newest ones as the one that ``merge`` makes."""
         manifest = self.manifest()
         newest = manifest.folders[max_folders - 1 :]
         if len(newest) > 1:
-            self._commit(self._read(manifest, newest), manifest.properties, "", keep=lambda name: name not in newest)
+            self._commit(merge(self._read(manifest, newest)), manifest.properties, "", lambda name: name not in newest)
 
     def _read(self, manifest: Manifest, folders: list[str]) -> DataFrame:
         paths = (posixpath.join(self.folder, name) for name in folders)
@@ -116,7 +112,7 @@ class StoredTable:
         previous = self.manifest() if self.exists() else Manifest(0, {}, [], {})
         version = previous.version + 1
         name = posixpath.join(partition, f"v{version}-{uuid.uuid4().hex}")
-        self._write(df, posixpath.join(self.folder, name))
+        df.write.parquet(posixpath.join(self.folder, name))
         folders = [*filter(keep, previous.folders), name]
         manifest = Manifest(version, df.schema.jsonValue(), folders, dict(properties or {}))
         self._manifest_file(version).publish_text(json.dumps(asdict(manifest)))
@@ -181,14 +177,24 @@ class Warehouse:
 
     def export(self, name: str, df: DataFrame, write: Writer, run: str | None = None) -> str:
         """Replace an export with the files that ``write`` makes, once per ``run``, and return their folder."""
-        export = StoredTable(self.spark, self.path(f"exports/{name}"), write)
-        if run is None or export.properties().get(RUN_PROPERTY) != run:
-            export.replace(df, {RUN_PROPERTY: run} if run else {})
-        return export.location()
+        folder = self.export_folder(name)
+        stamp = SharedPath(self.spark, posixpath.join(folder, _RUN_FILE))
+        if run is not None and stamp.exists() and stamp.read_text() == run:
+            return folder
+        edition = uuid.uuid4().hex
+        draft, current = self.path(f"drafts/{name}/{edition}"), SharedPath(self.spark, folder)
+        write(df, draft)
+        if run is not None:
+            SharedPath(self.spark, posixpath.join(draft, _RUN_FILE)).publish_text(run)
+        if current.exists():
+            current.move_to(SharedPath(self.spark, self.path(f"archive/{name}/{edition}")))
+        SharedPath(self.spark, draft).move_to(current)
+        logger.info("published %s", folder)
+        return folder
 
     def export_folder(self, name: str) -> str:
-        """The folder that holds an export's current files and nothing else."""
-        return self.table(f"exports/{name}").location()
+        """The folder that holds an export's current files and no others. It depends on the name alone."""
+        return self.path(f"exports/{name}")
 
 
 def _lies_in(folder: str, partition: str) -> bool:

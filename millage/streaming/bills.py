@@ -40,7 +40,8 @@ class LiveBills:
             return
         no_abatements = lots.sparkSession.createDataFrame([], SCHEMAS["abatements"]).limit(0)
         ledger = parcel_ledger(billed_roll(assessments, config), lots, no_abatements, config)
-        self._members.replace(ledger.selectExpr("BoroughBlockLot", "property_key", "members", "taxed_members"))
+        members = ledger.selectExpr("BoroughBlockLot", "property_key", "members", "taxed_members")
+        self._members.replace(members.sortWithinPartitions("BoroughBlockLot"))
         bills = located(roll_up(ledger, config), config).withColumn("initial_bill", F.col("TaxBill"))
         self._store(bills, INITIAL_BATCH)
 
@@ -48,9 +49,11 @@ class LiveBills:
         """Take a batch of abatements off the bills of the properties that their parcels belong to."""
         if self._bills.has_batch(batch_id):
             return
+        parcels = broadcast_if_small(sum_abatements(abatements.where("appliedabt IS NOT NULL")))
         credits = checkpoint(
             self._members.read()
-            .join(broadcast_if_small(sum_abatements(abatements.where("appliedabt IS NOT NULL"))), "BoroughBlockLot")
+            .transform(KeyFilter(parcels, "BoroughBlockLot"))
+            .join(parcels, "BoroughBlockLot")
             .groupBy("property_key")
             .agg(
                 F.expr("CAST(sum(SumOfAppliedAbatements * members) AS decimal(28,2)) AS granted"),

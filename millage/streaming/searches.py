@@ -58,6 +58,17 @@ def merge_sessions(sessions: DataFrame, gap: timedelta = SESSION_GAP) -> DataFra
     return _merge_by(numbered, F.col("session_no"))
 
 
+def sessions_near(sessions: DataFrame, arrivals: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """The sessions that a newly arrived row of the same visitor falls into or comes within ``gap`` of."""
+    moment = F.unix_micros("started_at")
+    active = arrivals.groupBy("visitor_id", time_slot("started_at", gap).alias("slot"))
+    active = active.agg(F.min(moment).alias("first_arrival"), F.max(moment).alias("last_arrival"))
+    slots = F.explode(F.sequence(time_slot("started_at", gap) - 1, time_slot("ended_at", gap) + 1))
+    distance = F.greatest(moment - F.col("last_arrival"), F.col("first_arrival") - F.unix_micros("ended_at"))
+    near = sessions.withColumn("slot", slots).join(active, ["visitor_id", "slot"]).where(distance <= microseconds(gap))
+    return near.select(*sessions.columns).distinct()
+
+
 def search_outcomes(searches: DataFrame, replies: DataFrame, deadline: timedelta = REPLY_DEADLINE) -> DataFrame:
     """Each search with its timely replies, the wait for the first, and whether any showed a hit."""
     return (
@@ -82,7 +93,7 @@ def stream_search_sessions(
     sessions = KeyedTable(warehouse, SESSIONS_TABLE, _SESSIONS_SCHEMA, ["visitor_id", "started_at"])
 
     def extend_sessions(batch: DataFrame, batch_id: int) -> None:
-        earlier = sessions.read(only=KeyFilter(batch, "visitor_id"))
+        earlier = sessions_near(sessions.read(only=KeyFilter(batch, "visitor_id")), batch)
         sessions.upsert(merge_sessions(batch.unionByName(earlier)), batch_id, replaced=earlier)
 
     keystrokes = as_sessions(stream_table(spark, data_dir, "address_queries"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,9 @@ INITIAL_BATCH = -1
 # This many batches are rewritten as one, so that reading a table does not slow down as a stream runs on.
 MAX_PENDING_BATCHES = 16
 
+# A scan is given this many of a batch's keys one by one, and the range of the keys if there are more.
+MAX_LISTED_KEYS = 1000
+
 _BATCH_PROPERTY = "batch"
 _KEYS_PROPERTY = "keys"
 
@@ -63,12 +66,16 @@ class KeyFilter:
         return broadcast_if_small(self._batch.select(self._column).distinct())
 
     @cached_property
-    def _range(self) -> Row:
-        return self._keys.select(F.min(self._column), F.max(self._column)).first()
+    def _scan_filter(self) -> Column:
+        """Stored files are sorted by key, so Parquet's statistics skip the pages that hold none of the keys."""
+        key = F.col(self._column)
+        listed = [row[0] for row in self._keys.take(MAX_LISTED_KEYS + 1)]
+        if len(listed) <= MAX_LISTED_KEYS:
+            return key.isin(listed)
+        return key.between(*self._keys.select(F.min(key), F.max(key)).first())
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        # Days and identifiers rise with time, so Parquet's statistics let the range skip most old files.
-        return rows.where(F.col(self._column).between(*self._range)).join(self._keys, self._column, "semi")
+        return rows.where(self._scan_filter).join(self._keys, self._column, "semi")
 
 
 class _BatchSink:
@@ -94,12 +101,7 @@ class GrowingTable(_BatchSink):
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows, unless they are there already."""
         self._append_once(rows.selectExpr(*self._empty.columns), batch_id)
-        # Folders of equal size merge as the digits of a counter carry, so each row is rewritten only a few times.
-        batches, folders = batch_id + 1, 0
-        while batches:
-            batches, digit = divmod(batches, MAX_PENDING_BATCHES)
-            folders += digit
-        self._table.compact(folders)
+        self._table.compact(_folders_for(batch_id + 1), merge=lambda rows: rows)
 
     def read(self, only: KeyFilter | None = None, before_batch: int | None = None) -> DataFrame:
         """The rows so far; if asked, ``only`` those that pass a filter, or those from before a batch."""
@@ -114,8 +116,8 @@ class GrowingTable(_BatchSink):
 class KeyedTable(_BatchSink):
     """A table with one row per key, which batches insert, update and delete.
 
-    A batch writes only the rows that it changes, and reading takes each key's newest. The whole
-    table is rewritten only now and then, to keep reading cheap.
+    A batch writes only the rows that it changes, and reading takes each key's newest. The changes
+    are merged with one another now and then, while the starting rows are never written again.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, schema: StructType | str, keys: Sequence[str]) -> None:
@@ -127,10 +129,8 @@ class KeyedTable(_BatchSink):
         changes = rows.selectExpr(*self._empty.columns, "false AS _deleted")
         if replaced is not None:
             changes = changes.union(replaced.selectExpr(*self._empty.columns, "true AS _deleted"))
-        self._append_once(changes, batch_id, self._keys)
-        manifest = self._table.manifest()
-        if len(manifest.folders) >= MAX_PENDING_BATCHES:
-            self._table.replace(_newest(self._table.read(), self._keys), manifest.properties)
+        self._append_once(changes.sortWithinPartitions(*self._keys), batch_id, self._keys)
+        self._table.compact(1 + _folders_for(batch_id + 1), merge=lambda rows: _latest_changes(rows, self._keys))
 
     def read(self, only: KeyFilter | None = None) -> DataFrame:
         """The current rows, or ``only`` those that pass a filter on one of the key columns."""
@@ -141,5 +141,13 @@ class KeyedTable(_BatchSink):
 
 
 def _newest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    newest = top_k(changes, keys, [F.desc("_batch"), "_deleted"], 1, "_age")
-    return newest.where("NOT _deleted").drop("_age")
+    return _latest_changes(changes, keys).where("NOT _deleted")
+
+
+def _latest_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return top_k(changes, keys, [F.desc("_batch"), "_deleted"], 1, "_age").drop("_age")
+
+
+def _folders_for(batches: int) -> int:
+    """Folders of equal size merge as the digits of a counter carry, so each row is rewritten only a few times."""
+    return batches and batches % MAX_PENDING_BATCHES + _folders_for(batches // MAX_PENDING_BATCHES)

@@ -1,6 +1,8 @@
 """The jobs that write: what they leave behind, and what a rerun or a restart does."""
 
+import csv
 import json
+import re
 from collections import defaultdict
 from dataclasses import replace
 from datetime import UTC, datetime
@@ -11,7 +13,14 @@ import pytest
 from millage import DEFAULT_RUN
 from millage.functions.geo import Bounds
 from millage.plans.billing.bills import read_bills_table
-from millage.plans.billing.publishing import full_refresh, publish_bills, read_published_bills, refresh_from_files
+from millage.plans.billing.publishing import (
+    bills_csv_export,
+    extract_load_publish,
+    full_refresh,
+    publish_bills,
+    read_published_bills,
+    refresh_from_files,
+)
 from millage.plans.history.bills import bills_incremental_refresh
 from millage.plans.history.roll import roll_upsert, snapshot_values
 from millage.plans.ingest.extracts import assessments_snapshot, source_extracts
@@ -23,7 +32,8 @@ from millage.plans.ranking.report import describe_properties
 from millage.sources.landed import read_landed_files
 from millage.sources.tables import read_table
 from millage.sources.warehouse import StoredTable, Warehouse
-from tests.support import assert_matches_sql, rows, run_sql, spark_settings, write_tables
+from tests.small_town import TOWN
+from tests.support import AS_IF_LARGE, assert_matches_sql, physical_plan, rows, run_sql, spark_settings, write_tables
 
 NEXT_DAY = replace(DEFAULT_RUN, run_time=datetime(2026, 4, 2, tzinfo=UTC))
 
@@ -80,7 +90,65 @@ def test_a_refresh_stopped_at_every_stage_ends_like_an_unbroken_one(spark, awkwa
         assert_matches_sql(full_refresh(spark, awkward_dir, warehouse=warehouse), awkward_dir, "full_refresh")
 
     loading = ["rejected_lines", "lots", "abatements", "assessments", "districts", "load_audit"]
-    assert written == [*loading, "bills", "cut_points", "bills_20260401", "published_summary"]
+    assert written == [*loading, "bills", "cut_points", "published_summary"]
+    assert not Path(warehouse.path("archive").removeprefix("file:")).exists()
+
+
+def test_a_refresh_restores_the_export_and_the_quarantine_that_other_jobs_replaced(spark, awkward_dir, warehouse):
+    full_refresh(spark, awkward_dir, warehouse=warehouse)
+    quarantined = rows(warehouse.table("rejected_lines").read())
+    other_export = bills_csv_export(spark, awkward_dir, warehouse=warehouse).count()
+    warehouse.replace("rejected_lines", spark.range(0))
+
+    published = sum(row.properties for row in full_refresh(spark, awkward_dir, warehouse=warehouse).collect())
+    assert read_published_bills(warehouse).count() == published != other_export
+    assert rows(warehouse.table("rejected_lines").read()) == quarantined
+
+
+def test_each_load_reads_only_its_own_part_of_the_staged_lines(spark, awkward_dir, warehouse, monkeypatch):
+    plans, really_replace = {}, Warehouse.replace
+
+    def record_and_replace(self, name, df, *stamps):
+        plans[name] = physical_plan(df)
+        return really_replace(self, name, df, *stamps)
+
+    monkeypatch.setattr(Warehouse, "replace", record_and_replace)
+    with spark_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        ingest_all(spark, awkward_dir, warehouse=warehouse)
+    assert re.search(r"PartitionFilters: \[[^]]*= loaded[^]]*= lots", plans["lots"])
+
+
+def test_the_extracts_load_as_they_are_and_give_the_same_bills(spark, tmp_path, warehouse):
+    data_dir = write_tables(tmp_path, **TOWN)
+    source_extracts(spark, data_dir, warehouse=warehouse)
+    refresh_from_files(spark, warehouse.path("exports"), warehouse=warehouse)
+    # In landed lines an empty field is null, quoted or not.
+    assert rows(read_published_bills(warehouse)) == rows(read_bills_table(spark, data_dir).replace("", None))
+
+
+def test_files_without_a_row_of_the_runs_roll_publish_nothing(spark, tmp_path, warehouse):
+    (tmp_path / "assessments 2025+.csv").write_text("parid,year,period\n1000010001,2025,3\n1000010002,,3\n")
+    with pytest.raises(RuntimeError, match="no row for year 2026"):
+        refresh_from_files(spark, str(tmp_path), warehouse=warehouse)
+    assert not warehouse.table("bills").exists()
+
+
+def test_any_reader_finds_only_the_latest_run_at_the_exports_path(spark, tmp_path, warehouse):
+    def run(year):
+        extract_load_publish(spark, data_dir, replace(DEFAULT_RUN, roll_year=year), warehouse)
+
+    def exported():
+        paths = tmp_path.glob("warehouse/exports/bills_20260401/**/*.csv")
+        return [row["TaxBill"] for path in paths for row in csv.DictReader(path.read_text().splitlines())]
+
+    data_dir = write_tables(tmp_path, **TOWN)
+    run("2026")
+    assert len(exported()) == 9
+    assert rows(warehouse.table("extract_audit").read())[1] == ("assessments", 13, DEFAULT_RUN.expires_at)
+    run("2025")
+    with pytest.raises(RuntimeError, match="nothing was published"):
+        run("1999")
+    assert exported() == ["101.55"] and warehouse.table("bills").read().count() == 1
 
 
 def test_a_new_delivery_replaces_every_table(spark, awkward_dir, sample_dirs, warehouse):
@@ -134,6 +202,13 @@ def test_a_capped_rerun_replaces_the_extracts(spark, awkward_dir, warehouse):
     assert {row.row_count for row in capped.collect()} == {3}
 
 
+def test_the_customary_cap_of_ten_billion_keeps_all_rows_and_several_tasks(spark, awkward_dir, warehouse):
+    with spark_settings(spark, AS_IF_LARGE):
+        result = source_extracts(spark, awkward_dir, warehouse=warehouse, row_cap=10**10)
+    assert_matches_sql(result, awkward_dir, "source_extracts")
+    assert len(list(export_path(warehouse, "abatements_extract").glob("*.csv"))) > 3
+
+
 def test_storing_a_snapshot_leaves_the_others(spark, awkward_dir, warehouse):
     for year, period in (("2025", "1"), ("2025", "3"), ("2025", "3")):
         assessments_snapshot(spark, awkward_dir, year, period, warehouse)

@@ -28,13 +28,28 @@ def test_csv_is_written_in_the_standard_dialect(spark, tmp_path):
     assert [path.read_text() for path in tmp_path.glob("out/*.csv")] == ['a,b,c\n"x,""y""\\",,""\n']
 
 
-def test_csv_types_can_be_detected_and_a_wrong_header_is_refused(spark, tmp_path):
-    (tmp_path / "extract.csv").write_text('bbl,count,share,name\r\n1000010010.00000000,1,0.5,"a ""b"""\r\n7.5,,2,\r\n')
-    detected = read_csv(spark, str(tmp_path), line_end="\r\n")
-    assert [kind for _, kind in detected.dtypes] == ["string", "int", "double", "string"]
-    assert rows(detected) == [("1000010010", 1, 0.5, 'a "b"'), ("7.5", None, 2.0, None)]
+def test_csv_types_and_line_ends_can_be_detected_and_a_wrong_header_is_refused(spark, tmp_path):
+    lines = ["bbl,count,share,zipcode,code,name", '1000010010.00000000,1,0.5,10001,007,"a ""b"""', "7.5,,2,,12,"]
+    (tmp_path / "extract.csv").write_text("".join(f"{line}\r\n" for line in lines))
+    detected = read_csv(spark, str(tmp_path))
+    types = ["string", "bigint", "double", "string", "string", "string"]
+    assert detected.dtypes == list(zip(lines[0].split(","), types, strict=True))
+    assert rows(detected) == [("1000010010", 1, 0.5, "10001", "007", 'a "b"'), ("7.5", None, 2.0, None, "12", None)]
     with pytest.raises(Exception, match="header does not conform"):
-        read_csv(spark, str(tmp_path), detected.toDF("bbl", "share", "count", "name").schema, "\r\n").collect()
+        read_csv(spark, str(tmp_path), detected.withColumnRenamed("count", "total").schema).collect()
+
+
+def test_a_failed_export_leaves_the_old_one_and_a_replaced_one_is_archived(spark, warehouse):
+    def exported():
+        return rows(spark.read.csv(warehouse.export_folder("numbers"), header=True))
+
+    warehouse.export("numbers", spark.range(1), write_csv)
+    with pytest.raises(Exception, match="halfway"):
+        warehouse.export("numbers", spark.range(9).selectExpr("if(id < 8, id, raise_error('halfway'))"), write_csv)
+    assert exported() == [("0",)]
+    warehouse.export("numbers", spark.range(5, 6), write_csv)
+    assert exported() == [("5",)]
+    assert rows(spark.read.csv(warehouse.path("archive/numbers/*"), header=True)) == [("0",)]
 
 
 def test_a_failed_write_leaves_the_old_table(spark, warehouse):
@@ -94,11 +109,12 @@ def test_a_keyed_table_updates_deletes_compacts_and_declines_repeats(spark, ware
     assert rows(table.read()) == []
 
     table.upsert(frame(spark, schema, [(None, "a"), (1, "a"), (2, "a")]), 0)
+    starting_rows = warehouse.table("keyed").manifest().folders
     table.upsert(frame(spark, schema, [(1, "b")]), 1, replaced=frame(spark, schema, [(1, "a"), (2, "a")]))
     table.upsert(frame(spark, schema, [(None, "c")]), 2)
     table.upsert(frame(spark, schema, [(1, "repeat")]), 2)
 
-    assert len(warehouse.table("keyed").manifest().folders) == 1
+    assert warehouse.table("keyed").manifest().folders[:-1] == starting_rows
     assert rows(table.read()) == [(None, "c"), (1, "b")]
     assert rows(table.read(only=sinks.KeyFilter(frame(spark, "key int", [(1,), (2,)]), "key"))) == [(1, "b")]
 
