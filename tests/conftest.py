@@ -33,6 +33,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dirs() -> Path:
     """The folder that holds the sample city at its three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
