@@ -11,6 +11,7 @@ Words end at ASCII white space, and are compared by a 64-bit hash without case o
 from __future__ import annotations
 
 import itertools
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from millage.llm.blocks import bare_words, hash_texts, in_blocks, split_words
 from millage.llm.corpus import ids_and_texts, with_id_field
 from millage.llm.expressions import let
-from millage.operators.joins import lookup
+from millage.operators.joins import broadcast_if_small, lookup
 from millage.operators.tasks import ship_with_tasks
 from millage.sources.scratch import checkpoint
 
@@ -32,6 +33,8 @@ ship_with_tasks(__name__)
 
 # The bitmap that keeps most seeds out of the shuffle has at most this many address bits, which is 32 MB.
 MAX_BITMAP_BITS = 28
+# A hit is compared with this many different passages of the benchmark at most; looking it up costs about as much.
+MAX_COMPARISONS = 1000
 
 _SPARE_BITMAP_BITS = 12
 _NO_WORD = 0
@@ -100,7 +103,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEF
 
     The columns are ``doc_id``, the words from ``start`` up to ``stop``, the least ``item_id`` that the
     window overlaps and its fewest ``substitutions``. A passage that many texts or many items share is
-    verified once, so their numbers are never multiplied.
+    verified once. Where very many items differ around one seed, as those made from a template do, hits are
+    looked up instead of being compared with each; the result is the same.
     """
     items = _seeds(benchmark.select(F.col("item_id").alias("doc_id"), "text"), rule)
     items = checkpoint(
@@ -109,20 +113,47 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEF
         .agg(F.min("doc_id").alias("item_id"))
     )
     hits = checkpoint(_seeds(docs, rule, _seed_bitmap(items)).drop("n_words"))
-    verified = (
-        hits.select("seed", "context")
-        .distinct()
-        .join(items, "seed")
-        .select("seed", "context", "item_id", "width", F.inline(_matching_windows(rule)))
-        .groupBy("seed", "context", "shift", "width")
-        .agg(F.min("item_id").alias("item_id"), F.min("substitutions").alias("substitutions"))
-    )
+    hits = hits.withColumn("passage", F.xxhash64("seed", "context"))
+    passages = hits.select("passage", "seed", "context").distinct()
+
+    crowded = broadcast_if_small(items.groupBy("seed").count().where(F.col("count") > MAX_COMPARISONS))
+    compared = passages.join(items.join(crowded, "seed", "left_anti"), "seed")
+    matches = compared.select("passage", "item_id", "width", F.inline(_matching_windows(rule)))
+    if not crowded.isEmpty():
+        around_crowded = (side.join(crowded, "seed", "left_semi") for side in (passages, items))
+        matches = matches.unionByName(_looked_up_windows(*around_crowded, rule))
+
+    best = (F.min("item_id").alias("item_id"), F.min("substitutions").alias("substitutions"))
+    verified = matches.groupBy("passage", "shift", "width").agg(*best)
     start = F.col("position") - rule.reach + F.col("shift")
-    return (
-        hits.join(verified, ["seed", "context"])
-        .groupBy("doc_id", start.alias("start"), (start + F.col("width")).alias("stop"))
-        .agg(F.min("item_id").alias("item_id"), F.min("substitutions").alias("substitutions"))
-    )
+    located = lookup(hits, verified, "passage", "inner")
+    return located.groupBy("doc_id", start.alias("start"), (start + F.col("width")).alias("stop")).agg(*best)
+
+
+def _looked_up_windows(passages: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The overlapping windows, by an equi-join on each window with each choice of words left out."""
+    choices = [
+        {"shift": shift, "width": width, "left_out": left_out}
+        for width in range(rule.min_item_words, rule.window + 1)
+        for shift in range(rule.reach + rule.window - width + 1)
+        for count in range(rule.substitutions + 1 if width == rule.window else 1)
+        for left_out in itertools.combinations(range(width), count)
+    ]
+    listed = F.from_json(F.lit(json.dumps(choices)), "array<struct<shift: int, width: int, left_out: array<int>>>")
+    rest = "filter(words, (word, place) -> NOT array_contains(left_out, place))"
+
+    def keyed(contexts: DataFrame) -> DataFrame:
+        return (
+            contexts.select("*", F.inline(listed))
+            .withColumn("words", F.expr("slice(context, shift + 1, width)"))
+            .where(~F.array_contains("words", _NO_WORD))
+            .withColumn("key", F.expr(f"xxhash64(seed, shift, left_out, {rest})"))
+        )
+
+    known = keyed(items.selectExpr("seed", "item_context AS context", "width AS item_width", "item_id"))
+    known = known.where("width = item_width").groupBy("key").agg(F.min("item_id").alias("item_id"))
+    found = lookup(keyed(passages), known, "key", "inner")
+    return found.select("passage", "item_id", "width", "shift", F.size("left_out").alias("substitutions"))
 
 
 def _matching_windows(rule: OverlapRule) -> Column:

@@ -25,8 +25,9 @@ def test_any_two_substitutions_are_tolerated_but_no_three(spark):
     assert [row[1:] for row in rows(result)] == caught + [(False, 0, None, None, None)] * 286
 
 
-@pytest.mark.parametrize("bitmap_bits", [6, 28])
-def test_overlaps_match_brute_force_however_full_the_bitmap_is(spark, monkeypatch, bitmap_bits):
+@pytest.mark.parametrize(("bitmap_bits", "comparisons"), [(6, 1000), (28, 1000), (28, 1), (28, 0)])
+def test_overlaps_match_brute_force_with_a_full_bitmap_or_crowded_seeds(spark, monkeypatch, bitmap_bits, comparisons):
+    monkeypatch.setattr(decontamination, "MAX_COMPARISONS", comparisons)
     monkeypatch.setattr(decontamination, "MAX_BITMAP_BITS", bitmap_bits)
     random = Random(0)
     texts = [random.choices("ab", k=random.randrange(60)) for _ in range(30)]
