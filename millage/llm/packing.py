@@ -12,11 +12,11 @@ import itertools
 import math
 from collections import defaultdict, deque
 from collections.abc import Iterator
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -33,6 +33,7 @@ DOCS_PER_LANE = 16_000
 MAX_GAP_SHARE = 0.005
 MAX_OPEN_TOKENS = 2**24
 
+_TOKENS_PER_BATCH = 2**20
 _PIECE_FIELDS = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -140,22 +141,24 @@ def pack_documents(
     schema = with_id_field(texts, _PIECE_FIELDS)
     arrow_schema = to_arrow_schema(schema)
 
-    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
+    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Piece]]:
         for block in in_blocks(batches):
             encoded = as_bytes(cut_bytes(*worker_encoder().encode(block["text"], end_id)))
-            for doc_id, ids in zip(block["doc_id"].to_pylist(), encoded, strict=True):
-                yield Piece(doc_id, len(ids) // TOKEN_ID.itemsize, 0, ids)
-
-    def pack_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequence_ids = itertools.count(TaskContext.get().partitionId(), lanes)
-        windows = fill_windows(documents(batches), length, int(length * max_gap_share))
-        for some in itertools.batched(zip(sequence_ids, windows, strict=False), max(1, 2**20 // length)):
-            rows = [row for sequence_id, window in some for row in _piece_rows(sequence_id, window)]
-            yield pa.record_batch(list(map(list, zip(*rows, strict=True))), schema=arrow_schema)
-
-    arrivals = texts.withColumn("arrival", F.xxhash64("doc_id", "text"))
-    dealt = arrivals.repartitionById(lanes, F.pmod("arrival", F.lit(lanes)).cast("int"))
-    return dealt.sortWithinPartitions("arrival", "doc_id").drop("arrival").mapInArrow(pack_lane, schema)
+            for lane, doc_id, ids in zip(block["lane"].to_pylist(), block["doc_id"].to_pylist(), encoded, strict=True):
+                yield lane, Piece(doc_id, len(ids) // TOKEN_ID.itemsize, 0, ids)
+
+    def pack_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lane, arrivals in itertools.groupby(documents(batches), itemgetter(0)):
+            windows = fill_windows(map(itemgetter(1), arrivals), length, int(length * max_gap_share))
+            numbered = zip(itertools.count(lane, lanes), windows, strict=False)
+            for some in itertools.batched(numbered, max(1, _TOKENS_PER_BATCH // length)):
+                rows = [row for sequence_id, window in some for row in _piece_rows(sequence_id, window)]
+                yield pa.record_batch(list(map(list, zip(*rows, strict=True))), schema=arrow_schema)
+
+    tasks = min(lanes, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = texts.selectExpr("*", "xxhash64(doc_id, text) AS arrival", f"int(pmod(arrival, {lanes})) AS lane")
+    in_order = dealt.repartitionById(tasks, "lane").sortWithinPartitions("lane", "arrival", "doc_id")
+    return in_order.drop("arrival").mapInArrow(pack_lanes, schema)
 
 
 def fill_windows(documents: Iterator[Piece], length: int, max_gap: int) -> Iterator[list[Piece]]:

@@ -10,7 +10,7 @@ from millage.llm.packing import OpenWindows, Piece, assemble_sequences, fill_win
 from millage.llm.queries import PACKING_TOKENIZER
 from millage.llm.tokenizing import tokenizer_file
 from tests.llm.support import ODD_ROWS, documents, prose, token_ids, unpack
-from tests.support import frame, rows
+from tests.support import frame, rows, spark_settings
 
 
 def blank_documents(sizes):
@@ -68,7 +68,8 @@ def test_every_id_lies_in_exactly_one_piece(spark, length):
 
 def test_null_and_repeated_ids_are_packed_alike_in_any_order(spark):
     result = rows(pack(documents(spark, ODD_ROWS), docs_per_lane=5))
-    assert result == rows(pack(documents(spark, reversed(ODD_ROWS)).repartition(3), docs_per_lane=5))
+    with spark_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        assert result == rows(pack(documents(spark, reversed(ODD_ROWS)).repartition(3), docs_per_lane=5))
     assert Counter(row[0] for row in result if row[1] == 0) == Counter(doc_id for doc_id, _ in ODD_ROWS)
     assert rows(pack(documents(spark, []))) == []
 
