@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,14 +15,14 @@ from millage.plans.billing.bills import read_bills
 from millage.plans.billing.lookups import with_bill
 from millage.sources.tables import read_table
 
-# The features are read one by one, so that a malformed one does not take the others with it.
-REPLY_SCHEMA = "geocoding struct<query: struct<text: string>>, features array<string>"
-FEATURE_SCHEMA = """
-    geometry struct<coordinates: array<double>>,
-    properties struct<name: string, neighbourhood: string, borough: string, addendum: struct<pad: struct<bbl: string>>>
-"""
+FEATURE_SCHEMA = """struct<
+    geometry: struct<coordinates: array<double>>,
+    properties: struct<name: string, neighbourhood: string, borough: string, addendum: struct<pad: struct<bbl: string>>>
+>"""
+REPLY_SCHEMA = "geocoding struct<query: struct<text: string>>, features array<{}>, _damaged string"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_OPTIONS = {"allowSingleQuotes": False, "allowNonNumericNumbers": False, "columnNameOfCorruptRecord": "_damaged"}
+_END_MARK = uuid.uuid4().hex
 
 
 def with_shown_features(responses: DataFrame) -> DataFrame:
@@ -30,13 +32,18 @@ def with_shown_features(responses: DataFrame) -> DataFrame:
     that the visitor has since changed.
     """
     # ``from_json`` salvages what it can from a damaged body, so wholeness is checked on its own: a parser must get
-    # from the body straight to a member that is named by the body's digest, which no body can itself contain.
-    members = """json_object_keys('{"body":' || body || ',"' || md5(body) || '":0}')"""
-    usable = F.expr(f"http_status BETWEEN 200 AND 299 AND {members} = array('body', md5(body))")
-    reply = F.from_json("body", REPLY_SCHEMA, _STRICT_JSON)
+    # from the body straight to a member whose name no body can know.
+    members = f"""json_object_keys('{{"body":' || body || ',"{_END_MARK}":0}}')"""
+    usable = F.expr(f"http_status BETWEEN 200 AND 299 AND {members} = array('body', '{_END_MARK}')")
+    reply = F.from_json("body", REPLY_SCHEMA.format(FEATURE_SCHEMA), _JSON_OPTIONS)
+    # One malformed feature would take the others with it, so those of such a reply are read one by one.
+    texts = F.from_json("body", REPLY_SCHEMA.format("string"), _JSON_OPTIONS)
+    features = F.transform(texts.features, lambda text: F.from_json(text, FEATURE_SCHEMA, _JSON_OPTIONS))
+    mended = F.when(F.isnull("reply._damaged"), F.col("reply")).otherwise(texts.withField("features", features))
     is_current = strip_space("reply.geocoding.query.text") == strip_space("text")
     return (
         responses.withColumn("reply", computed_once(F.when(usable, reply)))
+        .withColumn("reply", computed_once(mended))
         .withColumn("features", computed_once(F.when(is_current, F.col("reply.features"))))
         .drop("reply")
     )
@@ -48,7 +55,6 @@ def flatten_replies(responses: DataFrame) -> DataFrame:
     return (
         with_shown_features(responses)
         .selectExpr("response_id", "query_id", "posexplode(features) AS (place, hit)")
-        .withColumn("hit", computed_once(F.from_json("hit", FEATURE_SCHEMA, _STRICT_JSON)))
         .selectExpr(
             "response_id",
             "place + 1 AS hit_no",
