@@ -36,6 +36,7 @@ RIDGE = 1e-3
 
 _MIN_EXAMPLES_PER_FEATURE = 3
 _MIN_RELEVANCE = 0.05
+_VALUES_AT_A_TIME = 2**18
 _MAX_STEPS = 150
 _REMEMBERED_STEPS = 8
 
@@ -100,8 +101,8 @@ def fit_ordinal_model(
 
     sizes = examples.select("example", F.size("features")).orderBy("example").limit(max_examples).toArrow()
     taken = sizes[0].to_numpy()[np.cumsum(sizes[1].to_numpy()) <= max_feature_values].tolist()
-    sample = examples.where(F.col("example") <= F.lit(max(taken, default=None))).toArrow().sort_by("example")
-    return _fit(sample, ridge)
+    sample = examples.where(F.col("example") <= F.lit(max(taken, default=None)))
+    return _fit(sample.orderBy("example").toArrow(), ridge)
 
 
 def grade_documents(docs: DataFrame, model: OrdinalModel, min_grade: int, min_probability: float = 0.5) -> DataFrame:
@@ -155,54 +156,83 @@ def _feature_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch([block["example"], block["grade"], *lists], ["example", "grade", "features", "values"])
 
 
+class _Examples(NamedTuple):
+    """Some rows of a sparse matrix, each with the rank of its grade and its number of entries."""
+
+    ranks: np.ndarray
+    sizes: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+
 def _fit(sample: pa.Table, ridge: float) -> OrdinalModel:
     grades, ranks = np.unique(sample["grade"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
         return OrdinalModel(tuple(grades.tolist()), (), np.empty(0, np.int32), np.empty(0, np.float32))
-    hashed, values = (pc.list_flatten(sample[name]).to_numpy() for name in ("features", "values"))
-    common = np.bincount(hashed, minlength=1) >= _MIN_EXAMPLES_PER_FEATURE
-    used = common[hashed]
-    rows, values = pc.list_parent_indices(sample["features"]).to_numpy()[used], values[used]
-    features, columns = np.flatnonzero(common).astype(np.int32), (np.cumsum(common) - 1)[hashed[used]]
-    cuts = len(grades) - 1
-    relevance = _relevance(columns, ranks[rows], len(features), len(grades))
-    values = values * relevance.astype(np.float32)[columns]
+    features, parts = _common_features(sample, grades)
+    relevance = _relevance(parts, len(features), len(grades))
+    cuts, part_ends = len(grades) - 1, np.cumsum([len(part.ranks) for part in parts])
 
     def thresholds_of(point: np.ndarray) -> np.ndarray:
         # Every threshold after the first is a positive step, which keeps them in order.
         return np.cumsum([point[0], *np.exp(point[1:cuts])])
 
     def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, limits = point[cuts:], np.concatenate([[-np.inf], thresholds_of(point), [np.inf]])
-        scores = np.bincount(rows, weights.take(columns) * values, len(ranks))
+        weights, limits = point[cuts:] * relevance, np.concatenate([[-np.inf], thresholds_of(point), [np.inf]])
+        scores = np.concatenate([_row_sums(weights.take(part.columns) * part.values, part.sizes) for part in parts])
         low, high = limits[ranks] - scores, limits[ranks + 1] - scores
         # The logarithm of sigmoid(high) - sigmoid(low), in a form that holds far out in the tails.
         log_chances = -np.logaddexp(0, low) - np.logaddexp(0, -high) + np.log(-np.expm1(low - high))
+
         by_width = 1 / np.expm1(high - low)
         by_low, by_high = _sigmoid(low) + by_width, -_sigmoid(-high) - by_width
         by_threshold = np.bincount(ranks, by_low)[1:] + np.bincount(ranks, by_high)[:-1]
         by_step = np.cumsum(by_threshold[::-1])[::-1] * [1, *np.exp(point[1:cuts])]
-        by_weight = ridge * weights - np.bincount(columns, (by_low + by_high).take(rows) * values, len(weights))
-        return ridge / 2 * weights @ weights - log_chances.sum(), np.concatenate([by_step, by_weight])
+        by_weight = np.zeros(len(features))
+        for part, by_score in zip(parts, np.split(-by_low - by_high, part_ends), strict=False):
+            np.add.at(by_weight, part.columns, np.repeat(by_score, part.sizes) * part.values)
+        gradient = np.concatenate([by_step, by_weight * relevance + ridge * point[cuts:]])
+        return ridge / 2 * point[cuts:] @ point[cuts:] - log_chances.sum(), gradient
 
     best = _minimize(loss_and_gradient, np.zeros(cuts + len(features)))
     thresholds = tuple(thresholds_of(best).tolist())
     return OrdinalModel(tuple(grades.tolist()), thresholds, features, (best[cuts:] * relevance).astype(np.float32))
 
 
-def _relevance(columns: np.ndarray, ranks: np.ndarray, n_features: int, n_grades: int) -> np.ndarray:
+def _common_features(sample: pa.Table, grades: np.ndarray) -> tuple[np.ndarray, list[_Examples]]:
+    """The features that several examples have, and the sample over those, in parts that keep temporary arrays small."""
+    examples_with = np.zeros(2**FEATURE_BITS, np.int32)
+    for lists in sample["features"].chunks:
+        np.add.at(examples_with, lists.flatten().to_numpy(), np.int32(1))
+    common = examples_with >= _MIN_EXAMPLES_PER_FEATURE
+    column_of, parts = np.cumsum(common, dtype=np.int32) - 1, []
+    for block in in_blocks(sample.to_batches(), "features", _VALUES_AT_A_TIME):
+        hashed, values = (block[name].flatten().to_numpy() for name in ("features", "values"))
+        used = common[hashed]
+        sizes = np.bincount(block["features"].value_parent_indices().to_numpy()[used], minlength=len(block))
+        parts.append(_Examples(np.searchsorted(grades, block["grade"]), sizes, column_of[hashed[used]], values[used]))
+    return np.flatnonzero(common).astype(np.int32), parts
+
+
+def _relevance(parts: list[_Examples], n_features: int, n_grades: int) -> np.ndarray:
     """By how much each feature is surely more common in some grade than in the others, as a log ratio.
 
     Scaling features by it spares the telling ones most of the ridge, so that a few rude words are not drowned by
     thousands of harmless ones (after Wang and Manning, "Baselines and bigrams", 2012).
     """
-    inside = np.bincount(columns * n_grades + ranks, minlength=n_features * n_grades).reshape(-1, n_grades)
+    inside = np.zeros((n_features, n_grades), np.int32)
+    for part in parts:
+        np.add.at(inside, (part.columns, np.repeat(part.ranks, part.sizes)), np.int32(1))
     outside = inside.sum(axis=1, keepdims=True) - inside
     ratios = np.log((inside + 1) / (inside.sum(axis=0) + 1)) - np.log((outside + 1) / (outside.sum(axis=0) + 1))
     standard_error = np.sqrt(1 / (inside + 1) + 1 / (outside + 1))
     return np.maximum((ratios - 2 * standard_error).max(axis=1), _MIN_RELEVANCE)
 
 
+def _row_sums(entries: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(np.append(entries, 0), borders_of(sizes)[:-1]) * (sizes > 0)
+
+
 def _minimize(function: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
     """Limited-memory BFGS with a backtracking line search."""
     loss, gradient = function(point)
