@@ -15,6 +15,9 @@ CORPUS_SCHEMAS = {
     "conversations": "conv_id long, turn long, role string, text string",
 }
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BATCH_BYTES = 4 * 2**20
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """A corpus table with its declared schema."""
@@ -22,7 +25,13 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
 
 
 def ids_and_texts(docs: DataFrame, *more: str) -> DataFrame:
-    """``doc_id``, ``text`` and any further columns. A null text is empty, and a broken UTF-8 sequence is U+FFFD."""
+    """``doc_id``, ``text`` and any further columns, ready to be handed to Python.
+
+    A null text is empty, and a broken UTF-8 sequence is U+FFFD. Spark's default batches hold tens of megabytes
+    of text on both sides of the handover, so a session that has chosen no limit for them gets a smaller one.
+    """
+    if docs.sparkSession.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
     return docs.select("doc_id", F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"), *more)
 
 
