@@ -1,8 +1,9 @@
 """The probability of words under a unigram subword model, summed over all their segmentations.
 
 The lattice of a word has a node after each of its UTF-8 bytes and an edge for each piece of the
-vocabulary (Kudo, "Subword regularization", 2018). Many words are worked through at once, a byte
-position at a time.
+vocabulary (Kudo, "Subword regularization", 2018). Where no piece spans a node, all paths pass
+through it, and the lattice falls into parts whose probabilities multiply. The parts of many words are
+worked through at once, a byte position at a time, so even a text without spaces takes few steps.
 """
 
 from __future__ import annotations
@@ -23,14 +24,13 @@ ship_with_tasks(__name__)
 # A word is spelled with the space before it. The end of a text is the empty word, spelled as a line end.
 END_WORD = ""
 
-_START = 256
 _LEAST_BYTE_PENALTY = 10.0
 
 
 class Vocabulary(NamedTuple):
     """Pieces and their natural-log probabilities, with a trie that spells the pieces backwards.
 
-    Edge ``i`` has the key ``parent * 512 + byte`` and leads to node ``i + 1``, whose piece is ``edge_pieces[i]`` or -1.
+    Edge ``i`` has the key ``parent * 256 + byte`` and leads to node ``i + 1``, whose piece is ``edge_pieces[i]`` or -1.
     """
 
     pieces: list[bytes]
@@ -48,7 +48,7 @@ def make_vocabulary(scores: Mapping[bytes, float]) -> Vocabulary:
     for number, piece in enumerate(scores):
         node = 0
         for byte in reversed(piece):
-            node = nodes.setdefault(node * 512 + byte, len(nodes) + 1)
+            node = nodes.setdefault(node * 256 + byte, len(nodes) + 1)
         piece_at[node] = number
     log_probs = np.array(list(scores.values()))
     edge_pieces = np.array([piece_at.get(node, -1) for node in nodes.values()], np.int32)
@@ -77,9 +77,16 @@ class Lattices:
     def __init__(self, words: pa.StringArray, vocabulary: Vocabulary) -> None:
         spelled = pc.if_else(pc.equal(words, END_WORD), "\n", pc.utf8_replace_slice(words, 0, 0, " "))
         data, borders = flat_bytes(spelled)
-        self._lengths = np.diff(borders)
-        self._starts = borders[:-1] + np.arange(len(words))
-        self._ending = _pieces_ending(np.insert(data.astype(np.int16), borders[:-1], _START), vocabulary)
+        matches = list(_pieces_ending(data, borders, vocabulary))
+        part_starts = _unspanned(matches, len(data))
+        self._word_of = np.searchsorted(borders, part_starts, side="right") - 1
+        self._lengths = np.diff(part_starts, append=len(data))
+        # Each part has a start node of its own, followed by a node for each of its bytes.
+        self._starts = part_starts + np.arange(len(part_starts))
+        node_of = np.delete(np.arange(len(data) + len(part_starts)), self._starts)
+        self._ending = np.full((len(data) + len(part_starts), len(matches)), -1, np.int32)
+        for column, (ends, pieces) in enumerate(matches):
+            self._ending[node_of[ends], column] = pieces
         # The piece number -1 reads the last entry.
         self._scores = np.append(vocabulary.log_probs, -np.inf)
         self._forward = np.zeros(len(self._ending))
@@ -90,12 +97,12 @@ class Lattices:
 
     def log_probs(self) -> np.ndarray:
         """Each word's natural-log probability."""
-        return self._forward[self._starts + self._lengths]
+        return np.bincount(self._word_of, self._forward[self._starts + self._lengths])
 
     def expected_uses(self, counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used if the words occur ``counts`` times."""
         visits, flows = np.zeros(len(self._forward)), np.zeros(self._ending.shape)
-        visits[self._starts + self._lengths] = counts
+        visits[self._starts + self._lengths] = counts[self._word_of]
         for nodes, sources, pieces in self._steps(range(self._lengths.max(), 0, -1)):
             flow = visits[nodes] * np.exp(self._forward[sources] + self._scores[pieces] - self._forward[nodes])
             visits[sources] += flow
@@ -104,7 +111,7 @@ class Lattices:
         return np.bincount(self._ending[used], flows[used], len(self._scores) - 1)
 
     def _steps(self, offsets: range) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each offset the words' nodes there, and by piece length the nodes and pieces that lead to them."""
+        """For each offset the parts' nodes there, and by piece length the nodes and pieces that lead to them."""
         by_length = np.argsort(self._lengths, kind="stable")
         lengths, starts = self._lengths[by_length], self._starts[by_length]
         spans = np.arange(1, self._ending.shape[1] + 1)[:, None]
@@ -113,15 +120,24 @@ class Lattices:
             yield nodes, nodes - spans[:offset], np.ascontiguousarray(self._ending[nodes, :offset].T)
 
 
-def _pieces_ending(symbols: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
-    """For each position and each length from 1, the piece that ends there, or -1."""
-    edge_keys, by_length = pa.array(vocabulary.edge_keys), []
-    ends = np.flatnonzero(symbols != _START)
-    nodes = np.zeros(len(ends), np.int64)
+def _pieces_ending(data: np.ndarray, borders: np.ndarray, vocabulary: Vocabulary) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each length from 1, the positions at which a piece of that length ends within a word, and those pieces."""
+    edge_keys, ends, nodes = pa.array(vocabulary.edge_keys), np.arange(len(data)), np.zeros(len(data), np.int64)
+    within_word = np.ones(len(data), bool)
+    within_word[borders[:-1]] = False
+    firsts = ends
     while len(ends):
-        edges = pc.index_in(nodes * 512 + symbols[ends - len(by_length)], edge_keys).fill_null(-1).to_numpy()
-        alive = np.flatnonzero(edges >= 0)
-        ends, nodes = ends[alive], edges[alive].astype(np.int64) + 1
-        by_length.append(np.full(len(symbols), -1, np.int32))
-        by_length[-1][ends] = vocabulary.edge_pieces[nodes - 1]
-    return np.stack(by_length[:-1], axis=1)
+        edges = pc.index_in(nodes * 256 + data[firsts], edge_keys).fill_null(-1).to_numpy()
+        pieces = np.where(edges >= 0, vocabulary.edge_pieces[edges], -1)
+        found = np.flatnonzero(pieces >= 0)
+        yield ends[found], pieces[found]
+        alive = np.flatnonzero((edges >= 0) & within_word[firsts])
+        ends, firsts, nodes = ends[alive], firsts[alive] - 1, edges[alive].astype(np.int64) + 1
+
+
+def _unspanned(matches: list[tuple[np.ndarray, ...]], size: int) -> np.ndarray:
+    """The positions that no piece shares with the position before."""
+    earliest = np.arange(size)
+    for back, (ends, _) in enumerate(matches):
+        earliest[ends] = ends - back
+    return np.flatnonzero(np.minimum.accumulate(earliest[::-1])[::-1] == np.arange(size))
