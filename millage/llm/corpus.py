@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 CORPUS_SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
+    "labels": "doc_id long, quality long, toxic long",
     "benchmark": "item_id long, text string",
     "conversations": "conv_id long, turn long, role string, text string",
 }
