@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from millage.llm.blocks import bare_words, hash_texts, in_blocks, split_words
 from millage.llm.corpus import ids_and_texts, with_id_field
 from millage.llm.expressions import let
-from millage.operators.joins import broadcast_if_small, lookup
+from millage.operators.joins import lookup
 from millage.operators.tasks import ship_with_tasks
 from millage.sources.scratch import checkpoint
 
@@ -116,11 +116,11 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEF
     hits = hits.withColumn("passage", F.xxhash64("seed", "context"))
     passages = hits.select("passage", "seed", "context").distinct()
 
-    crowded = broadcast_if_small(items.groupBy("seed").count().where(F.col("count") > MAX_COMPARISONS))
-    compared = passages.join(items.join(crowded, "seed", "left_anti"), "seed")
+    crowded = checkpoint(items.groupBy("seed").count().where(F.col("count") > MAX_COMPARISONS))
+    compared = lookup(passages, items.join(crowded, "seed", "left_anti"), "seed", "inner")
     matches = compared.select("passage", "item_id", "width", F.inline(_matching_windows(rule)))
     if not crowded.isEmpty():
-        around_crowded = (side.join(crowded, "seed", "left_semi") for side in (passages, items))
+        around_crowded = (lookup(side, crowded, "seed", "left_semi") for side in (passages, items))
         matches = matches.unionByName(_looked_up_windows(*around_crowded, rule))
 
     best = (F.min("item_id").alias("item_id"), F.min("substitutions").alias("substitutions"))
