@@ -82,7 +82,8 @@ def expand_replies(
     ever cut off, and no rows give no examples.
 
     A conversation's last example is all of it in one value, so its turns have to meet in one row. But its
-    examples, whose size grows with the square of its length, are built ``examples_per_task`` to a task.
+    examples, whose size grows with the square of its length, are built ``examples_per_task`` to a task, and
+    ``is_spread`` marks those of the conversations that have more.
     """
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     in_order = F.struct(F.isnull("turn").alias("unnumbered"), "turn", role.alias("role"), text.alias("text"))
@@ -102,12 +103,14 @@ def expand_replies(
         F.filter(F.sequence(F.lit(1), F.size("turns")), ends_example).alias("ends"),
         F.transform("turns", render).alias("turns"),
     ).withColumn("last_end", F.array_max("ends"))
-    short = rendered.where(F.size("ends") <= examples_per_task)
+    short = rendered.where(F.size("ends") <= examples_per_task).withColumn("is_spread", F.lit(False))
     long = (
         rendered.where(F.size("ends") > examples_per_task)
         .withColumn("first", F.explode(F.sequence(F.lit(1), F.size("ends"), F.lit(examples_per_task))))
-        .repartition("conv_id", "first")
         .withColumn("ends", F.slice("ends", "first", examples_per_task))
+        .withColumn("turns", F.slice("turns", 1, F.array_max("ends")))
+        .repartition("conv_id", "first")
+        .withColumn("is_spread", F.lit(True))
     )
 
     examples = short.unionByName(long.drop("first")).withColumn("n_turns", F.explode("ends"))
@@ -120,6 +123,7 @@ def expand_replies(
         (loss_end - F.element_at("turns", F.col("n_turns")).trainable).alias("loss_start"),
         loss_end.alias("loss_end"),
         (F.col("n_turns") == F.col("last_end")).alias("is_last"),
+        "is_spread",
     )
 
 
@@ -139,15 +143,21 @@ def digest_examples(examples: DataFrame, template: ChatTemplate = DEFAULT_TEMPLA
     )
     read_back = examples.select(
         "conv_id",
+        "is_spread",
         F.when(F.col("is_last"), turns).alias("turns"),
         F.struct("n_turns", template.unescape(masked).alias("text")).alias("reply"),
         F.length("formatted").alias("chars"),
     )
-    totals = read_back.groupBy("conv_id").agg(
-        F.max("turns").alias("turns"),
-        F.sort_array(F.collect_list("reply")).text.alias("replies"),
-        F.sum("chars").alias("formatted_chars"),
-    )
+
+    def add_up(some: DataFrame) -> DataFrame:
+        return some.groupBy("conv_id").agg(
+            F.max("turns").alias("turns"),
+            F.sort_array(F.collect_list("reply")).text.alias("replies"),
+            F.sum("chars").alias("formatted_chars"),
+        )
+
+    # Taken apart from the rest, the examples that were not spread still lie by conversation and need no shuffle.
+    totals = add_up(read_back.where("NOT is_spread")).union(add_up(read_back.where("is_spread")))
     return totals.select(
         "conv_id",
         "turns.*",

@@ -22,7 +22,7 @@ def test_each_reply_gets_all_earlier_turns_and_is_alone_trainable(spark):
     first = "<|system|>\nBe brief</s><|user|>\nHi 🏠</s><|assistant|>\nHello</s>"
     second = first + "<|user|>\n?</s><|assistant|>\na<\\/s>b</s>"
 
-    found = [(count, text, text[start:end], last) for _, count, text, start, end, last in rows(examples)]
+    found = [(count, text, text[start:end], last) for _, count, text, start, end, last, _ in rows(examples)]
     assert found == [(3, first, "Hello", False), (5, second, "a<\\/s>b", True)]
     assert_native(examples)
 
@@ -67,6 +67,14 @@ def test_a_long_conversations_examples_are_built_by_several_tasks(spark):
     assert len({task for _, task in built}) > 3
 
 
+def test_spreading_changes_no_example_and_no_digest(spark):
+    said = turns(spark, [(size, n, ("user", "assistant")[n % 2], str(n)) for size in range(1, 12) for n in range(size)])
+    together, spread = (expand_replies(said, keep_unanswered=True, examples_per_task=count) for count in (64, 2))
+    assert rows(spread.where("is_spread").select("conv_id").distinct()) == [(size,) for size in range(5, 12)]
+    assert rows(spread.drop("is_spread")) == rows(together.drop("is_spread"))
+    assert rows(digest_examples(spread)) == rows(digest_examples(together))
+
+
 def test_no_turns_give_no_examples(spark):
     assert rows(digest_examples(expand_replies(turns(spark, [])))) == []
 
