@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,11 @@ from pyspark.sql import functions as F
 from millage.sources.scratch import checkpoint
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+MAX_SIEVE_BYTES = 32 * 2**20
+
+_SIEVE_BITS_PER_KEY = 128
+# The size of the bitmaps that ``bitmap_construct_agg`` builds.
+_PAGE_BITS = 2**15
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -19,9 +25,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     Adaptive execution would find this out too, but only after shuffling the large side as well.
     """
     table = checkpoint(table)
-    # A row's JSON text, names included, is a fair stand-in for its size in a hash table.
-    size = table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table.hint("merge")
+    return F.broadcast(table) if _is_small(table) else table.hint("merge")
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -39,6 +43,46 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def sparse_lookup(
+    rows: DataFrame, table: DataFrame, on: str, how: Literal["left", "left_anti", "left_semi"] = "left"
+) -> DataFrame:
+    """``lookup`` for wide rows of which few have a match.
+
+    A small ``table`` is broadcast. Of a larger one only a ``sieve`` is, and the rows that it rules out go around
+    the shuffle. ``rows`` is then read twice, and must be the same both times.
+    """
+    table = checkpoint(table)
+    if _is_small(table):
+        return lookup(rows, F.broadcast(table), on, how)
+    candidates, unmatched = sieve(rows, table, [on])
+    joined = lookup(candidates, table.hint("merge"), on, how)
+    return joined if how == "left_semi" else union_all([joined, unmatched])
+
+
+def sieve(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling them, part ``rows`` into those whose ``keys`` may be in ``stored`` and those surely not.
+
+    The keys are hashed into a bitmap of at most ``MAX_SIEVE_BYTES``. Of the rows without a match, under 1% pass
+    it up to two million keys, and about a third at a hundred million. Null matches null.
+    """
+    if rows.select(*keys).dtypes != stored.select(*keys).dtypes:
+        raise ValueError("keys of different types have different hashes")
+    size = min(8 * MAX_SIEVE_BYTES, _SIEVE_BITS_PER_KEY * (stored.count() + 1))
+    slot = f"pmod(xxhash64({', '.join(f'`{key}`' for key in keys)}), {size})"
+    page, bit = f"{slot} DIV {_PAGE_BITS} AS _sieve_page", f"{slot} % {_PAGE_BITS} AS _sieve_bit"
+    pages = stored.selectExpr(page, bit).groupBy("_sieve_page").agg(F.expr("bitmap_construct_agg(_sieve_bit) _sieve"))
+
+    tested = lookup(rows.selectExpr("*", page, bit), F.broadcast(pages), "_sieve_page")
+    byte = "int(conv(hex(substring(_sieve, int(_sieve_bit DIV 8) + 1, 1)), 16, 10))"
+    passes = F.expr(f"getbit({byte}, int(_sieve_bit % 8)) <=> 1")
+    return tuple(tested.where(side).drop("_sieve", "_sieve_page", "_sieve_bit") for side in (passes, ~passes))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def _is_small(stored: DataFrame) -> bool:
+    # A row's JSON text, names included, is a fair stand-in for its size in a hash table.
+    return stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= MAX_BROADCAST_BYTES
