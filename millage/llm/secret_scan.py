@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millage.llm.expressions import let, running
-from millage.operators.joins import broadcast_if_small, lookup
+from millage.operators.joins import sieve, sparse_lookup
 from millage.sources.files import SharedPath
 from millage.sources.scratch import store
 
@@ -85,7 +85,7 @@ def scan_versions(versions: DataFrame, ledger_path: str, rules: Sequence[SecretR
         "found", lambda one: F.struct(kinds[one.rule].alias("kind"), one.start.alias("start"), one.end.alias("end"))
     )
     rows = versions.select(F.struct("*").alias("version"), _address().alias("blob"))
-    joined = lookup(rows, broadcast_if_small(found), "blob")
+    joined = sparse_lookup(rows, found, "blob")
     return joined.select("version", "blob", F.coalesce(named, F.array()).alias("findings"))
 
 
@@ -93,7 +93,8 @@ def update_ledger(versions: DataFrame, ledger_path: str, rules: Sequence[SecretR
     """Scan the pairs of a text and a rule version that the ledger lacks, and add them to it.
 
     What is missing is worked out from addresses alone. Each such blob is then fetched from one of the rows that
-    have it, so the copies of a blob never gather in one task.
+    have it, so the copies of a blob never gather in one task. A sieve keeps the other rows' texts out of that
+    shuffle, which thus grows with what is new and not with the history.
     """
     wanted = F.lit([rule.version for rule in rules])
     holder = F.xxhash64(F.to_json(F.struct("*").withField("text", F.lit(0)))).alias("holder")
@@ -109,7 +110,8 @@ def update_ledger(versions: DataFrame, ledger_path: str, rules: Sequence[SecretR
     )
     scans = [F.when(F.array_contains("rule_versions", rule.version), _find(F.col("text"), rule)) for rule in rules]
     findings = F.flatten(F.array_compact(F.array(*scans))).cast(_FINDINGS)
-    scanned = addressed.join(pending, ["blob", "holder"]).select("blob", "rule_versions", findings.alias("findings"))
+    holders, _ = sieve(addressed, pending, ["blob", "holder"])
+    scanned = holders.join(pending, ["blob", "holder"]).select("blob", "rule_versions", findings.alias("findings"))
     scanned.write.mode("append").parquet(ledger_path)
 
 

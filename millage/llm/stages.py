@@ -13,7 +13,7 @@ from millage.llm.decontamination import DEFAULT_RULE, OverlapRule, find_overlaps
 from millage.llm.ordinal import OrdinalModel, grade_documents
 from millage.llm.secret_scan import redact, scan_versions
 from millage.llm.simhash import MAX_DISTANCE, SHINGLE_WORDS, near_duplicate_groups
-from millage.operators.joins import broadcast_if_small, lookup
+from millage.operators.joins import sparse_lookup
 from millage.sources.scratch import checkpoint
 
 
@@ -33,10 +33,10 @@ def drop_near_duplicates(
     keyed = _keyed(docs)
     groups = near_duplicate_groups(keyed, shingle_words, max_distance).groupBy("doc_id", "component_id").count()
     surplus = checkpoint(groups.where("doc_id <> component_id OR count > 1"))
-    kept = lookup(keyed, broadcast_if_small(surplus.select("doc_id")), "doc_id", "left_anti")
+    kept = sparse_lookup(keyed, surplus.select("doc_id"), "doc_id", "left_anti")
     # Only where a group's first document is itself repeated must whole rows be shuffled to pick one.
-    repeated = broadcast_if_small(surplus.where("doc_id = component_id").select("doc_id"))
-    one_of_each = lookup(keyed, repeated, "doc_id", "left_semi").groupBy("doc_id")
+    repeated = surplus.where("doc_id = component_id").select("doc_id")
+    one_of_each = sparse_lookup(keyed, repeated, "doc_id", "left_semi").groupBy("doc_id")
     one_of_each = one_of_each.agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
     return kept.select("row.*").union(one_of_each.select("row.*"))
 
@@ -45,7 +45,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
     """The rows that overlap no item of the benchmark. Null and empty texts stay, and so do repeated rows."""
     keyed = _keyed(docs)
     contaminated = find_overlaps(keyed, benchmark, rule).select("doc_id").distinct()
-    return lookup(keyed, broadcast_if_small(contaminated), "doc_id", "left_anti").select("row.*")
+    return sparse_lookup(keyed, contaminated, "doc_id", "left_anti").select("row.*")
 
 
 def redact_secrets(docs: DataFrame, ledger_path: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 import corpus_pipeline
 from millage.llm import queries
 from millage.llm.corpus import CORPUS_SCHEMAS
+from millage.operators import joins
 from millage.sources.warehouse import StoredTable
 from tests.llm.support import ODD_ROWS, prose, token_ids, unpack, with_clashes, words_of
 from tests.support import frame, in_order, rows
@@ -86,6 +87,15 @@ def test_one_of_several_equal_rows_stays_and_a_shared_id_does_not_condemn_a_clea
     assert rows(corpus_pipeline.decontaminate(spark, docs, corpus_dir)) == in_order(records[1::2])
 
 
+@pytest.mark.parametrize("name", ["simhash_near_dedup", "benchmark_decontamination", "secret_scan"])
+def test_decisions_too_many_to_broadcast_have_the_same_effect(spark, corpus_dir, monkeypatch, name):
+    docs = corpus_table(spark, "documents", [(*row, None, None, None) for row in (*TEXTS.items(), *ODD_ROWS)])
+    docs, stage = with_clashes(docs), dict(corpus_pipeline.STAGES)[name]
+    expected = rows(stage(spark, docs, corpus_dir))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    assert rows(stage(spark, docs, corpus_dir)) == expected != rows(docs)
+
+
 def test_the_queries_report_on_a_known_document(spark, corpus_dir, tmp_path):
     def report(query, doc_id=402, **options):
         result = query(spark, corpus_dir, **options).toArrow().to_pylist()
