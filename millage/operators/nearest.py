@@ -5,6 +5,7 @@ Here sites and probes are sorted along a space-filling curve and cut into slices
 probe searches its own slice, which gives it a radius, and is then sent to the few other slices that
 come within that radius (after Xie and others, "Simba", 2016). Both steps descend trees of bounding
 boxes, so a probe meets a few dozen sites, however dense they are and however far away it lies.
+A group that lies wholly inside a slice is settled by the first step and is not shuffled again.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 
 from millage.functions import geo
 from millage.operators.joins import broadcast_if_small, lookup, union_all
-from millage.operators.nearest_in_slice import CURVE_CELL_M, slice_search
-from millage.operators.ordered import top_k, with_slice
+from millage.operators.nearest_in_slice import CURVE_CELL_M, home_search, visit_search
+from millage.operators.ordered import top_k
 from millage.operators.tasks import apply_to_slices, tasks_for
 from millage.sources.scratch import checkpoint
 
@@ -42,26 +43,30 @@ def nearest_sites(
     have a column ``site``, a plain value or a struct of such, whose order breaks ties. The result
     has the probe's ``by``, ``latitude`` and ``longitude``, and ``nearest``: a sorted and possibly
     empty array of ``struct<distance_m, site>``, with great-circle distances in whole metres.
+    The columns of ``by`` hold text, whole numbers or booleans.
     """
     probe = [*by, *_PLACE]
     points = checkpoint(_distinct_points(probes, sites, k, by))
     slices = tasks_for(points, points_per_slice)
+    sliced = points.repartitionByRange(slices, *by, "curve", *_PLACE).withColumn("slice", F.spark_partition_id())
+    found = sliced.selectExpr("*", "array(struct(0L AS distance_m, site)) AS nearest")
 
-    def search(rows: DataFrame) -> DataFrame:
-        found = rows.selectExpr(*probe, *_AXES, "slice", "array(struct(0L AS distance_m, site)) AS nearest")
-        return apply_to_slices(rows, "slice", slices, slice_search(k, by, within_m), found.schema)
+    # The slices' borders come from a sample, so the result is stored: each step that reads it must see the same ones.
+    marked = found.withColumn("at_border", F.lit(True)).schema.toNullable()
+    searched = checkpoint(sliced.mapInArrow(home_search(k, by, within_m), marked))
+    settled, unsettled = searched.where("NOT at_border"), searched.where("at_border AND NOT is_site")
+    sites = searched.where("is_site").select(*sliced.columns)
 
-    points = with_slice(points, [*by, "curve", *_PLACE], "slice", slices)
-    at_home = checkpoint(search(points))
     # A site up to half a metre beyond the k-th distance is rounded to it, and may win the tie.
     radius = f"coalesce(get(nearest, {k - 1:d}).distance_m, {within_m:d}) + 0.501D AS radius"
-    sites = points.where("is_site")
-    visits = _other_slices_in_reach(at_home.selectExpr(*probe, *_AXES, "slice", radius), sites, k, by, slices)
-    elsewhere = search(union_all([sites, visits]))
+    visits = _other_slices_in_reach(unsettled.selectExpr(*probe, *_AXES, "slice", radius), sites, k, by, slices)
+    hosted = union_all([sites, visits])
+    elsewhere = apply_to_slices(hosted, "slice", slices, visit_search(k, by, within_m), found.schema)
     return (
-        at_home.union(elsewhere)
+        union_all([unsettled, elsewhere])
         .groupBy(*probe)
         .agg(F.expr(f"slice(sort_array(flatten(collect_list(nearest))), 1, {k:d}) AS nearest"))
+        .union(settled.select(*probe, "nearest"))
     )
 
 

@@ -8,7 +8,7 @@ rank among ties. Bounds on keys thus prune even a crowd in which all distances r
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -50,33 +50,64 @@ class _Probes(NamedTuple):
     spot: np.ndarray
 
 
-def slice_search(k: int, by: Sequence[str], within_m: int) -> Callable[[pa.Table], pa.Table]:
-    """A function from the sites and probes of a slice to its probes with their ``nearest`` sites."""
+def home_search(
+    k: int, by: Sequence[str], within_m: int
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function from a slice's own points to its probes with their ``nearest``, and the sites that others may need.
 
-    def search(points: pa.Table) -> pa.Table:
-        order = points.select([*by, "curve"]).append_column("fine", [_position_within_cell(points)])
-        points = points.take(_ascending(order))
-        is_site = points["is_site"].to_numpy()
-        places = np.column_stack([points[axis].to_numpy() for axis in "xyz"])
-
-        sites = points["site"].filter(is_site).combine_chunks()
-        by_rank = _ascending(pa.table({"site": sites}).flatten())
-        levels = _box_levels(places[is_site], np.argsort(by_rank), k)
+    Slices are cut in the order of ``by``, so only the first and the last group of one can go on in another. Their
+    points are marked ``at_border``. The probes of all other groups are settled here, and their sites are left out.
+    """
 
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = [batch for batch in batches if len(batch)]
+        if not batches:
+            return
+        points = _along_curve(pa.Table.from_batches(batches), by)
         groups = _group_numbers(points, by)
-        start, stop = (np.searchsorted(groups[is_site], groups[~is_site], side) for side in ("left", "right"))
-        probes = _Probes(places[~is_site], start, stop, np.cumsum(is_site)[~is_site])
-        batches = zip(*(np.array_split(part, len(start) // _PROBES_AT_ONCE + 1) for part in probes), strict=True)
-        counts, keys = zip(*(_descend(levels, _Probes(*batch), k, within_m) for batch in batches), strict=True)
+        at_border = (groups == groups[0]) | (groups == groups[-1])
+        searched = _with_nearest(points, groups, k, within_m).append_column("at_border", [at_border])
+        yield from searched.filter(at_border | ~points["is_site"].to_numpy()).to_batches()
+
+    return search
 
-        distances, ranks = np.divmod(np.concatenate(keys), _RANKS)
-        entries = pa.StructArray.from_arrays([distances, sites.take(by_rank[ranks])], ["distance_m", "site"])
-        nearest = pa.ListArray.from_arrays(np.cumsum(np.concatenate([[0], *counts])), entries)
-        return points.drop_columns(["site", "is_site", "curve"]).filter(~is_site).append_column("nearest", nearest)
+
+def visit_search(k: int, by: Sequence[str], within_m: int) -> Callable[[pa.Table], pa.Table]:
+    """A function from a slice's sites and the probes that visit it to those probes with their ``nearest``."""
+
+    def search(points: pa.Table) -> pa.Table:
+        points = _along_curve(points, by)
+        return _with_nearest(points, _group_numbers(points, by), k, within_m).filter(pc.invert(points["is_site"]))
 
     return search
 
 
+def _along_curve(points: pa.Table, by: Sequence[str]) -> pa.Table:
+    order = points.select([*by, "curve"]).append_column("fine", [_position_within_cell(points)])
+    return points.take(_ascending(order))
+
+
+def _with_nearest(points: pa.Table, groups: np.ndarray, k: int, within_m: int) -> pa.Table:
+    """Add to each probe the ``nearest`` sites of its group, and to each site an empty list."""
+    is_site = points["is_site"].to_numpy()
+    places = np.column_stack([points[axis].to_numpy() for axis in "xyz"])
+
+    sites = points["site"].filter(is_site).combine_chunks()
+    by_rank = _ascending(pa.table({"site": sites}).flatten())
+    levels = _box_levels(places[is_site], np.argsort(by_rank), k)
+
+    start, stop = (np.searchsorted(groups[is_site], groups[~is_site], side) for side in ("left", "right"))
+    probes = _Probes(places[~is_site], start, stop, np.cumsum(is_site)[~is_site])
+    batches = zip(*(np.array_split(part, len(start) // _PROBES_AT_ONCE + 1) for part in probes), strict=True)
+    counts, keys = zip(*(_descend(levels, _Probes(*batch), k, within_m) for batch in batches), strict=True)
+
+    distances, ranks = np.divmod(np.concatenate(keys), _RANKS)
+    entries = pa.StructArray.from_arrays([distances, sites.take(by_rank[ranks])], ["distance_m", "site"])
+    sizes = np.zeros(len(points), dtype=np.int64)
+    sizes[~is_site] = np.concatenate(counts)
+    return points.append_column("nearest", pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)), entries))
+
+
 def _position_within_cell(points: pa.Table) -> np.ndarray:
     """The curve continued down to a centimetre, so that runs stay compact even in a crowd."""
     position = np.zeros(len(points), dtype=np.int64)

@@ -9,6 +9,7 @@ import pytest
 
 from millage.functions.geo import CITY_BOUNDS
 from millage.operators import containment, nearest, proximity, range_sums
+from millage.operators.tasks import apply_to_slices
 from tests.support import AS_IF_LARGE, frame, in_order, metres_between, partition_by, rows, spark_settings, union_find
 
 POLYGONS = "area bigint, polygon_no int, rings array<array<array<double>>>"
@@ -101,6 +102,35 @@ def test_nearest_sites_match_brute_force(spark, monkeypatch, k, within_m, points
     assert found == {probe: by_brute_force(*probe) for probe in probes}
 
 
+def test_only_groups_at_a_slice_border_are_searched_again(spark, monkeypatch):
+    random = Random(2)
+    # These names are ordered differently by case-blind rules, by UTF-8 and by UTF-16.
+    names = [None, "", "a", "B", "é", "\uff21", "\U0001f3e0"]
+    groups = [(name, number) for name in names for number in (None, *range(-5, 6))]
+    sites = [(*random.choice(groups), *place, site) for site, place in enumerate(scattered(random, 900))]
+    probes = [(*random.choice(groups), *place) for place in scattered(random, 600)]
+    second_searches = []
+
+    def record(points, column, slices, *more):
+        second_searches.append((points, slices))
+        return apply_to_slices(points, column, slices, *more)
+
+    monkeypatch.setattr(nearest, "apply_to_slices", record)
+    schema, by = "name string, number int, latitude double, longitude double", ["name", "number"]
+    result = nearest.nearest_sites(
+        frame(spark, schema, probes), frame(spark, f"{schema}, site int", sites), 3, by, points_per_slice=150
+    ).collect()
+
+    def by_brute_force(probe):
+        return sorted((metres_between(*probe[2:], *site[2:4]), site[4]) for site in sites if site[:2] == probe[:2])[:3]
+
+    assert len(result) == len(set(probes))
+    found = {row[:4]: [tuple(entry) for entry in row.nearest] for row in result}
+    assert found == {probe: by_brute_force(probe) for probe in probes}
+    ((searched_again, slices),) = second_searches
+    assert searched_again.select(*by).distinct().count() <= 2 * slices < len(groups) / 3
+
+
 def test_nearest_sites_without_sites_or_probes(spark):
     places = frame(spark, "latitude double, longitude double, site int", [(40.7, -74.0, 1)])
     assert rows(nearest.nearest_sites(places, places.limit(0), 2)) == [(40.7, -74.0, [])]
