@@ -8,12 +8,14 @@ file's result does not depend on what else is in the corpus.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from millage.llm.expressions import let
 from millage.llm.license_texts import RIGHTS_RESERVED, TEMPLATES
 from millage.operators.joins import broadcast_if_small, lookup
 from millage.sources.scratch import checkpoint
@@ -23,9 +25,13 @@ UNRECOGNIZED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][\w.-]*|\.(txt|md|rst|lesser|lib))?$"
 _CUE = r"(?i)licen[cs]|copyright|rights reserved|public domain|permission|redistribut|warrant"
-# A run of comment lines, or any other line.
-_PASSAGE = r"(?md)(?:^[ \t]*+(?:#|//|/?\*|--|;|%).*+\n?)++|^.++"
+_COMMENT_BLOCK = r"(?md)(?:^[ \t]*+(?:#|//|/?\*|--|;|%).*+\n?)++"
+# A line without a letter or a digit ends a paragraph, so the bare marks around a comment or a docstring do too.
+_PARAGRAPH = r"(?md)(?:^[^\p{L}\d\n]*+[\p{L}\d].*+\n?)++"
 _TERM = r"\p{L}++|\d++(?:\.\d++)?"
+# A line reads like a licence if the templates use this share of its words.
+_MIN_KNOWN_SHARE = 0.75
+_RUN_BREAK = "\x00"
 
 
 def scan_licenses(
@@ -37,8 +43,9 @@ def scan_licenses(
     ``basis``: ``license_file``, ``header``, ``inherited`` or ``none``.
 
     A licence file, known by its name, is matched whole; if it resembles no template it is ``NOASSERTION``, and
-    still hides the licences above it. In other files every comment block or line that speaks of licensing is
-    a header, wherever in the text it stands. Among several headers, or several licence files in a directory,
+    still hides the licences above it. In other files a header is whatever speaks of licensing, wherever in the text
+    it stands: a line, a comment block, a paragraph, a run of such paragraphs, or a run of lines that read like
+    a licence. Among several headers, or several licence files in a directory,
     a licence beats a bare "all rights reserved"; then the one that shares the most weight with its template wins,
     and then the last by name.
 
@@ -54,8 +61,7 @@ def scan_licenses(
         F.coalesce(F.substring_index("path", "/", -1).rlike(_LICENSE_FILE), F.lit(False)).alias("is_license_file"),
     )
     text = F.coalesce("text", F.lit(""))
-    headers = F.filter(F.regexp_extract_all(text, F.lit(_PASSAGE), 0), lambda passage: passage.rlike(_CUE))
-    candidates = F.when(F.col("is_license_file"), F.array(text)).when(text.rlike(_CUE), headers)
+    candidates = F.when(F.col("is_license_file"), F.array(text)).when(text.rlike(_CUE), _headers(text, templates))
     passages = placed.select(*keys, "directory", "is_license_file", F.explode(candidates).alias("passage"))
     passages = checkpoint(passages.withColumn("passage_id", F.unhex(F.md5("passage"))))
 
@@ -104,6 +110,33 @@ def match_templates(passages: DataFrame, templates: Sequence[tuple[str, str]], m
     return best.select("passage_id", "best.*").where(F.col("similarity") >= min_similarity)
 
 
+def _headers(text: Column, templates: Sequence[tuple[str, str]]) -> Column:
+    """The distinct passages of a text that may be a notice. Each kind covers the text at most once."""
+    vocabulary = sorted({word for _, wording in templates for word in re.findall(r"[^\W\d_]+", wording.lower())})
+
+    def has_cue(passage: Column) -> Column:
+        return passage.rlike(_CUE)
+
+    def reads_like_license(line: Column) -> Column:
+        def mostly_known(words: Column) -> Column:
+            return F.size(F.filter(words, lambda word: word.isin(vocabulary))) >= _MIN_KNOWN_SHARE * F.size(words)
+
+        return has_cue(line) | let(F.regexp_extract_all(F.lower(line), F.lit(r"\p{L}++"), 0), mostly_known)
+
+    lines = F.split(text, "\n")
+    comments, paragraphs = (F.regexp_extract_all(text, F.lit(pattern), 0) for pattern in (_COMMENT_BLOCK, _PARAGRAPH))
+    # The runs of lines find a notice that no blank line parts from the code or prose around it.
+    passages = F.concat(lines, comments, paragraphs, _runs(paragraphs, has_cue), _runs(lines, reads_like_license))
+    trimmed = F.transform(F.filter(passages, has_cue), lambda passage: F.btrim(passage, F.lit(" \t\r\n")))
+    return F.array_distinct(trimmed)
+
+
+def _runs(parts: Column, belongs: Callable[[Column], Column]) -> Column:
+    """The text of each longest run of neighbouring ``parts`` that belong, and blank texts between them."""
+    kept = F.transform(parts, lambda part: F.when(belongs(part), F.translate(part, _RUN_BREAK, " ")))
+    return F.split(F.array_join(kept, "\n", _RUN_BREAK), _RUN_BREAK)
+
+
 def _template_postings(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     """Each ``term`` of the templates with its ``idf`` and its ``postings``."""
     licenses, texts = zip(*templates, strict=True)

@@ -2,7 +2,9 @@
 
 import math
 import re
+import textwrap
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -20,6 +22,17 @@ def commented(text):
     return "".join(f"# {line}\n" for line in f"Copyright 2020 Quill Ltd. All rights reserved.\n{text}".splitlines())
 
 
+def wrapped(text, width):
+    return "\n\n".join(textwrap.fill(" ".join(paragraph.split()), width) for paragraph in text.split("\n\n"))
+
+
+def assert_licenses(spark, path, cases):
+    result = scan_licenses(files(spark, [(n, str(n), path, text) for n, (_, text) in enumerate(cases)]))
+    found = rows(result.select("doc_id", "license"))
+    wrong = [(n, cases[n][0], name) for n, name in found if name != cases[n][0]]
+    assert len(found) == len(cases) and not wrong, f"{len(wrong)} of {len(cases)} are wrong: {wrong}"
+
+
 def test_similarities_match_brute_force(spark):
     def counts(text):
         return Counter(re.findall(r"[^\W\d_]+|\d+(?:\.\d+)?", re.sub(r"(?<=\d)\.0\b", "", text.lower())))
@@ -72,5 +85,32 @@ def test_own_headers_come_first_and_then_the_nearest_licence_file(spark):
     assert_native(result)
 
 
+def test_wrapped_notices_need_no_comment_marks(spark):
+    code = "\n".join(f"total_{n} = count(items[{n}])" for n in range(200))
+    story = "We walked to the harbour in the morning, and the boats had already left.\n" + prose(1, 2000)
+    surroundings = [
+        ("", ""),
+        ('"""', f'"""\n{code}'),
+        ("<!--\n", f"\n-->\n<p>{story}</p>"),
+        (f"{code}\n/*\n", f"\n*/\n{code}"),
+        (f"{story}\n\n", f"\n\n{story}"),
+        (f"{story}\n", f"\n{story}"),
+    ]
+    cases = []
+    for (name, text), (before, after), width in product(STANDARD_TEXTS.items(), surroundings, (40, 79)):
+        for wording, line_end in ((text, "\n"), (re.sub(r"(?<=[.:])\s+(?=[A-Z])", "\n\n", text), "\r\n")):
+            notice = f"Copyright 2020 Quill Ltd.\nAll rights reserved.\n{wrapped(wording, width)}"
+            cases.append((name, (before + notice + after).replace("\n", line_end)))
+    assert_licenses(spark, "a.txt", cases)
+
+
+def test_a_short_notice_counts_within_a_long_comment_but_talk_of_licences_does_not(spark):
+    cases = [
+        ("MIT", commented(f"SPDX-License-Identifier: MIT\n{prose(1, 500)}")),
+        (None, "You need permission to park here,\nand a driving license.\n\nThe warranty of the car\nhas run out."),
+    ]
+    assert_licenses(spark, "a.txt", cases)
+
+
 def test_no_files_give_no_rows(spark):
     assert rows(scan_licenses(files(spark, []))) == []
