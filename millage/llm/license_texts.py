@@ -1,5 +1,8 @@
 """The standard wordings of common licences and of their notices, by SPDX identifier."""
 
+import re
+from importlib.resources import files
+
 RIGHTS_RESERVED = "LicenseRef-Proprietary"
 
 _BSD_CONDITIONS = """
@@ -82,6 +85,66 @@ distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
     **{key: _GNU_NOTICE.format(name=name, version=version) for key, (name, version) in _GNU_LICENSES.items()},
 }
 
+# Earlier versions are here too, because they would otherwise pass for their successors.
+_STORED_LICENSES = "Apache-2.0 CC0-1.0 GPL-1.0 GPL-2.0 GPL-3.0 LGPL-2.0 LGPL-2.1 LGPL-3.0 MPL-1.1 MPL-2.0".split()
+_STORED_TEXTS = {
+    key: files("millage.llm").joinpath("full_licenses", f"{key}.txt").read_text("utf-8") for key in _STORED_LICENSES
+}
+
+# The Affero licence is the GPL with these passages in place of others. The result is for matching, not a legal copy.
+_AFFERO_PASSAGES = {
+    r"software and other kinds of works\.": """
+software and other kinds of works, specifically designed to ensure cooperation with the community in the case of
+network server software.
+""",
+    r"To protect your rights, we need.*?(?=The precise terms)": """
+Developers that use our General Public Licenses protect your rights with two steps: (1) assert copyright on the
+software, and (2) offer you this License which gives you legal permission to copy, distribute and/or modify the
+software. A secondary benefit of defending all users' freedom is that improvements made in alternate versions of the
+program, if they receive widespread use, become available for other developers to incorporate. Many developers of free
+software are heartened and encouraged by the resulting cooperation. However, in the case of software used on network
+servers, this result may fail to come about. The GNU General Public License permits making a modified version and
+letting the public access it on a server without ever releasing its source code to the public. The GNU Affero General
+Public License is designed specifically to ensure that, in such cases, the modified source code becomes available to
+the community. It requires the operator of a network server to provide the source code of the modified version running
+there to the users of that server. Therefore, public use of a modified version, on a publicly accessible server, gives
+the public access to the source code of the modified version. An older license, called the Affero General Public
+License and published by Affero, was designed to accomplish similar goals. This is a different license, not a version
+of the Affero GPL, but Affero has released a new version of the Affero GPL which permits relicensing under this
+license.
+""",
+    r"13\. Use with the GNU.*?(?=14\. Revised)": """
+13. Remote Network Interaction; Use with the GNU General Public License. Notwithstanding any other provision of this
+License, if you modify the Program, your modified version must prominently offer all users interacting with it
+remotely through a computer network (if your version supports such interaction) an opportunity to receive the
+Corresponding Source of your version by providing access to the Corresponding Source from a network server at no
+charge, through some standard or customary means of facilitating copying of software. This Corresponding Source shall
+include the Corresponding Source for any work covered by version 3 of the GNU General Public License that is
+incorporated pursuant to the following paragraph. Notwithstanding any other provision of this License, you have
+permission to link or combine any covered work with a work licensed under version 3 of the GNU General Public License
+into a single combined work, and to convey the resulting work. The terms of this License will continue to apply to the
+part which is the covered work, but the work with which it is combined will remain governed by version 3 of the GNU
+General Public License.
+""",
+    r"If the program does terminal interaction.*?(?=You should also get)": """
+If your software can interact with users remotely through a computer network, you should also make sure that it
+provides a way for users to get its source. For example, if your program is a web application, its interface could
+display a "Source" link that leads users to an archive of the code. There are many ways you could offer source, and
+different solutions will be better for different programs; see section 13 for the specific requirements.
+""",
+}
+
+
+def _affero_text() -> str:
+    text = re.sub(r"(?i)GNU(?=\s+General\s+Public)", "GNU Affero", _STORED_TEXTS["GPL-3.0"])
+    for replaced, passage in _AFFERO_PASSAGES.items():
+        text = re.sub(replaced, passage, text, count=1, flags=re.DOTALL)
+    return text.replace("GNU GPL", "GNU AGPL")
+
+
+# What a licence file holds. A short licence is its own notice.
+FULL_TEXTS = {**STANDARD_TEXTS, **_STORED_TEXTS, "AGPL-3.0": _affero_text()}
+
 _ONE_LINE_NOTICES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -97,4 +160,10 @@ _ONE_LINE_NOTICES = (
     *((key, f"SPDX-License-Identifier: {key}") for key in STANDARD_TEXTS),
 )
 
-TEMPLATES = (*STANDARD_TEXTS.items(), *_ONE_LINE_NOTICES)
+TEMPLATES = (
+    *STANDARD_TEXTS.items(),
+    *_ONE_LINE_NOTICES,
+    *((key, text) for key, text in FULL_TEXTS.items() if text != STANDARD_TEXTS.get(key)),
+    # This licence only adds permissions to the GPL, so the two often share a file.
+    ("LGPL-3.0", FULL_TEXTS["LGPL-3.0"] + FULL_TEXTS["GPL-3.0"]),
+)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from millage.llm.expressions import let
 from millage.llm.license_texts import RIGHTS_RESERVED, TEMPLATES
-from millage.operators.joins import broadcast_if_small, lookup
+from millage.operators.joins import broadcast_if_small, lookup, union_all
 from millage.sources.scratch import checkpoint
 
 MIN_SIMILARITY = 0.7
@@ -32,6 +32,8 @@ _TERM = r"\p{L}++|\d++(?:\.\d++)?"
 # A line reads like a licence if the templates use this share of its words.
 _MIN_KNOWN_SHARE = 0.75
 _RUN_BREAK = "\x00"
+# A longer template is a full licence.
+_MAX_NOTICE_CHARS = 4000
 
 
 def scan_licenses(
@@ -73,7 +75,7 @@ def scan_licenses(
         F.col("path").alias("license_path"),
         "similarity",
     )
-    matched = lookup(passages, match_templates(distinct, templates, min_similarity), "passage_id")
+    matched = lookup(passages, _match_by_kind(distinct, templates, min_similarity), "passage_id")
     matched = matched.where("is_license_file OR license IS NOT NULL")
     matched = checkpoint(matched.select(*keys, "directory", "is_license_file", evidence.alias("evidence")))
 
@@ -110,6 +112,18 @@ def match_templates(passages: DataFrame, templates: Sequence[tuple[str, str]], m
     return best.select("passage_id", "best.*").where(F.col("similarity") >= min_similarity)
 
 
+def _match_by_kind(passages: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
+    """The better of each passage's match among the notices and its match among the full licences.
+
+    Weighed together, the many ordinary words that only a full licence uses would count heavily against a short notice.
+    """
+    notices = [template for template in templates if len(template[1]) <= _MAX_NOTICE_CHARS]
+    full = [template for template in templates if len(template[1]) > _MAX_NOTICE_CHARS]
+    matches = union_all(match_templates(passages, kind, min_similarity) for kind in (notices, full) if kind)
+    best = matches.groupBy("passage_id").agg(F.expr("max(struct(similarity, license, shared_weight)) AS best"))
+    return best.select("passage_id", "best.*")
+
+
 def _headers(text: Column, templates: Sequence[tuple[str, str]]) -> Column:
     """The distinct passages of a text that may be a notice. Each kind covers the text at most once."""
     vocabulary = sorted({word for _, wording in templates for word in re.findall(r"[^\W\d_]+", wording.lower())})

@@ -8,7 +8,7 @@ from itertools import product
 
 import pytest
 
-from millage.llm.license_texts import STANDARD_TEXTS, TEMPLATES
+from millage.llm.license_texts import FULL_TEXTS, STANDARD_TEXTS, TEMPLATES
 from millage.llm.licenses import match_templates, scan_licenses
 from tests.llm.support import assert_native, prose, with_clashes
 from tests.support import frame, in_order, rows
@@ -107,10 +107,32 @@ def test_wrapped_notices_need_no_comment_marks(spark):
 def test_a_short_notice_counts_within_a_long_comment_but_talk_of_licences_does_not(spark):
     cases = [
         ("MIT", commented(f"SPDX-License-Identifier: MIT\n{prose(1, 500)}")),
+        ("MIT", "Both the library and its scripts have been released under the MIT License."),
         (None, "You need permission to park here,\nand a driving license.\n\nThe warranty of the car\nhas run out."),
     ]
     assert_licenses(spark, "a.txt", cases)
 
 
+def test_full_licence_files_are_recognized_and_inherited(spark):
+    assert all(len(FULL_TEXTS[name]) > 7000 for name in STANDARD_TEXTS if re.search("GPL|MPL|Apache", name))
+    cases = [
+        *FULL_TEXTS.items(),
+        *((name, text.split("END OF TERMS")[0]) for name, text in FULL_TEXTS.items() if "END OF TERMS" in text),
+        ("LGPL-3.0", FULL_TEXTS["GPL-3.0"] + FULL_TEXTS["LGPL-3.0"]),
+    ]
+    records = [
+        (number, str(number), *file)
+        for number, (_, text) in enumerate(cases)
+        for file in (("LICENSE", f"Copyright 2020 Quill Ltd.\n\n{wrapped(text, 60)}"), ("src/a.c", "int x;"))
+    ]
+    found = rows(scan_licenses(files(spark, records)).select("doc_id", "license", "basis"))
+    assert found == [(n, name, basis) for n, (name, _) in enumerate(cases) for basis in ("inherited", "license_file")]
+
+
+def test_a_full_licence_within_another_file_is_its_header(spark):
+    cases = [(name, f"{prose(1, 500)}\n{wrapped(text, 60)}\n{prose(2, 500)}") for name, text in FULL_TEXTS.items()]
+    assert_licenses(spark, "README", cases)
+
+
 def test_no_files_give_no_rows(spark):
     assert rows(scan_licenses(files(spark, []))) == []
