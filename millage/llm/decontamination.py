@@ -2,8 +2,9 @@
 
 A spaced seed hashes the words under the ones of a fixed mask and ignores those under its zeros. The
 default masks are lossless (Kucherov, Noé and Roytberg, "Multiseed lossless filtration", 2005): however
-two substitutions fall in thirteen words, one of the masks fits between them. Seeds of the benchmark
-and of the texts are joined, and the words around each hit are then compared one by one.
+two substitutions fall in thirteen words, one of the masks fits between them. Shorter items have
+masks of their own. Seeds of the benchmark and of the texts are joined, and the words around each hit are
+then compared one by one.
 
 Words end at ASCII white space, and are compared by a 64-bit hash without case or outer punctuation.
 """
@@ -12,7 +13,8 @@ from __future__ import annotations
 
 import itertools
 import json
-from collections.abc import Iterator
+import logging
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +33,8 @@ from millage.sources.scratch import checkpoint
 
 ship_with_tasks(__name__)
 
+logger = logging.getLogger(__name__)
+
 # The bitmap that keeps most seeds out of the shuffle has at most this many address bits, which is 32 MB.
 MAX_BITMAP_BITS = 28
 # A hit is compared with this many different passages of the benchmark at most; looking it up costs about as much.
@@ -45,28 +49,44 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 class OverlapRule:
     """A text overlaps an item if ``window`` consecutive words of both differ in at most ``substitutions``.
 
-    A shorter item must occur whole and unchanged. One of under ``min_item_words`` says too little to count.
+    A shorter item must occur whole: with at most one substitution from ``min_reworded_words`` on, which the
+    ``short_masks`` find, and unchanged below that. One of under ``min_item_words`` says too little to count.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1111101", "1011000111")
     min_item_words: int = 8
+    min_reworded_words: int = 8
+    short_masks: tuple[str, ...] = ("1111101", "1110111", "1011111")
 
     def __post_init__(self) -> None:
-        if not min(map(len, self.masks)) <= self.min_item_words <= self.window <= 32:
-            raise ValueError("a mask must fit in the shortest item, and that in a window of at most 32 words")
+        if not 1 <= self.min_item_words <= self.window <= 32:
+            raise ValueError("the shortest item must have a word, and fit in a window of at most 32 words")
         if max(map(len, self.masks)) > self.window:
             raise ValueError("every mask must fit in the window")
-        placed = [int(mask, 2) << shift for mask in self.masks for shift in range(self.window - len(mask) + 1)]
-        for changed in itertools.combinations(range(self.window), self.substitutions):
-            if all(seed & sum(1 << word for word in changed) for seed in placed):
-                raise ValueError("these masks would miss some overlaps")
+        for width in range(self.min_item_words, self.window + 1):
+            placed = [int(mask, 2) << shift for mask in self.masks_for(width) for shift in range(width - len(mask) + 1)]
+            for changed in itertools.combinations(range(width), self.allowed(width)):
+                if all(seed & sum(1 << word for word in changed) for seed in placed):
+                    raise ValueError("these masks would miss some overlaps")
+
+    def allowed(self, width: int) -> int:
+        """How many substitutions an overlap of ``width`` words may have."""
+        if width == self.window:
+            return self.substitutions
+        return min(1, self.substitutions) if width >= self.min_reworded_words else 0
+
+    def masks_for(self, width: int) -> tuple[str, ...]:
+        """The masks that find every overlap of ``width`` words."""
+        if width == self.window:
+            return self.masks
+        return self.short_masks if self.allowed(width) else ("1" * width,)
 
     @property
     def reach(self) -> int:
         """How many words before a seed a window around it can begin."""
-        return self.window - min(map(len, self.masks))
+        return self.window - min(map(len, (*self.masks, *self.short_masks)))
 
 
 DEFAULT_RULE = OverlapRule()
@@ -104,15 +124,21 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEF
     The columns are ``doc_id``, the words from ``start`` up to ``stop``, the least ``item_id`` that the
     window overlaps and its fewest ``substitutions``. A passage that many texts or many items share is
     verified once. Where very many items differ around one seed, as those made from a template do, hits are
-    looked up instead of being compared with each; the result is the same.
+    looked up instead of being compared with each; the result is the same. A warning says how many items were
+    too short to search.
     """
-    items = _seeds(benchmark.select(F.col("item_id").alias("doc_id"), "text"), rule)
+    counts = count_items(benchmark, rule)
+    widths = [width for width in counts if width >= rule.min_item_words] or [rule.window]
+    if too_short := sum(count for width, count in counts.items() if width < rule.min_item_words):
+        message = "%d of %d benchmark items have under %d words and are not searched"
+        logger.warning(message, too_short, sum(counts.values()), rule.min_item_words)
+
     items = checkpoint(
-        items.where(F.col("n_words") >= rule.min_item_words)
+        _seeds(benchmark.select(F.col("item_id").alias("doc_id"), "text"), rule, widths)
         .groupBy("seed", F.col("context").alias("item_context"), F.least("n_words", F.lit(rule.window)).alias("width"))
         .agg(F.min("doc_id").alias("item_id"))
     )
-    hits = checkpoint(_seeds(docs, rule, _seed_bitmap(items)).drop("n_words"))
+    hits = checkpoint(_seeds(docs, rule, widths, _seed_bitmap(items)).drop("n_words"))
     hits = hits.withColumn("passage", F.xxhash64("seed", "context"))
     passages = hits.select("passage", "seed", "context").distinct()
 
@@ -130,13 +156,26 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEF
     return located.groupBy("doc_id", start.alias("start"), (start + F.col("width")).alias("stop")).agg(*best)
 
 
+def count_items(benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE) -> dict[int, int]:
+    """How many items have each number of words. Those longer than the window count as its length."""
+    window = rule.window
+
+    def width_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in in_blocks(batches):
+            *_, sizes = _word_stream(block["text"], gap=0)
+            yield pa.record_batch({"width": np.minimum(sizes, window)})
+
+    items = ids_and_texts(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
+    return dict(items.mapInArrow(width_blocks, "width long").groupBy("width").count().collect())
+
+
 def _looked_up_windows(passages: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
     """The overlapping windows, by an equi-join on each window with each choice of words left out."""
     choices = [
         {"shift": shift, "width": width, "left_out": left_out}
         for width in range(rule.min_item_words, rule.window + 1)
         for shift in range(rule.reach + rule.window - width + 1)
-        for count in range(rule.substitutions + 1 if width == rule.window else 1)
+        for count in range(rule.allowed(width) + 1)
         for left_out in itertools.combinations(range(width), count)
     ]
     listed = F.from_json(F.lit(json.dumps(choices)), "array<struct<shift: int, width: int, left_out: array<int>>>")
@@ -169,7 +208,7 @@ def _matching_windows(rule: OverlapRule) -> Column:
             inside = F.call_function("shiftleft", F.expr("shiftleft(1L, int(width)) - 1"), shift)
             return F.bit_count(bits[name].bitwiseAND(inside))
 
-        allowed = F.when(width == rule.window, rule.substitutions).otherwise(0)
+        allowed = F.lit([rule.allowed(words) for words in range(rule.window + 1)])[width]
         shifts = F.filter(
             F.sequence(F.lit(0), size - width), lambda s: (count("absent", s) == 0) & (count("changed", s) <= allowed)
         )
@@ -190,16 +229,26 @@ def _seed_bitmap(items: DataFrame) -> Broadcast:
     return items.sparkSession.sparkContext.broadcast(bitmap.view(np.uint8))
 
 
-def _seeds(docs: DataFrame, rule: OverlapRule, bitmap: Broadcast | None = None) -> DataFrame:
-    """The seeds that the bitmap may hold, each with its ``position`` and the hashed words of its ``context``."""
-    masks, window, reach = rule.masks, rule.window, rule.reach
+def _seeds(docs: DataFrame, rule: OverlapRule, widths: Sequence[int], bitmap: Broadcast | None = None) -> DataFrame:
+    """The seeds for overlaps of these ``widths``, each with its ``position`` and the hashed words of its ``context``.
+
+    With a bitmap, those that it may hold. Without one the texts are items, and each gets the masks of its own width.
+    """
+    window, reach = rule.window, rule.reach
+    masks: dict[str, list[int]] = {}
+    for width in sorted(widths):
+        for mask in rule.masks_for(width):
+            masks.setdefault(mask, []).append(width)
 
     def seed_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches):
             stream, starts, sizes = _word_stream(block["text"], gap=window)
-            for mask in masks:
+            for mask, served in masks.items():
                 at, seeds = _mask_seeds(stream, mask, bitmap and bitmap.value)
                 row = np.searchsorted(starts, at, side="right") - 1
+                if bitmap is None:
+                    own = np.isin(np.minimum(sizes, window), served)[row]
+                    at, seeds, row = at[own], seeds[own], row[own]
                 context = stream[at[:, None] + np.arange(-reach, window)].view(np.int64)
                 yield pa.record_batch(
                     {

@@ -35,7 +35,7 @@ def test_overlaps_match_brute_force_with_a_full_bitmap_or_crowded_seeds(spark, m
 
     expected = {}
     for item_id, item in enumerate(items):
-        width, allowed = (13, 2) if len(item) >= 13 else (len(item), 0)
+        width, allowed = (13, 2) if len(item) >= 13 else (len(item), 1)
         windows = [item[at : at + width] for at in range(len(item) - width + 1)]
         for doc_id, text in enumerate(texts):
             for start in range(len(text) - width + 1):
@@ -57,6 +57,22 @@ def test_odd_rows_and_a_reworded_passage_at_the_end_of_a_long_text(spark):
     assert [row for row in result if row[1]] == [(20, True, 13, 40_000, 3, 0)] * 2
 
 
+def test_a_short_item_tolerates_any_one_substitution_but_no_two(spark):
+    items = {size: [f"s{size}{word}" for word in ITEM[:size]] for size in range(8, 13)}
+    cases = [(size, changed) for size in items for count in range(3) for changed in combinations(range(size), count)]
+    texts = (" ".join("x" if at in changed else word for at, word in enumerate(items[size])) for size, changed in cases)
+    known = benchmark(spark, [(size, " ".join(words)) for size, words in items.items()])
+    expected = [(n, 0, size, size, len(changed)) for n, (size, changed) in enumerate(cases) if len(changed) <= 1]
+    assert rows(find_overlaps(documents(spark, enumerate(texts)), known)) == expected
+
+
+def test_very_short_items_are_found_unchanged_if_asked_and_the_rest_are_reported(spark, caplog):
+    docs = documents(spark, [(1, "x w0 w1 w2 w3 w4 w5 w6 x"), (2, "w0 w1 w2 x w4 w5 w6"), (3, "x w8 w9 w10")])
+    known = benchmark(spark, [(7, " ".join(ITEM[:7])), (3, "w8 w9 w10"), (2, "w0 w1"), (0, None)])
+    assert rows(find_overlaps(docs, known, OverlapRule(min_item_words=3))) == [(1, 1, 8, 7, 0), (3, 1, 4, 3, 0)]
+    assert "2 of 4 benchmark items have under 3 words" in caplog.text
+
+
 def test_no_documents_or_no_items(spark):
     assert rows(flag_contaminated(documents(spark, []), benchmark(spark, [(1, " ".join(ITEM))]))) == []
     assert {row[1] for row in rows(flag_contaminated(documents(spark, ODD_ROWS), benchmark(spark, [])))} == {False}
