@@ -9,6 +9,7 @@ was stopped goes on after the last stage that it finished.
 from __future__ import annotations
 
 import argparse
+import itertools
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,8 @@ from millage.llm.packing import pack_documents
 from millage.llm.queries import CLEAN, PACKING_TOKENIZER, quality_model
 from millage.llm.stages import drop_contaminated, drop_low_grades, drop_near_duplicates, redact_secrets
 from millage.llm.tokenizing import tokenizer_file
+from millage.sources.files import SharedPath
 from millage.sources.scratch import new_scratch_folder
-from millage.sources.warehouse import StoredTable
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,13 +67,21 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     work_dir = work_dir or new_scratch_folder(spark)
     docs = read_corpus(spark, sf_dir)
     for number, (name, stage) in enumerate(STAGES, 1):
-        result = StoredTable(spark, posixpath.join(work_dir, f"{number}_{name}"))
-        if not result.exists():
-            result.replace(stage(spark, docs, sf_dir))
-        docs = result.read()
+        folder = _result_folder(spark, posixpath.join(work_dir, f"{number}_{name}"))
+        if not SharedPath(spark, folder).exists():
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
 
 
+def _result_folder(spark: SparkSession, stage_dir: str) -> str:
+    """The attempt that Spark marked as finished, or else a free folder. What a stopped run wrote is left alone."""
+    for attempt in itertools.count(1):
+        folder = posixpath.join(stage_dir, f"attempt-{attempt}")
+        if SharedPath(spark, posixpath.join(folder, "_SUCCESS")).exists() or not SharedPath(spark, folder).exists():
+            return folder
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate, mask and pack a corpus.")
     parser.add_argument("data_dir", help="folder with documents.parquet, labels.parquet and benchmark.parquet")

@@ -11,7 +11,6 @@ import corpus_pipeline
 from millage.llm import queries
 from millage.llm.corpus import CORPUS_SCHEMAS
 from millage.operators import joins
-from millage.sources.warehouse import StoredTable
 from tests.llm.support import ODD_ROWS, prose, token_ids, unpack, with_clashes, words_of
 from tests.support import frame, in_order, rows
 
@@ -45,8 +44,8 @@ def corpus_dir(spark, tmp_path_factory):
 
 def test_each_stage_removes_what_it_is_for_and_a_rerun_repeats_nothing(spark, corpus_dir, tmp_path):
     pieces = rows(corpus_pipeline.run(spark, corpus_dir, str(tmp_path)).select("doc_id", "start", "ids"))
-    stages = [StoredTable(spark, str(folder)) for folder in sorted(tmp_path.iterdir())]
-    kept = [{row[0]: row for row in rows(stage.read())} for stage in stages[:4]]
+    stages = [spark.read.parquet(str(folder / "attempt-1")) for folder in sorted(tmp_path.iterdir())]
+    kept = [{row[0]: row for row in rows(stage)} for stage in stages[:4]]
 
     assert [sorted(set(docs) - set(range(100, 160))) for docs in kept] == [[400, 401, 402], [401, 402], [402], [402]]
     masked = TEXTS[402].replace("madeup123", "[SECRET]")
@@ -55,8 +54,19 @@ def test_each_stage_removes_what_it_is_for_and_a_rerun_repeats_nothing(spark, co
     packed = unpack(b"".join(ids for doc_id, _, ids in pieces if doc_id == 402))
     assert [packed] == token_ids(queries.PACKING_TOKENIZER, [masked])
 
+    written = set(tmp_path.rglob("*"))
     corpus_pipeline.run(spark, corpus_dir, str(tmp_path))
-    assert [stage.manifest().version for stage in stages] == [1] * 5
+    assert len(stages) == 5 and set(tmp_path.rglob("*")) == written
+
+
+def test_an_unfinished_stage_is_written_again_beside_what_it_left(spark, corpus_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, sf_dir: docs)])
+    left = tmp_path / "1_copy" / "attempt-1" / "part-0.parquet"
+    left.parent.mkdir(parents=True)
+    # A cut-off file, made up for the test.
+    left.write_text("PAR1")
+    assert corpus_pipeline.run(spark, corpus_dir, str(tmp_path)).count() == len(TEXTS)
+    assert left.exists() and (tmp_path / "1_copy" / "attempt-2" / "_SUCCESS").exists()
 
 
 ODD_SURVIVORS = {
