@@ -13,6 +13,7 @@ CORPUS_SCHEMAS = {
     "labels": "doc_id long, quality long, toxic long",
     "benchmark": "item_id long, text string",
     "conversations": "conv_id long, turn long, role string, text string",
+    "pages": "page_id long, url string, html string",
 }
 
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -27,14 +28,18 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
 def ids_and_texts(docs: DataFrame, *more: str) -> DataFrame:
     """``doc_id``, ``text`` and any further columns, ready to be handed to Python.
 
-    A null text is empty, and a broken UTF-8 sequence is U+FFFD. Spark's default batches hold tens of megabytes
-    of text on both sides of the handover, so a session that has chosen no limit for them gets a smaller one.
+    A null text is empty, and a broken UTF-8 sequence is U+FFFD.
     """
-    if docs.sparkSession.conf.get(_ARROW_BATCH_SETTING, None) is None:
-        docs.sparkSession.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+    limit_arrow_batches(docs.sparkSession)
     return docs.select("doc_id", F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"), *more)
 
 
-def with_id_field(docs: DataFrame, fields: str) -> StructType:
-    """A schema of the documents' own ``doc_id``, whatever its type, and then ``fields``."""
-    return StructType([docs.schema["doc_id"], *StructType.fromDDL(fields)]).toNullable()
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a limit, lower Spark's, which holds tens of megabytes on both sides."""
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+
+
+def with_id_field(rows: DataFrame, fields: str, id_column: str = "doc_id") -> StructType:
+    """A schema of the rows' own id, whatever its type, and then ``fields``."""
+    return StructType([rows.schema[id_column], *StructType.fromDDL(fields)]).toNullable()
