@@ -10,6 +10,7 @@ from millage.llm.corpus import read_corpus
 from millage.llm.decontamination import flag_contaminated
 from millage.llm.lattice import read_vocabulary
 from millage.llm.likelihood import score_documents
+from millage.llm.main_text import extract_main_text
 from millage.llm.ordinal import OrdinalModel, fit_ordinal_model, grade_documents
 from millage.llm.packing import pack_documents
 from millage.llm.simhash import near_duplicate_groups
@@ -96,3 +97,8 @@ def secret_findings(spark: SparkSession, data_dir: str, ledger_path: str | None
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
         listed(F.col("findings")).alias("spans"),
     )
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page's article as plain text."""
+    return extract_main_text(read_corpus(spark, data_dir, "pages"))
