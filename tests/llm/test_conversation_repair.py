@@ -69,15 +69,15 @@ def expected_report(records):
 
 def test_a_conversation_worked_by_hand(spark):
     said = [(0, "system", "Be brief."), *[(1, "user", "Hi!")] * 2, (2, "user", "Hello"), (5, "user", "So?")]
-    edits = repair_conversations(turns(spark, [*((7, *turn) for turn in reversed(said)), (8, 4, "assistant", "Yes")]))
+    edits = repair_conversations(turns(spark, [*((7, *turn) for turn in reversed(said)), (8, 4, "assistant", "Yes.")]))
     # Making "Hello" the answer and adding one to "So?" would cost 8 too, but KKDRKI sorts later.
-    assert [row[:-1] for row in report(edits)] == [(7, 2, 0, 1, 1, 3, 8, "KKDDR"), (8, 0, 0, 0, 1, 0, 3, "IK")]
+    assert [row[:-1] for row in report(edits)] == [(7, 2, 0, 1, 1, 3, 8, "KKDDR"), (8, 0, 0, 0, 0, 0, 2, "IK")]
     assert rows(repaired_turns(edits)) == [
         (7, 0, "system", "Be brief."),
         (7, 1, "user", "Hi!"),
         (7, 2, "assistant", "So?"),
         (8, 0, "user", ""),
-        (8, 1, "assistant", "Yes"),
+        (8, 1, "assistant", "Yes."),
     ]
 
 
