@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import re
+from collections.abc import Callable
 from dataclasses import replace
+from decimal import Decimal
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +16,7 @@ from millage.config import DEFAULT_RUN, RunConfig
 from millage.functions.times import year_number
 from millage.operators.joins import broadcast_if_small, union_all
 from millage.operators.merging import apply_changes, compare_versions
-from millage.plans.billing.bills import BILLS_TABLE, bills_table, located, parcel_ledger, roll_up
+from millage.plans.billing.bills import BILLS_TABLE, LOT_ATTRIBUTES, bills_table, located, parcel_ledger, roll_up
 from millage.plans.billing.lookups import bill_properties
 from millage.plans.billing.parcels import (
     abatements_of_period,
@@ -27,6 +31,7 @@ from millage.sources.tables import read_tables
 from millage.sources.warehouse import Warehouse
 
 _PROPERTY_KEY = "coalesce(CondoNumber, BoroughBlockLot)"
+_STAMP = re.compile("roll (.*)/(.*) [0-9a-f]+")
 
 
 def changed_properties(old_roll: DataFrame, new_roll: DataFrame) -> DataFrame:
@@ -104,16 +109,17 @@ def bills_incremental_refresh(
     """
     warehouse = warehouse or Warehouse(spark)
     sources = read_tables(spark, data_dir, "assessments", "lots", "abatements", "districts")
-    stamps = _input_stamps(*sources, config)
+    stamp_of = _input_stamper(*sources, config)
     if not warehouse.table(BILLS_TABLE).exists():
         tentative = bills_table(*sources, replace(config, roll_period=TENTATIVE_PERIOD))
-        warehouse.replace(BILLS_TABLE, tentative, config.expires_at, stamps.get((config.roll_year, TENTATIVE_PERIOD)))
+        warehouse.replace(BILLS_TABLE, tentative, config.expires_at, stamp_of(config.roll_year, TENTATIVE_PERIOD))
 
-    stamp = stamps.get((config.roll_year, config.roll_period))
-    billed_from = {known: snapshot for snapshot, known in stamps.items()}.get(warehouse.written_by(BILLS_TABLE))
-    if billed_from is None:
+    stamp = stamp_of(config.roll_year, config.roll_period)
+    recorded = _STAMP.fullmatch(warehouse.written_by(BILLS_TABLE) or "")
+    if not recorded or recorded[0] != stamp_of(*recorded.groups()):
         return merge_bills(bills_table(*sources, config), warehouse, config, run=stamp)
-    touched = checkpoint(changed_properties(roll_snapshot(sources[0], *billed_from), billed_roll(sources[0], config)))
+    billed_before = roll_snapshot(sources[0], *recorded.groups())
+    touched = checkpoint(changed_properties(billed_before, billed_roll(sources[0], config)))
     return merge_bills(bill_properties(touched, *sources, config), warehouse, config, touched, stamp)
 
 
@@ -123,13 +129,25 @@ def bill_year_over_year(spark: SparkSession, data_dir: str, config: RunConfig =
     return with_yearly_change(bills_of_all_years(*sources, config))
 
 
-def _input_stamps(
+def _input_stamper(
     assessments: DataFrame, lots: DataFrame, abatements: DataFrame, districts: DataFrame, config: RunConfig
-) -> dict[tuple[str, str], str]:
-    """For each of the roll's few snapshots, a fingerprint of all that its bills depend on. No row is shuffled."""
+) -> Callable[[str, str], str]:
+    """A function that names a snapshot of the roll, with a fingerprint of all that its bills depend on.
+
+    Only the rows and columns that are billed are read, and none is shuffled.
+    """
+    credits = billed_abatements(abatements, config).select("parid", "appliedabt")
+    others = _fingerprint(lots.select("bbl", *LOT_ATTRIBUTES.values()), credits, districts)
+    shared = (others, sorted(config.class_rates.items()), config.require_latitude)
+
+    @cache
+    def stamp_of(year: str, period: str) -> str:
+        own = _fingerprint(normalize_roll(roll_snapshot(assessments, year, period)))
+        return f"roll {year}/{period} {hashlib.sha256(repr((own, shared)).encode()).hexdigest()}"
+
+    return stamp_of
+
+
+def _fingerprint(*sources: DataFrame) -> Decimal | None:
     digest = "CAST(xxhash64(to_json(struct(*))) AS decimal(20,0)) AS digest"
-    others = (source.selectExpr(digest) for source in (lots, billed_abatements(abatements, config), districts))
-    digests = union_all([assessments.selectExpr("(year, period) AS snapshot", digest), *others])
-    sums = dict(digests.groupBy("snapshot").sum("digest").collect())
-    shared = (sums.pop(None, None), sorted(config.class_rates.items()), config.require_latitude)
-    return {tuple(snapshot): hashlib.sha256(repr((own, shared)).encode()).hexdigest() for snapshot, own in sums.items()}
+    return union_all(source.selectExpr(digest) for source in sources).selectExpr("sum(digest)").first()[0]

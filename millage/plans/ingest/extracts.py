@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +13,10 @@ from millage.operators.joins import union_all
 from millage.operators.ordered import with_rank
 from millage.plans.billing.parcels import abatements_of_year, billed_roll, roll_snapshot
 from millage.sources.csv_files import LINE_END, read_csv, write_csv
+from millage.sources.files import finished_folders
 from millage.sources.schemas import DATASETS, SCHEMAS
 from millage.sources.tables import read_table
-from millage.sources.warehouse import Warehouse
+from millage.sources.warehouse import StoredTable, Warehouse
 
 SNAPSHOTS_TABLE = "assessment_snapshots"
 
@@ -70,6 +72,13 @@ def count_snapshots(assessments: DataFrame) -> DataFrame:
     return assessments.groupBy("year", "period").agg(F.expr("count(*) AS row_count"))
 
 
+def stored_snapshots(warehouse: Warehouse) -> DataFrame:
+    """The rows of all snapshots that ``assessments_snapshot`` has stored."""
+    versions = finished_folders(warehouse.spark, warehouse.path(SNAPSHOTS_TABLE), "year=*/period=*/v*")
+    current = {StoredTable(warehouse.spark, posixpath.dirname(version)).location() for version in versions}
+    return warehouse.spark.read.schema(SCHEMAS["assessments"]).parquet(*sorted(current))
+
+
 def source_extracts(
     spark: SparkSession,
     data_dir: str,
@@ -127,10 +136,10 @@ def assessments_snapshot(
 
     Only that snapshot's partition is replaced; the snapshots stored earlier stay.
     """
-    table = (warehouse or Warehouse(spark)).table(SNAPSHOTS_TABLE)
-    partition = f"year={quote(year, safe='')}/period={quote(period, safe='')}"
-    table.replace(roll_snapshot(read_table(spark, data_dir, "assessments"), year, period), partition=partition)
-    return table.read(partition)
+    partition = f"{SNAPSHOTS_TABLE}/year={quote(year, safe='')}/period={quote(period, safe='')}"
+    table = (warehouse or Warehouse(spark)).table(partition)
+    table.replace(roll_snapshot(read_table(spark, data_dir, "assessments"), year, period))
+    return table.read()
 
 
 def available_periods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,6 +27,10 @@ class SharedPath:
         """Whether anything is stored at the path."""
         return self._files.exists(self._path)
 
+    def matches(self) -> list[str]:
+        """The paths that exist and match this one as a glob pattern."""
+        return [status.getPath().toString() for status in self._files.globStatus(self._path) or ()]
+
     def read_text(self) -> str:
         """The whole file as text."""
         stream = self._files.open(self._path)
@@ -50,3 +55,8 @@ class SharedPath:
             stream.close()
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(f"another writer has already created {self.qualified()}")
+
+
+def finished_folders(spark: SparkSession, parent: str, pattern: str) -> list[str]:
+    """The folders below ``parent`` that match a glob pattern and that Spark has written to the end."""
+    return list(map(posixpath.dirname, SharedPath(spark, posixpath.join(parent, pattern, "_SUCCESS")).matches()))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from millage.sources.files import SharedPath
 from millage.sources.schemas import SCHEMAS
@@ -33,4 +34,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if not SharedPath(spark, path).is_folder():
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
         path = posixpath.join(data_dir, f"{{{name}}}.parquet")
-    return spark.readStream.schema(SCHEMAS[name]).options(**_STREAM_OPTIONS).parquet(path)
+    return stream_files(spark, path, SCHEMAS[name])
+
+
+def stream_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet files that a folder has and gains, as a stream."""
+    return spark.readStream.schema(schema).options(**_STREAM_OPTIONS).parquet(path)

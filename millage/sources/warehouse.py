@@ -1,9 +1,10 @@
 """Tables and exports that change all at once or not at all.
 
 Spark's overwrite empties a folder before it fills it, so a job that stops halfway leaves nothing
-usable. Here each write goes to a new folder. For a table, a small numbered manifest then names the
-folders that are current. An export is for other tools, so its finished folder takes a fixed path, and
-the edition that was there goes to the archive. Nothing is ever deleted.
+usable. Here each version of a table is a plain Parquet folder of its own. The current one is the last
+that Spark has finished with ``_SUCCESS``, and a catalog table points at it. An export is for other
+tools, so its finished folder takes a fixed path, and the edition that was there goes to the archive.
+Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -14,13 +15,12 @@ import posixpath
 import threading
 import uuid
 from collections.abc import Callable, Mapping
-from dataclasses import asdict, dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from millage.sources.files import SharedPath
+from millage.sources.files import SharedPath, finished_folders
 from millage.sources.scratch import new_scratch_folder
 
 logger = logging.getLogger(__name__)
@@ -29,97 +29,68 @@ DEFAULT_NAMESPACE = "millage"
 SCRATCH_NAMESPACE = "millage_scratch"
 EXPIRY_PROPERTY = "expires_at"
 RUN_PROPERTY = "run"
+BUCKET_COLUMN_PROPERTY = "bucket_column"
+BUCKETS_PROPERTY = "buckets"
 
 _RUN_FILE = "_RUN"
 
-# Spark replaces a view by dropping and creating it, which jobs in parallel threads must not interleave.
+# A catalog entry is replaced by dropping and creating it, which jobs in parallel threads must not interleave.
 _CATALOG_LOCK = threading.Lock()
 
 # Writes a DataFrame's rows into a folder that does not exist yet.
 Writer = Callable[[DataFrame, str], None]
 
 
-@dataclass(frozen=True)
-class Manifest:
-    """One version of a table, with its folders given relative to the table's."""
-
-    version: int
-    schema: dict
-    folders: list[str]
-    properties: dict[str, str]
+def write_parquet(df: DataFrame, folder: str) -> None:
+    """The plain ``Writer``."""
+    df.write.parquet(folder)
 
 
 class StoredTable:
-    """A table in a folder of its own. It supports one writer at a time."""
+    """A table whose versions are the Parquet folders ``v1``, ``v2`` and so on.
+
+    A session's catalog may not outlive it, so ``v1.json`` keeps the schema and the properties to enter ``v1`` with.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
 
     def exists(self) -> bool:
-        """Whether any version has been written."""
-        return self._manifest_file(1).exists()
+        """Whether any version has been finished."""
+        return bool(finished_folders(self.spark, self.folder, "v*"))
 
-    def manifest(self) -> Manifest:
-        """The current version."""
-        if not self.exists():
+    def location(self) -> str:
+        """The folder of the current version."""
+        if not (versions := finished_folders(self.spark, self.folder, "v*")):
             raise FileNotFoundError(f"nothing has been written to {self.folder}")
-        # Versions are numbered without gaps, so strides that double and then halve find the last.
-        version = stride = 1
-        while self._manifest_file(version + stride).exists():
-            version, stride = version + stride, 2 * stride
-        while stride := stride // 2:
-            if self._manifest_file(version + stride).exists():
-                version += stride
-        return Manifest(**json.loads(self._manifest_file(version).read_text()))
+        return max(versions, key=_version_number)
 
     def properties(self) -> dict[str, str]:
         """What was recorded with the current version; nothing if there is none."""
-        return self.manifest().properties if self.exists() else {}
-
-    def location(self) -> str:
-        """The one folder that holds a table which was last replaced whole."""
-        (name,) = self.manifest().folders
-        return posixpath.join(self.folder, name)
+        return self.definition()[2] if self.exists() else {}
 
-    def read(self, partition: str = "") -> DataFrame:
-        """The current rows of a Parquet table, or of one partition. Later writes do not affect them."""
-        manifest = self.manifest()
-        return self._read(manifest, [name for name in manifest.folders if _lies_in(name, partition)])
+    def definition(self) -> tuple[str, StructType, dict[str, str]]:
+        """The current version's folder, schema and properties."""
+        location = self.location()
+        recorded = json.loads(SharedPath(self.spark, f"{location}.json").read_text())
+        return location, StructType.fromJson(recorded["schema"]), recorded["properties"]
 
-    def replace(self, df: DataFrame, properties: Mapping[str, str] | None = None, partition: str = "") -> None:
-        """Make ``df`` the whole table, or the whole of one partition. It may be computed from the table."""
-        self._commit(df, properties, partition, keep=lambda name: not _lies_in(name, partition))
+    def read(self) -> DataFrame:
+        """The current rows. Later writes do not affect them."""
+        location, schema, _ = self.definition()
+        return self.spark.read.schema(schema).parquet(location)
 
-    def append(self, df: DataFrame, properties: Mapping[str, str] | None = None) -> None:
-        """Add the rows of ``df`` to the table."""
-        self._commit(df, properties, "", keep=lambda name: True)
-
-    def compact(self, max_folders: int, merge: Callable[[DataFrame], DataFrame]) -> None:
-        """If the table has more folders than this, rewrite its newest ones as the one that ``merge`` makes."""
-        manifest = self.manifest()
-        newest = manifest.folders[max_folders - 1 :]
-        if len(newest) > 1:
-            self._commit(merge(self._read(manifest, newest)), manifest.properties, "", lambda name: name not in newest)
-
-    def _read(self, manifest: Manifest, folders: list[str]) -> DataFrame:
-        paths = (posixpath.join(self.folder, name) for name in folders)
-        return self.spark.read.schema(StructType.fromJson(manifest.schema)).parquet(*paths)
-
-    def _commit(
-        self, df: DataFrame, properties: Mapping[str, str] | None, partition: str, keep: Callable[[str], bool]
+    def replace(
+        self, df: DataFrame, properties: Mapping[str, str] | None = None, write: Writer = write_parquet
     ) -> None:
-        previous = self.manifest() if self.exists() else Manifest(0, {}, [], {})
-        version = previous.version + 1
-        name = posixpath.join(partition, f"v{version}-{uuid.uuid4().hex}")
-        df.write.parquet(posixpath.join(self.folder, name))
-        folders = [*filter(keep, previous.folders), name]
-        manifest = Manifest(version, df.schema.jsonValue(), folders, dict(properties or {}))
-        self._manifest_file(version).publish_text(json.dumps(asdict(manifest)))
-        logger.info("wrote %s", posixpath.join(self.folder, name))
-
-    def _manifest_file(self, version: int) -> SharedPath:
-        return SharedPath(self.spark, posixpath.join(self.folder, "_manifests", f"{version}.json"))
+        """Make ``df`` the next version. It may be computed from the current one."""
+        begun = SharedPath(self.spark, posixpath.join(self.folder, "v*.json")).matches()
+        location = posixpath.join(self.folder, f"v{max(map(_version_number, begun), default=0) + 1}")
+        recorded = {"schema": df.schema.toNullable().jsonValue(), "properties": dict(properties or {})}
+        SharedPath(self.spark, f"{location}.json").publish_text(json.dumps(recorded))
+        write(df, location)
+        logger.info("wrote %s", location)
 
 
 class Warehouse:
@@ -140,11 +111,34 @@ class Warehouse:
         return StoredTable(self.spark, self.path(name))
 
     def replace(
-        self, name: str, df: DataFrame, expires_at: datetime | None = None, run: str | None = None
+        self,
+        name: str,
+        df: DataFrame,
+        expires_at: datetime | None = None,
+        run: str | None = None,
+        write: Writer = write_parquet,
     ) -> DataFrame:
         """Create or replace a table, record its expiry and its run with it, and return the stored rows."""
-        properties = {EXPIRY_PROPERTY: expires_at and expires_at.isoformat(), RUN_PROPERTY: run}
-        self.table(name).replace(df, {key: value for key, value in properties.items() if value})
+        self.table(name).replace(df, _stamps(expires_at, run), write)
+        return self.register(name)
+
+    def replace_bucketed(
+        self, name: str, df: DataFrame, column: str, buckets: int, expires_at: datetime, run: str
+    ) -> DataFrame:
+        """Like ``replace``, with one sorted file for each of Spark's ``buckets`` of a column.
+
+        Tables with equally many buckets are joined and grouped on that column without a shuffle.
+        """
+
+        def write(rows: DataFrame, folder: str) -> None:
+            # Spark writes buckets only for a catalog table, so the draft has an entry for as long as that takes.
+            draft = self._catalog_name(f"draft_{uuid.uuid4().hex}")
+            writer = rows.repartition(buckets, column).write.bucketBy(buckets, column).sortBy(column)
+            writer.saveAsTable(draft, "parquet", path=folder)
+            self._forget(draft)
+
+        layout = {BUCKET_COLUMN_PROPERTY: column, BUCKETS_PROPERTY: str(buckets)}
+        self.table(name).replace(df, _stamps(expires_at, run) | layout, write)
         return self.register(name)
 
     def replace_once(self, name: str, compute: Callable[[], DataFrame], run: str, expires_at: datetime) -> DataFrame:
@@ -162,18 +156,19 @@ class Warehouse:
         return datetime.fromisoformat(self.table(name).properties()[EXPIRY_PROPERTY])
 
     def register(self, name: str) -> DataFrame:
-        """Point ``<namespace>.<name>`` at a replaced table's current version and return its rows.
-
-        The catalog entry is a view, so replacing or dropping it never touches a file.
-        """
-        table, namespace = self.table(name), _identifier(self.namespace)
-        pairs = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in table.properties().items())
-        properties = f"TBLPROPERTIES ({pairs})" if pairs else ""
-        query = f"SELECT * FROM parquet.{_identifier(table.location())}"
+        """Point the external catalog table ``<namespace>.<name>`` at the current version, and return its rows."""
+        location, schema, properties = self.table(name).definition()
+        clauses = [f"({schema.toDDL()}) USING parquet LOCATION {_literal(location)}"]
+        if BUCKETS_PROPERTY in properties:
+            column, buckets = _identifier(properties[BUCKET_COLUMN_PROPERTY]), int(properties[BUCKETS_PROPERTY])
+            clauses.append(f"CLUSTERED BY ({column}) SORTED BY ({column}) INTO {buckets} BUCKETS")
+        if pairs := ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in properties.items()):
+            clauses.append(f"TBLPROPERTIES ({pairs})")
         with _CATALOG_LOCK:
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
-            self.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{_identifier(name)} {properties} AS {query}")
-        return table.read()
+            entry = self._catalog_name(name)
+            self._forget(entry)
+            self.spark.sql(f"CREATE TABLE {entry} {' '.join(clauses)}")
+            return self.spark.table(entry)
 
     def export(self, name: str, df: DataFrame, write: Writer, run: str | None = None) -> str:
         """Replace an export with the files that ``write`` makes, once per ``run``, and return their folder."""
@@ -196,9 +191,26 @@ class Warehouse:
         """The folder that holds an export's current files and no others. It depends on the name alone."""
         return self.path(f"exports/{name}")
 
+    def _catalog_name(self, name: str) -> str:
+        """A table's full name in the catalog, whose namespace is created if it is absent."""
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_identifier(self.namespace)}")
+        return f"{_identifier(self.namespace)}.{_identifier(name)}"
+
+    def _forget(self, entry: str) -> None:
+        """Drop an external table's entry, which touches no file. Dropping a managed one would delete its data."""
+        if self.spark.catalog.tableExists(entry):
+            if self.spark.catalog.getTable(entry).tableType != "EXTERNAL":
+                raise RuntimeError(f"{entry} is not an external table; drop it or choose another namespace")
+            self.spark.sql(f"DROP TABLE {entry}")
+
+
+def _stamps(expires_at: datetime | None, run: str | None) -> dict[str, str]:
+    stamps = {EXPIRY_PROPERTY: expires_at and expires_at.isoformat(), RUN_PROPERTY: run}
+    return {key: value for key, value in stamps.items() if value}
+
 
-def _lies_in(folder: str, partition: str) -> bool:
-    return not partition or posixpath.dirname(folder) == partition
+def _version_number(path: str) -> int:
+    return int(posixpath.basename(path).removeprefix("v").removesuffix(".json"))
 
 
 def _identifier(name: str) -> str:

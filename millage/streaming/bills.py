@@ -6,73 +6,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millage.config import DEFAULT_RUN, RunConfig
-from millage.operators.joins import broadcast_if_small
+from millage.functions.keys import normalize_key
+from millage.operators.joins import lookup
 from millage.plans.billing.bills import billed_amounts, located, parcel_ledger, roll_up
-from millage.plans.billing.parcels import billed_abatements, billed_roll, sum_abatements
+from millage.plans.billing.parcels import billed_abatements, billed_roll
 from millage.sources.schemas import SCHEMAS
 from millage.sources.scratch import checkpoint
 from millage.sources.tables import read_tables, stream_table
 from millage.sources.warehouse import Warehouse
-from millage.streaming.sinks import INITIAL_BATCH, KeyedTable, KeyFilter, run_stream
+from millage.streaming.sinks import INITIAL_BATCH, LiveTable, keep_current, landed
 
 BILLS_TABLE = "live_bills"
-MEMBERS_TABLE = "live_bill_members"
+MEMBERS_TABLE = "bill_members"
+CREDITS_FOLDER = "credited_members"
 
-_BILLS_SCHEMA = """
-    property_key string, initial_bill decimal(18,2), SumOfAppliedAbatements decimal(18,2), TaxBill decimal(18,2),
-    EffectiveTaxRate double, CurrentMarketTotalValue bigint, net_tax decimal(26,6)
-"""
 
+def billed_members(assessments: DataFrame, lots: DataFrame, config: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Each parcel of a billed property, with how often it counts and the property's value and tax before abatements."""
+    no_abatements = lots.sparkSession.createDataFrame([], SCHEMAS["abatements"]).limit(0)
+    ledger = checkpoint(parcel_ledger(billed_roll(assessments, config), lots, no_abatements, config))
+    properties = located(roll_up(ledger, config), config).selectExpr(
+        "property_key", "CurrentMarketTotalValue", "CAST(net_tax AS decimal(26,6)) AS gross_tax"
+    )
+    members = ledger.select("BoroughBlockLot", "property_key", "members", "taxed_members")
+    return lookup(members, properties, "property_key", "inner")
 
-class LiveBills:
-    """The stored bills, and which parcels belong to which.
 
-    Each bill keeps its unrounded tax and is rounded afresh from it, so rounding never accumulates.
-    """
-
-    def __init__(self, warehouse: Warehouse) -> None:
-        self._bills = KeyedTable(warehouse, BILLS_TABLE, _BILLS_SCHEMA, ["property_key"])
-        self._members = warehouse.table(MEMBERS_TABLE)
-
-    def start(self, assessments: DataFrame, lots: DataFrame, config: RunConfig) -> None:
-        """Store the bills as they are without any abatement, unless an earlier run has done so."""
-        if self._bills.has_batch(INITIAL_BATCH):
-            return
-        no_abatements = lots.sparkSession.createDataFrame([], SCHEMAS["abatements"]).limit(0)
-        ledger = parcel_ledger(billed_roll(assessments, config), lots, no_abatements, config)
-        members = ledger.selectExpr("BoroughBlockLot", "property_key", "members", "taxed_members")
-        self._members.replace(members.sortWithinPartitions("BoroughBlockLot"))
-        bills = located(roll_up(ledger, config), config).withColumn("initial_bill", F.col("TaxBill"))
-        self._store(bills, INITIAL_BATCH)
-
-    def credit(self, abatements: DataFrame, batch_id: int) -> None:
-        """Take a batch of abatements off the bills of the properties that their parcels belong to."""
-        if self._bills.has_batch(batch_id):
-            return
-        parcels = broadcast_if_small(sum_abatements(abatements.where("appliedabt IS NOT NULL")))
-        credits = checkpoint(
-            self._members.read()
-            .transform(KeyFilter(parcels, "BoroughBlockLot"))
-            .join(parcels, "BoroughBlockLot")
-            .groupBy("property_key")
-            .agg(
-                F.expr("CAST(sum(SumOfAppliedAbatements * members) AS decimal(28,2)) AS granted"),
-                F.expr("CAST(sum(SumOfAppliedAbatements * taxed_members) AS decimal(28,2)) AS deducted"),
-            )
-        )
-        credited = self._bills.read(only=KeyFilter(credits, "property_key")).join(credits, "property_key")
-        totals = {
-            "net_tax": F.expr("net_tax - deducted"),
-            "abated": F.expr("coalesce(SumOfAppliedAbatements, 0) + granted"),
-        }
-        self._store(credited.withColumns(totals).withColumns(billed_amounts("net_tax", "abated")), batch_id)
+def credited_bills(credited_members: DataFrame) -> DataFrame:
+    """The bills, from ``billed_members`` rows that each have an ``appliedabt``.
 
-    def read(self) -> DataFrame:
-        """Every property's starting bill and its current abatements, bill and rate."""
-        return self._bills.read().drop("CurrentMarketTotalValue", "net_tax")
-
-    def _store(self, bills: DataFrame, batch_id: int) -> None:
-        self._bills.upsert(bills.withColumn("net_tax", F.expr("CAST(net_tax AS decimal(26,6))")), batch_id)
+    The credits are summed exactly and the bill is rounded afresh from their total, so rounding never accumulates.
+    """
+    totals = credited_members.groupBy("property_key").agg(
+        F.expr("max(CurrentMarketTotalValue) AS CurrentMarketTotalValue"),
+        F.expr("max(gross_tax) AS gross_tax"),
+        F.expr("CAST(sum(appliedabt * members) AS decimal(28,2)) AS granted"),
+        F.expr("CAST(sum(appliedabt * taxed_members) AS decimal(28,2)) AS deducted"),
+    )
+    amounts = billed_amounts("net_tax", "granted")
+    return (
+        totals.withColumn("net_tax", F.expr("gross_tax - coalesce(deducted, 0)"))
+        .withColumns(amounts)
+        .selectExpr("property_key", "CAST(round(gross_tax, 2) AS decimal(18,2)) AS initial_bill", *amounts)
+    )
 
 
 def stream_bill_updates(
@@ -84,8 +60,13 @@ def stream_bill_updates(
 ) -> DataFrame:
     """Keep every property's bill and rate current as abatements arrive."""
     warehouse = warehouse or Warehouse(spark)
-    bills = LiveBills(warehouse)
-    bills.start(*read_tables(spark, data_dir, "assessments", "lots"), config)
-    credits = billed_abatements(stream_table(spark, data_dir, "abatements"), config)
-    run_stream(credits, bills.credit, warehouse, BILLS_TABLE, poll_seconds)
-    return bills.read()
+    if not warehouse.table(MEMBERS_TABLE).exists():
+        warehouse.replace(MEMBERS_TABLE, billed_members(*read_tables(spark, data_dir, "assessments", "lots"), config))
+    members = warehouse.table(MEMBERS_TABLE).read()
+    starting = credited_bills(members.selectExpr("*", "CAST(NULL AS decimal(18,2)) AS appliedabt"))
+    LiveTable(warehouse, BILLS_TABLE, starting.schema, ["property_key"]).add(starting, INITIAL_BATCH)
+
+    posted = billed_abatements(stream_table(spark, data_dir, "abatements"), config).where("appliedabt IS NOT NULL")
+    credits = posted.select(normalize_key("parid").alias("BoroughBlockLot"), "appliedabt")
+    with landed(credits.join(members, "BoroughBlockLot"), warehouse, CREDITS_FOLDER, poll_seconds) as (joined, feeder):
+        return keep_current(credited_bills(joined), ["property_key"], warehouse, BILLS_TABLE, poll_seconds, feeder)

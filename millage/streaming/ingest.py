@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millage.config import DEFAULT_RUN, RunConfig
-from millage.operators.joins import broadcast_if_small, union_all
+from millage.operators.joins import broadcast_if_small, lookup, union_all
 from millage.plans.ingest.loading import QUARANTINE_TABLE, rejected_lines, with_outcome
 from millage.sources.landed import check_lines, data_lines, header_lines, typed_records
 from millage.sources.schemas import DATASETS, SCHEMAS
 from millage.sources.scratch import checkpoint
 from millage.sources.tables import stream_table
 from millage.sources.warehouse import Warehouse
-from millage.streaming.sinks import GrowingTable, KeyedTable, KeyFilter, run_stream
+from millage.streaming.sinks import LiveTable, run_stream
 
 _LINES = SCHEMAS["extract_lines"]
 _REJECTED_LINES = "file_name string, line_no bigint, dataset string, reason string, line string"
@@ -29,36 +29,39 @@ class StreamedDelivery:
 
     def __init__(self, warehouse: Warehouse, config: RunConfig = DEFAULT_RUN) -> None:
         self._config = config
-        self._headers = GrowingTable(warehouse, "live_headers", _LINES)
-        self._waiting = KeyedTable(warehouse, "live_waiting_lines", _LINES, ["file_name", "line_no"])
-        self._files = GrowingTable(warehouse, "live_files", "file_name string, dataset string, filtered bigint")
-        self._rejected = GrowingTable(warehouse, f"live_{QUARANTINE_TABLE}", _REJECTED_LINES)
+        self._headers = LiveTable(warehouse, "live_headers", _LINES)
+        self._early = LiveTable(warehouse, "live_early_lines", _LINES)
+        self._files = LiveTable(warehouse, "live_files", "file_name string, dataset string, filtered bigint")
+        self._rejected = LiveTable(warehouse, f"live_{QUARANTINE_TABLE}", _REJECTED_LINES)
         self._tables = {
-            dataset: GrowingTable(warehouse, f"live_{dataset}", StructType([*_LINES[:2], *SCHEMAS[dataset]]))
+            dataset: LiveTable(warehouse, f"live_{dataset}", StructType([*_LINES[:2], *SCHEMAS[dataset]]))
             for dataset in DATASETS
         }
 
     def load_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Load every line whose header is now known. The waiting lines are written last and end the batch."""
-        if self._waiting.has_batch(batch_id):
-            return
-        self._headers.append(header_lines(batch), batch_id)
+        """Load every line whose header is now known, and set the others aside until theirs arrives."""
+        self._headers.add(header_lines(batch), batch_id)
         headers = self._headers.read()
         headed_files = broadcast_if_small(headers.select("file_name"))
-        released = self._waiting.read(only=KeyFilter(header_lines(batch), "file_name"))
+        new_files = broadcast_if_small(header_lines(batch).select("file_name"))
+        released = self._early.read().join(new_files, "file_name", "semi")
         ready = batch.join(headed_files, "file_name", "semi").unionByName(released)
 
         outcomes = checkpoint(with_outcome(check_lines(ready, headers), self._config))
         for dataset, table in self._tables.items():
-            table.append(typed_records(outcomes.where("outcome = 'loaded'"), dataset), batch_id)
-        self._rejected.append(rejected_lines(outcomes), batch_id)
+            table.add(typed_records(outcomes.where("outcome = 'loaded'"), dataset), batch_id)
+        self._rejected.add(rejected_lines(outcomes), batch_id)
         files = union_all([batch.select("file_name", "dataset"), outcomes]).groupBy("file_name", "dataset")
-        self._files.append(files.agg(F.expr("count_if(outcome = 'filtered') AS filtered")), batch_id)
-        self._waiting.upsert(data_lines(batch).join(headed_files, "file_name", "anti"), batch_id, replaced=released)
+        self._files.add(files.agg(F.expr("count_if(outcome = 'filtered') AS filtered")), batch_id)
+        self._early.add(data_lines(batch).join(headed_files, "file_name", "anti"), batch_id)
+
+    def waiting_lines(self) -> DataFrame:
+        """The lines whose file has no header so far."""
+        return lookup(self._early.read(), self._headers.read().select("file_name"), "file_name", "anti")
 
     def quarantine(self) -> DataFrame:
-        """The rejected lines with their reasons, including those whose file has no header so far."""
-        return self._rejected.read().unionByName(rejected_lines(check_lines(self._waiting.read())))
+        """The rejected lines with their reasons, including those that are waiting."""
+        return self._rejected.read().unionByName(rejected_lines(check_lines(self.waiting_lines())))
 
     def file_report(self) -> DataFrame:
         """For each file seen, how many of its lines are loaded, rejected and filtered."""
@@ -67,8 +70,8 @@ class StreamedDelivery:
             for name, table in self._tables.items()
         ]
         rejected = [
-            table.read().selectExpr("file_name", "dataset", "1 AS rejected")
-            for table in (self._rejected, self._waiting)
+            lines.selectExpr("file_name", "dataset", "1 AS rejected")
+            for lines in (self._rejected.read(), self.waiting_lines())
         ]
         return (
             union_all([self._files.read(), *loaded, *rejected])

@@ -9,7 +9,7 @@ from millage.functions.keys import normalize_key
 from millage.plans.history.roll import ISSUE_ORDER, TRACKED_COLUMNS
 from millage.sources.tables import stream_table
 from millage.sources.warehouse import Warehouse
-from millage.streaming.sinks import KeyedTable, run_stream
+from millage.streaming.sinks import keep_current
 
 TOTALS_TABLE = "live_abatement_totals"
 LATEST_TABLE = "live_latest_assessments"
@@ -43,7 +43,7 @@ def stream_abatement_totals(
     """Keep every parcel's abatement totals current as credits are posted."""
     keys = ["parid", "taxyr", "period"]
     totals = total_by_period(stream_table(spark, data_dir, "abatements"))
-    return _keep_current(totals, keys, warehouse or Warehouse(spark), TOTALS_TABLE, poll_seconds)
+    return keep_current(totals, keys, warehouse or Warehouse(spark), TOTALS_TABLE, poll_seconds)
 
 
 def stream_latest_assessment(
@@ -51,20 +51,4 @@ def stream_latest_assessment(
 ) -> DataFrame:
     """Keep each parcel's newest assessment while roll rows arrive out of order."""
     newest = newest_assessments(stream_table(spark, data_dir, "assessments"))
-    return _keep_current(newest, ["parid"], warehouse or Warehouse(spark), LATEST_TABLE, poll_seconds)
-
-
-def _keep_current(
-    aggregate: DataFrame, keys: list[str], warehouse: Warehouse, name: str, poll_seconds: int | None
-) -> DataFrame:
-    table = KeyedTable(warehouse, name, aggregate.schema, keys)
-
-    def store(changed: DataFrame, batch_id: int) -> None:
-        if table.has_batch(batch_id):
-            # Spark commits the aggregation's state only if the batch is computed, even a repeated one.
-            changed.write.format("noop").mode("append").save()
-        else:
-            table.upsert(changed, batch_id)
-
-    run_stream(aggregate, store, warehouse, name, poll_seconds, mode="update")
-    return table.read()
+    return keep_current(newest, ["parid"], warehouse or Warehouse(spark), LATEST_TABLE, poll_seconds)

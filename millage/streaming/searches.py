@@ -9,27 +9,20 @@ from pyspark.sql import functions as F
 
 from millage.functions.text import is_searchable
 from millage.functions.times import microseconds, time_slot
-from millage.operators.joins import lookup, union_all
+from millage.operators.joins import union_all
 from millage.plans.search.replies import with_shown_features
-from millage.sources.scratch import checkpoint
 from millage.sources.tables import stream_table
 from millage.sources.warehouse import Warehouse
-from millage.streaming.sinks import GrowingTable, KeyedTable, KeyFilter, run_stream
+from millage.streaming.sinks import keep_current, landed, read_live_table
 
-SESSIONS_TABLE = "live_search_sessions"
+SESSIONS_TABLE = "search_sessions"
+SLOTS_TABLE = "live_search_slots"
 OUTCOMES_TABLE = "live_search_outcomes"
-REPLIES_TABLE = "live_search_replies"
+EVENTS_FOLDER = "paired_searches"
 
 SESSION_GAP = timedelta(minutes=30)
 REPLY_DEADLINE = timedelta(seconds=10)
 
-_SESSIONS_SCHEMA = """
-    visitor_id bigint, started_at timestamp, ended_at timestamp, queries bigint, sent_queries bigint,
-    last_text string, last_query_id bigint
-"""
-_REPLIES_SCHEMA = "query_id bigint, received_at timestamp, shown boolean"
-_OUTCOMES_SCHEMA = "query_id bigint, typed_at timestamp, replies bigint, wait_ms bigint, outcome string"
-
 
 def as_sessions(queries: DataFrame) -> DataFrame:
     """Each row of a known visitor as a session of its own, ready to be merged."""
@@ -44,61 +37,66 @@ def as_sessions(queries: DataFrame) -> DataFrame:
     )
 
 
-def merge_sessions(sessions: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Join each visitor's sessions that overlap or lie at most ``gap`` apart.
+def total_by_slot(sessions: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Join each visitor's sessions that start within the same gap-long slot, which is their ``group``.
 
-    Sessions that start within the same gap-long slot always join, and do so before the shuffle. A
-    crawler that types all day thus brings 48 rows a day to the window that finds the breaks.
+    Those always belong together. A crawler that types all day thus comes down to 48 rows a day.
     """
-    slots = _merge_by(sessions, time_slot("started_at", gap))
-    in_time = "PARTITION BY visitor_id ORDER BY started_at"
-    latest_end = f"max(unix_micros(ended_at)) OVER ({in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    marked = slots.selectExpr("*", f"unix_micros(started_at) - {latest_end} > {microseconds(gap)} AS after_break")
-    numbered = marked.selectExpr("*", f"count_if(after_break) OVER ({in_time}) AS session_no")
-    return _merge_by(numbered, F.col("session_no"))
-
-
-def sessions_near(sessions: DataFrame, arrivals: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """The sessions that a newly arrived row of the same visitor falls into or comes within ``gap`` of."""
-    moment = F.unix_micros("started_at")
-    active = arrivals.groupBy("visitor_id", time_slot("started_at", gap).alias("slot"))
-    active = active.agg(F.min(moment).alias("first_arrival"), F.max(moment).alias("last_arrival"))
-    slots = F.explode(F.sequence(time_slot("started_at", gap) - 1, time_slot("ended_at", gap) + 1))
-    distance = F.greatest(moment - F.col("last_arrival"), F.col("first_arrival") - F.unix_micros("ended_at"))
-    near = sessions.withColumn("slot", slots).join(active, ["visitor_id", "slot"]).where(distance <= microseconds(gap))
-    return near.select(*sessions.columns).distinct()
-
-
-def search_outcomes(searches: DataFrame, replies: DataFrame, deadline: timedelta = REPLY_DEADLINE) -> DataFrame:
-    """Each search with its timely replies, the wait for the first, and whether any showed a hit."""
+    return _merge_by(sessions, time_slot("started_at", gap))
+
+
+def merge_sessions(slots: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Join those of each visitor's slot totals that lie at most ``gap`` apart."""
+    in_time = "OVER (PARTITION BY visitor_id ORDER BY started_at)"
+    pause = f"unix_micros(started_at) - lag(unix_micros(ended_at)) {in_time}"
+    marked = slots.selectExpr("*", f"{pause} > {microseconds(gap)} AS after_break")
+    numbered = marked.selectExpr("*", f"count_if(after_break) {in_time} AS session_no")
+    merged = _merge_by(numbered, F.col("session_no"))
+    return merged.select("visitor_id", "started_at", "ended_at", "queries", "sent_queries", "last_text")
+
+
+def timely_replies(searches: DataFrame, replies: DataFrame, deadline: timedelta = REPLY_DEADLINE) -> DataFrame:
+    """The replies that came within the deadline after their search, each with its ``wait`` in microseconds.
+
+    They lie in the search's own deadline-long slot or the next. Joining on that too spreads an id that is
+    answered over and over.
+    """
+    slot = time_slot("typed_at", deadline)
+    awaited = searches.withColumn("slot", F.explode(F.array(slot, slot + 1)))
     return (
-        lookup(replies, searches, "query_id", "inner")
-        .selectExpr("*", "unix_micros(received_at) - unix_micros(typed_at) AS wait")
+        replies.withColumn("slot", time_slot("received_at", deadline))
+        .join(awaited, ["query_id", "slot"])
+        .selectExpr("query_id", "shown", "unix_micros(received_at) - unix_micros(typed_at) AS wait")
         .where(f"wait BETWEEN 0 AND {microseconds(deadline)}")
-        .unionByName(searches, allowMissingColumns=True)
-        .groupBy("query_id", "typed_at")
-        .agg(
-            F.expr("count(wait) AS replies"),
-            F.expr("min(wait) DIV 1000 AS wait_ms"),
-            F.expr("if(count(wait) = 0, 'unanswered', if(bool_or(shown), 'shown', 'nothing_shown')) AS outcome"),
-        )
     )
 
 
+def search_outcomes(events: DataFrame) -> DataFrame:
+    """From rows for searches and timely replies: the replies, the first one's wait, and whether any showed a hit."""
+    return events.groupBy("query_id").agg(
+        F.expr("count(wait) AS replies"),
+        F.expr("min(wait) DIV 1000 AS wait_ms"),
+        F.expr("if(count(wait) = 0, 'unanswered', if(bool_or(shown), 'shown', 'nothing_shown')) AS outcome"),
+    )
+
+
+def read_live_sessions(warehouse: Warehouse) -> DataFrame:
+    """The sessions as of the last batch, also while ``stream_search_sessions`` is running."""
+    return merge_sessions(read_live_table(warehouse, SLOTS_TABLE))
+
+
 def stream_search_sessions(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, poll_seconds: int | None = None
 ) -> DataFrame:
-    """Keep each visitor's search sessions, with the text that each ended on. A late row may join two."""
-    warehouse = warehouse or Warehouse(spark)
-    sessions = KeyedTable(warehouse, SESSIONS_TABLE, _SESSIONS_SCHEMA, ["visitor_id", "started_at"])
-
-    def extend_sessions(batch: DataFrame, batch_id: int) -> None:
-        earlier = sessions_near(sessions.read(only=KeyFilter(batch, "visitor_id")), batch)
-        sessions.upsert(merge_sessions(batch.unionByName(earlier)), batch_id, replaced=earlier)
+    """Keep each visitor's search sessions, with the text that each ended on. A late row may join two.
 
-    keystrokes = as_sessions(stream_table(spark, data_dir, "address_queries"))
-    run_stream(keystrokes, extend_sessions, warehouse, SESSIONS_TABLE, poll_seconds)
-    return sessions.read().drop("last_query_id")
+    A batch updates only the half hours that it touches. They are joined into the table of sessions when the job
+    has caught up or is stopped.
+    """
+    warehouse = warehouse or Warehouse(spark)
+    totals = total_by_slot(as_sessions(stream_table(spark, data_dir, "address_queries")))
+    slots = keep_current(totals, ["visitor_id", "group"], warehouse, SLOTS_TABLE, poll_seconds)
+    return warehouse.replace(SESSIONS_TABLE, merge_sessions(slots))
 
 
 def stream_search_responses(
@@ -106,27 +104,16 @@ def stream_search_responses(
 ) -> DataFrame:
     """Keep, for every search that was sent, whether the address service answered it in time.
 
-    Spark's own outer join of two streams needs a watermark and would drop late rows. So replies are
-    stored, and a search's outcome is renewed whenever it or one of its replies arrives.
+    An outer join of two streams needs a watermark and would drop late rows. So the join is an inner one, and the
+    searches are added to its result.
     """
-    warehouse = warehouse or Warehouse(spark)
-    replies = GrowingTable(warehouse, REPLIES_TABLE, _REPLIES_SCHEMA)
-    outcomes = KeyedTable(warehouse, OUTCOMES_TABLE, _OUTCOMES_SCHEMA, ["query_id"])
-
-    def update_outcomes(batch: DataFrame, batch_id: int) -> None:
-        if outcomes.has_batch(batch_id):
-            return
-        batch = checkpoint(batch)
-        replies.append(batch.where("received_at IS NOT NULL"), batch_id)
-        touched = KeyFilter(batch, "query_id")
-        searches = union_all([batch.where("typed_at IS NOT NULL"), outcomes.read(touched)])
-        outcomes.upsert(search_outcomes(searches.select("query_id", "typed_at"), replies.read(touched)), batch_id)
-
     sent = stream_table(spark, data_dir, "address_queries").where(is_searchable("text")).select("query_id", "typed_at")
     answers = with_shown_features(stream_table(spark, data_dir, "geocoder_responses").where("query_id IS NOT NULL"))
-    answered = answers.selectExpr("query_id", "received_at", "(array_size(features) > 0) IS TRUE AS shown")
-    run_stream(union_all([sent, answered]), update_outcomes, warehouse, OUTCOMES_TABLE, poll_seconds)
-    return outcomes.read().drop("typed_at")
+    replies = answers.selectExpr("query_id", "received_at", "(array_size(features) > 0) IS TRUE AS shown")
+    events = union_all([sent.select("query_id"), timely_replies(sent, replies)])
+    warehouse = warehouse or Warehouse(spark)
+    with landed(events, warehouse, EVENTS_FOLDER, poll_seconds) as (paired, feeder):
+        return keep_current(search_outcomes(paired), ["query_id"], warehouse, OUTCOMES_TABLE, poll_seconds, feeder)
 
 
 def _merge_by(sessions: DataFrame, group: Column) -> DataFrame:
@@ -138,5 +125,5 @@ def _merge_by(sessions: DataFrame, group: Column) -> DataFrame:
             F.expr("sum(sent_queries) AS sent_queries"),
             F.expr("max(struct(ended_at, last_query_id, last_text)) AS last"),
         )
-        .select("visitor_id", "started_at", "queries", "sent_queries", "last.*")
+        .select("visitor_id", "group", "started_at", "queries", "sent_queries", "last.*")
     )

@@ -1,33 +1,61 @@
-"""Stored tables as exactly-once sinks for micro-batches.
+"""Running streams, and taking each of their micro-batches exactly once.
 
-After a stop Spark delivers the last batch again. Each table records the last batch that it took in
-the same step as that batch's rows, so it knows when to decline the repeat.
+What a job remembers between batches lies in Spark's state store. What it puts out is a plain Parquet folder
+for each batch, which counts once Spark has finished it with ``_SUCCESS``. After a stop Spark delivers the last
+batch again, and a table that has its folder declines it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import cached_property
+import posixpath
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from millage.operators.joins import broadcast_if_small
 from millage.operators.ordered import top_k
+from millage.sources.files import finished_folders
+from millage.sources.tables import stream_files
 from millage.sources.warehouse import Warehouse
 
 # The number under which a table's starting rows are stored; Spark counts batches from 0.
 INITIAL_BATCH = -1
 
-# This many batches are rewritten as one, so that reading a table does not slow down as a stream runs on.
-MAX_PENDING_BATCHES = 16
 
-# A scan is given this many of a batch's keys one by one, and the range of the keys if there are more.
-MAX_LISTED_KEYS = 1000
+class LiveTable:
+    """A table to which each batch adds rows. If it has ``keys``, a key's newest row stands for all earlier ones."""
 
-_BATCH_PROPERTY = "batch"
-_KEYS_PROPERTY = "keys"
+    def __init__(self, warehouse: Warehouse, name: str, schema: StructType | str, keys: Sequence[str] = ()) -> None:
+        self._spark, self._folder, self._keys = warehouse.spark, warehouse.path(name), list(keys)
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether the table has already taken this batch."""
+        return bool(finished_folders(self._spark, self._folder, f"batch_{batch_id}_*"))
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Write a batch's rows, unless they are there already. What a stopped attempt wrote is left alone."""
+        if not self.has_batch(batch_id):
+            batch = F.lit(batch_id).cast("long").alias("_batch", metadata={"keys": self._keys})
+            folder = posixpath.join(self._folder, f"batch_{batch_id}_{uuid.uuid4().hex}")
+            rows.select(*self._schema.names, batch).write.parquet(folder)
+
+    def read(self) -> DataFrame:
+        """The current rows; none before the first batch."""
+        reader = self._spark.read.schema(StructType([*self._schema]).add("_batch", "long"))
+        return _current(reader.parquet(*finished_folders(self._spark, self._folder, "batch_*")), self._keys)
+
+
+def read_live_table(warehouse: Warehouse, name: str) -> DataFrame:
+    """The current rows of a table that a streaming job keeps. Any session may read it while the job runs."""
+    if not (folders := finished_folders(warehouse.spark, warehouse.path(name), "batch_*")):
+        raise FileNotFoundError(f"no batch has been written to {warehouse.path(name)}")
+    rows = warehouse.spark.read.parquet(*folders)
+    return _current(rows, rows.schema["_batch"].metadata["keys"])
 
 
 def run_stream(
@@ -37,117 +65,68 @@ def run_stream(
     name: str,
     poll_seconds: int | None = None,
     mode: str = "append",
+    feeder: StreamingQuery | None = None,
 ) -> None:
     """Pass the stream to ``handle`` batch by batch, until it has caught up or, if it polls, until it is stopped.
 
-    The checkpoint lies in the warehouse, because it is only valid together with the tables there.
+    A polling stream also ends, and fails, with the ``feeder`` that it reads from.
     """
-    trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
-    writer.option("checkpointLocation", warehouse.path(f"_checkpoints/{name}")).start().awaitTermination()
-
-
-def read_live_table(warehouse: Warehouse, name: str) -> DataFrame:
-    """The current rows of a table that a streaming job keeps. Any session may read it while the job runs."""
-    table = warehouse.table(name)
-    keys = table.properties().get(_KEYS_PROPERTY)
-    return (_newest(table.read(), keys.split(",")) if keys else table.read()).drop("_batch", "_deleted")
-
-
-class KeyFilter:
-    """Narrows stored rows to the keys that a batch touches, so that the rest is never shuffled."""
-
-    def __init__(self, batch: DataFrame, column: str) -> None:
-        self._batch = batch
-        self._column = column
-
-    @cached_property
-    def _keys(self) -> DataFrame:
-        return broadcast_if_small(self._batch.select(self._column).distinct())
-
-    @cached_property
-    def _scan_filter(self) -> Column:
-        """Stored files are sorted by key, so Parquet's statistics skip the pages that hold none of the keys."""
-        key = F.col(self._column)
-        listed = [row[0] for row in self._keys.take(MAX_LISTED_KEYS + 1)]
-        if len(listed) <= MAX_LISTED_KEYS:
-            return key.isin(listed)
-        return key.between(*self._keys.select(F.min(key), F.max(key)).first())
-
-    def __call__(self, rows: DataFrame) -> DataFrame:
-        return rows.where(self._scan_filter).join(self._keys, self._column, "semi")
-
-
-class _BatchSink:
-    def __init__(self, warehouse: Warehouse, name: str, schema: StructType | str) -> None:
-        self._table = warehouse.table(name)
-        # The limit lets Spark see that there is nothing to read before the first batch.
-        self._empty = warehouse.spark.createDataFrame([], schema).limit(0)
-
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether the table has already taken this batch."""
-        last = self._table.properties().get(_BATCH_PROPERTY)
-        return last is not None and int(last) >= batch_id
-
-    def _append_once(self, rows: DataFrame, batch_id: int, keys: Sequence[str] = ()) -> None:
-        if not self.has_batch(batch_id):
-            properties = {_BATCH_PROPERTY: str(batch_id), _KEYS_PROPERTY: ",".join(keys)}
-            self._table.append(rows.selectExpr("*", f"{batch_id}L AS _batch"), properties)
-
-
-class GrowingTable(_BatchSink):
-    """A table to which each batch adds rows."""
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch's rows, unless they are there already."""
-        self._append_once(rows.selectExpr(*self._empty.columns), batch_id)
-        self._table.compact(_folders_for(batch_id + 1), merge=lambda rows: rows)
-
-    def read(self, only: KeyFilter | None = None, before_batch: int | None = None) -> DataFrame:
-        """The rows so far; if asked, ``only`` those that pass a filter, or those from before a batch."""
-        if not self._table.exists():
-            return self._empty
-        rows = self._table.read()
-        if before_batch is not None:
-            rows = rows.where(f"_batch < {before_batch}")
-        return (only(rows) if only else rows).selectExpr(*self._empty.columns)
-
-
-class KeyedTable(_BatchSink):
-    """A table with one row per key, which batches insert, update and delete.
-
-    A batch writes only the rows that it changes, and reading takes each key's newest. The changes
-    are merged with one another now and then, while the starting rows are never written again.
+    query = _start(stream.writeStream.outputMode(mode).foreachBatch(handle), warehouse, name, poll_seconds)
+    try:
+        while poll_seconds and feeder and query.isActive:
+            if feeder.awaitTermination(poll_seconds):
+                query.stop()
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def keep_current(
+    aggregate: DataFrame,
+    keys: Sequence[str],
+    warehouse: Warehouse,
+    name: str,
+    poll_seconds: int | None = None,
+    feeder: StreamingQuery | None = None,
+) -> DataFrame:
+    """Run a streaming aggregation, add the rows that each batch changes to a table, and return its current rows."""
+    table = LiveTable(warehouse, name, aggregate.schema, keys)
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        if table.has_batch(batch_id):
+            # Spark commits the aggregation's state only if the batch is computed, even a repeated one.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.add(changed, batch_id)
+
+    run_stream(aggregate, store, warehouse, name, poll_seconds, "update", feeder)
+    return table.read()
+
+
+@contextmanager
+def landed(
+    stream: DataFrame, warehouse: Warehouse, name: str, poll_seconds: int | None = None
+) -> Iterator[tuple[DataFrame, StreamingQuery]]:
+    """Write a joined stream through Spark's exactly-once file sink, and give the stream of those files and its feeder.
+
+    Spark splits a join's hot keys only in a query without state, and updates an aggregate only in a query that joins
+    no two streams. So a join and the aggregation after it are two queries.
     """
-
-    def __init__(self, warehouse: Warehouse, name: str, schema: StructType | str, keys: Sequence[str]) -> None:
-        super().__init__(warehouse, name, schema)
-        self._keys = keys
-
-    def upsert(self, rows: DataFrame, batch_id: int, replaced: DataFrame | None = None) -> None:
-        """Insert or update ``rows``, and delete those of the ``replaced`` rows whose key is not among them."""
-        changes = rows.selectExpr(*self._empty.columns, "false AS _deleted")
-        if replaced is not None:
-            changes = changes.union(replaced.selectExpr(*self._empty.columns, "true AS _deleted"))
-        self._append_once(changes.sortWithinPartitions(*self._keys), batch_id, self._keys)
-        self._table.compact(1 + _folders_for(batch_id + 1), merge=lambda rows: _latest_changes(rows, self._keys))
-
-    def read(self, only: KeyFilter | None = None) -> DataFrame:
-        """The current rows, or ``only`` those that pass a filter on one of the key columns."""
-        if not self._table.exists():
-            return self._empty
-        changes = self._table.read()
-        return _newest(only(changes) if only else changes, self._keys).selectExpr(*self._empty.columns)
-
-
-def _newest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return _latest_changes(changes, keys).where("NOT _deleted")
-
-
-def _latest_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return top_k(changes, keys, [F.desc("_batch"), "_deleted"], 1, "_age").drop("_age")
+    folder = warehouse.path(name)
+    feeder = _start(stream.writeStream.format("parquet").option("path", folder), warehouse, name, poll_seconds)
+    try:
+        if not poll_seconds:
+            feeder.awaitTermination()
+        yield stream_files(warehouse.spark, folder, stream.schema), feeder
+    finally:
+        feeder.stop()
+
+
+def _start(writer: DataStreamWriter, warehouse: Warehouse, name: str, poll_seconds: int | None) -> StreamingQuery:
+    # The checkpoint lies in the warehouse, because it is only valid together with the tables there.
+    trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
+    return writer.trigger(**trigger).option("checkpointLocation", warehouse.path(f"_checkpoints/{name}")).start()
 
 
-def _folders_for(batches: int) -> int:
-    """Folders of equal size merge as the digits of a counter carry, so each row is rewritten only a few times."""
-    return batches and batches % MAX_PENDING_BATCHES + _folders_for(batches // MAX_PENDING_BATCHES)
+def _current(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return (top_k(rows, keys, [F.desc("_batch")], 1, "_age") if keys else rows).drop("_batch", "_age")

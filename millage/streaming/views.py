@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 
 from millage.config import DEFAULT_RUN, RunConfig
 from millage.functions.times import utc_date
-from millage.operators.joins import lookup
 from millage.plans.billing.bills import read_district_bills
 from millage.plans.billing.lookups import bills_by_key
 from millage.plans.search.links import decode_openings
-from millage.sources.scratch import checkpoint
+from millage.sources.scratch import store
 from millage.sources.tables import stream_table
 from millage.sources.warehouse import Warehouse
-from millage.streaming.sinks import GrowingTable, KeyedTable, KeyFilter, run_stream
+from millage.streaming.sinks import keep_current, landed
 
 VIEWS_TABLE = "live_daily_views"
-COUNTED_TABLE = "live_counted_views"
+VIEWS_FOLDER = "property_views"
 
 _GROUP = ("view_date", "AssemblyDistrict")
 
@@ -25,40 +24,21 @@ _GROUP = ("view_date", "AssemblyDistrict")
 _COUNTS = {"views": "link_id", "properties": "bbl", "visitors": "visitor_id"}
 
 
-class DailyViews:
-    """Exact daily counts, kept by remembering each link, property and visitor that has been counted.
+def count_daily_views(views: DataFrame) -> DataFrame:
+    """Exact counts by day and district.
 
-    A batch is reduced to its distinct sightings before it meets that memory, so a crawler or a
-    famous address costs one row a day.
+    A stream cannot count distinct values directly. So each link, property and visitor passes only the first
+    time that a day and district see it, and a crawler or a famous address costs one row of state a day.
     """
-
-    def __init__(self, warehouse: Warehouse, bills: DataFrame) -> None:
-        group = "view_date date, AssemblyDistrict bigint"
-        self._counted = GrowingTable(warehouse, COUNTED_TABLE, f"{group}, kind string, item string")
-        self.counts = KeyedTable(
-            warehouse, VIEWS_TABLE, f"{group}, views bigint, properties bigint, visitors bigint", _GROUP
-        )
-        self._districts = checkpoint(bills_by_key(bills, "AssemblyDistrict"))
-
-    def count_batch(self, openings: DataFrame, batch_id: int) -> None:
-        """Add to the counts what a batch of opened links shows for the first time."""
-        if self.counts.has_batch(batch_id):
-            return
-        items = ", ".join(f"'{kind}', string({column})" for kind, column in _COUNTS.items())
-        sightings = checkpoint(
-            lookup(decode_openings(openings), self._districts, "bbl", "inner")
-            .withColumn("view_date", utc_date("opened_at"))
-            .selectExpr(*_GROUP, f"explode(map({items})) AS (kind, item)")
-            .where("item IS NOT NULL")
-            .distinct()
-        )
-        same_days = KeyFilter(sightings, "view_date")
-        fresh = lookup(sightings, self._counted.read(same_days, before_batch=batch_id), sightings.columns, "anti")
-        self._counted.append(fresh, batch_id)
-
-        gains = fresh.selectExpr(*_GROUP, *(f"bigint(kind = '{kind}') AS {kind}" for kind in _COUNTS))
-        totals = gains.unionByName(self.counts.read(same_days)).groupBy(*_GROUP)
-        self.counts.upsert(totals.agg(*(F.expr(f"sum({kind}) AS {kind}") for kind in _COUNTS)), batch_id)
+    items = ", ".join(f"'{kind}', string({column})" for kind, column in _COUNTS.items())
+    return (
+        views.withColumn("view_date", utc_date("opened_at"))
+        .selectExpr(*_GROUP, f"explode(map({items})) AS (kind, item)")
+        .where("item IS NOT NULL")
+        .dropDuplicates()
+        .groupBy(*_GROUP)
+        .agg(*(F.expr(f"count_if(kind = '{kind}') AS {kind}") for kind in _COUNTS))
+    )
 
 
 def stream_property_views(
@@ -70,6 +50,7 @@ def stream_property_views(
 ) -> DataFrame:
     """Keep count of the views, viewed properties and visitors per UTC day and assembly district."""
     warehouse = warehouse or Warehouse(spark)
-    views = DailyViews(warehouse, read_district_bills(spark, data_dir, config))
-    run_stream(stream_table(spark, data_dir, "permalinks"), views.count_batch, warehouse, VIEWS_TABLE, poll_seconds)
-    return views.counts.read()
+    districts = store(bills_by_key(read_district_bills(spark, data_dir, config), "AssemblyDistrict"))
+    found = decode_openings(stream_table(spark, data_dir, "permalinks")).join(districts, "bbl")
+    with landed(found, warehouse, VIEWS_FOLDER, poll_seconds) as (views, feeder):
+        return keep_current(count_daily_views(views), _GROUP, warehouse, VIEWS_TABLE, poll_seconds, feeder)

@@ -1,13 +1,13 @@
 """A small change makes the incremental jobs redo little."""
 
+import re
 from datetime import UTC, datetime, timedelta
 
 from millage.plans.history import bills
 from millage.streaming.bills import BILLS_TABLE, stream_bill_updates
-from millage.streaming.searches import SESSIONS_TABLE, stream_search_sessions
-from millage.streaming.sinks import KeyFilter
+from millage.streaming.searches import SESSIONS_TABLE, SLOTS_TABLE, read_live_sessions, stream_search_sessions
 from tests.small_town import H1, TOWN, UNIT_1, credit
-from tests.support import assert_matches_sql, frame, physical_plan, rows, spark_settings, write_tables
+from tests.support import assert_matches_sql, physical_plan, rows, spark_settings, write_tables
 
 
 def test_a_refresh_bills_only_the_properties_that_a_moved_unit_touches(spark, tmp_path, warehouse, monkeypatch):
@@ -34,18 +34,32 @@ def test_a_refresh_bills_only_the_properties_that_a_moved_unit_touches(spark, tm
     assert refresh() == ([H1], 9)
 
 
+def test_a_refresh_reads_only_the_billed_columns_of_two_snapshots(spark, awkward_dir, warehouse, monkeypatch):
+    plans, really_fingerprint = [], bills._fingerprint
+
+    def record_and_fingerprint(*sources):
+        plans.extend(map(physical_plan, sources))
+        return really_fingerprint(*sources)
+
+    monkeypatch.setattr(bills, "_fingerprint", record_and_fingerprint)
+    with spark_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        bills.bills_incremental_refresh(spark, awkward_dir, warehouse=warehouse)
+    scans = [plan for plan in plans if "assessments.parquet" in plan]
+    assert [re.findall(r"EqualTo\(year,(\d+)\), EqualTo\(period,(\d)\)", scan) for scan in scans] == [
+        [("2026", "1")],
+        [("2026", "3")],
+    ]
+    assert not re.search("gross_sqft|extracted_at|lotarea|posted_at", "".join(plans))
+
+
 def test_a_credit_rewrites_one_bill(spark, tmp_path, warehouse):
     stream_bill_updates(spark, write_tables(tmp_path, **TOWN), warehouse=warehouse)
     stream_bill_updates(spark, write_tables(tmp_path, abatements=[credit(UNIT_1, "4")]), warehouse=warehouse)
-    stored = warehouse.table(BILLS_TABLE).read()
-    assert rows(stored.where("_batch = 1").select("property_key", "TaxBill")) == [("200001", 3650)]
-
-    scattered = KeyFilter(frame(spark, "property_key string", [(H1,), ("400003",)]), "property_key")
-    with spark_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-        assert f"In(property_key, [{H1},400003])" in physical_plan(scattered(stored))
+    written = spark.read.parquet(warehouse.path(f"{BILLS_TABLE}/batch_1_*"))
+    assert rows(written.select("property_key", "TaxBill")) == [("200001", 3650)]
 
 
-def test_a_keystroke_rewrites_only_the_sessions_that_it_reaches(spark, tmp_path, warehouse):
+def test_a_keystroke_rewrites_only_its_own_half_hour(spark, tmp_path, warehouse):
     start = datetime(2026, 3, 1, tzinfo=UTC)
 
     def type_at(*minutes):
@@ -54,5 +68,5 @@ def test_a_keystroke_rewrites_only_the_sessions_that_it_reaches(spark, tmp_path,
 
     type_at(0, 69, 100, 160, 191, 900)
     assert sorted(row.queries for row in type_at(130).collect()) == [1, 1, 1, 1, 3]
-    written = warehouse.table(SESSIONS_TABLE).read().where("_batch = 1").select("_deleted", "queries")
-    assert rows(written) == [(False, 3), (True, 1), (True, 1)]
+    assert rows(spark.read.parquet(warehouse.path(f"{SLOTS_TABLE}/batch_1_*")).select("queries")) == [(1,)]
+    assert rows(read_live_sessions(warehouse)) == rows(warehouse.table(SESSIONS_TABLE).read())

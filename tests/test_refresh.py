@@ -23,7 +23,7 @@ from millage.plans.billing.publishing import (
 )
 from millage.plans.history.bills import bills_incremental_refresh
 from millage.plans.history.roll import roll_upsert, snapshot_values
-from millage.plans.ingest.extracts import assessments_snapshot, source_extracts
+from millage.plans.ingest.extracts import assessments_snapshot, source_extracts, stored_snapshots
 from millage.plans.ingest.loading import csv_rejected_lines, ingest_all
 from millage.plans.maps.layer import MapView
 from millage.plans.maps.tiles import map_geojson_export, map_tile_summary
@@ -75,12 +75,12 @@ def test_a_refresh_stopped_at_every_stage_ends_like_an_unbroken_one(spark, awkwa
     written, stops = [], ["abatements", "bills", "published_summary"]
     really_replace = StoredTable.replace
 
-    def replace_or_stop(table, df, properties=None):
+    def replace_or_stop(table, *arguments):
         name = Path(table.folder).name
         if stops[:1] == [name]:
             raise InterruptedError(stops.pop(0))
         written.append(name)
-        return really_replace(table, df, properties)
+        return really_replace(table, *arguments)
 
     monkeypatch.setattr(StoredTable, "replace", replace_or_stop)
     for stage in list(stops):
@@ -213,7 +213,7 @@ def test_storing_a_snapshot_leaves_the_others(spark, awkward_dir, warehouse):
     for year, period in (("2025", "1"), ("2025", "3"), ("2025", "3")):
         assessments_snapshot(spark, awkward_dir, year, period, warehouse)
     expected = read_table(spark, awkward_dir, "assessments").where("year = '2025'")
-    assert rows(warehouse.table("assessment_snapshots").read()) == rows(expected)
+    assert rows(stored_snapshots(warehouse)) == rows(expected)
 
 
 def test_merging_the_roll_again_changes_nothing(spark, awkward_dir, warehouse):

@@ -4,13 +4,15 @@ from datetime import UTC, datetime
 from itertools import product
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from millage.sources.csv_files import read_csv, write_csv
 from millage.sources.files import SharedPath
 from millage.sources.scratch import scratch_root
 from millage.sources.warehouse import Warehouse
-from millage.streaming import sinks
+from millage.streaming.sinks import LiveTable, read_live_table
 from tests.support import frame, rows
 
 
@@ -78,7 +80,23 @@ def test_the_catalog_shows_the_expiry(spark, tmp_path):
     assert dict(rows(spark.sql("SHOW TBLPROPERTIES elsewhere.numbers")))["expires_at"] == "2026-05-27T00:00:00+00:00"
 
 
-def test_a_manifest_is_never_overwritten(spark, tmp_path):
+def test_each_version_is_a_plain_folder_that_an_external_table_points_at(spark, warehouse, tmp_path):
+    for size in (1, 2):
+        warehouse.replace("numbers", spark.range(size))
+    described = {name: value for name, value, _ in rows(spark.sql("DESCRIBE EXTENDED millage.numbers"))}
+    assert (described["Type"], described["Location"]) == ("EXTERNAL", f"file:{tmp_path}/warehouse/numbers/v2")
+    assert [pq.read_table(tmp_path / f"warehouse/numbers/v{size}").num_rows for size in (1, 2)] == [1, 2]
+
+
+def test_a_managed_table_of_the_same_name_is_not_dropped(spark, tmp_path):
+    spark.sql("CREATE NAMESPACE taken")
+    spark.range(3).write.saveAsTable("taken.numbers")
+    with pytest.raises(RuntimeError, match="not an external table"):
+        Warehouse(spark, str(tmp_path), "taken").replace("numbers", spark.range(1))
+    assert spark.table("taken.numbers").count() == 3
+
+
+def test_a_published_file_is_never_overwritten(spark, tmp_path):
     path = SharedPath(spark, str(tmp_path / "1.json"))
     path.publish_text("first")
     with pytest.raises(FileExistsError):
@@ -102,30 +120,23 @@ def test_a_cluster_must_name_its_scratch_space():
     assert scratch_root(local) == scratch_root(local)
 
 
-def test_a_keyed_table_updates_deletes_compacts_and_declines_repeats(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(sinks, "MAX_PENDING_BATCHES", 3)
+def test_a_keyed_table_shows_each_keys_newest_row_and_declines_repeats(spark, warehouse):
     schema = "key int, value string"
-    table = sinks.KeyedTable(warehouse, "keyed", schema, ["key"])
+    table = LiveTable(warehouse, "keyed", schema, ["key"])
     assert rows(table.read()) == []
 
-    table.upsert(frame(spark, schema, [(None, "a"), (1, "a"), (2, "a")]), 0)
-    starting_rows = warehouse.table("keyed").manifest().folders
-    table.upsert(frame(spark, schema, [(1, "b")]), 1, replaced=frame(spark, schema, [(1, "a"), (2, "a")]))
-    table.upsert(frame(spark, schema, [(None, "c")]), 2)
-    table.upsert(frame(spark, schema, [(1, "repeat")]), 2)
-
-    assert warehouse.table("keyed").manifest().folders[:-1] == starting_rows
-    assert rows(table.read()) == [(None, "c"), (1, "b")]
-    assert rows(table.read(only=sinks.KeyFilter(frame(spark, "key int", [(1,), (2,)]), "key"))) == [(1, "b")]
-
-
-def test_a_growing_table_keeps_few_folders_and_each_batch_once(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(sinks, "MAX_PENDING_BATCHES", 2)
-    table, folders = sinks.GrowingTable(warehouse, "growing", "id bigint"), []
-    for batch_id in (0, 1, 1, 2, 3, 4):
-        table.append(spark.range(batch_id, batch_id + 1), batch_id)
-        folders.append(len(warehouse.table("growing").manifest().folders))
-
-    assert folders == [1, 1, 1, 2, 1, 2]
-    assert rows(table.read()) == rows(spark.range(5))
-    assert rows(table.read(before_batch=3)) == rows(spark.range(3))
+    table.add(frame(spark, schema, [(None, "a"), (1, "a"), (2, "a")]), 0)
+    table.add(frame(spark, schema, [(1, "b")]), 1)
+    table.add(frame(spark, schema, [(None, "c")]), 10)
+    table.add(frame(spark, schema, [(1, "repeat")]), 10)
+    assert rows(table.read()) == rows(read_live_table(warehouse, "keyed")) == [(None, "c"), (1, "b"), (2, "a")]
+
+
+def test_a_table_without_keys_has_each_finished_batch_once(spark, warehouse, tmp_path):
+    table = LiveTable(warehouse, "growing", "id bigint")
+    unfinished = tmp_path / "warehouse" / "growing" / "batch_1_stopped"
+    unfinished.mkdir(parents=True)
+    pq.write_table(pa.table({"id": [99], "_batch": [1]}), unfinished / "part-0.parquet")
+    for batch_id in (0, 1, 1, 2):
+        table.add(spark.range(batch_id, batch_id + 1), batch_id)
+    assert rows(table.read()) == rows(read_live_table(warehouse, "growing")) == rows(spark.range(3))

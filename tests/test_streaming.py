@@ -11,10 +11,10 @@ from pyspark.errors import StreamingQueryException
 
 from millage.jobs import find_jobs
 from millage.plain_sql import plain_sql
-from millage.sources.warehouse import StoredTable
 from millage.streaming.ingest import StreamedDelivery, stream_extract_ingest
 from millage.streaming.parcels import TOTALS_TABLE, stream_abatement_totals
-from millage.streaming.sinks import read_live_table
+from millage.streaming.searches import OUTCOMES_TABLE, stream_search_responses
+from millage.streaming.sinks import LiveTable, read_live_table
 from tests.awkward_city import awkward_tables
 from tests.support import assert_matches_sql, rows, run_sql, write_tables
 
@@ -24,9 +24,9 @@ STREAMS = [
     ("stream_abatement_totals", ["abatements"], "live_abatement_totals"),
     ("stream_bill_updates", ["abatements"], "live_bills"),
     ("stream_latest_assessment", ["assessments"], "live_latest_assessments"),
-    ("stream_property_views", ["permalinks"], "live_counted_views"),
-    ("stream_search_sessions", ["address_queries"], "live_search_sessions"),
-    ("stream_search_responses", ["address_queries", "geocoder_responses"], "live_search_replies"),
+    ("stream_property_views", ["permalinks"], "live_daily_views"),
+    ("stream_search_sessions", ["address_queries"], "live_search_slots"),
+    ("stream_search_responses", ["address_queries", "geocoder_responses"], "live_search_outcomes"),
 ]
 
 
@@ -40,18 +40,18 @@ def test_shuffled_arrivals_and_a_stop(spark, tmp_path, warehouse, monkeypatch, n
     def deliver(part):
         write_tables(tmp_path, **{table: tables[table][part::3] for table in streamed})
 
-    really_append = StoredTable.append
+    really_add = LiveTable.add
 
-    def append_and_stop(table, df, properties=None):
-        really_append(table, df, properties)
-        if Path(table.folder).name == last_written:
+    def add_and_stop(table, df, batch_id):
+        really_add(table, df, batch_id)
+        if Path(table._folder).name == last_written and batch_id > 0:
             raise InterruptedError("stopped before the batch was acknowledged")
 
     deliver(0)
     job(spark, data_dir, warehouse=warehouse)
     deliver(1)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped before the batch"):
-        patch.setattr(StoredTable, "append", append_and_stop)
+        patch.setattr(LiveTable, "add", add_and_stop)
         job(spark, data_dir, warehouse=warehouse)
     deliver(2)
 
@@ -95,6 +95,26 @@ def test_a_polling_job_picks_up_files_until_it_is_stopped(spark, tmp_path, wareh
     assert_matches_sql(running.result(), data_dir, "stream_abatement_totals")
 
 
+def test_the_two_queries_of_a_polling_job_follow_the_files_and_fail_together(spark, tmp_path, warehouse):
+    searches, replies = (awkward_tables()[name] for name in ("address_queries", "geocoder_responses"))
+    data_dir = write_tables(tmp_path, address_queries=searches[::2], geocoder_responses=replies)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_search_responses, spark, data_dir, warehouse, poll_seconds=1)
+        while len(spark.streams.active) < 2 and not running.done():
+            time.sleep(0.1)
+        try:
+            write_tables(tmp_path, address_queries=searches[1::2])
+            for query in 2 * spark.streams.active:
+                query.processAllAvailable()
+            assert_matches_sql(read_live_table(warehouse, OUTCOMES_TABLE), data_dir, "stream_search_responses")
+            # A damaged file, made up for the test.
+            (tmp_path / "address_queries.parquet" / "damaged.parquet").write_text("not Parquet at all")
+            assert isinstance(running.exception(timeout=60), StreamingQueryException) and not spark.streams.active
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
 def test_a_file_with_an_old_date_still_counts(spark, tmp_path, warehouse):
     abatements = awkward_tables()["abatements"]
     data_dir = write_tables(tmp_path, abatements=abatements[::2])
