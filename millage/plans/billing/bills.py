@@ -72,10 +72,47 @@ def parcel_ledger(
     both, to bill several years at once. A member whose taxable value, exemption or rate is missing
     adds nothing to the tax, not even its abatement, but still adds to the totals that are shown.
     """
+    base = money.tax_base("CurrentTaxableValue", "CurrentExemptionValue")
+    single = {"base": base, "roll_rows": F.lit(1), "based_rows": base.isNotNull().cast("int")}
+    entries = sum_entries(normalize_roll(roll, keep=by).withColumns(single), config, by)
+    return join_parcel_sums(entries, sum_lots(lots), sum_abatements(abatements, by), config, by)
+
+
+def sum_entries(entries: DataFrame, config: RunConfig, by: Sequence[str] = ()) -> DataFrame:
+    """Tax normalized roll entries and sum them by parcel and condominium.
+
+    An entry stands for ``roll_rows`` rows of one class, of which ``based_rows`` add up to its tax ``base``.
+    """
+    rated = entries.withColumn("rate", money.class_rate("TaxClass", config))
+    return rated.groupBy(*by, "BoroughBlockLot", "CondoNumber").agg(
+        F.expr("sum(roll_rows) AS roll_rows"),
+        F.expr("sum(if(rate IS NULL, 0, based_rows)) AS taxed_rows"),
+        F.expr("sum(base * rate) AS gross_tax"),
+        F.expr("max(TaxClass) AS TaxClass"),
+        F.expr("bool_or(NOT IsCondoUnit) AS stands_for_property"),
+        *(F.expr(f"sum({column}) AS {column}") for column in VALUE_COLUMNS),
+        *(
+            F.expr(f"sum(if(TaxClass = {number}, base, NULL)) AS {column}")
+            for number, column in class_base_columns(config).items()
+        ),
+    )
+
+
+def sum_lots(lots: DataFrame) -> DataFrame:
+    """Each lot's number of rows and its attributes. Should its rows differ, one that has a longitude supplies them."""
+    return lots.groupBy(keys.normalize_key("bbl").alias("BoroughBlockLot")).agg(
+        F.expr("count(*) AS lot_rows"),
+        *(F.expr(f"max_by({source}, longitude) AS {name}") for name, source in LOT_ATTRIBUTES.items()),
+    )
+
+
+def join_parcel_sums(
+    entries: DataFrame, lots: DataFrame, abatements: DataFrame, config: RunConfig, by: Sequence[str] = ()
+) -> DataFrame:
+    """The ``parcel_ledger``, from the results of ``sum_entries``, ``sum_lots`` and ``sum_abatements``."""
     parcels = (
-        _sum_roll(roll, config, by)
-        .join(_sum_lots(lots), "BoroughBlockLot", "left")
-        .join(sum_abatements(abatements, by), [*by, "BoroughBlockLot"], "left")
+        entries.join(lots, "BoroughBlockLot", "left")
+        .join(abatements, [*by, "BoroughBlockLot"], "left")
         .withColumn("weight", F.expr("coalesce(lot_rows, 1)"))
     )
     return parcels.selectExpr(
@@ -254,32 +291,3 @@ def condo_rollup(spark: SparkSession, data_dir: str, config: RunConfig = DEFAULT
         "EffectiveTaxRate",
         f"{location_test(config)} AS on_map",
     )
-
-
-def _sum_roll(roll: DataFrame, config: RunConfig, by: Sequence[str]) -> DataFrame:
-    entries = normalize_roll(roll, keep=by).withColumns(
-        {
-            "base": money.tax_base("CurrentTaxableValue", "CurrentExemptionValue"),
-            "rate": money.class_rate("TaxClass", config),
-        }
-    )
-    return entries.groupBy(*by, "BoroughBlockLot", "CondoNumber").agg(
-        F.expr("count(*) AS roll_rows"),
-        F.expr("count(base, rate) AS taxed_rows"),
-        F.expr("sum(base * rate) AS gross_tax"),
-        F.expr("max(TaxClass) AS TaxClass"),
-        F.expr("bool_or(NOT IsCondoUnit) AS stands_for_property"),
-        *(F.expr(f"sum({column}) AS {column}") for column in VALUE_COLUMNS),
-        *(
-            F.expr(f"sum(if(TaxClass = {number}, base, NULL)) AS {column}")
-            for number, column in class_base_columns(config).items()
-        ),
-    )
-
-
-def _sum_lots(lots: DataFrame) -> DataFrame:
-    # Rows of one lot are copies. Should they differ, a row that has a longitude supplies the attributes.
-    return lots.groupBy(keys.normalize_key("bbl").alias("BoroughBlockLot")).agg(
-        F.expr("count(*) AS lot_rows"),
-        *(F.expr(f"max_by({source}, longitude) AS {name}") for name, source in LOT_ATTRIBUTES.items()),
-    )
