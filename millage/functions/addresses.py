@@ -77,3 +77,19 @@ def with_finished_type(line: ColumnOrName) -> Column:
 def street_name(line: ColumnOrName) -> Column:
     """A street line without its house number."""
     return F.regexp_replace(line, _HOUSE_NUMBER, "")
+
+
+def address_words(tidied: ColumnOrName) -> Column:
+    """The pieces of a tidied text between spaces and commas."""
+    return F.regexp_extract_all(tidied, F.lit("[^ ,]++"), 0)
+
+
+def numbered_address(tidied: ColumnOrName) -> Column:
+    """The ``house_number`` and the ``street`` of a tidied text; null unless it starts with a number and a space.
+
+    The number has up to nine digits, and a hyphen within it is ignored: ``12-04`` is 1204.
+    """
+    digits = F.replace(F.regexp_extract(tidied, r"\A([0-9]++(?:-[0-9]++)?+) ", 1), F.lit("-"))
+    street = F.substr(tidied, F.instr(tidied, " ") + 1)
+    parts = F.struct(digits.try_cast("bigint").alias("house_number"), street.alias("street"))
+    return F.when(F.length(digits).between(1, 9), parts)
