@@ -1,7 +1,8 @@
-"""Points, bounds and web-map tiles."""
+"""Points, distances, bounds, web-map tiles and the Hilbert curve."""
 
 from __future__ import annotations
 
+import itertools
 import math
 from dataclasses import dataclass
 
@@ -13,6 +14,9 @@ from millage.functions import ColumnOrName, as_column
 EARTH_RADIUS_M = 6371008.8
 MAX_DISTANCE_M = math.ceil(math.pi * EARTH_RADIUS_M)
 
+# At this depth a cell of the Hilbert curve is at most 2.4 m wide.
+HILBERT_BITS = 24
+
 
 @dataclass(frozen=True)
 class Bounds:
@@ -53,6 +57,28 @@ def cartesian(latitude: str, longitude: str) -> list[Column]:
     ]
 
 
+def distance_m(latitude: str, longitude: str, other_latitude: str, other_longitude: str) -> Column:
+    """The great-circle distance between two points in whole metres; null if a coordinate is."""
+    north, east = f"radians({other_latitude} - {latitude})", f"radians({other_longitude} - {longitude})"
+    narrowing = f"cos(radians({latitude})) * cos(radians({other_latitude}))"
+    haversine = F.expr(f"pow(sin({north} / 2), 2) + {narrowing} * pow(sin({east} / 2), 2)")
+    angle = 2 * F.atan2(F.sqrt(F.abs(haversine)), F.sqrt(F.abs(1 - haversine)))
+    return F.round(EARTH_RADIUS_M * angle).cast("bigint")
+
+
+def hilbert_index(latitude: str, longitude: str, bits: int = HILBERT_BITS) -> Column:
+    """A point's place along a Hilbert curve over the globe; null if a coordinate is. Near places are near points."""
+    # The curve enters a square mirrored or not, and turned about or not. That and the quadrant that a point is in
+    # give two more digits of its place, and how the curve enters the quadrant.
+    steps = []
+    for mirrored, turned, east, north in itertools.product((0, 1), repeat=4):
+        across, up = (side ^ turned for side in ((north, east) if mirrored else (east, north)))
+        steps.append(4 * (3 * across ^ up) + 2 * (mirrored ^ (not up)) + (turned ^ (across and not up)))
+    x, y = (f"floor(({degrees} + 180) / 360 * {2**bits}L)" for degrees in (longitude, latitude))
+    step = f"array({', '.join(map(str, steps))})[int(way & 3) * 4 + getbit({x}, bit) * 2 + getbit({y}, bit)]"
+    return F.expr(f"aggregate(sequence({bits - 1:d}, 0), 0L, (way, bit) -> (way & -4) * 4 + {step}) DIV 4")
+
+
 def tile_x(longitude: ColumnOrName, zoom: int) -> Column:
     """The Web Mercator tile column of a longitude."""
     return F.floor((as_column(longitude) + 180) / 360 * float(2**zoom))

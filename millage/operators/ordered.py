@@ -18,11 +18,11 @@ from millage.sources.scratch import checkpoint
 
 
 class Running(NamedTuple):
-    """An aggregate of ``column`` over a row's group: up to the row, onward from it, or over all."""
+    """An aggregate of ``column`` over all of a row's group, or over one side of the row, with or without it."""
 
     function: Literal["sum", "min", "max"]
     column: str
-    span: Literal["up_to", "onward", "all"] = "up_to"
+    span: Literal["up_to", "before", "onward", "after", "all"] = "up_to"
 
 
 _WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -43,8 +43,13 @@ def with_slice(df: DataFrame, order: Sequence[str], name: str, slices: int | Non
     return checkpoint(ranged.withColumn(name, F.spark_partition_id()))
 
 
-def with_running(df: DataFrame, by: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
-    """Add running aggregates in ascending ``order``, which must tell a group's rows apart."""
+def with_running(
+    df: DataFrame, by: Sequence[str], order: Sequence[str], columns: Mapping[str, Running], ties: Sequence[str] = ()
+) -> DataFrame:
+    """Add running aggregates in ascending ``order``, which must tell a group's rows apart.
+
+    Columns that only break ``ties`` play no part in the slicing, so they may be too wide to sample.
+    """
     keys = [*by, "_slice"]
     sliced = with_slice(df, [*by, *order], "_slice")
 
@@ -52,7 +57,8 @@ def with_running(df: DataFrame, by: Sequence[str], order: Sequence[str], columns
     for name, (function, column, span) in columns.items():
         totals.append(F.expr(f"{function}({column}) AS _{name}"))
         carried.append(f"{function}(_{name}) OVER {_window(by, ['_slice'], span, _BEFORE_ROW)} AS _{name}")
-        in_slice = f"{function}({column}) OVER {_window(keys, order, span, _THROUGH_ROW)}"
+        frame = _BEFORE_ROW if span in ("before", "after") else _THROUGH_ROW
+        in_slice = f"{function}({column}) OVER {_window(keys, [*order, *ties], span, frame)}"
         combine = "coalesce({0}, {1})" if span == "all" else _COMBINE[function]
         results.append(f"{combine.format(f'_{name}', in_slice)} AS {name}")
 
@@ -82,7 +88,7 @@ def top_k(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: in
 
 
 def _window(partition: Sequence[str], order: Sequence[str], span: str, frame: str) -> str:
-    # Spark recomputes a frame that runs to the end for every row, so "onward" sorts backwards instead.
-    ordering = ", ".join(f"{column} DESC" if span == "onward" else column for column in order)
+    # Spark recomputes a frame that runs to the end for every row, so the later side sorts backwards instead.
+    ordering = ", ".join(f"{column} DESC" if span in ("onward", "after") else column for column in order)
     partitioning = f"PARTITION BY {', '.join(partition)}" if partition else ""
     return f"({partitioning} ORDER BY {ordering} {_WHOLE if span == 'all' else frame})"
