@@ -42,6 +42,12 @@ def polygon_rings(polygon: ColumnOrName) -> Column:
     return F.transform(F.split(polygon, r"\)\s*+,"), lambda ring: F.transform(F.split(ring, ","), vertex))
 
 
+def all_rings(wkt: ColumnOrName) -> Column:
+    """The rings of all of a boundary's polygons; null unless the text is a boundary."""
+    rings = F.flatten(F.transform(polygon_texts(wkt), lambda polygon: polygon_rings(polygon)))
+    return F.when(is_boundary(wkt), rings).when(is_empty(wkt), F.array())
+
+
 def rings_are_closed(rings: ColumnOrName) -> Column:
     """Whether every ring has at least three corners and ends where it starts."""
     return F.forall(rings, lambda ring: (F.size(ring) >= 4) & (ring[0] == F.element_at(ring, -1)))
