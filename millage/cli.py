@@ -1,4 +1,4 @@
-"""The command line: a subcommand for each job, ``refresh`` for downloaded files and ``serve`` for stored bills."""
+"""The command line: a subcommand for each job, and a few that start from downloaded files or stored bills."""
 
 from __future__ import annotations
 
@@ -15,6 +15,8 @@ from millage.config import DEFAULT_RUN, RunConfig
 from millage.functions.geo import Bounds
 from millage.jobs import find_jobs
 from millage.plans.billing.publishing import refresh_from_files
+from millage.plans.ingest.downloads import load_csv_file
+from millage.plans.maps.bill_store import fetch_box, fetch_keys
 from millage.plans.maps.layer import DEFAULT_MAP, MapView
 from millage.plans.search.serving import serve_stored_bills
 from millage.session import build_session
@@ -23,16 +25,25 @@ from millage.sources.warehouse import Warehouse
 # How to read a job's plain parameters from the command line, by the type that they are annotated with.
 _PLAIN_TYPES = {"int": int, "float": float, "str": str, "Decimal": Decimal}
 
+# The commands whose input is not a folder of source tables.
+_OTHER_COMMANDS = {
+    "refresh": refresh_from_files,
+    "load": load_csv_file,
+    "serve": serve_stored_bills,
+    "fetch_box": fetch_box,
+    "fetch_keys": fetch_keys,
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser whose subcommands and options follow the jobs' signatures."""
     parser = argparse.ArgumentParser(prog="millage", description="Property-tax analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in {"refresh": refresh_from_files, "serve": serve_stored_bills, **find_jobs()}.items():
+    for name, job in (_OTHER_COMMANDS | find_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
-        command.add_argument("folder", help="the folder to read from")
+        command.add_argument("folder", help="the folder or file to read from")
         command.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
         for parameter in _options(job):
             _add_option(command, parameter)
@@ -77,17 +88,22 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             command.add_argument("--namespace", help="under which the tables appear in the catalog")
         case "tables":
             command.add_argument("--table", type=_table_name, action="append", default=[], metavar="DATASET=NAME")
-        case "key_columns":
-            command.add_argument("--key-columns", nargs="*", default=parameter.default, help="that stay text")
         case "view":
             command.add_argument("--bounds", type=float, nargs=4, metavar=("SOUTH", "NORTH", "WEST", "EAST"))
             command.add_argument("--zoom", type=float, default=DEFAULT_MAP.zoom)
             command.add_argument("--no-touchscreen", dest="touchscreen", action="store_false")
             command.add_argument("--selected", default=DEFAULT_MAP.selected, metavar="KEY")
         case name:
-            kind = _PLAIN_TYPES[parameter.annotation.removesuffix(" | None")]
-            required = parameter.default is parameter.empty
-            command.add_argument(f"--{name.replace('_', '-')}", type=kind, default=parameter.default, required=required)
+            flag, required = f"--{name.replace('_', '-')}", parameter.default is parameter.empty
+            command.add_argument(flag, default=parameter.default, required=required, **_reading(parameter.annotation))
+
+
+def _reading(annotation: str) -> dict[str, object]:
+    if annotation == "bool":
+        return {"action": "store_true"}
+    if annotation == "Sequence[str]":
+        return {"nargs": "*"}
+    return {"type": _PLAIN_TYPES[annotation.removesuffix(" | None")]}
 
 
 def _argument(spark: SparkSession, name: str, options: argparse.Namespace) -> object:

@@ -33,6 +33,14 @@ def split_fields(line: ColumnOrName) -> Column:
     )
 
 
+def split_values(record: ColumnOrName) -> Column:
+    """Like ``split_fields``, but an empty field is null unless it is quoted."""
+    record = as_column(record)
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    values = F.transform(fields, lambda field: F.when(field != "", _unquote(field)))
+    return F.when(record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), values)
+
+
 def is_bad_number(field: Column, type_name: Column) -> Column:
     """Whether a filled field of a numeric column is misspelt or too large for the column's type."""
     bad = F.when(field == "", False)

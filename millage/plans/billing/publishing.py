@@ -79,14 +79,16 @@ def refresh_from_files(
     config: RunConfig = DEFAULT_RUN,
     warehouse: Warehouse | None = None,
     tables: Mapping[str, str] | None = None,
+    quoted_line_ends: bool = False,
 ) -> DataFrame:
     """Do a full refresh straight from a folder of downloaded ``<dataset>*.csv`` or ``<dataset>*/*.csv``.
 
     The roll is usually downloaded one snapshot at a time, so a roll file without a year or a period is taken
-    to hold the run's. If no roll row loads, the job stops and publishes nothing.
+    to hold the run's. If no roll row loads, the job stops and publishes nothing. Each line is a record, unless
+    ``quoted_line_ends`` says that values may hold line ends.
     """
     warehouse, tables = warehouse or Warehouse(spark), table_names(tables)
-    lines = read_landed_files(spark, landing_dir)
+    lines = read_landed_files(spark, landing_dir, quoted_line_ends)
     run = f"files-{run_identity(lines, config, tables)}"
     load_delivery(lines, warehouse, config, tables, run, assume_snapshot=True)
     _require_roll(warehouse.table(tables["assessments"]).read(), config)

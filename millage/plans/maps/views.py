@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millage.config import DEFAULT_RUN, RunConfig
-from millage.functions.geo import CITY_BOUNDS
+from millage.functions.geo import CITY_BOUNDS, Bounds
 from millage.operators.joins import lookup
 from millage.operators.nearest import nearest_sites
 from millage.operators.range_sums import BOX, sums_in_boxes
@@ -21,6 +21,13 @@ HALF_WIDTH, HALF_HEIGHT = 720, 400
 CENTRE_RADIUS_M = 100
 
 
+def view_bounds(lat: float, lng: float, zoom: float) -> Bounds:
+    """What the map shows around a centre."""
+    scale = 2 ** int(min(max(zoom, MIN_LEVEL), MAX_LEVEL))
+    height, width = HALF_HEIGHT / scale, HALF_WIDTH / scale
+    return Bounds(lat - height, lat + height, lng - width, lng + width)
+
+
 def total_views(links: DataFrame, bills: DataFrame) -> DataFrame:
     """For each decoded link, the number, value and tax of the map's properties within its view."""
     views = checkpoint(

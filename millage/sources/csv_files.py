@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from millage.functions import column_named
 from millage.functions.csv_fields import detected_type
 from millage.functions.keys import normalize_key
+from millage.sources.csv_records import read_records, typed_rows
 from millage.sources.schemas import KEY_COLUMNS
 
 _DIALECT = {
@@ -25,45 +26,48 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file with line ends inside its fields is read by one task, so no file may grow without bound.
+# Most readers give a file with line ends inside its fields to one task, so no file may grow without bound.
 MAX_ROWS_PER_FILE = 1_000_000
 LINE_END = "\n"
 
 _CODE_COLUMNS = (*KEY_COLUMNS, "zipcode")
 
 
-def write_csv(df: DataFrame, folder: str) -> None:
+def write_csv(df: DataFrame, folder: str, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
     """Write ``df`` to a new folder, as files that each start with a header.
 
-    Null is an empty field and empty text is a quoted empty field.
+    Null is an empty field and empty text is a quoted empty field. A limit of 0 rows is no limit.
     """
     df.write.options(
         **_DIALECT,
         lineSep=LINE_END,
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-        maxRecordsPerFile=MAX_ROWS_PER_FILE,
+        maxRecordsPerFile=max_rows_per_file,
     ).csv(folder)
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, line_end: str | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    line_end: str | None = None,
+    split_files: bool = False,
 ) -> DataFrame:
     """Read CSV with a header, stopping at a row or a header that does not fit the schema.
 
+    A task reads a whole file, which suits what ``write_csv`` writes. For a few large files, ``split_files``
+    has many tasks read each, at the price of a shuffle.
+
     Unless it is given, the line end is that of the first header. Without a schema the types are detected,
     which costs a second pass. Keys and postal codes stay text, since a key that was taken for a double
     would read ``1.00001001E9`` and join nothing.
     """
-    if line_end is None:
-        header = spark.read.text(path, lineSep="\n").first()
-        line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
-    # Unquoted empty fields are read as the null marker. One that no field holds keeps "" apart.
-    reader = spark.read.options(
-        **_DIALECT, lineSep=line_end, multiLine=True, nullValue=uuid.uuid4().hex, mode="FAILFAST"
-    )
+    if split_files:
+        texts = typed_rows(read_records(spark, path), schema).select("row.*")
+    else:
+        texts = _whole_file_reader(spark, path, line_end).csv(path, schema=schema, enforceSchema=schema is None)
     if schema is not None:
-        return reader.csv(path, schema=schema, enforceSchema=False)
-    texts = reader.csv(path)
+        return texts
     fields = {name: column_named(name) for name in texts.columns}
     types = dict(zip(fields, texts.agg(*map(detected_type, fields.values())).first(), strict=True))
     typed = {name: field.try_cast(types[name]) for name, field in fields.items() if name not in _CODE_COLUMNS}
@@ -73,3 +77,11 @@ def read_csv(
 def with_clean_keys(df: DataFrame) -> DataFrame:
     """Normalize whichever key columns a table has."""
     return df.withColumns({name: normalize_key(name) for name in df.columns if name in KEY_COLUMNS})
+
+
+def _whole_file_reader(spark: SparkSession, path: str, line_end: str | None) -> DataFrameReader:
+    if line_end is None:
+        header = spark.read.text(path, lineSep="\n").first()
+        line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
+    # Unquoted empty fields are read as the null marker. One that no field holds keeps "" apart.
+    return spark.read.options(**_DIALECT, lineSep=line_end, multiLine=True, nullValue=uuid.uuid4().hex, mode="FAILFAST")

@@ -15,42 +15,32 @@ from millage.functions import computed_once
 from millage.functions.csv_fields import NUMBER_PATTERNS, is_bad_number, split_fields
 from millage.operators.joins import broadcast_if_small, lookup
 from millage.sources.csv_files import with_clean_keys
+from millage.sources.csv_records import gather_records
 from millage.sources.files import SharedPath
 from millage.sources.schemas import DATASETS, SCHEMAS
 from millage.sources.scratch import checkpoint
 
 
-def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of a folder's ``<dataset>*.csv`` and ``<dataset>*/*.csv``, numbered from 1 per file."""
+def read_landed_files(spark: SparkSession, folder: str, quoted_line_ends: bool = False) -> DataFrame:
+    """The lines of a folder's ``<dataset>*.csv`` and ``<dataset>*/*.csv``, numbered from 1 per file.
+
+    By default a quote that is left open damages only its own line. With ``quoted_line_ends`` it runs on, so each
+    row is a whole record, and a file that ends inside quotes is refused.
+    """
     depth = len([step for step in SharedPath(spark, folder).qualified().split("/") if step])
     path = "array_remove(split(_metadata.file_path, '/'), '')"
     file_name = f"url_decode(replace(array_join(slice({path}, {depth + 1}, size({path})), '/'), '+', '%2B'))"
     dataset = f"^({'|'.join(DATASETS)})"
-    read = checkpoint(
-        spark.read.text(folder, pathGlobFilter="*.csv", recursiveFileLookup=True)
-        .where(f"{file_name} RLIKE '{dataset}'")
-        .selectExpr(
-            f"{file_name} AS file_name",
-            "_metadata.file_block_start AS block",
-            "_metadata.file_modification_time AS landed_at",
-            "monotonically_increasing_id() AS read_no",
-            "value AS line",
-        )
-    )
-    # A task reads each block of a file in order, so a block's lines have consecutive ``read_no``s.
-    offsets = (
-        read.groupBy("file_name", "block")
-        .agg(F.expr("count(*) AS lines"), F.expr("max(read_no) AS last_read"))
-        .selectExpr(
-            "file_name", "block", "sum(lines) OVER (PARTITION BY file_name ORDER BY block) - last_read AS shift"
-        )
-    )
-    return lookup(read, broadcast_if_small(offsets), ["file_name", "block"]).selectExpr(
-        "file_name",
-        "read_no + shift AS line_no",
-        f"regexp_extract(file_name, '{dataset}') AS dataset",
-        "landed_at",
-        "line",
+    line_end = "\n" if quoted_line_ends else None
+    text = spark.read.text(folder, lineSep=line_end, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    text = text.where(f"{file_name} RLIKE '{dataset}'")
+    if quoted_line_ends:
+        records = gather_records(text, file_name, landed_at="_metadata.file_modification_time")
+        lines = records.withColumnsRenamed({"record_no": "line_no", "record": "line"})
+    else:
+        lines = _numbered_lines(text, file_name)
+    return lines.selectExpr(
+        "file_name", "line_no", f"regexp_extract(file_name, '{dataset}') AS dataset", "landed_at", "line"
     )
 
 
@@ -131,5 +121,27 @@ def typed_records(accepted: DataFrame, dataset: str) -> DataFrame:
     return with_clean_keys(typed)
 
 
+def _numbered_lines(text: DataFrame, file_name: str) -> DataFrame:
+    read = checkpoint(
+        text.selectExpr(
+            f"{file_name} AS file_name",
+            "_metadata.file_block_start AS block",
+            "_metadata.file_modification_time AS landed_at",
+            "monotonically_increasing_id() AS read_no",
+            "value AS line",
+        )
+    )
+    # A task reads each block of a file in order, so a block's lines have consecutive ``read_no``s.
+    offsets = (
+        read.groupBy("file_name", "block")
+        .agg(F.expr("count(*) AS lines"), F.expr("max(read_no) AS last_read"))
+        .selectExpr(
+            "file_name", "block", "sum(lines) OVER (PARTITION BY file_name ORDER BY block) - last_read AS shift"
+        )
+    )
+    numbered = lookup(read, broadcast_if_small(offsets), ["file_name", "block"])
+    return numbered.withColumn("line_no", F.expr("read_no + shift"))
+
+
 def _by_dataset(values: Mapping[str, str]) -> Column:
     return F.expr(f"CASE dataset {' '.join(f'WHEN {name!r} THEN {value}' for name, value in values.items())} END")
