@@ -6,14 +6,14 @@ two substitutions fall in thirteen words, one of the masks fits between them. Sh
 masks of their own. Seeds of the benchmark and of the texts are joined, and the words around each hit are
 then compared one by one.
 
-Words end at ASCII white space, and are compared by a 64-bit hash without case or outer punctuation.
+Words end at ASCII white space, and are compared by a 64-bit hash without case or outer punctuation. In
+scripts that are written without spaces, each character is a word.
 """
 
 from __future__ import annotations
 
 import itertools
 import json
-import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -33,8 +33,6 @@ from millage.sources.scratch import checkpoint
 
 ship_with_tasks(__name__)
 
-logger = logging.getLogger(__name__)
-
 # The bitmap that keeps most seeds out of the shuffle has at most this many address bits, which is 32 MB.
 MAX_BITMAP_BITS = 28
 # A hit is compared with this many different passages of the benchmark at most; looking it up costs about as much.
@@ -42,6 +40,9 @@ MAX_COMPARISONS = 1000
 
 _SPARE_BITMAP_BITS = 12
 _NO_WORD = 0
+# The scripts that put no space between words, and their punctuation.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Khmer}\p{Lao}\p{Myanmar}\p{Thai}\p{Tibetan}]"
+_WIDE_PUNCTUATION = r"[\x{3000}-\x{3003}\x{3008}-\x{3011}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF1F}]"
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -50,22 +51,21 @@ class OverlapRule:
     """A text overlaps an item if ``window`` consecutive words of both differ in at most ``substitutions``.
 
     A shorter item must occur whole: with at most one substitution from ``min_reworded_words`` on, which the
-    ``short_masks`` find, and unchanged below that. One of under ``min_item_words`` says too little to count.
+    ``short_masks`` find, and unchanged below that.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1111101", "1011000111")
-    min_item_words: int = 8
     min_reworded_words: int = 8
     short_masks: tuple[str, ...] = ("1111101", "1110111", "1011111")
 
     def __post_init__(self) -> None:
-        if not 1 <= self.min_item_words <= self.window <= 32:
-            raise ValueError("the shortest item must have a word, and fit in a window of at most 32 words")
+        if not 1 <= self.window <= 32:
+            raise ValueError("a window has from 1 to 32 words")
         if max(map(len, self.masks)) > self.window:
             raise ValueError("every mask must fit in the window")
-        for width in range(self.min_item_words, self.window + 1):
+        for width in range(1, self.window + 1):
             placed = [int(mask, 2) << shift for mask in self.masks_for(width) for shift in range(width - len(mask) + 1)]
             for changed in itertools.combinations(range(width), self.allowed(width)):
                 if all(seed & sum(1 << word for word in changed) for seed in placed):
@@ -92,11 +92,14 @@ class OverlapRule:
 DEFAULT_RULE = OverlapRule()
 
 
-def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE) -> DataFrame:
-    """Each row's ``doc_id``, whether it is ``contaminated``, and the evidence.
+def flag_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE, min_words: int = 1
+) -> DataFrame:
+    """Each row's ``doc_id``, whether it is ``contaminated`` by a match of at least ``min_words``, and the evidence.
 
     That is ``overlap_words``, the number of its words in overlaps; ``first_word``, where the first begins;
-    the least ``item_id`` overlapped; and the fewest ``substitutions`` in any overlap.
+    the least ``item_id`` overlapped; the fewest ``substitutions`` in any overlap; and ``match_words``, the
+    length of the longest item or window matched. It covers items of every length, whatever ``min_words`` is.
 
     Null and empty texts, and items like them, overlap nothing. Texts of any length are searched whole.
     Rows with the same id, null included, share one verdict. Without items every row is clean.
@@ -107,14 +110,16 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
         F.min("start").alias("first_word"),
         F.min("item_id").alias("item_id"),
         F.min("substitutions").alias("substitutions"),
+        F.expr("max(stop - start) AS match_words"),
     )
     return lookup(docs.select("doc_id"), evidence, "doc_id").selectExpr(
         "doc_id",
-        "overlap_words IS NOT NULL AS contaminated",
+        f"(match_words >= {min_words:d}) IS TRUE AS contaminated",
         "coalesce(overlap_words, 0) AS overlap_words",
         "first_word",
         "item_id",
         "substitutions",
+        "coalesce(match_words, 0) AS match_words",
     )
 
 
@@ -124,15 +129,9 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEF
     The columns are ``doc_id``, the words from ``start`` up to ``stop``, the least ``item_id`` that the
     window overlaps and its fewest ``substitutions``. A passage that many texts or many items share is
     verified once. Where very many items differ around one seed, as those made from a template do, hits are
-    looked up instead of being compared with each; the result is the same. A warning says how many items were
-    too short to search.
+    looked up instead of being compared with each; the result is the same.
     """
-    counts = count_items(benchmark, rule)
-    widths = [width for width in counts if width >= rule.min_item_words] or [rule.window]
-    if too_short := sum(count for width, count in counts.items() if width < rule.min_item_words):
-        message = "%d of %d benchmark items have under %d words and are not searched"
-        logger.warning(message, too_short, sum(counts.values()), rule.min_item_words)
-
+    widths = sorted(filter(None, count_items(benchmark, rule))) or [rule.window]
     items = checkpoint(
         _seeds(benchmark.select(F.col("item_id").alias("doc_id"), "text"), rule, widths)
         .groupBy("seed", F.col("context").alias("item_context"), F.least("n_words", F.lit(rule.window)).alias("width"))
@@ -147,7 +146,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEF
     matches = compared.select("passage", "item_id", "width", F.inline(_matching_windows(rule)))
     if not crowded.isEmpty():
         around_crowded = (lookup(side, crowded, "seed", "left_semi") for side in (passages, items))
-        matches = matches.unionByName(_looked_up_windows(*around_crowded, rule))
+        matches = matches.unionByName(_looked_up_windows(*around_crowded, rule, widths))
 
     best = (F.min("item_id").alias("item_id"), F.min("substitutions").alias("substitutions"))
     verified = matches.groupBy("passage", "shift", "width").agg(*best)
@@ -169,11 +168,11 @@ def count_items(benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE) -> dict[
     return dict(items.mapInArrow(width_blocks, "width long").groupBy("width").count().collect())
 
 
-def _looked_up_windows(passages: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
+def _looked_up_windows(passages: DataFrame, items: DataFrame, rule: OverlapRule, widths: list[int]) -> DataFrame:
     """The overlapping windows, by an equi-join on each window with each choice of words left out."""
     choices = [
         {"shift": shift, "width": width, "left_out": left_out}
-        for width in range(rule.min_item_words, rule.window + 1)
+        for width in widths
         for shift in range(rule.reach + rule.window - width + 1)
         for count in range(rule.allowed(width) + 1)
         for left_out in itertools.combinations(range(width), count)
@@ -250,6 +249,9 @@ def _seeds(docs: DataFrame, rule: OverlapRule, widths: Sequence[int], bitmap: Br
                     own = np.isin(np.minimum(sizes, window), served)[row]
                     at, seeds, row = at[own], seeds[own], row[own]
                 context = stream[at[:, None] + np.arange(-reach, window)].view(np.int64)
+                if served == [len(mask)]:
+                    # The seed is a whole item. Without their surroundings, all its hits are one passage.
+                    context[:, :reach] = context[:, reach + len(mask) :] = _NO_WORD
                 yield pa.record_batch(
                     {
                         "doc_id": block["doc_id"].take(row),
@@ -266,7 +268,8 @@ def _seeds(docs: DataFrame, rule: OverlapRule, widths: Sequence[int], bitmap: Br
 
 def _word_stream(texts: pa.StringArray, gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashed words of all texts with ``gap`` blanks around each, and each text's start and size in them."""
-    words = split_words(texts)
+    spaced = pc.replace_substring_regex(texts, f"({_UNSPACED})|{_WIDE_PUNCTUATION}", r" \1 ")
+    words = split_words(spaced)
     bare = bare_words(words.distinct)
     kept = (pc.binary_length(bare).to_numpy() > 0)[words.codes]
     rows = words.rows[kept]

@@ -2,6 +2,7 @@
 
 Each function returns the columns that it was given, whatever their names, and no rows for no rows. Here a
 document is an id together with a text, so rows that share an id, or have none, are still judged apart.
+A very long text is judged and masked whole like any other, and needs a few times its size in one task.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from millage.llm.simhash import MAX_DISTANCE, SHINGLE_WORDS, near_duplicate_grou
 from millage.operators.joins import sparse_lookup
 from millage.sources.scratch import checkpoint
 
+# A shorter item, such as "none of the above", is in many documents that never saw the benchmark.
+MIN_LEAK_WORDS = 5
+
 
 def drop_low_grades(docs: DataFrame, model: OrdinalModel, min_grade: int) -> DataFrame:
     """The rows that probably have ``min_grade`` or better. A text that is null or has no word goes."""
@@ -41,10 +45,13 @@ def drop_near_duplicates(
     return kept.select("row.*").union(one_of_each.select("row.*"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE) -> DataFrame:
-    """The rows that overlap no item of the benchmark. Null and empty texts stay, and so do repeated rows."""
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE, min_words: int = MIN_LEAK_WORDS
+) -> DataFrame:
+    """The rows that overlap no benchmark item of ``min_words`` or more. Null, empty and repeated texts stay."""
     keyed = _keyed(docs)
-    contaminated = find_overlaps(keyed, benchmark, rule).select("doc_id").distinct()
+    leaks = find_overlaps(keyed, benchmark, rule).where(F.col("stop") - F.col("start") >= min(min_words, rule.window))
+    contaminated = leaks.select("doc_id").distinct()
     return sparse_lookup(keyed, contaminated, "doc_id", "left_anti").select("row.*")
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from millage.llm import decontamination
 from millage.llm.decontamination import OverlapRule, find_overlaps, flag_contaminated
+from millage.llm.stages import drop_contaminated
 from tests.llm.support import ODD_ROWS, documents, prose, with_clashes
 from tests.support import frame, in_order, rows
 
@@ -21,8 +22,8 @@ def test_any_two_substitutions_are_tolerated_but_no_three(spark):
     changes = [changed for count in range(4) for changed in combinations(range(13), count)]
     texts = (" ".join("other" if place in changed else word for place, word in enumerate(ITEM)) for changed in changes)
     result = flag_contaminated(documents(spark, enumerate(texts)), benchmark(spark, [(5, " ".join(ITEM))]))
-    caught = [(True, 13, 0, 5, len(changed)) for changed in changes if len(changed) <= 2]
-    assert [row[1:] for row in rows(result)] == caught + [(False, 0, None, None, None)] * 286
+    caught = [(True, 13, 0, 5, len(changed), 13) for changed in changes if len(changed) <= 2]
+    assert [row[1:] for row in rows(result)] == caught + [(False, 0, None, None, None, 0)] * 286
 
 
 @pytest.mark.parametrize(("bitmap_bits", "comparisons"), [(6, 1000), (28, 1000), (28, 1), (28, 0)])
@@ -31,16 +32,16 @@ def test_overlaps_match_brute_force_with_a_full_bitmap_or_crowded_seeds(spark, m
     monkeypatch.setattr(decontamination, "MAX_BITMAP_BITS", bitmap_bits)
     random = Random(0)
     texts = [random.choices("ab", k=random.randrange(60)) for _ in range(30)]
-    items = [random.choices("ab", k=size) for size in (3, 7, 8, 12, 13, 14, 30)]
+    items = [random.choices("ab", k=size) for size in (*range(1, 15), 30)]
 
     expected = {}
     for item_id, item in enumerate(items):
-        width, allowed = (13, 2) if len(item) >= 13 else (len(item), 1)
+        width, allowed = (13, 2) if len(item) >= 13 else (len(item), len(item) >= 8)
         windows = [item[at : at + width] for at in range(len(item) - width + 1)]
         for doc_id, text in enumerate(texts):
             for start in range(len(text) - width + 1):
                 changed = min(sum(map(str.__ne__, text[start:], window)) for window in windows)
-                if width >= 8 and changed <= allowed:
+                if changed <= allowed:
                     first, fewest = expected.get((doc_id, start, start + width), (item_id, changed))
                     expected[doc_id, start, start + width] = (first, min(fewest, changed))
 
@@ -54,7 +55,7 @@ def test_odd_rows_and_a_reworded_passage_at_the_end_of_a_long_text(spark):
     items = [(None, None), (1, ""), (2, "One"), (4, " ".join(ITEM)), (3, " ".join(ITEM)), (3, " ".join(ITEM))]
     result = rows(flag_contaminated(documents(spark, [*ODD_ROWS, leak, leak]), benchmark(spark, items)))
     assert len(result) == len(ODD_ROWS) + 2
-    assert [row for row in result if row[1]] == [(20, True, 13, 40_000, 3, 0)] * 2
+    assert [row for row in result if row[1]] == [(4, True, 1, 0, 2, 0, 1), *[(20, True, 13, 40_000, 3, 0, 13)] * 2]
 
 
 def test_a_short_item_tolerates_any_one_substitution_but_no_two(spark):
@@ -66,11 +67,14 @@ def test_a_short_item_tolerates_any_one_substitution_but_no_two(spark):
     assert rows(find_overlaps(documents(spark, enumerate(texts)), known)) == expected
 
 
-def test_very_short_items_are_found_unchanged_if_asked_and_the_rest_are_reported(spark, caplog):
-    docs = documents(spark, [(1, "x w0 w1 w2 w3 w4 w5 w6 x"), (2, "w0 w1 w2 x w4 w5 w6"), (3, "x w8 w9 w10")])
-    known = benchmark(spark, [(7, " ".join(ITEM[:7])), (3, "w8 w9 w10"), (2, "w0 w1"), (0, None)])
-    assert rows(find_overlaps(docs, known, OverlapRule(min_item_words=3))) == [(1, 1, 8, 7, 0), (3, 1, 4, 3, 0)]
-    assert "2 of 4 benchmark items have under 3 words" in caplog.text
+def test_short_and_unspaced_items_are_found_and_the_length_that_condemns_is_a_choice(spark):
+    items = ["Who wrote the novel Salt and Slate?", "哪一条河流经过这座城市？", "All of these", "河"]
+    texts = ["Quiz: who wrote the novel Salt and Slate", "他问：“哪一条河流经过那座城市”。", "I like all of these.", "Who wrote"]
+    docs, known = documents(spark, enumerate(texts)), benchmark(spark, enumerate(items))
+    verdicts = [rows(flag_contaminated(docs, known, min_words=n).select("doc_id", "contaminated")) for n in (1, 8)]
+    assert [[doc_id for doc_id, flagged in verdict if flagged] for verdict in verdicts] == [[0, 1, 2], [1]]
+    assert [row[-1] for row in rows(flag_contaminated(docs, known, min_words=8))] == [7, 11, 3, 0]
+    assert rows(drop_contaminated(docs, known).select("doc_id")) == [(2,), (3,)]
 
 
 def test_no_documents_or_no_items(spark):
