@@ -22,6 +22,7 @@ from millage.sources.scratch import store
 
 _FINDINGS = "array<struct<rule_version: string, start: int, end: int>>"
 _LEDGER = f"blob binary, rule_versions array<string>, findings {_FINDINGS}"
+_CHUNK_CHARS = 1024
 
 
 class SecretRule(NamedTuple):
@@ -41,18 +42,23 @@ class SecretRule(NamedTuple):
         return f"{self.kind}@{hashlib.sha256(repr(tuple(self)).encode()).hexdigest()[:8]}"
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*"""
+_PLAIN = "[A-Za-z0-9+/_.=-]"
+# How PEM and PGP fence a private key, and what is left of one that was cut off before its closing fence.
+_KEY_LABEL = "[A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_KEY_LINES = r"(?:\s++[\w-]++: .*+)*+(?:\s++[A-Za-z0-9+/=]{16,}+)++"
+
 # Assignments to a telling name, cloud access key ids, and long hexadecimal keys.
 BASE_RULES = (
-    SecretRule(
-        "assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6
-    ),
+    SecretRule("assign", rf"""{_ASSIGNMENT}["']?({_PLAIN}+)""", 2, 6),
     SecretRule("access", "AKIA[A-Z0-9]{16,}"),
     SecretRule("hex", "[0-9a-f]{24,}"),
 )
-# The published formats of other common credentials.
+# The published formats of other common credentials, and assigned values whose quotes hold any character.
 RULES = (
     *BASE_RULES,
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]++-----END [A-Z ]{0,20}PRIVATE KEY-----"),
+    SecretRule("private_key", rf"-----BEGIN {_KEY_LABEL}(?:(?:[^-]++|-(?!----))*+-----END {_KEY_LABEL}|{_KEY_LINES})"),
+    SecretRule("quoted", rf"""{_ASSIGNMENT}(["'])(?!{_PLAIN}*+\2)((?:\\.|(?!\2)[^\\\n])++)(?=\2)""", 3, 6),
     SecretRule("github", "gh[oprsu]_[A-Za-z0-9]{36,}"),
     SecretRule("slack", "xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("jwt", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
@@ -111,8 +117,8 @@ def update_ledger(versions: DataFrame, ledger_path: str, rules: Sequence[SecretR
     scans = [F.when(F.array_contains("rule_versions", rule.version), _find(F.col("text"), rule)) for rule in rules]
     findings = F.flatten(F.array_compact(F.array(*scans))).cast(_FINDINGS)
     holders, _ = sieve(addressed, pending, ["blob", "holder"])
-    scanned = holders.join(pending, ["blob", "holder"]).select("blob", "rule_versions", findings.alias("findings"))
-    scanned.write.mode("append").parquet(ledger_path)
+    fetched = holders.dropDuplicates(["blob", "holder"]).join(pending, ["blob", "holder"])
+    fetched.select("blob", "rule_versions", findings.alias("findings")).write.mode("append").parquet(ledger_path)
 
 
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
@@ -123,20 +129,26 @@ def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
 
 
 def redact(text: Column, findings: Column, mask: str = "[SECRET]") -> Column:
-    """The text with one ``mask`` for each stretch of overlapping findings. A text without any is unchanged."""
+    """The text with one ``mask`` for each stretch of overlapping findings. A text without any is unchanged.
+
+    Spark finds a code point by counting from the start, so the gaps are cut from chunks and not from the whole text.
+    """
 
-    def rewrite(characters: Column, reached: Column) -> Column:
+    def rewrite(chunks: Column, reached: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, end - start), "")
+            first, last = ((place / _CHUNK_CHARS).cast("int") for place in (start, end))
+            around = F.concat_ws("", F.slice(chunks, first + 1, last - first + 1))
+            return F.substr(around, start % _CHUNK_CHARS + 1, end - start)
 
         def up_to(finding: Column, index: Column) -> Column:
             start = F.coalesce(F.get(reached, index - 1), F.lit(0))
             return F.when(finding.start >= start, F.concat(between(start, finding.start), F.lit(mask)))
 
-        return F.concat_ws("", F.transform(findings, up_to), between(F.element_at(reached, -1), F.size(characters)))
+        return F.concat_ws("", F.transform(findings, up_to), between(F.element_at(reached, -1), F.length(text)))
 
     reach = running(findings.end, F.greatest)
-    rewritten = let(F.split(text, ""), lambda characters: let(reach, lambda reached: rewrite(characters, reached)))
+    chunked = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}+"), 0)
+    rewritten = let(chunked, lambda chunks: let(reach, lambda reached: rewrite(chunks, reached)))
     return F.when(F.size(findings) > 0, rewritten).otherwise(text)
 
 

@@ -53,8 +53,8 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
     def pairs(*scans):
         return in_order((sha256(text.encode()).digest(), rule.version) for text, rule in scans)
 
-    history = [("a", 1, "12"), ("copy", 1, "12"), ("a", 2, "")]
-    found = [("a", 1, ["digits"]), ("a", 2, []), ("copy", 1, ["digits"])]
+    history = [("a", 1, "12"), ("copy", 1, "12"), ("a", 2, ""), ("a", 2, "")]
+    found = [("a", 1, ["digits"]), ("a", 2, []), ("a", 2, []), ("copy", 1, ["digits"])]
     assert scan(history, [digits]) == (pairs(("12", digits), ("", digits)), found)
     assert scan(history, [digits]) == ([], found)
 
@@ -69,10 +69,15 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
 
 
 def test_every_kind_is_masked_and_overlaps_get_one_mask(spark, tmp_path):
-    fence = "-----{} PRIVATE KEY-----"
+    fence, armour = "-----{} PRIVATE KEY-----", "-----{} PGP PRIVATE KEY BLOCK-----"
+    encrypted = f"Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00\n\n{'MADEUP' * 10}"
     cases = {
         f'🏠 token = "x{HEX}y{HEX}z" é {ACCESS}': '🏠 token = "[SECRET]" é [SECRET]',
         f"{fence.format('BEGIN RSA')}\nMADEUP\n{fence.format('END RSA')}\n": "[SECRET]\n",
+        f"{fence.format('BEGIN RSA')}\n{encrypted}\n{fence.format('END RSA')}!": "[SECRET]!",
+        f"{fence.format('BEGIN EC')}\n{encrypted}\nand so on": "[SECRET]\nand so on",
+        f"{armour.format('BEGIN')}\nVersion: made-up\n\nMADEUP\n=abcd\n{armour.format('END')}": "[SECRET]",
+        'password="madeup!Tail#9", secret: \'a "b" \\\' c\';': 'password="[SECRET]", secret: \'[SECRET]\';',
         f"ghp_{'X' * 36} xoxb-{'X' * 10}": "[SECRET] [SECRET]",
         f"Bearer eyJ{'X' * 8}.eyJ{'X' * 8}.{'X' * 8}.": "Bearer [SECRET].",
         "db://user:madeup@host:5432/a http://host:8080/a@b": "db://user:[SECRET]@host:5432/a http://host:8080/a@b",
@@ -83,5 +88,14 @@ def test_every_kind_is_masked_and_overlaps_get_one_mask(spark, tmp_path):
     assert dict(rows(scanned.select("version.text", redact(F.col("version.text"), F.col("findings"))))) == cases
 
 
+def test_a_huge_text_and_one_with_many_findings_are_masked_whole(spark, tmp_path):
+    def texts(secret):
+        return f"explode(array(repeat('some words ', 3000000) || '{secret}', repeat('é🏠 {secret}\\n', 30000))) AS text"
+
+    scanned = scan_versions(spark.range(1).selectExpr(texts(HEX)), str(tmp_path / "ledger"), BASE_RULES[2:])
+    masked = scanned.select(F.md5(redact(F.col("version.text"), F.col("findings"))))
+    assert rows(masked) == rows(spark.range(1).selectExpr(texts("[SECRET]")).select(F.md5("text")))
+
+
 def test_no_versions(spark, tmp_path):
     assert rows(scan_versions(documents(spark, []), str(tmp_path / "ledger"))) == []
