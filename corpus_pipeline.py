@@ -1,15 +1,16 @@
 """From raw documents to packed training sequences.
 
-    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR WORK_DIR
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR WORK_DIR [--ledger FOLDER]
 
 Every stage's result is written to Parquet and read again by the next. Given a work folder, a run that
-was stopped goes on after the last stage that it finished.
+was stopped goes on after the last stage that it finished. No stage shortens a text, however long it is.
 """
 
 from __future__ import annotations
 
 import argparse
 import itertools
+import json
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from millage import build_session
 from millage.llm.corpus import read_corpus
 from millage.llm.packing import pack_documents
 from millage.llm.queries import CLEAN, PACKING_TOKENIZER, quality_model
-from millage.llm.stages import drop_contaminated, drop_low_grades, drop_near_duplicates, redact_secrets
+from millage.llm.stages import MIN_LEAK_WORDS, drop_contaminated, drop_low_grades, drop_near_duplicates, redact_secrets
 from millage.llm.tokenizing import tokenizer_file
 from millage.sources.files import SharedPath
 from millage.sources.scratch import new_scratch_folder
@@ -38,14 +39,17 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return drop_near_duplicates(docs)
 
 
-def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that overlap the folder's benchmark. Null and empty texts overlap nothing."""
-    return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
+def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str, min_words: int = MIN_LEAK_WORDS) -> DataFrame:
+    """Drop the documents that overlap a benchmark item of ``min_words`` or more. Null and empty texts overlap none."""
+    return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"), min_words=min_words)
 
 
-def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a mask. All rows stay, and those without a secret are unchanged."""
-    return redact_secrets(docs, new_scratch_folder(spark))
+def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str, ledger_path: str | None = None) -> DataFrame:
+    """Replace every secret by a mask. All rows stay, and those without a secret are unchanged.
+
+    Given the ledger of earlier runs, only the texts that they have not seen are scanned.
+    """
+    return redact_secrets(docs, ledger_path or new_scratch_folder(spark))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,18 +66,47 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's documents. A work folder belongs to one input; the default is a new one."""
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    work_dir: str | None = None,
+    ledger_path: str | None = None,
+    min_leak_words: int = MIN_LEAK_WORDS,
+) -> DataFrame:
+    """Apply the stages to the folder's documents.
+
+    The work folder is by default a new one. One that was begun with other input files or settings is refused.
+    """
+    if work_dir:
+        _claim(spark, work_dir, {**_input_files(spark, sf_dir), "min_leak_words": min_leak_words})
     work_dir = work_dir or new_scratch_folder(spark)
+    options = {decontaminate: {"min_words": min_leak_words}, mask_secrets: {"ledger_path": ledger_path}}
     docs = read_corpus(spark, sf_dir)
     for number, (name, stage) in enumerate(STAGES, 1):
         folder = _result_folder(spark, posixpath.join(work_dir, f"{number}_{name}"))
         if not SharedPath(spark, folder).exists():
-            stage(spark, docs, sf_dir).write.parquet(folder)
+            stage(spark, docs, sf_dir, **options.get(stage, {})).write.parquet(folder)
         docs = spark.read.parquet(folder)
     return docs
 
 
+def _input_files(spark: SparkSession, sf_dir: str) -> dict[str, int | None]:
+    """For each input table, a hash of its files' paths, sizes and times."""
+    facts = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time) AS file"
+    return {
+        name: read_corpus(spark, sf_dir, name).selectExpr(facts).distinct().selectExpr("bit_xor(file)").first()[0]
+        for name in ("documents", "labels", "benchmark")
+    }
+
+
+def _claim(spark: SparkSession, work_dir: str, identity: dict[str, int | None]) -> None:
+    record = SharedPath(spark, posixpath.join(work_dir, "_input.json"))
+    if not record.exists():
+        record.publish_text(json.dumps(identity))
+    elif json.loads(record.read_text()) != identity:
+        raise ValueError(f"{work_dir} holds the results of another input or other settings")
+
+
 def _result_folder(spark: SparkSession, stage_dir: str) -> str:
     """The attempt that Spark marked as finished, or else a free folder. What a stopped run wrote is left alone."""
     for attempt in itertools.count(1):
@@ -86,5 +119,7 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate, mask and pack a corpus.")
     parser.add_argument("data_dir", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("work_dir", help="shared folder for the result of each stage")
+    parser.add_argument("--ledger", help="shared folder that remembers, from run to run, which texts were scanned")
+    parser.add_argument("--min-leak-words", type=int, default=MIN_LEAK_WORDS, help="of an item that drops a document")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir, arguments.work_dir)
+    run(build_session(), arguments.data_dir, arguments.work_dir, arguments.ledger, arguments.min_leak_words)

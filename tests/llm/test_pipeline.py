@@ -1,5 +1,6 @@
 """The pipeline's stages and the queries, over corpus folders. The texts and the password are made up."""
 
+import shutil
 import zlib
 from hashlib import sha256
 from pathlib import Path
@@ -10,6 +11,7 @@ import pytest
 import corpus_pipeline
 from millage.llm import queries
 from millage.llm.corpus import CORPUS_SCHEMAS
+from millage.llm.secret_scan import read_ledger
 from millage.operators import joins
 from tests.llm.support import ODD_ROWS, prose, token_ids, unpack, with_clashes, words_of
 from tests.support import frame, in_order, rows
@@ -44,7 +46,7 @@ def corpus_dir(spark, tmp_path_factory):
 
 def test_each_stage_removes_what_it_is_for_and_a_rerun_repeats_nothing(spark, corpus_dir, tmp_path):
     pieces = rows(corpus_pipeline.run(spark, corpus_dir, str(tmp_path)).select("doc_id", "start", "ids"))
-    stages = [spark.read.parquet(str(folder / "attempt-1")) for folder in sorted(tmp_path.iterdir())]
+    stages = [spark.read.parquet(str(folder / "attempt-1")) for folder in sorted(tmp_path.glob("[1-5]_*"))]
     kept = [{row[0]: row for row in rows(stage)} for stage in stages[:4]]
 
     assert [sorted(set(docs) - set(range(100, 160))) for docs in kept] == [[400, 401, 402], [401, 402], [402], [402]]
@@ -69,6 +71,24 @@ def test_an_unfinished_stage_is_written_again_beside_what_it_left(spark, corpus_
     assert left.exists() and (tmp_path / "1_copy" / "attempt-2" / "_SUCCESS").exists()
 
 
+def test_a_second_run_with_the_same_ledger_scans_no_text_again(spark, corpus_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[3:4])
+    ledger = str(tmp_path / "ledger")
+    first, second = (rows(corpus_pipeline.run(spark, corpus_dir, ledger_path=ledger)) for _ in range(2))
+    assert first == second and "[SECRET]" in second[-1][1] and read_ledger(spark, ledger).count() == len(TEXTS)
+
+
+def test_the_work_folder_of_another_input_or_setting_is_refused(spark, corpus_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, sf_dir: docs)])
+    data_dir, work_dir = str(shutil.copytree(corpus_dir, tmp_path / "corpus")), str(tmp_path / "work")
+    corpus_pipeline.run(spark, data_dir, work_dir)
+    with pytest.raises(ValueError, match="other settings"):
+        corpus_pipeline.run(spark, data_dir, work_dir, min_leak_words=9)
+    corpus_table(spark, "benchmark", [(1, "new")]).write.mode("append").parquet(f"{data_dir}/benchmark.parquet")
+    with pytest.raises(ValueError, match="another input"):
+        corpus_pipeline.run(spark, data_dir, work_dir)
+
+
 ODD_SURVIVORS = {
     "quality_classifier": [row for row in ODD_ROWS if words_of(row[1])],
     "simhash_near_dedup": [row for row in ODD_ROWS if row[0] not in (2, 3) and row not in (ODD_ROWS[8], (None, None))],
