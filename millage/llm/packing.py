@@ -30,10 +30,12 @@ ship_with_tasks(__name__)
 
 SEQUENCE_LENGTH = 4096
 DOCS_PER_LANE = 16_000
+BYTES_PER_LANE = 64 * 2**20
 MAX_GAP_SHARE = 0.005
 MAX_OPEN_TOKENS = 2**24
 
 _TOKENS_PER_BATCH = 2**20
+_MAX_LANES_PER_TASK = 4
 _PIECE_FIELDS = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -90,11 +92,15 @@ class OpenWindows:
         self._count(level, 1)
         return None
 
-    def close(self, max_gap: int) -> Iterator[list[Piece]]:
-        """Give up all windows, after filling the gaps wider than ``max_gap`` from the emptiest ones."""
+    def close(self, max_gap: int, keep_tokens: int = 0) -> Iterator[list[Piece]]:
+        """Give up the fullest windows until at most ``keep_tokens`` are left.
+
+        Their gaps that are wider than ``max_gap`` are first filled from the emptiest windows.
+        """
         windows = deque(window for level in sorted(self._at_level) for window in self._at_level.pop(level))
+        left = self.tokens
         self.counts[:] = self.tokens = 0
-        while windows:
+        while left > keep_tokens:
             window = windows.pop()
             gap = self.length - sum(piece.length for piece in window)
             while gap > max_gap and windows:
@@ -105,7 +111,11 @@ class OpenWindows:
                 elif not windows[0]:
                     windows.popleft()
                 gap -= window[-1].length
+            left -= self.length - gap
             yield window
+        for window in windows:
+            self._at_level[level := sum(piece.length for piece in window)].append(window)
+            self._count(level, 1)
 
     def _count(self, level: int, change: int) -> None:
         self.counts[level] += change
@@ -119,6 +129,8 @@ def pack_documents(
     end_id: int = END_ID,
     docs_per_lane: int = DOCS_PER_LANE,
     max_gap_share: float = MAX_GAP_SHARE,
+    bytes_per_lane: int = BYTES_PER_LANE,
+    max_open_tokens: int = MAX_OPEN_TOKENS,
 ) -> DataFrame:
     """Encode each ``text``, append ``end_id``, and place every id in one sequence of at most ``length`` ids.
 
@@ -126,8 +138,9 @@ def pack_documents(
     ``sequence_id``, its ``offset`` there, and the ``ids`` as little-endian unsigned 32-bit integers.
 
     A text longer than a sequence fills whole ones first, and its rest is placed like any document. When a
-    lane ends, or holds ``MAX_OPEN_TOKENS``, its emptiest windows are cut up to fill the gaps that are wider
-    than ``max_gap_share`` of a sequence; a share of 1 leaves all gaps and cuts no document that fits.
+    lane ends, its emptiest windows are cut up to fill the gaps that are wider than ``max_gap_share`` of a
+    sequence; a share of 1 leaves all gaps and cuts no document that fits. Should a lane's open windows ever hold
+    over ``max_open_tokens``, the fullest half is closed early in the same way.
 
     A null or empty text is the end id alone. Every row is packed, also one with a null or repeated id, and
     no rows give no pieces. The result depends on the rows alone, not on their order or partitioning, so a
@@ -136,7 +149,8 @@ def pack_documents(
     if length < 1:
         raise ValueError("a sequence must hold at least one id")
     texts = ids_and_texts(docs)
-    lanes = max(1, math.ceil(texts.count() / docs_per_lane))
+    count, size = docs.selectExpr("count(*)", "coalesce(sum(octet_length(text)), 0)").first()
+    lanes = max(1, math.ceil(count / docs_per_lane), math.ceil(size / bytes_per_lane))
     worker_encoder = share_encoder(docs.sparkSession, tokenizer_path)
     schema = with_id_field(texts, _PIECE_FIELDS)
     arrow_schema = to_arrow_schema(schema)
@@ -149,27 +163,30 @@ def pack_documents(
 
     def pack_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lane, arrivals in itertools.groupby(documents(batches), itemgetter(0)):
-            windows = fill_windows(map(itemgetter(1), arrivals), length, int(length * max_gap_share))
+            windows = fill_windows(map(itemgetter(1), arrivals), length, int(length * max_gap_share), max_open_tokens)
             numbered = zip(itertools.count(lane, lanes), windows, strict=False)
             for some in itertools.batched(numbered, max(1, _TOKENS_PER_BATCH // length)):
                 rows = [row for sequence_id, window in some for row in _piece_rows(sequence_id, window)]
                 yield pa.record_batch(list(map(list, zip(*rows, strict=True))), schema=arrow_schema)
 
-    tasks = min(lanes, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    usual_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(min(lanes, usual_tasks), math.ceil(lanes / _MAX_LANES_PER_TASK))
     dealt = texts.selectExpr("*", "xxhash64(doc_id, text) AS arrival", f"int(pmod(arrival, {lanes})) AS lane")
     in_order = dealt.repartitionById(tasks, "lane").sortWithinPartitions("lane", "arrival", "doc_id")
     return in_order.drop("arrival").mapInArrow(pack_lanes, schema)
 
 
-def fill_windows(documents: Iterator[Piece], length: int, max_gap: int) -> Iterator[list[Piece]]:
+def fill_windows(
+    documents: Iterator[Piece], length: int, max_gap: int, max_open_tokens: int = MAX_OPEN_TOKENS
+) -> Iterator[list[Piece]]:
     """Pack one lane's documents as they arrive, and yield each window as soon as it is final."""
     windows = OpenWindows(length)
     for document in documents:
         for first in range(0, document.length, length):
             if full := windows.place(document.part(first, length)):
                 yield full
-        if windows.tokens > MAX_OPEN_TOKENS:
-            yield from windows.close(max_gap)
+        if windows.tokens > max_open_tokens:
+            yield from windows.close(max_gap, max_open_tokens // 2)
     yield from windows.close(max_gap)
 
 

@@ -5,7 +5,6 @@ from random import Random
 
 import pytest
 
-from millage.llm import packing
 from millage.llm.packing import OpenWindows, Piece, assemble_sequences, fill_windows, pack_documents
 from millage.llm.queries import PACKING_TOKENIZER
 from millage.llm.tokenizing import tokenizer_file
@@ -42,13 +41,26 @@ def test_the_rule_alone_wastes_little_and_cuts_nothing():
     assert sum(map(len, windows)) == len(sizes) and 100 * len(windows) < 1.005 * sum(sizes)
 
 
-def test_windows_that_nothing_fits_into_are_not_held_without_bound(monkeypatch):
-    monkeypatch.setattr(packing, "MAX_OPEN_TOKENS", 1000)
+def test_windows_that_nothing_fits_into_are_not_held_without_bound():
     arriving = blank_documents([51] * 500)
-    assert sum(piece.length for piece in next(fill_windows(arriving, 100, max_gap=0))) == 100
+    assert sum(piece.length for piece in next(fill_windows(arriving, 100, 0, max_open_tokens=1000))) == 100
     assert next(arriving).doc_id == 20
 
 
+def test_closing_early_gives_up_only_the_fullest_windows():
+    windows = OpenWindows(100)
+    for piece in blank_documents([60, 95, 55, 90]):
+        windows.place(piece)
+    assert [[piece.length for piece in window] for window in windows.close(5, keep_tokens=150)] == [[95], [90, 10]]
+    assert windows.tokens == 105 and windows.counts.nonzero()[0].tolist() == [45, 60]
+
+
+def test_lanes_and_tasks_grow_with_the_bytes(spark):
+    with spark_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        pieces = pack(documents(spark, [(number, "word " * 200) for number in range(40)]), bytes_per_lane=2000)
+        assert len(rows(pieces.selectExpr("spark_partition_id()").distinct())) == 5
+
+
 @pytest.mark.parametrize("length", [7, 4096])
 def test_every_id_lies_in_exactly_one_piece(spark, length):
     texts = [*(text for _, text in ODD_ROWS), *(prose(seed, Random(seed).randrange(900)) for seed in range(150))]
