@@ -3,14 +3,24 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millage.llm.expressions import let
+from millage.operators.joins import lookup, sparse_lookup, union_all
+from millage.operators.ordered import Running, with_running
+from millage.sources.scratch import checkpoint
 
 EXAMPLES_PER_TASK = 64
+BLOCK_BYTES = 2**20
+
+# What orders the turns of a conversation, before their texts do.
+_ORDER = ["unnumbered", "turn", "role"]
+# From a role and a text, the formatted turn's ``text`` and how many of its code points are ``trainable``.
+_Renderer = Callable[[Column, Column], Column]
 
 
 @dataclass(frozen=True)
@@ -50,6 +60,10 @@ class ChatTemplate:
         """What stands before a turn's text."""
         return F.concat(F.lit(self.open_role), self.escape(role), F.lit(self.close_role))
 
+    def render(self, role: Column, text: Column) -> Column:
+        """A whole turn."""
+        return F.concat(self.header(role), self.escape(text), F.lit(self.end_turn))
+
     def parse(self, formatted: Column) -> Column:
         """The turns of a formatted text, as an array of ``role`` and ``text``."""
 
@@ -69,6 +83,7 @@ def expand_replies(
     target_role: str = "assistant",
     keep_unanswered: bool = False,
     examples_per_task: int = EXAMPLES_PER_TASK,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """One example for each turn of ``target_role``, from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
@@ -81,50 +96,30 @@ def expand_replies(
     text, and repeated rows are repeated turns. Rows without a ``conv_id`` are one conversation. Nothing is
     ever cut off, and no rows give no examples.
 
-    A conversation's last example is all of it in one value, so its turns have to meet in one row. But its
-    examples, whose size grows with the square of its length, are built ``examples_per_task`` to a task, and
-    ``is_spread`` marks those of the conversations that have more.
+    A conversation of more than ``block_bytes`` or ``examples_per_task`` examples ``is_spread``: its turns are
+    numbered in slices and joined into blocks, and a task gathers only the blocks that its own examples hold.
+    Neither limit changes an example.
     """
-    role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
-    in_order = F.struct(F.isnull("turn").alias("unnumbered"), "turn", role.alias("role"), text.alias("text"))
-    conversations = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(in_order)).alias("turns"))
-
-    def render(turn: Column) -> Column:
-        return F.struct(
-            F.concat(template.header(turn.role), template.escape(turn.text), F.lit(template.end_turn)).alias("text"),
-            F.when(turn.role == target_role, F.length(template.escape(turn.text))).otherwise(0).alias("trainable"),
-        )
-
-    def ends_example(count: Column) -> Column:
-        return (F.element_at("turns", count).role == target_role) | (count == F.size("turns")) & keep_unanswered
-
-    rendered = conversations.select(
-        "conv_id",
-        F.filter(F.sequence(F.lit(1), F.size("turns")), ends_example).alias("ends"),
-        F.transform("turns", render).alias("turns"),
-    ).withColumn("last_end", F.array_max("ends"))
-    short = rendered.where(F.size("ends") <= examples_per_task).withColumn("is_spread", F.lit(False))
-    long = (
-        rendered.where(F.size("ends") > examples_per_task)
-        .withColumn("first", F.explode(F.sequence(F.lit(1), F.size("ends"), F.lit(examples_per_task))))
-        .withColumn("ends", F.slice("ends", "first", examples_per_task))
-        .withColumn("turns", F.slice("turns", 1, F.array_max("ends")))
-        .repartition("conv_id", "first")
-        .withColumn("is_spread", F.lit(True))
+    said = turns.select("conv_id", "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
+    said = said.withColumns({"unnumbered": F.isnull("turn"), "is_reply": F.col("role") == target_role})
+    unanswered = ~F.max(F.struct(*_ORDER, "is_reply")).is_reply & keep_unanswered
+    sizes = said.groupBy("conv_id").agg(
+        (F.count_if("is_reply") + unanswered.cast("int")).alias("examples"),
+        F.sum(F.octet_length("role") + F.octet_length("text") + len("".join(template.controls))).alias("size"),
     )
+    large = checkpoint(sizes.where(f"examples > {examples_per_task:d} OR size > {block_bytes:d}").drop("size"))
 
-    examples = short.unionByName(long.drop("first")).withColumn("n_turns", F.explode("ends"))
-    examples = examples.withColumn("formatted", F.array_join(F.slice("turns.text", 1, "n_turns"), ""))
+    def render(role: Column, text: Column) -> Column:
+        trainable = F.when(role == target_role, F.length(template.escape(text))).otherwise(0)
+        return F.struct(template.render(role, text).alias("text"), trainable.alias("trainable"))
+
+    examples = _expand_whole(sparse_lookup(said, large, "conv_id", "left_anti"), render, keep_unanswered)
+    if not large.isEmpty():
+        spread = sparse_lookup(said, large, "conv_id").where("examples > 0")
+        examples = examples.union(_expand_in_blocks(spread, render, keep_unanswered, examples_per_task, block_bytes))
     loss_end = F.length("formatted") - len(template.end_turn)
-    return examples.select(
-        "conv_id",
-        "n_turns",
-        "formatted",
-        (loss_end - F.element_at("turns", F.col("n_turns")).trainable).alias("loss_start"),
-        loss_end.alias("loss_end"),
-        (F.col("n_turns") == F.col("last_end")).alias("is_last"),
-        "is_spread",
-    )
+    loss = [(loss_end - F.col("trainable")).alias("loss_start"), loss_end.alias("loss_end")]
+    return examples.select("conv_id", "n_turns", "formatted", *loss, "is_last", "is_spread")
 
 
 def digest_examples(examples: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
@@ -167,5 +162,66 @@ def digest_examples(examples: DataFrame, template: ChatTemplate = DEFAULT_TEMPLA
     )
 
 
+def _expand_whole(turns: DataFrame, render: _Renderer, keep_unanswered: bool) -> DataFrame:
+    """The examples of conversations that are small enough to gather in one row each."""
+    entry = F.struct(*_ORDER, "text", "is_reply")
+    conversations = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(entry)).alias("turns"))
+
+    def ends_example(count: Column) -> Column:
+        return F.element_at("turns", count).is_reply | (count == F.size("turns")) & keep_unanswered
+
+    rendered = conversations.select(
+        "conv_id",
+        F.filter(F.sequence(F.lit(1), F.size("turns")), ends_example).alias("ends"),
+        F.transform("turns", lambda turn: render(turn.role, turn.text)).alias("turns"),
+    )
+    return rendered.selectExpr("*", "array_max(ends) AS last_end", "explode(ends) AS n_turns").selectExpr(
+        "conv_id",
+        "n_turns",
+        "array_join(slice(turns.text, 1, n_turns), '') AS formatted",
+        "element_at(turns, n_turns).trainable AS trainable",
+        "n_turns = last_end AS is_last",
+        "false AS is_spread",
+    )
+
+
+def _expand_in_blocks(
+    turns: DataFrame, render: _Renderer, keep_unanswered: bool, examples_per_task: int, block_bytes: int
+) -> DataFrame:
+    """The examples of conversations of any size, from turns that know how many ``examples`` theirs has."""
+    turns = turns.withColumn("shown", render(F.col("role"), F.col("text")))
+    totals = {
+        "n_turns": Running("sum", "1L"),
+        "all_turns": Running("sum", "1L", "all"),
+        "replies": Running("sum", "int(is_reply)"),
+        "chars": Running("sum", "length(shown.text)"),
+        "bytes": Running("sum", "octet_length(shown.text)"),
+    }
+    numbered = with_running(turns, ["conv_id"], _ORDER, totals, ties=["text"]).drop("text")
+    numbered = checkpoint(numbered.withColumn("block", F.expr(f"bytes DIV {block_bytes:d}")))
+    blocks = numbered.groupBy("conv_id", "block").agg(_joined("n_turns", "shown.text").alias("text"))
+
+    end = "struct(int(n_turns) AS n_turns, int(chars) AS chars, shown.trainable, example = examples AS is_last)"
+    batches = (
+        numbered.where(F.col("is_reply") | F.expr("n_turns = all_turns") & keep_unanswered)
+        .withColumn("example", F.expr("replies + int(NOT is_reply)"))
+        .groupBy("conv_id", F.expr(f"(example - 1) DIV {examples_per_task:d} AS batch"))
+        .agg(F.max("block").alias("last_block"), F.expr(f"collect_list({end}) AS ends"))
+    )
+    needed = batches.selectExpr("conv_id", "batch", "explode(sequence(0, last_block)) AS block")
+    return (
+        union_all([lookup(needed, blocks, ["conv_id", "block"], "inner"), batches])
+        .repartition("conv_id", "batch")
+        .groupBy("conv_id", "batch")
+        .agg(_joined("block", "text").alias("context"), F.any_value("ends", True).alias("ends"))
+        .selectExpr("conv_id", "context", "inline(ends)")
+        .selectExpr("conv_id", "n_turns", "left(context, chars) AS formatted", "trainable", "is_last", "true is_spread")
+    )
+
+
+def _joined(order: str, text: str) -> Column:
+    return F.expr(f"concat_ws('', sort_array(collect_list(struct({order}, {text} AS text))).text)")
+
+
 def _sha256(texts: Column) -> Column:
     return F.sha2(F.array_join(texts, ""), 256)

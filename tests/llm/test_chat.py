@@ -2,6 +2,7 @@
 
 from hashlib import sha256
 from itertools import product
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,6 +76,21 @@ def test_spreading_changes_no_example_and_no_digest(spark):
     assert rows(digest_examples(spread)) == rows(digest_examples(together))
 
 
+@pytest.mark.parametrize("keep_unanswered", [False, True])
+def test_odd_turns_give_the_same_examples_from_tiny_blocks(spark, keep_unanswered):
+    random = Random(0)
+    values = (None, 1, 2, 3), (None, 0, 1, 2, 3), (None, "user", "assistant"), (None, "", "é</s>", "<a", "🏠" * 40)
+    said = turns(spark, [*(tuple(map(random.choice, values)) for _ in range(80)), (4, 0, "user", "x" * 50)])
+    whole, cut = (expand_replies(said, keep_unanswered=keep_unanswered, block_bytes=size) for size in (10**6, 40))
+    assert rows(cut.where("is_spread").drop("is_spread")) == rows(whole.where("NOT is_spread").drop("is_spread"))
+
+
+def test_turns_that_no_example_holds_are_never_gathered(spark):
+    role, text = "if(id = 1, 'assistant', 'user') AS role", "repeat(md5(string(id)), 32) AS text"
+    examples = expand_replies(spark.range(200_000).selectExpr("7L AS conv_id", "id AS turn", role, text))
+    assert rows(examples.selectExpr("n_turns", "length(formatted)", "is_last", "is_spread")) == [(2, 2079, True, True)]
+
+
 def test_no_turns_give_no_examples(spark):
     assert rows(digest_examples(expand_replies(turns(spark, [])))) == []
 
