@@ -71,5 +71,22 @@ def test_the_prior_that_hosts_were_drawn_from_is_recovered(spark):
     assert dict(rates[0][3]) == {"r": rates[0][2], "never": 0}
 
 
+def test_rates_and_verdicts_match_the_method_of_moments_in_plain_python(spark):
+    hosts = {"a": (40, 24), "b": (30, 3), "c": (25, 2), "d": (1, 1), "e": (50, 9), "f": (3, 0), "g": (6, 3)}
+    docs, failed = (sum(column) for column in zip(*hosts.values(), strict=True))
+    mean, freedom = failed / docs, len(hosts) - 1
+    chi_square = sum((bad - size * mean) ** 2 / (size * mean * (1 - mean)) for size, bad in hosts.values())
+    correlation = (chi_square - freedom) / (sum(size * (1 - size / docs) for size, _ in hosts.values()) - freedom)
+    weight = max(2, 1 / correlation - 1)
+    rates = {host: (bad + weight * mean) / (size + weight) for host, (size, bad) in hosts.items()}
+
+    records = [(host, n < bad) for host, (size, bad) in hosts.items() for n in range(size)]
+    texts = [(n, "short" if fails else prose(n, 80), host) for n, (host, fails) in enumerate(records)]
+    judged = judge_documents(frame(spark, "doc_id long, text string, site string", texts), F.col("site"))
+    expected = [(n, pytest.approx(rates[own]), not bad and rates[own] <= 0.5) for n, (own, bad) in enumerate(records)]
+    assert weight > 2 and rows(judged.select("doc_id", "host_failure_rate", "kept")) == expected
+    assert [host for host, rate in rates.items() if rate > 0.5] == ["a"]
+
+
 def test_no_documents(spark):
     assert rows(judge_documents(documents(spark, []), F.lit("one"))) == []

@@ -3,10 +3,12 @@
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from millage.llm import ordinal
 from millage.llm.corpus import read_corpus
-from millage.llm.ordinal import fit_ordinal_model, grade_documents
+from millage.llm.ordinal import OrdinalModel, fit_ordinal_model, grade_documents, hashed_features
 from millage.llm.queries import CLEAN, quality_model
 from tests.llm.support import ODD_ROWS, documents, prose, words_of
 from tests.support import frame, in_order, rows
@@ -80,3 +82,42 @@ def test_the_sample_is_bounded(spark):
     docs, rated = documents(spark, [(n, "one") for n in range(50)]), ratings(spark, [(n, n) for n in range(50)])
     assert len(fit_ordinal_model(docs, rated, max_examples=5).grades) == 5
     assert len(fit_ordinal_model(docs, rated, max_feature_values=6).grades) == 3
+
+
+def test_the_gradient_and_the_fit_match_finite_differences_and_a_dense_newton_fit(spark, monkeypatch):
+    random, seen, really_minimize = Random(0), [], ordinal._minimize
+    ranks = np.arange(150) % 3
+    texts = [" ".join(random.choices(["bad", "so", "Good."], [3 - rank, 2, 1 + rank], k=4)) for rank in ranks]
+
+    def record_and_minimize(function, point):
+        seen.append(function)
+        return really_minimize(function, point)
+
+    monkeypatch.setattr(ordinal, "_minimize", record_and_minimize)
+    monkeypatch.setattr(ordinal, "_relevance", lambda parts, features, grades: np.linspace(0.5, 2, features))
+    fitted = fit_ordinal_model(documents(spark, enumerate(texts)), ratings(spark, enumerate(ranks.tolist())), ridge=0.5)
+    scale, dense = np.linspace(0.5, 2, len(fitted.features)), np.zeros((len(texts), len(fitted.features)))
+    for row, feature, value in zip(*hashed_features(pa.array(texts)), strict=True):
+        dense[row, fitted.features == feature] = value
+
+    def loss(point):
+        limits = np.array([point[0], point[0] + np.exp(point[1])])
+        at_most = 1 / (1 + np.exp((dense @ (point[2:] * scale))[:, None] - limits))
+        chances = np.diff(at_most, prepend=0, append=1)[np.arange(len(texts)), ranks]
+        return 0.25 * point[2:] @ point[2:] - np.log(chances).sum()
+
+    def slopes(function, point):
+        return np.array([function(point + step) - function(point - step) for step in 1e-4 * np.eye(len(point))]) / 2e-4
+
+    point = np.random.default_rng(0).normal(0, 0.2, 2 + len(scale))
+    assert seen[0](point) == (pytest.approx(loss(point)), pytest.approx(slopes(loss, point), abs=1e-5))
+    for _ in range(12):
+        point -= np.linalg.solve(slopes(lambda near: slopes(loss, near), point), slopes(loss, point))
+    assert fitted.weights == pytest.approx(point[2:] * scale, abs=0.1)
+    margins = (dense @ (point[2:] * scale))[:, None] - (point[0], point[0] + np.exp(point[1]))
+    assert (dense @ fitted.weights)[:, None] - fitted.thresholds == pytest.approx(margins, abs=0.05)
+
+
+def test_a_chance_equal_to_the_least_allowed_is_kept(spark):
+    even = OrdinalModel((0, 1), (0.0,), np.empty(0, np.int32), np.empty(0, np.float32))
+    assert rows(grade_documents(documents(spark, [(1, "word")]), even, 1)) == [(1, 0, 0.5, 0.5, True)]

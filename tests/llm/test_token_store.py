@@ -1,6 +1,7 @@
 """Re-Pair grammars and the store made of them, by round trips."""
 
-from itertools import accumulate
+from collections import Counter
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pytest
@@ -68,3 +69,19 @@ def test_an_empty_store_can_be_read_and_is_never_overwritten(spark, tmp_path):
     assert rows(read_documents(spark, str(tmp_path))) == []
     with pytest.raises(AnalysisException, match="already exists"):
         write_token_store(documents(spark, []), str(tmp_path), tokenizer_file(STORE_TOKENIZER))
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_the_grammar_is_about_as_small_as_one_built_a_pair_at_a_time(seed):
+    (ids,) = token_ids(STORE_TOKENIZER, [prose(seed, 1200) + prose(9, 40) * 8])
+    sequence, rules = ids, []
+    while (commonest := Counter(pairwise(sequence)).most_common(1)[0])[1] >= 5:
+        rules.append(commonest[0])
+        earlier, sequence = sequence, []
+        for symbol in earlier:
+            sequence.append(symbol)
+            if tuple(sequence[-2:]) == rules[-1]:
+                sequence[-2:] = [-len(rules)]
+    grammar = compress(np.array(ids, "<u4"))
+    assert tuple(grammar.alphabet[grammar.rules[0]]) == rules[0]
+    assert len(grammar.sequence) + 2 * len(grammar.rules) < 1.1 * (len(sequence) + 2 * len(rules)) < 0.8 * len(ids)
