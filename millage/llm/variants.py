@@ -31,7 +31,7 @@ LETTERS = r"[A-Za-zÀ-ÿ]"
 MIN_LENGTH = 5
 MIN_COUNT = 3
 MIN_RATIO = 2
-LETTERS_PER_PARTITION = 400_000
+LETTERS_PER_PARTITION = 50_000
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _PAIRS_AT_A_TIME = 2**16
@@ -151,7 +151,7 @@ def _part(entries: DataFrame) -> DataFrame:
         finer("edit = 'first' AND unread < 2", "prefix", f"right(word, {tail})", "alone"),
     ]
     measured = entries.withColumn("unread", F.expr("length(word) - length(prefix) - length(suffix) - shared"))
-    return measured.selectExpr("word", "n", f"inline(array({', '.join(partitions)}))").where("edit IS NOT NULL")
+    return measured.selectExpr("word", "n", f"inline(array_compact(array({', '.join(partitions)})))")
 
 
 def _follow_forms(formed: DataFrame) -> DataFrame:
