@@ -2,9 +2,40 @@
 
 import re
 from importlib.resources import files
+from typing import NamedTuple
 
 RIGHTS_RESERVED = "LicenseRef-Proprietary"
 
+
+class Template(NamedTuple):
+    """One wording of a licence. Each ``kind`` is weighted apart, or a full text's many words would drown a notice."""
+
+    license: str
+    text: str
+    kind: str = "notice"
+
+
+# How the parts of an identifier are written out in a licence's name.
+SPELT_OUT = {
+    "agpl": "affero",
+    "cc": "creative",
+    "gpl": "gnu",
+    "lgpl": "lesser",
+    "mpl": "mozilla",
+    "nc": "noncommercial",
+    "nd": "noderivatives",
+    "sa": "sharealike",
+}
+
+# The words with which the permissive licences end.
+CLOSING_WORDS = (
+    "DEALINGS IN THE SOFTWARE.",
+    "PERFORMANCE OF THIS SOFTWARE.",
+    "POSSIBILITY OF SUCH DAMAGE.",
+    "limitations under the License.",
+    "warranty or additional liability.",
+)
+
 _BSD_CONDITIONS = """
 Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
 following conditions are met: Redistributions of source code must retain the above copyright notice, this list of
@@ -148,6 +179,7 @@ FULL_TEXTS = {**STANDARD_TEXTS, **_STORED_TEXTS, "AGPL-3.0": _affero_text()}
 _ONE_LINE_NOTICES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
+    ("MIT", "This library is released under the MIT License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0 Universal."),
     (RIGHTS_RESERVED, "Copyright. All rights reserved."),
@@ -160,10 +192,15 @@ _ONE_LINE_NOTICES = (
     *((key, f"SPDX-License-Identifier: {key}") for key in STANDARD_TEXTS),
 )
 
+# The notice that this licence's exhibit prescribes, and the earlier name of the Lesser GPL.
+_OLDER_NOTICES = {
+    "MPL-1.1": re.search(r"(?s)The contents of this file.*?under the License\.", _STORED_TEXTS["MPL-1.1"])[0],
+    "LGPL-2.0": _GNU_NOTICE.format(name="Library General Public License", version="2"),
+}
+
 TEMPLATES = (
-    *STANDARD_TEXTS.items(),
-    *_ONE_LINE_NOTICES,
-    *((key, text) for key, text in FULL_TEXTS.items() if text != STANDARD_TEXTS.get(key)),
+    *(Template(*notice) for notice in (*STANDARD_TEXTS.items(), *_OLDER_NOTICES.items(), *_ONE_LINE_NOTICES)),
+    *(Template(key, text, "full") for key, text in FULL_TEXTS.items() if text != STANDARD_TEXTS.get(key)),
     # This licence only adds permissions to the GPL, so the two often share a file.
-    ("LGPL-3.0", FULL_TEXTS["LGPL-3.0"] + FULL_TEXTS["GPL-3.0"]),
+    Template("LGPL-3.0", FULL_TEXTS["LGPL-3.0"] + FULL_TEXTS["GPL-3.0"], "full"),
 )

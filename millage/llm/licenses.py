@@ -12,18 +12,23 @@ import re
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millage.llm.expressions import let
-from millage.llm.license_texts import RIGHTS_RESERVED, TEMPLATES
-from millage.operators.joins import broadcast_if_small, lookup, union_all
+from millage.llm.license_texts import CLOSING_WORDS, RIGHTS_RESERVED, SPELT_OUT, TEMPLATES, Template
+from millage.operators.joins import broadcast_if_small, lookup
 from millage.sources.scratch import checkpoint
 
 MIN_SIMILARITY = 0.7
 UNRECOGNIZED = "NOASSERTION"
 
-_LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][\w.-]*|\.(txt|md|rst|lesser|lib))?$"
+_LICENSE_FILE = r"(?i)(?<![a-z])((un)?licen[cs]es?|copying)(?![a-z])"
+_CODE_FILE = r"\.(?!(txt|md|rst|html?|lib|[al]?gpl|bsd|mit|mpl)$)[a-z]{1,5}$"
+_SECTION_END = "|".join(r"[\W_]{1,40}+".join(map(re.escape, words.split())) for words in CLOSING_WORDS)
+_TAG = r"SPDX-License-Identifier:[ \t]*+([\w(][\w.+()-]*+(?: (?:AND|OR|WITH) [\w.+()-]++)*+)"
+_DECLARATION = r"(?i)\blicen[cs]ed under\b|\b((released|distributed|available) under|terms of)\b[^.]{0,80}licen[cs]e"
+_POINTER = r"\b(LICEN[CS]E|COPYING)\b(?![ -][A-Z0-9])"
 _CUE = r"(?i)licen[cs]|copyright|rights reserved|public domain|permission|redistribut|warrant"
 _COMMENT_BLOCK = r"(?md)(?:^[ \t]*+(?:#|//|/?\*|--|;|%).*+\n?)++"
 # A line without a letter or a digit ends a paragraph, so the bare marks around a comment or a docstring do too.
@@ -32,23 +37,25 @@ _TERM = r"\p{L}++|\d++(?:\.\d++)?"
 # A line reads like a licence if the templates use this share of its words.
 _MIN_KNOWN_SHARE = 0.75
 _RUN_BREAK = "\x00"
-# A longer template is a full licence.
-_MAX_NOTICE_CHARS = 4000
 
 
 def scan_licenses(
-    files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_similarity: float = MIN_SIMILARITY
+    files: DataFrame, templates: Sequence[Template] = TEMPLATES, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
     """Give each row of ``doc_id``, ``repo``, ``path`` and ``text`` its ``license``, the name of one of ``templates``.
 
-    The result also has the ``similarity`` to that template, the ``license_path`` of the file that says so, and the
-    ``basis``: ``license_file``, ``header``, ``inherited`` or ``none``.
+    The result also has the ``similarity`` to that template, the ``license_path`` of the file that says so,
+    ``all_licenses`` found in that file, and the ``basis``: ``license_file``, ``header``, ``inherited`` or ``none``.
 
-    A licence file, known by its name, is matched whole; if it resembles no template it is ``NOASSERTION``, and
-    still hides the licences above it. In other files a header is whatever speaks of licensing, wherever in the text
-    it stands: a line, a comment block, a paragraph, a run of such paragraphs, or a run of lines that read like
-    a licence. Among several headers, or several licence files in a directory,
-    a licence beats a bare "all rights reserved"; then the one that shares the most weight with its template wins,
+    A licence file, known by its name, is matched by sections. The first is its own licence, and the later ones are
+    those of what it bundles. If the first resembles no template the file is ``NOASSERTION``, and still hides the
+    licences above it. In other files a header is whatever speaks of licensing, wherever in the text it stands:
+    a line, a comment block, a paragraph, a run of such paragraphs, or a run of lines that read like a licence.
+    An SPDX tag that names none of the templates is ``NOASSERTION`` too, and so is a declaration such as "licensed
+    under" that resembles none, unless the file refers to a licence file.
+
+    Among several headers, or several licence files in a directory, a tag comes first, then a recognized licence, an
+    unrecognized one, and a bare "all rights reserved"; then the one that shares the most weight with its template,
     and then the last by name.
 
     A null or empty text has no header. A row with a null path neither inherits nor passes on, and null repos are
@@ -56,77 +63,114 @@ def scan_licenses(
     """
     keys = ["doc_id", "repo", "path"]
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
+    name = F.substring_index("path", "/", -1)
     placed = files.select(
         *keys,
-        "text",
+        F.coalesce("text", F.lit("")).alias("text"),
         F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))).alias("directory"),
-        F.coalesce(F.substring_index("path", "/", -1).rlike(_LICENSE_FILE), F.lit(False)).alias("is_license_file"),
+        F.coalesce(name.rlike(_LICENSE_FILE) & ~name.rlike(_CODE_FILE), F.lit(False)).alias("is_license_file"),
     )
-    text = F.coalesce("text", F.lit(""))
-    candidates = F.when(F.col("is_license_file"), F.array(text)).when(text.rlike(_CUE), _headers(text, templates))
-    passages = placed.select(*keys, "directory", "is_license_file", F.explode(candidates).alias("passage"))
-    passages = checkpoint(passages.withColumn("passage_id", F.unhex(F.md5("passage"))))
-
+    passages = checkpoint(_passages(placed, templates))
     distinct = passages.select("passage_id", "passage").dropDuplicates(["passage_id"])
-    evidence = F.struct(
-        F.coalesce(F.col("license") != RIGHTS_RESERVED, F.lit(False)).alias("grants"),
-        F.coalesce("shared_weight", F.lit(0.0)).alias("shared_weight"),
-        F.coalesce("license", F.lit(UNRECOGNIZED)).alias("license"),
-        F.col("path").alias("license_path"),
-        "similarity",
+    matched = lookup(passages.drop("passage"), match_templates(distinct, templates, min_similarity), "passage_id")
+    best = F.expr("max_by(evidence, struct(is_license_file AND part = 0, evidence))")
+    found = F.array_sort(F.collect_set(F.when(F.col("named") != RIGHTS_RESERVED, F.col("named"))))
+    own = checkpoint(
+        _rank_evidence(matched, templates)
+        .groupBy(*keys, "directory", "is_license_file")
+        .agg(best.withField("all_licenses", found).alias("own"))
     )
-    matched = lookup(passages, _match_by_kind(distinct, templates, min_similarity), "passage_id")
-    matched = matched.where("is_license_file OR license IS NOT NULL")
-    matched = checkpoint(matched.select(*keys, "directory", "is_license_file", evidence.alias("evidence")))
 
-    own = matched.groupBy(*keys).agg(F.max("evidence").alias("own"))
-    inherited = _inherit(placed.select("repo", "directory"), matched.where("is_license_file"))
-    joined = lookup(lookup(placed.drop("text"), own, keys), inherited, ["repo", "directory"])
+    declared = own.where("is_license_file").selectExpr("repo", "directory", "own AS evidence")
+    inherited = _inherit(placed.select("repo", "directory"), declared)
+    joined = lookup(lookup(placed.drop("text"), own.select(*keys, "own"), keys), inherited, ["repo", "directory"])
     basis = F.when(F.col("is_license_file"), "license_file").when(F.isnotnull("own"), "header")
     chosen = F.coalesce("own", "inherited")
     return joined.select(
         *keys,
-        *(chosen[name].alias(name) for name in ("license", "similarity", "license_path")),
+        *(chosen[name].alias(name) for name in ("license", "similarity", "license_path", "all_licenses")),
         basis.when(F.isnotnull("inherited"), "inherited").otherwise("none").alias("basis"),
     )
 
 
-def match_templates(passages: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
+def match_templates(passages: DataFrame, templates: Sequence[Template], min_similarity: float) -> DataFrame:
     """For each ``passage_id`` whose ``passage`` is like a template, the most similar one's ``license``.
 
-    ``similarity`` is the cosine and ``shared_weight`` the dot product. A term weighs its inverse document
-    frequency times one plus the logarithm of its count. Only templates that share a term are considered.
+    ``similarity`` is the cosine and ``shared_weight`` the dot product. A term weighs its inverse document frequency
+    among the templates of one kind, times one plus the logarithm of its count. Licences share much boilerplate, so
+    a template that gives its own name and version counts only for passages that have those terms too.
     """
     postings = broadcast_if_small(_template_postings(passages.sparkSession, templates))
-    terms = _term_weights(passages, "passage_id", F.col("passage"))
-    terms = lookup(terms, postings, "term").withColumn("weight", F.expr("weight * coalesce(idf, 1)"))
-    norms = terms.groupBy("passage_id").agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
-    products = (
-        terms.select("passage_id", "weight", F.explode("postings").alias("posting"))
-        .groupBy("passage_id", "posting.template", "posting.license", "posting.template_norm")
-        .agg(F.expr("sum(weight * posting.weight) AS product"))
+    # Each term adds its square to the passage's plain norm, a correction to its norm within each kind of template
+    # that knows the term, and a share of its product with each such template.
+    sums = (
+        lookup(_term_weights(passages, "passage_id", F.col("passage")), postings, "term")
+        .selectExpr("passage_id", "weight", "inline(array_append(coalesce(postings, array()), NULL))")
+        .groupBy("passage_id", "kind", "template")
+        .agg(
+            F.expr("sum(if(template IS NULL, weight * weight, weight) * coalesce(factor, 1)) AS total"),
+            F.expr("max(template_norm) AS template_norm"),
+            F.expr("count_if(in_name) = max(name_terms) AS is_named"),
+        )
     )
+    plain = "sum(if(kind IS NULL, total, 0)) OVER (PARTITION BY passage_id)"
+    correction = "sum(if(template IS NULL, total, 0)) OVER (PARTITION BY passage_id, kind)"
     # Rounding keeps the order of the additions from breaking a tie.
-    match = "round(product / norm / template_norm, 9) AS similarity, license, round(product, 6) AS shared_weight"
-    best = products.join(norms, "passage_id").groupBy("passage_id").agg(F.expr(f"max(struct({match})) AS best"))
+    match = "round(total / norm / template_norm, 9) AS similarity, license, round(total, 6) AS shared_weight"
+    best = (
+        sums.withColumn("norm", F.expr(f"sqrt({plain} + {correction})"))
+        .where("is_named")
+        .withColumn("license", F.lit([template.license for template in templates])[F.col("template")])
+        .groupBy("passage_id")
+        .agg(F.expr(f"max(struct({match})) AS best"))
+    )
     return best.select("passage_id", "best.*").where(F.col("similarity") >= min_similarity)
 
 
-def _match_by_kind(passages: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
-    """The better of each passage's match among the notices and its match among the full licences.
+def _passages(placed: DataFrame, templates: Sequence[Template]) -> DataFrame:
+    """Each file's candidates for a match, with their ``tag`` and whether they ``declare`` a licence.
 
-    Weighed together, the many ordinary words that only a full licence uses would count heavily against a short notice.
+    Those of a licence file are its sections, whose ``part`` counts from 0.
     """
-    notices = [template for template in templates if len(template[1]) <= _MAX_NOTICE_CHARS]
-    full = [template for template in templates if len(template[1]) > _MAX_NOTICE_CHARS]
-    matches = union_all(match_templates(passages, kind, min_similarity) for kind in (notices, full) if kind)
-    best = matches.groupBy("passage_id").agg(F.expr("max(struct(similarity, license, shared_weight)) AS best"))
-    return best.select("passage_id", "best.*")
+    text, passage = F.col("text"), F.col("passage")
+    marked = F.regexp_replace(F.replace(text, F.lit(_RUN_BREAK)), _SECTION_END, f"$0{_RUN_BREAK}")
+    candidates = F.when(F.col("is_license_file"), F.split(marked, _RUN_BREAK))
+    candidates = candidates.when(text.rlike(_CUE), _headers(text, templates))
+    return (
+        placed.withColumn("candidates", F.explode(F.array_compact(F.array(candidates))))
+        .withColumn("refers_on", F.explode(F.array(text.rlike(_POINTER))))
+        .select("*", F.posexplode("candidates").alias("part", "passage"))
+        .withColumns(
+            {
+                "passage_id": F.unhex(F.md5(passage)),
+                "tag": F.regexp_replace(F.regexp_extract(passage, _TAG, 1), r"(-only|-or-later|\+)$", ""),
+                "declares": passage.rlike(_DECLARATION) & ~F.col("refers_on"),
+            }
+        )
+        .drop("text", "candidates", "refers_on")
+    )
+
+
+def _rank_evidence(matched: DataFrame, templates: Sequence[Template]) -> DataFrame:
+    """The passages that say something of their file's licence, with the one ``named`` and their ``evidence``."""
+    known_tag = F.when(F.col("tag").isin(sorted({template.license for template in templates})), F.col("tag"))
+    evidence = f"""struct(
+        CASE WHEN tag <> '' THEN 3 WHEN named IS NULL THEN 1 WHEN named = '{RIGHTS_RESERVED}' THEN 0 ELSE 2 END AS rank,
+        if(named = license, shared_weight, 0D) AS shared_weight,
+        coalesce(named, '{UNRECOGNIZED}') AS license,
+        path AS license_path,
+        if(named = license, similarity, NULL) AS similarity
+    )"""
+    return (
+        matched.withColumn("named", F.when(F.col("tag") != "", known_tag).otherwise(F.col("license")))
+        .where("is_license_file OR tag <> '' OR declares OR named IS NOT NULL")
+        .withColumn("evidence", F.expr(evidence))
+    )
 
 
-def _headers(text: Column, templates: Sequence[tuple[str, str]]) -> Column:
+def _headers(text: Column, templates: Sequence[Template]) -> Column:
     """The distinct passages of a text that may be a notice. Each kind covers the text at most once."""
-    vocabulary = sorted({word for _, wording in templates for word in re.findall(r"[^\W\d_]+", wording.lower())})
+    vocabulary = sorted({word for known in templates for word in re.findall(r"[^\W\d_]+", known.text.lower())})
 
     def has_cue(passage: Column) -> Column:
         return passage.rlike(_CUE)
@@ -151,25 +195,43 @@ def _runs(parts: Column, belongs: Callable[[Column], Column]) -> Column:
     return F.split(F.array_join(kept, "\n", _RUN_BREAK), _RUN_BREAK)
 
 
-def _template_postings(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """Each ``term`` of the templates with its ``idf`` and its ``postings``."""
-    licenses, texts = zip(*templates, strict=True)
-    table = spark.createDataFrame(pa.table({"template": range(len(texts)), "license": licenses, "text": texts}))
-    idf = 1 + F.log(len(texts) / F.count("*").over(Window.partitionBy("term")))
-    return (
-        _term_weights(table.coalesce(1), "template", F.col("text"), "license")
-        .withColumn("idf", idf)
-        .withColumn("weight", F.expr("weight * idf"))
-        .withColumn("template_norm", F.expr("sqrt(sum(weight * weight) OVER (PARTITION BY template))"))
-        .groupBy("term", "idf")
-        .agg(F.collect_list(F.struct("template", "license", "template_norm", "weight")).alias("postings"))
+def _template_postings(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
+    """Each ``term`` of the templates with its ``postings``: one for each kind and each template that has it."""
+    kinds = [template.kind for template in templates]
+    rows = [
+        {"template": n, "kind": kinds.index(kind), "peers": kinds.count(kind), "text": text, "name": _name(key, text)}
+        for n, (key, text, kind) in enumerate(templates)
+    ]
+    table = spark.createDataFrame(pa.Table.from_pylist(rows)).coalesce(1).withColumn("name", _terms(F.col("name")))
+    weighted = (
+        _term_weights(table, "template", F.col("text"), "kind", "peers", "name")
+        .withColumn("idf", F.expr("1 + ln(peers / count(*) OVER (PARTITION BY kind, term))"))
+        .withColumn("in_name", F.expr("array_contains(name, term)"))
+        .selectExpr(
+            "*",
+            "sqrt(sum(pow(weight * idf, 2)) OVER (PARTITION BY template)) AS template_norm",
+            "count_if(in_name) OVER (PARTITION BY template) AS name_terms",
+        )
     )
+    of_template = "struct(kind, template, weight * idf * idf AS factor, template_norm, in_name, name_terms)"
+    of_kind = "struct(kind, NULL template, idf * idf - 1 factor, NULL template_norm, NULL in_name, NULL name_terms)"
+    postings = weighted.selectExpr("term", f"explode(array({of_template}, {of_kind})) AS posting")
+    return postings.groupBy("term").agg(F.collect_set("posting").alias("postings"))
 
 
-def _term_weights(rows: DataFrame, key: str, text: Column, *more: str) -> DataFrame:
+def _name(identifier: str, text: str) -> str:
+    """The parts of an identifier, written out where the text has them so."""
+    parts = ((part, SPELT_OUT.get(part, part)) for part in identifier.lower().split("-"))
+    return " ".join(word if word in text.lower() else part for part, word in parts)
+
+
+def _terms(text: Column) -> Column:
     # "2.0" and "2" are the same version.
-    terms = F.regexp_extract_all(F.regexp_replace(F.lower(text), r"(?<=\d)\.0\b", ""), F.lit(_TERM), 0)
-    counted = rows.select(key, *more, F.explode(terms).alias("term")).groupBy(key, *more, "term")
+    return F.regexp_extract_all(F.regexp_replace(F.lower(text), r"(?<=\d)\.0\b", ""), F.lit(_TERM), 0)
+
+
+def _term_weights(rows: DataFrame, key: str, text: Column, *more: str) -> DataFrame:
+    counted = rows.select(key, *more, F.explode(_terms(text)).alias("term")).groupBy(key, *more, "term")
     return counted.agg((1 + F.log(F.count("*"))).alias("weight"))
 
 

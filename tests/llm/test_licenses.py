@@ -8,7 +8,7 @@ from itertools import product
 
 import pytest
 
-from millage.llm.license_texts import FULL_TEXTS, STANDARD_TEXTS, TEMPLATES
+from millage.llm.license_texts import FULL_TEXTS, SPELT_OUT, STANDARD_TEXTS, TEMPLATES
 from millage.llm.licenses import match_templates, scan_licenses
 from tests.llm.support import assert_native, prose, with_clashes
 from tests.support import frame, in_order, rows
@@ -37,21 +37,28 @@ def test_similarities_match_brute_force(spark):
     def counts(text):
         return Counter(re.findall(r"[^\W\d_]+|\d+(?:\.\d+)?", re.sub(r"(?<=\d)\.0\b", "", text.lower())))
 
-    used_by = Counter(term for _, text in TEMPLATES for term in counts(text))
-
-    def vector(text):
-        idf = {term: 1 + math.log(len(TEMPLATES) / used_by.get(term, len(TEMPLATES))) for term in counts(text)}
-        weights = {term: (1 + math.log(count)) * idf[term] for term, count in counts(text).items()}
-        return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
+    def vector(text, kind):
+        peers = [terms for terms, template in zip(template_terms, TEMPLATES, strict=True) if template.kind == kind]
+        used_by = {term: sum(term in terms for terms in peers) or len(peers) for term in counts(text)}
+        weights = {t: (1 + math.log(n)) * (1 + math.log(len(peers) / used_by[t])) for t, n in counts(text).items()}
+        norm = math.hypot(*weights.values())
+        return {term: weight / norm for term, weight in weights.items()}
 
     def best(text):
-        own = vector(text)
-        return max((sum(w * own.get(term, 0) for term, w in vector(other).items()), name) for name, other in TEMPLATES)
-
-    passages = [f"Copyright 1999 {prose(number, 3)}\n{text}" for number, (_, text) in enumerate(TEMPLATES)]
+        own, scores = {kind: vector(text, kind) for kind in ("notice", "full")}, []
+        for (name, _, kind), other in zip(TEMPLATES, template_vectors, strict=True):
+            name_terms = {*counts(name), *map(SPELT_OUT.get, name.lower().split("-"))} & other.keys()
+            if name_terms <= own[kind].keys():
+                scores.append((sum(weight * own[kind].get(term, 0) for term, weight in other.items()), name))
+        return max(scores)
+
+    template_terms = [counts(template.text) for template in TEMPLATES]
+    template_vectors = [vector(text, kind) for _, text, kind in TEMPLATES]
+    passages = [f"Copyright 1999 {prose(number, 3)}\n{template.text}" for number, template in enumerate(TEMPLATES)]
+    passages += [re.sub(r"(?i)apache|mozilla|lesser|\d", "", passage) for passage in passages]
     matches = rows(match_templates(frame(spark, "passage_id int, passage string", enumerate(passages)), TEMPLATES, 0))
-    assert [row[1:3] for row in matches] == [pytest.approx(best(passage)) for passage in passages]
-    assert [row[2] for row in matches] == [name for name, _ in TEMPLATES]
+    assert [row[1] for row in matches] == pytest.approx([best(passage)[0] for passage in passages])
+    assert [row[2] for row in matches[: len(TEMPLATES)]] == [template.license for template in TEMPLATES]
 
 
 def test_own_headers_come_first_and_then_the_nearest_licence_file(spark):
@@ -134,5 +141,32 @@ def test_a_full_licence_within_another_file_is_its_header(spark):
     assert_licenses(spark, "README", cases)
 
 
+def test_a_restricted_file_never_passes_for_a_permissive_one(spark):
+    unknown = "SSPL-1.0, BUSL-1.1, Proprietary, EPL-2.0, BSD-4-Clause, MIT-0, MIT AND SSPL-1.0".split(", ")
+    tags = {**dict.fromkeys(unknown, "NOASSERTION"), "MPL-1.1": "MPL-1.1", "LGPL-2.0-or-later": "LGPL-2.0"}
+    headers = {f"/* SPDX-License-Identifier: {tag} */": name for tag, name in tags.items()}
+    headers |= {
+        commented(FULL_TEXTS["MPL-1.1"].split("``The contents")[1][:480]): "MPL-1.1",
+        commented(re.sub("(?i)apache", "Quill", STANDARD_TEXTS["Apache-2.0"])): "NOASSERTION",
+        "# Made available under the terms of the Quill Source License 2.0.": "NOASSERTION",
+        "# This code is licensed under the terms found in the\n# LICENSE file at the root of this tree.": "MIT",
+    }
+    names = ["LICENSE.GPL", "COPYING.GPLv3", "COPYING3", "GPL-LICENSE.txt", "licenses.md"]
+    records = [(n, "r", f"{n}.c", f"{header}\nint x;") for n, header in enumerate(headers)]
+    for number, name in enumerate([*names, "check_license.py"], len(records)):
+        records += [(None, "r", f"{number}/{name}", FULL_TEXTS["GPL-3.0"]), (number, "r", f"{number}/a.c", "int x;")]
+    result = scan_licenses(files(spark, [*records, (None, "r", "LICENSE", STANDARD_TEXTS["MIT"])]))
+    found = [name for _, name in rows(result.where("doc_id IS NOT NULL").select("doc_id", "license"))]
+    assert found == [*headers.values(), *["GPL-3.0"] * len(names), "MIT"]
+
+
+def test_a_file_that_bundles_licences_has_its_first_and_lists_all(spark):
+    bundles = [["BSD-3-Clause", "MIT", "GPL-3.0"], ["BSD-3-Clause", "Apache-2.0", "ISC"], ["Apache-2.0", "MIT"]]
+    texts = ["\n\nThis package also bundles Quill.\n".join(map(FULL_TEXTS.get, names)) for names in bundles]
+    result = scan_licenses(files(spark, [(n, str(n), "LICENSE", text) for n, text in enumerate(texts)]))
+    expected = [(number, names[0], sorted(names)) for number, names in enumerate(bundles)]
+    assert rows(result.select("doc_id", "license", "all_licenses")) == expected
+
+
 def test_no_files_give_no_rows(spark):
     assert rows(scan_licenses(files(spark, []))) == []
