@@ -77,6 +77,7 @@ def _settle(entries: DataFrame, margin: float, limit: int) -> DataFrame:
     extent = f"least(side, greatest(segment.x2 - segment.x1, abs(segment.y2 - segment.y1)) + {2 * margin}D)"
     settled = []
     while True:
+        entries = checkpoint(entries)
         crowded = broadcast_if_small(
             entries.groupBy(*_CELL)
             .agg(F.expr(f"ceil(count(*) / {limit:d}) AS shares"), F.expr(f"avg({extent}) AS extent"))
@@ -87,7 +88,7 @@ def _settle(entries: DataFrame, margin: float, limit: int) -> DataFrame:
         settled.append(entries.where("parts < 2"))
         if crowded.where("parts >= 2").isEmpty():
             return union_all(settled)
-        entries = checkpoint(_divide(entries.where("parts >= 2"), margin))
+        entries = _divide(entries.where("parts >= 2"), margin)
 
 
 def _divide(entries: DataFrame, margin: float) -> DataFrame:
