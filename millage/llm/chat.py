@@ -214,7 +214,9 @@ def _expand_in_blocks(
         .repartition("conv_id", "batch")
         .groupBy("conv_id", "batch")
         .agg(_joined("block", "text").alias("context"), F.any_value("ends", True).alias("ends"))
-        .selectExpr("conv_id", "context", "inline(ends)")
+        # Unlike ``inline``, ``explode`` lets Spark drop this whole branch from a plan that filters it away.
+        .selectExpr("conv_id", "context", "explode(ends) AS end")
+        .select("conv_id", "context", "end.*")
         .selectExpr("conv_id", "n_turns", "left(context, chars) AS formatted", "trainable", "is_last", "true is_spread")
     )
 

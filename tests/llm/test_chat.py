@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millage.llm.chat import DEFAULT_TEMPLATE, ChatTemplate, digest_examples, expand_replies
 from tests.llm.support import assert_native, with_clashes
-from tests.support import AS_IF_LARGE, frame, in_order, rows, spark_settings
+from tests.support import AS_IF_LARGE, frame, in_order, physical_plan, rows, spark_settings
 
 
 def turns(spark, records):
@@ -74,6 +74,7 @@ def test_spreading_changes_no_example_and_no_digest(spark):
     assert rows(spread.where("is_spread").select("conv_id").distinct()) == [(size,) for size in range(5, 12)]
     assert rows(spread.drop("is_spread")) == rows(together.drop("is_spread"))
     assert rows(digest_examples(spread)) == rows(digest_examples(together))
+    assert physical_plan(spread.where("NOT is_spread").groupBy("conv_id").count()).count("hashpartitioning") == 1
 
 
 @pytest.mark.parametrize("keep_unanswered", [False, True])
