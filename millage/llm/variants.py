@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millage.functions import computed_once
 from millage.llm.automata import MAY_EDIT, MUST_EDIT, accepted_pairs, minimal_acceptor
 from millage.llm.corpus import limit_arrow_batches
 from millage.operators.joins import broadcast_if_small, lookup, union_all
@@ -50,7 +51,7 @@ def corpus_words(docs: DataFrame, min_length: int = MIN_LENGTH, letters: str = L
     """
     runs = F.regexp_extract_all("text", F.lit(f"{letters}{{{min_length:d},}}+"), 0)
     words = docs.select("doc_id", F.explode(runs).alias("word"))
-    return words.withColumn("word", F.translate("word", _CAPITALS, _CAPITALS.lower()))
+    return words.withColumn("word", computed_once(F.translate("word", _CAPITALS, _CAPITALS.lower())))
 
 
 def count_words(words: DataFrame, min_length: int = MIN_LENGTH, min_count: int = MIN_COUNT) -> DataFrame:
