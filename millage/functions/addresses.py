@@ -59,12 +59,28 @@ def locality(plain: ColumnOrName) -> Column:
 
 def spelt_out(line: ColumnOrName) -> Column:
     """A street line with its abbreviations written in full."""
-    entries = (f"'{short}', '{full}'" for short, full in {**STREET_TYPES, **DIRECTIONS}.items())
-    full_forms = F.expr(f"map({', '.join(entries)})")
+    full_forms = _literal_map({**STREET_TYPES, **DIRECTIONS})
     words = F.transform(F.split(line, " "), lambda word: F.coalesce(F.try_element_at(full_forms, word), word))
     return F.array_join(words, " ")
 
 
+def with_full_type(tidied: ColumnOrName) -> Column:
+    """A tidied text whose last word, if it is a short street type with or without a full stop, is written in full."""
+    last_word = F.substring_index(tidied, " ", -1)
+    full_type = F.try_element_at(_literal_map(STREET_TYPES), F.regexp_replace(last_word, r"\.\z", ""))
+    return F.coalesce(F.concat(F.left(tidied, F.length(tidied) - F.length(last_word)), full_type), tidied)
+
+
+def without_apartment(tidied: ColumnOrName) -> Column:
+    """A tidied text without the apartment at its end, such as ``APT 4B``."""
+    return F.regexp_replace(tidied, rf" (?:{'|'.join(UNIT_WORDS)}) [^ ]++\z", "")
+
+
+def without_number(tidied: ColumnOrName) -> Column:
+    """A tidied text without its first word, if that starts with a digit and is not the only one."""
+    return F.regexp_replace(tidied, r"\A[0-9][^ ]*+ ", "")
+
+
 def with_finished_type(line: ColumnOrName) -> Column:
     """A street line whose last word, if it follows a name and starts just one street type, is that type."""
     types = F.lit(sorted(set(STREET_TYPES.values())))
@@ -93,3 +109,7 @@ def numbered_address(tidied: ColumnOrName) -> Column:
     street = F.substr(tidied, F.instr(tidied, " ") + 1)
     parts = F.struct(digits.try_cast("bigint").alias("house_number"), street.alias("street"))
     return F.when(F.length(digits).between(1, 9), parts)
+
+
+def _literal_map(words: dict[str, str]) -> Column:
+    return F.expr(f"map({', '.join(f'{short!r}, {full!r}' for short, full in words.items())})")

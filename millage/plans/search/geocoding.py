@@ -1,19 +1,25 @@
 """Resolving free-form addresses to ranked lots.
 
-Every lot is known by its full address and by its street alone. A query is tried as an address and,
-if that finds nothing, as a street. Either form is matched exactly, as the start of a name or,
-failing both, within two edits. Each concession lowers the ``confidence``; among equally confident
-lots the nearest to the map's centre comes first.
+Every lot is known by its full address and by its street alone, and a query is read in three ways:
+
+* as written, apart from a borough, an apartment or a short street type at its end;
+* leniently, without accents, punctuation or abbreviations: as an address and, if that finds nothing, as a street.
+  Either form is matched whole, as the start of a name or, failing both, within two edits;
+* if no lot has its house number, as the numbers next to it on the same side of the street.
+
+Each concession lowers the ``confidence``; among equally confident lots the nearest to the map's centre comes first.
+A reading names a list of lots, and only the few that lead a list are ever paired with a query.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millage.functions import addresses, computed_once
-from millage.functions.text import MIN_QUERY_LENGTH
-from millage.operators.joins import broadcast_if_small, lookup
+from millage.functions.text import MIN_QUERY_LENGTH, tidy
+from millage.operators.asof import bracket
+from millage.operators.joins import broadcast_if_small, lookup, union_all
 from millage.operators.ordered import top_k
 from millage.operators.prefixes import prefix_join
 from millage.operators.spelling import close_spellings
@@ -21,76 +27,143 @@ from millage.plans.search.addresses import MATCHES_PER_QUERY, MIN_FUZZY_LENGTH,
 from millage.sources.scratch import checkpoint
 from millage.sources.tables import read_tables
 
-# Percentage points of confidence that each concession costs.
+# Percentage points of confidence that each concession costs. Any reading as written beats every lenient one.
+OTHER_ENDING = 1
+NO_HOUSE_NUMBER = 1
+RESPELT = 3
 UNFINISHED_NAME = 5
 UNFINISHED_WORD = 10
 PER_EDIT = 15
 OTHER_BOROUGH = 20
+NEARER_NEIGHBOUR = 30
+FARTHER_NEIGHBOUR = 35
 OTHER_HOUSE_NUMBER = 40
 
 _FEW_LOTS = 8
+_LIST = ["list_name", "slip"]
+_WAY = [*_LIST, "borough"]
+_ASKER = ["query_id", "latitude", "longitude"]
+_SITE = ["lot_borough", "latitude", "longitude", "site"]
 
 
 def geocode(queries: DataFrame, lots: DataFrame, boroughs: DataFrame, k: int = MATCHES_PER_QUERY) -> DataFrame:
-    """Each query's ``k`` most likely lots, with a ``match_type`` and a ``confidence`` from 0 to 1."""
-    named_lots = checkpoint(_lot_names(lots))
-    forms = checkpoint(_query_forms(queries, boroughs))
+    """Each query's ``k`` most likely lots, with a ``match_type`` and a ``confidence`` from 0 to 1.
+
+    A lot whose tidied address is the tidied query comes before all others. Lots with the same address and borough
+    are ranked by ``distance_m``, unknown last, and then by key.
+    """
+    typed = tidy_queries(queries).where(f"length(query_text) >= {MIN_QUERY_LENGTH}")
+    sites = checkpoint(_sites(lots))
+    named_lots, written_lists = _lot_names(sites), _written_lists(sites)
+    forms = checkpoint(_query_forms(typed, boroughs))
     name_matches = checkpoint(_match_names(forms, named_lots))
-    searches = checkpoint(_searches(forms, name_matches))
+    lenient = checkpoint(_lenient_searches(forms, name_matches))
+    literal = union_all([_written_forms(typed, boroughs), _neighbours(lenient, sites)])
+    literal = lookup(literal, written_lists.select(*_LIST).distinct(), "list_name", "inner").withColumn(
+        "match_type", F.expr("coalesce(match_type, if(slip = 0, 'exact', 'street'))")
+    )
+    searches = checkpoint(union_all([literal, lenient]).select(*_ASKER, *_WAY, "doubt", "match_type"))
 
     # Only now do names turn into lots, and only for the lists and boroughs that are still searched.
-    way = ["list_name", "slip", "borough"]
-    lists = name_matches.drop("form").distinct()
-    wanted = lookup(lists, searches.select(*way).distinct(), ["list_name", "slip"], "inner")
+    ways = searches.select(*_WAY).distinct()
+    wanted = lookup(name_matches.drop("form").distinct(), ways, _LIST, "inner")
+    listed = union_all([lookup(named_lots, wanted, "name", "inner"), lookup(written_lists, ways, _LIST, "inner")])
     matches = checkpoint(
-        lookup(named_lots, wanted, "name", "inner")
-        .where("borough IS NULL OR borough = lot_borough")
-        .select(*way, "latitude", "longitude", "site")
+        listed.where("borough IS NULL OR borough = lot_borough").select(*_WAY, "latitude", "longitude", "site")
     )
     candidates = (
-        leading_matches(searches, matches, way, k)
+        leading_matches(searches, matches, _WAY, k)
         .groupBy("query_id", "site")
-        .agg(
-            F.expr("min(struct(doubt + slip AS cost, by_street, slip)) AS best"),
-            F.expr("min(distance_m) AS distance_m"),
-        )
+        .agg(F.expr("min(struct(doubt + slip AS cost, match_type)) AS best"), F.expr("min(distance_m) AS distance_m"))
     )
     ranked = top_k(candidates, ["query_id"], ["best.cost", F.asc_nulls_last("distance_m"), "site"], k, "match_rank")
     return ranked.selectExpr(
-        "query_id",
-        "match_rank",
-        "site.*",
-        "distance_m",
-        f"""CASE
-            WHEN best.by_street THEN 'street'
-            WHEN best.slip = 0 THEN 'exact'
-            WHEN best.slip < {PER_EDIT} THEN 'partial'
-            ELSE 'corrected'
-        END AS match_type""",
-        "(100 - best.cost) / 100 AS confidence",
+        "query_id", "match_rank", "site.*", "distance_m", "best.match_type", "(100 - best.cost) / 100 AS confidence"
     )
 
 
+def list_candidates(queries: DataFrame, matches: DataFrame) -> DataFrame:
+    """One row per query: the keys of its ``candidates``, best first and perhaps none, and the best one's facts."""
+    ranked = F.expr("sort_array(collect_list(struct(match_rank, bbl, address, distance_m))) AS ranked")
+    answered = tidy_queries(queries).join(matches.groupBy("query_id").agg(ranked), "query_id", "left")
+    best = (f"get(ranked, 0).{name} AS {name}" for name in ("bbl", "address", "distance_m"))
+    return answered.selectExpr("query_id", "query_text", "coalesce(ranked.bbl, array()) AS candidates", *best)
+
+
 def address_free_text_geocode(spark: SparkSession, data_dir: str, k: int = MATCHES_PER_QUERY) -> DataFrame:
     """Resolve typed addresses to lots despite abbreviations, typos, apartments, boroughs or a missing number."""
-    return geocode(*read_tables(spark, data_dir, "address_queries", "lots", "boroughs"), k)
+    queries, lots, boroughs = read_tables(spark, data_dir, "address_queries", "lots", "boroughs")
+    return list_candidates(queries, geocode(queries, lots, boroughs, k))
 
 
-def _lot_names(lots: DataFrame) -> DataFrame:
-    """One row per lot and ``name`` that it is known by."""
+def _sites(lots: DataFrame) -> DataFrame:
+    """Each lot that has an address, with the ``line`` that this is leniently read as."""
     return (
-        tidy_lots(lots, "borough", "latitude", "longitude")
-        .withColumn("line", computed_once(addresses.spelt_out(addresses.plain_address("address"))))
-        .select(
-            F.explode(F.array_distinct(F.array("line", addresses.street_name("line")))).alias("name"),
-            F.expr("upper(borough) AS lot_borough"),
-            "latitude",
-            "longitude",
-            F.expr("struct(bbl, address, latitude, longitude) AS site"),
-        )
+        tidy_lots(lots.where("address IS NOT NULL"), "borough", "latitude", "longitude")
+        .withColumn("line", addresses.spelt_out(addresses.plain_address("address")))
+        .withColumns({"lot_borough": F.upper("borough"), "site": F.struct("bbl", "address", "latitude", "longitude")})
+        .select("line", *_SITE)
+    )
+
+
+def _lot_names(sites: DataFrame) -> DataFrame:
+    """One row per lot and ``name`` that it is leniently known by."""
+    return sites.select(_either("line", addresses.street_name("line")).alias("name"), *_SITE)
+
+
+def _written_lists(sites: DataFrame) -> DataFrame:
+    """Each lot in the list of its address as written, and in that of its street."""
+    listed = sites.select(_either("site.address", addresses.without_number("site.address")).alias("list_name"), *_SITE)
+    return listed.withColumn("slip", F.expr(f"if(list_name = site.address, 0, {NO_HOUSE_NUMBER})"))
+
+
+def _written_forms(typed: DataFrame, boroughs: DataFrame) -> DataFrame:
+    """Each query as it stands, and with any of its borough, its apartment and its short street type undone."""
+    codes = boroughs.groupBy(tidy("borough_name").alias("ending")).agg(F.expr("collect_set(upper(borough)) AS named"))
+    ending = F.expr("nullif(substring_index(query_text, ', ', -1), query_text)")
+    before_borough = F.expr("left(query_text, length(query_text) - if(borough IS NULL, 0, length(', ' || ending)))")
+    return (
+        typed.withColumn("ending", ending)
+        .join(broadcast_if_small(codes), "ending", "left")
+        .withColumn("borough", F.expr("explode(array_append(coalesce(named, array()), string(NULL)))"))
+        .withColumn("with_apartment", before_borough)
+        .withColumn("line", _either("with_apartment", addresses.without_apartment("with_apartment")))
+        .withColumn("list_name", _either("line", addresses.with_full_type("line")))
+        .selectExpr(*_ASKER, "list_name", "borough", f"if(list_name = query_text, 0, {OTHER_ENDING}) AS doubt")
+    )
+
+
+def _neighbours(lenient: DataFrame, sites: DataFrame) -> DataFrame:
+    """For the searches that found a street but not their number on it, the addresses on either side of that number.
+
+    A street is searched apart in each borough that has it, and only on the side with the number's parity.
+    """
+    side, row_of_houses = F.expr("house_number % 2"), ["street", "lot_borough", "side"]
+    numbered = sites.withColumn("parts", computed_once(addresses.numbered_address("line"))).where("parts IS NOT NULL")
+    lost = lenient.where(f"house_number IS NOT NULL AND slip NOT IN ({UNFINISHED_NAME}, {UNFINISHED_WORD})")
+    lost = lost.withColumnRenamed("list_name", "street").withColumn("side", side)
+    houses = numbered.select("parts.*", "lot_borough", "site.address").withColumn("side", side)
+    houses = checkpoint(lookup(houses, lost.select("street").distinct(), "street", "semi"))
+    lost = lookup(lost, houses.select(*row_of_houses).distinct(), ["street", "side"], "inner")
+    lost = lost.where("borough IS NULL OR borough = lot_borough")
+
+    around = lookup(lost, bracket(lost, houses, row_of_houses, "house_number"), [*row_of_houses, "house_number"])
+    least_gap = "least(house_number - below.house_number, above.house_number - house_number)"
+    cost = f"if(abs(next.house_number - house_number) = {least_gap}, {NEARER_NEIGHBOUR}, {FARTHER_NEIGHBOUR})"
+    return around.withColumn("next", F.expr("explode(array_compact(array(below, above)))")).selectExpr(
+        *_ASKER,
+        "next.address AS list_name",
+        "lot_borough AS borough",
+        f"doubt + slip - {OTHER_HOUSE_NUMBER} + {cost} AS doubt",
+        "'neighbour' AS match_type",
     )
 
 
+def _either(text: str, variant: Column) -> Column:
+    """One row with the text and, if it differs, one with its variant."""
+    return F.explode(F.array_distinct(F.array(text, variant)))
+
+
 def _named_boroughs(localities: DataFrame, boroughs: DataFrame) -> DataFrame:
     """For each distinct ``locality``, the codes ``named`` by the last of its comma parts that names any.
 
@@ -110,29 +183,27 @@ def _named_boroughs(localities: DataFrame, boroughs: DataFrame) -> DataFrame:
     return found.groupBy("locality").agg(F.expr("max_by(codes, place) AS named"))
 
 
-def _query_forms(queries: DataFrame, boroughs: DataFrame) -> DataFrame:
+def _query_forms(typed: DataFrame, boroughs: DataFrame) -> DataFrame:
     """One row per query, ``form`` and ``borough`` (null for anywhere), with the ``doubt`` it carries."""
     parts = checkpoint(
-        tidy_queries(queries)
-        .where(f"length(query_text) >= {MIN_QUERY_LENGTH}")
-        .withColumn("plain", computed_once(addresses.plain_address("query_text")))
+        typed.withColumn("plain", computed_once(addresses.plain_address("query_text")))
         .withColumns({"typed": addresses.street_line("plain"), "locality": addresses.locality("plain")})
         .drop("query_text", "plain")
     )
     # A last word such as "W" may be an abbreviation or the start of a name, so both are tried.
-    lines = F.array_distinct(F.array("typed", addresses.spelt_out("typed")))
+    line = _either("typed", addresses.spelt_out("typed"))
     return (
         lookup(parts, _named_boroughs(parts.select("locality"), boroughs), "locality")
         .withColumn("named", F.expr("coalesce(named, array())"))
-        .withColumn("line", F.explode(lines))
+        .withColumn("line", line)
         .withColumn("street", addresses.street_name("line"))
-        .withColumn("form", F.expr("explode(array_distinct(array(line, street)))"))
+        .withColumn("form", _either("line", F.col("street")))
+        .withColumn("house_number", F.when(F.expr("form <> line"), addresses.numbered_address("line")["house_number"]))
         .withColumn("borough", F.expr("explode(array_append(named, string(NULL)))"))
         .selectExpr(
-            "query_id",
-            "latitude",
-            "longitude",
+            *_ASKER,
             "form",
+            "house_number",
             "borough",
             "form = street AS by_street",
             f"if(form = line, 0, {OTHER_HOUSE_NUMBER}) + if(borough IS NULL AND size(named) > 0, {OTHER_BOROUGH}, 0)"
@@ -152,7 +223,9 @@ def _match_names(forms: DataFrame, named_lots: DataFrame) -> DataFrame:
         "*",
         "form AS list_name",
         f"""CASE
-            WHEN name = form THEN 0 WHEN startswith(name, form || ' ') THEN {UNFINISHED_NAME} ELSE {UNFINISHED_WORD}
+            WHEN name = form THEN {RESPELT}
+            WHEN startswith(name, form || ' ') THEN {UNFINISHED_NAME}
+            ELSE {UNFINISHED_WORD}
         END AS slip""",
     )
     long_forms = forms.select("form").where(f"length(form) >= {MIN_FUZZY_LENGTH}").distinct()
@@ -167,11 +240,24 @@ def _match_names(forms: DataFrame, named_lots: DataFrame) -> DataFrame:
     return started.unionByName(corrected)
 
 
-def _searches(forms: DataFrame, name_matches: DataFrame) -> DataFrame:
-    """One row for each way in which a query's form matches; its street counts only if its address does not."""
+def _lenient_searches(forms: DataFrame, name_matches: DataFrame) -> DataFrame:
+    """One row for each way in which a query's form matches; its street counts only if its address does not.
+
+    But an unknown number on a well-spelt street is not taken for a typing error: 80 is nearer to 92 than to 800.
+    """
+    precedence = f"""CASE
+        WHEN NOT by_street THEN if(slip < {PER_EDIT}, 1, 3)
+        ELSE if(slip = {RESPELT} AND house_number IS NOT NULL, 2, 4)
+    END"""
+    match_type = f"""CASE
+        WHEN by_street THEN 'street'
+        WHEN slip = {RESPELT} THEN 'exact'
+        WHEN slip < {PER_EDIT} THEN 'partial'
+        ELSE 'corrected'
+    END"""
     return (
         lookup(forms, name_matches.drop("name").distinct(), "form", "inner")
-        .selectExpr("*", "min(by_street) OVER (PARTITION BY query_id) AS needs_street")
+        .selectExpr("*", f"min_by(by_street, {precedence}) OVER (PARTITION BY query_id) AS needs_street")
         .where("by_street = needs_street")
-        .drop("needs_street")
+        .selectExpr(*_ASKER, *_WAY, "doubt", "house_number", f"{match_type} AS match_type")
     )

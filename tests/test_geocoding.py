@@ -1,12 +1,15 @@
 """Free-form addresses. All streets and boroughs here are made up."""
 
+from collections import defaultdict
 from random import Random
 
+import pytest
+
 from millage.plain_sql import plain_sql
 from millage.plans.search.geocoding import address_free_text_geocode, geocode
 from millage.sources.tables import read_tables
 from tests.awkward_city import BOROUGHS
-from tests.support import rows, run_sql, source_frame
+from tests.support import AS_IF_LARGE, metres_between, rows, run_sql, source_frame, spark_settings, write_tables
 
 LOTS = [
     ("1", "12 WEST ALDER STREET", "DM", 40.70),
@@ -32,6 +35,13 @@ CASES = [
     ("12cafe boul", None, ("4", "partial")),
     ("west alder street", 40.712, ("3", "street")),
     ("7777 west alder street", 40.69, ("1", "street")),
+    ("12 west alder street", 40.79, ("1", "exact")),
+    ("12 west alder st", 40.70, ("2", "exact")),
+    ("80 west alder street", 40.712, ("3", "neighbour")),
+    ("80 w alder st, Dunmoor", 40.69, ("3", "neighbour")),
+    ("14 west alder street, Dunmoor", 40.79, ("1", "neighbour")),
+    ("80 west alder street, Yarrow Bay", 40.71, ("2", "neighbour")),
+    ("2 cafe blvd", None, ("4", "neighbour")),
     ("12 nowhere lane", 40.70, None),
     (" 12 ", 40.70, None),
     ("#🏠, ,", 40.70, None),
@@ -74,9 +84,90 @@ def test_reworded_and_mistyped_addresses_lead_back_to_their_lot(spark, sample_di
 
 
 def test_matches_are_ranked_without_gaps_or_repeats(spark, awkward_dir):
-    matches = address_free_text_geocode(spark, awkward_dir).toPandas().sort_values("match_rank")
+    tables = read_tables(spark, awkward_dir, "address_queries", "lots", "boroughs")
+    matches = geocode(*tables).toPandas().sort_values("match_rank")
     assert len(matches) > 100
     for _, ranked in matches.groupby("query_id"):
         assert list(ranked.match_rank) == list(range(1, len(ranked) + 1)) and len(ranked) <= 5
         assert ranked.bbl.is_unique and ranked.confidence.is_monotonic_decreasing
         assert ranked.confidence.between(0, 1).all()
+
+
+def tidied(text):
+    return text and " ".join(text.upper().split())
+
+
+def wordings(address, borough_name):
+    """Every way to type an address with a short street type, no number, an apartment or a borough."""
+    *start, last = address.split(" ")
+    short = {"STREET": "ST", "AVENUE": "AVE", "ROAD": "RD", "PLACE": "PL", "BOULEVARD": "BLVD"}.get(last)
+    texts = {address} | {" ".join([*start, short + stop]) for stop in ("", ".") if short}
+    texts |= {text.partition(" ")[2] for text in texts if start and text[0] in "0123456789"}
+    texts |= {f"{text} APT 4B" for text in texts}
+    return texts | {f"{text}, {borough_name}" for text in texts if borough_name}
+
+
+def assert_resolved_as_meant(spark, data_dir):
+    def read(name):
+        return run_sql(data_dir, f"FROM {name}").to_pylist()
+
+    names = {row["borough"]: tidied(row["borough_name"]) for row in read("boroughs")}
+    keyed = read(r"lots SELECT * REPLACE (regexp_replace(bbl, '\.0+$', '') AS bbl)")
+    lots = {lot["bbl"]: lot | {"address": tidied(lot["address"])} for lot in keyed if tidied(lot["address"])}
+    meant, addressed = defaultdict(set), defaultdict(set)
+    for key, lot in lots.items():
+        addressed[lot["address"]].add(key)
+        for text in wordings(lot["address"], names.get(lot["borough"])):
+            meant[text].add(key)
+
+    def distance(query, key):
+        ends = (query["focus_lat"], query["focus_lon"], lots[key]["latitude"], lots[key]["longitude"])
+        return None if None in ends else metres_between(*ends)
+
+    result = address_free_text_geocode(spark, str(data_dir))
+    assert result.columns == ["query_id", "query_text", "candidates", "bbl", "address", "distance_m"]
+    queries = sorted(read("address_queries"), key=lambda query: query["query_id"])
+    for query, (query_id, text, candidates, *best) in zip(queries, rows(result), strict=True):
+        assert (query_id, text) == (query["query_id"], tidied(query["text"]))
+        assert len(set(candidates)) == len(candidates) <= (5 if len(text or "") >= 3 else 0)
+        first = candidates[0] if candidates else None
+        assert best == ([first, lots[first]["address"], distance(query, first)] if first else [None] * 3)
+        if text in meant and len(text) >= 3:
+            assert first in addressed.get(text, meant[text]), text
+        for lot in map(lots.get, candidates):
+            alike = [key for key in addressed[lot["address"]] if lots[key]["borough"] == lot["borough"]]
+            ranked = sorted((distance(query, key) is None, distance(query, key), key) for key in alike)
+            offered = [key for key in candidates if key in alike]
+            assert offered == [key for *_, key in ranked[: len(offered)]]
+
+
+def test_every_wording_finds_a_lot_that_it_means_among_lookalikes(spark, tmp_path):
+    random = Random(2)
+    streets = ["ELM STREET", "Elm  St", "ELM STREET EAST", "ÉLM STREET", "UNIT ROAD", "O'ELM, A PLACE", "ST ELM AVENUE"]
+    lots = [
+        {
+            "bbl": f"{key}.00",
+            "address": random.choice(("", "1 ", "1 ", "3RD ", "1/2 ", "12-04 ")) + random.choice(streets),
+            "borough": random.choice(("DM", "YB", None)),
+            "latitude": random.choice((None, 40.7, 40.7 + random.random() / 10)),
+            "longitude": -74.0,
+        }
+        for key in range(600)
+    ]
+    texts = sorted({text for lot in lots for text in wordings(tidied(lot["address"]), "YARROW BAY")})
+    queries = [
+        {"query_id": number, "text": text, "focus_lat": random.choice((None, 40.7, 40.75)), "focus_lon": -74.0}
+        for number, text in enumerate([None, "", " 1 ", "5 elm street", "x " * 5000, *map(str.lower, texts)])
+    ]
+    data_dir = write_tables(tmp_path, lots=lots * 2, address_queries=queries, boroughs=BOROUGHS)
+    with spark_settings(spark, AS_IF_LARGE):
+        assert_resolved_as_meant(spark, data_dir)
+
+
+def test_the_sample_queries_find_the_lots_that_they_mean(spark, sample_dirs):
+    assert_resolved_as_meant(spark, sample_dirs / "sf0.01")
+
+
+@pytest.mark.parametrize("queries", [[], [{"query_id": 1, "text": "1 elm street"}]])
+def test_a_city_without_lots(spark, tmp_path, queries):
+    assert_resolved_as_meant(spark, write_tables(tmp_path, lots=[], address_queries=queries, boroughs=[]))
