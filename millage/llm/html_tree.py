@@ -61,6 +61,11 @@ class Node(NamedTuple):
     text: str = ""
 
 
+def is_link(node: Node) -> bool:
+    """Whether a node leads somewhere, unlike an anchor that only names a place."""
+    return node.tag == "a" and "href" in node.attributes
+
+
 def parse_page(page: str) -> list[Node]:
     """The body and all nodes within it, in page order. Missing end tags are supplied and stray ones ignored."""
     nodes = [Node("body", 0, {})]

@@ -6,7 +6,7 @@ densities have the greatest sum is the core of the article. The least density on
 core is a threshold, and further parts of the article are sought only along paths that stay above it.
 
 Density cannot tell a reader's comment or a legal notice from an article's prose. So whatever the page itself
-marks as such still counts toward the densities, but adds to no sum and is never part of the result.
+marks or lays out as such still counts toward the densities, but adds to no sum and is never part of the result.
 """
 
 from __future__ import annotations
@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millage.llm.comment_threads import find_comments
 from millage.llm.corpus import limit_arrow_batches
-from millage.llm.html_tree import BLOCKS, CONTAINERS, LISTS, TEXT, Node, parse_page
+from millage.llm.html_tree import BLOCKS, CONTAINERS, LISTS, TEXT, Node, is_link, parse_page
 from millage.operators.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -45,6 +46,12 @@ _ASIDE_WORDS = frozenset(
     pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe
     toolbar""".split()
 )
+# Such a word may be run together with where the element is and with its shape, as in "topnav" or "commentlist".
+_COMPOUND = re.compile(
+    "(?:bottom|global|left|main|page|right|side|site|sub|top)?"
+    f"(?:{'|'.join(sorted(_ASIDE_WORDS))})"
+    "(?:area|bar|block|box|container|list|section|slot|wrap|wrapper)?"
+)
 # A class such as "has-sidebar" or "tag-cookies" says something about an element, not what it is.
 _ABOUT_WORDS = frozenset("category has no tag with without".split())
 _GROUPS = CONTAINERS | LISTS
@@ -110,7 +117,7 @@ def measure(nodes: list[Node]) -> list[Measures]:
     """The measures of every node."""
     measures, linked = [], [False] * len(nodes)
     for place, node in enumerate(nodes):
-        linked[place] = linked[node.parent] or _is_link(node)
+        linked[place] = linked[node.parent] or is_link(node)
         chars = len(" ".join(node.text.split()))
         measures.append(Measures(chars, chars * linked[place]))
     upwards = [(nodes[place], measures[place]) for place in range(len(nodes) - 1, 0, -1)]
@@ -119,7 +126,7 @@ def measure(nodes: list[Node]) -> list[Measures]:
         above.chars += own.chars
         above.link_chars += own.link_chars
         above.tags += own.tags + (node.tag != TEXT)
-        above.link_tags += own.link_tags + _is_link(node)
+        above.link_tags += own.link_tags + is_link(node)
     _mark_asides(nodes, measures)
     for own in measures:
         own.density = composite_density(own, measures[0])
@@ -167,10 +174,12 @@ def _mark_asides(nodes: list[Node], measures: list[Measures]) -> None:
     for place, node in enumerate(nodes):
         in_article[place] = in_article[node.parent] or node.tag in ("article", "main")
     has_main, has_headline = ([node.tag == tag for node in nodes] for tag in ("main", "h1"))
-    chars, link_chars = [0] * len(nodes), [0] * len(nodes)
+    chars, link_chars, comments = [0] * len(nodes), [0] * len(nodes), find_comments(nodes)
     for place in range(len(nodes) - 1, 0, -1):
         node, own = nodes[place], measures[place]
-        if node.tag == TEXT:
+        if place in comments and not (has_main[place] or has_headline[place]):
+            own.aside = True
+        elif node.tag == TEXT:
             chars[place], link_chars[place] = own.chars, own.link_chars
         else:
             fills_page = own.chars > MIN_FRAME_SHARE * measures[0].chars
@@ -195,13 +204,12 @@ def _is_set_aside(node: Node) -> bool:
     # The id of a heading or a section is often made from its words, and code is coloured by spans such as "comment".
     names = attributes.get("class", "").split() if node.tag in BLOCKS else []
     names += [attributes.get("id", "")] if node.tag in _GROUPS else []
-    wordings = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names)
-    named = any(words & _ASIDE_WORDS and not words & _ABOUT_WORDS for words in wordings)
-    return named or attributes.get("role", "").lower() in _ASIDE_ROLES
+    return any(map(_names_an_aside, names)) or attributes.get("role", "").lower() in _ASIDE_ROLES
 
 
-def _is_link(node: Node) -> bool:
-    return node.tag == "a" and "href" in node.attributes
+def _names_an_aside(name: str) -> bool:
+    words = {word.lower() for word in _NAME_WORD.findall(name)}
+    return any(map(_COMPOUND.fullmatch, words)) and not words & _ABOUT_WORDS
 
 
 def _is_continuation(node: Node, core: Node) -> bool:

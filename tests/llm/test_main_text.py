@@ -83,6 +83,39 @@ def test_density_alone_finds_the_article_where_nothing_is_named():
     assert right > 0.97 * found
 
 
+@pytest.mark.parametrize(
+    "clutter",
+    [
+        "<div>" + f"<div><a href=/u>Ann</a> <i>now</i><p>{STORY}</p><a href=#r>Antworten</a></div>" * 9 + "</div>",
+        "<ol>" + f"<li><b><a href=/u>Ann</a></b><div>{STORY}</div><p><a href=#l>Like</a> <a href=#r>Reply</a>" * 9,
+        "<div><h3><span>9</span> Comments</h3>" + f"<div><h4>Ann</h4><p>{STORY}</div>" * 9 + "</div>",
+        "<h2>Readers’ comments</h2>" + f"<h3>Ann</h3>{STORY}" * 9,
+        *(f"<div class={name}>" + f"<p>{STORY}" * 9 for name in ("commentlist", "cookiebar", "sitefooter")),
+    ],
+    ids=range(7),
+)
+def test_a_short_article_is_not_lost_to_the_prose_that_follows_it(clutter):
+    assert main_text(f"<div><h1>News</h1><p>It rained.<p>Then it stopped.</div>{clutter}") == (
+        "News\nIt rained.\nThen it stopped."
+    )
+
+
+@pytest.mark.parametrize(
+    "markup",
+    [
+        f"<p>{STORY}<h2>Comments</h2><p>{STORY}",
+        f"<h4>12 comments</h4><p>{STORY}<p>{STORY}",
+        f"<p>{STORY}<h3>Leave a reply</h3><p>Be kind.<h2>Part two</h2><p>{STORY}",
+        "<ul>" + f"<li><a href=/a>Study</a> {STORY} <a href=/s>source</a>" * 2,
+        f"<section><h2><a href=#p>Part</a></h2><p>{STORY}</p><a href=#top>Back to top</a></section>" * 2,
+        f"<div class=commentary>{STORY}</div><div class=address>{STORY}</div>",
+    ],
+    ids=range(6),
+)
+def test_parts_of_an_article_that_only_resemble_comments_stay(markup):
+    assert main_text(f"<div><h1>News</h1>{markup}").count(STORY) == 2
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_densities_and_their_sums_match_the_formula_applied_to_each_subtree(layout):
     nodes = parse_page(built_page(layout, 1)[0])
