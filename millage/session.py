@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # By default every sort, aggregate and broadcast table starts with a page of up to 64 MB, however few its rows.
+    "spark.buffer.pageSize": "4m",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Most jobs start from the same bills, so a session that runs several can reuse the generated code.
