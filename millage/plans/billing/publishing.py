@@ -16,7 +16,7 @@ from millage.plans.ingest.extracts import as_source_table, export_extract
 from millage.plans.ingest.loading import load_delivery, run_identity, table_names
 from millage.plans.ranking.cut_points import CUT_POINTS_TABLE, cut_point_lists
 from millage.sources.csv_files import LINE_END, read_csv, write_csv
-from millage.sources.landed import read_landed_files
+from millage.sources.landed import read_landed_files, take_delivery
 from millage.sources.tables import read_table
 from millage.sources.warehouse import Warehouse
 
@@ -88,9 +88,9 @@ def refresh_from_files(
     ``quoted_line_ends`` says that values may hold line ends.
     """
     warehouse, tables = warehouse or Warehouse(spark), table_names(tables)
-    lines = read_landed_files(spark, landing_dir, quoted_line_ends)
-    run = f"files-{run_identity(lines, config, tables)}"
-    load_delivery(lines, warehouse, config, tables, run, assume_snapshot=True)
+    delivery = take_delivery(read_landed_files(spark, landing_dir, quoted_line_ends))
+    run = f"files-{run_identity(delivery, config, tables)}"
+    load_delivery(delivery, warehouse, config, tables, run, assume_snapshot=True)
     _require_roll(warehouse.table(tables["assessments"]).read(), config)
     return publish_loaded(warehouse, config, tables, run)
 
@@ -138,9 +138,9 @@ def full_refresh(
 ) -> DataFrame:
     """Go from the landed files to loaded tables, bills, cut points and the export. Safe to restart."""
     warehouse, tables = warehouse or Warehouse(spark), table_names(tables)
-    lines = read_table(spark, data_dir, "extract_lines")
-    run = run_identity(lines, config, tables)
-    load_delivery(lines, warehouse, config, tables, run)
+    delivery = take_delivery(read_table(spark, data_dir, "extract_lines"))
+    run = run_identity(delivery, config, tables)
+    load_delivery(delivery, warehouse, config, tables, run)
     return publish_loaded(warehouse, config, tables, run)
 
 

@@ -14,7 +14,7 @@ from millage.functions.times import instant
 from millage.operators.joins import union_all
 from millage.plans.billing.parcels import abatements_of_year
 from millage.plans.ingest.extracts import EXTRACT_COLUMNS
-from millage.sources.landed import check_lines, record_field, typed_records
+from millage.sources.landed import Delivery, check_lines, record_field, take_delivery, typed_records
 from millage.sources.schemas import DATASETS, SCHEMAS
 from millage.sources.scratch import store
 from millage.sources.tables import read_table
@@ -63,14 +63,13 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
     return checked.where("reason IS NOT NULL").selectExpr("file_name", "line_no", "dataset", "reason", "line")
 
 
-def run_identity(lines: DataFrame, config: RunConfig, tables: Mapping[str, str]) -> str:
+def run_identity(delivery: Delivery, config: RunConfig, tables: Mapping[str, str]) -> str:
     """A fingerprint that two runs share only if they load the same lines with the same parameters."""
-    delivery = lines.selectExpr("count(*)", "bit_xor(xxhash64(file_name, line_no, dataset, line))").first()
-    return hashlib.sha256(repr((tuple(delivery), config, sorted(tables.items()))).encode()).hexdigest()
+    return hashlib.sha256(repr((delivery.fingerprint, config, sorted(tables.items()))).encode()).hexdigest()
 
 
 def load_delivery(
-    lines: DataFrame,
+    delivery: Delivery,
     warehouse: Warehouse,
     config: RunConfig,
     tables: Mapping[str, str],
@@ -88,11 +87,12 @@ def load_delivery(
     if all(warehouse.written_by(name) == run for name in written):
         return [warehouse.register(name) for name in written][-1]
 
-    checked = _in_run_snapshot(check_lines(lines), config) if assume_snapshot else check_lines(lines)
+    checked = check_lines(delivery.lines, delivery.headers)
+    checked = _in_run_snapshot(checked, config) if assume_snapshot else checked
     outcomes = store(with_outcome(checked, config), "dataset", "outcome")
     accepted, rejected = outcomes.where("outcome = 'loaded'"), outcomes.where("outcome = 'rejected'")
     warehouse.replace_once(QUARANTINE_TABLE, lambda: rejected_lines(rejected), run, config.expires_at)
-    facts = [lines.select("dataset", "file_name").distinct(), outcomes.select("dataset", "outcome")]
+    facts = [delivery.files, outcomes.select("dataset", "outcome")]
     for dataset, name in tables.items():
         stored = warehouse.replace_once(name, partial(typed_records, accepted, dataset), run, config.expires_at)
         size = stored.selectExpr(f"'{dataset}' AS dataset", "count(*) AS row_count")
@@ -108,9 +108,9 @@ def ingest_all(
     tables: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Load the landed files into four tables, stamp each with its expiry and account for every line."""
-    lines = read_table(spark, data_dir, "extract_lines")
-    tables = table_names(tables)
-    return load_delivery(lines, warehouse or Warehouse(spark), config, tables, run_identity(lines, config, tables))
+    warehouse, tables = warehouse or Warehouse(spark), table_names(tables)
+    delivery = take_delivery(read_table(spark, data_dir, "extract_lines"))
+    return load_delivery(delivery, warehouse, config, tables, run_identity(delivery, config, tables))
 
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ traceable to its file and position, and lets one huge file be processed by many
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,30 @@ from millage.sources.schemas import DATASETS, SCHEMAS
 from millage.sources.scratch import checkpoint
 
 
+class Delivery(NamedTuple):
+    """Landed ``lines``, their distinct ``files``, the files' ``headers``, and a ``fingerprint`` of all the lines."""
+
+    lines: DataFrame
+    files: DataFrame
+    headers: DataFrame
+    fingerprint: tuple[int, int | None]
+
+
+def take_delivery(lines: DataFrame) -> Delivery:
+    """Learn in one pass all that a load must know before it parses a line. A task sends on two rows per file."""
+    inventory = checkpoint(
+        lines.groupBy("dataset", "file_name", F.expr("if(line_no = 1, line, NULL) AS header")).agg(
+            F.expr("count(*) AS size"), F.expr("bit_xor(xxhash64(file_name, line_no, dataset, line)) AS digest")
+        )
+    )
+    return Delivery(
+        lines,
+        inventory.select("dataset", "file_name").distinct(),
+        inventory.where("header IS NOT NULL").selectExpr("dataset", "file_name", "1L AS line_no", "header AS line"),
+        tuple(inventory.selectExpr("coalesce(sum(size), 0)", "bit_xor(digest)").first()),
+    )
+
+
 def read_landed_files(spark: SparkSession, folder: str, quoted_line_ends: bool = False) -> DataFrame:
     """The lines of a folder's ``<dataset>*.csv`` and ``<dataset>*/*.csv``, numbered from 1 per file.
 

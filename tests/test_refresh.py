@@ -29,7 +29,7 @@ from millage.plans.maps.layer import MapView
 from millage.plans.maps.tiles import map_geojson_export, map_tile_summary
 from millage.plans.ranking.cut_points import stored_cut_point_lists
 from millage.plans.ranking.report import describe_properties
-from millage.sources.landed import read_landed_files
+from millage.sources.landed import read_landed_files, take_delivery
 from millage.sources.tables import read_table
 from millage.sources.warehouse import StoredTable, Warehouse
 from tests.small_town import TOWN
@@ -42,6 +42,21 @@ def export_path(warehouse, name):
     return Path(warehouse.export_folder(name).removeprefix("file:"))
 
 
+def test_one_pass_over_a_delivery_gives_its_files_headers_and_fingerprint(spark, tmp_path):
+    def take(folder, *lines):
+        named = [dict(zip(("file_name", "line_no", "line"), line, strict=True), dataset="lots") for line in lines]
+        return take_delivery(read_table(spark, write_tables(tmp_path / folder, extract_lines=named), "extract_lines"))
+
+    lines = [("whole", 1, "bbl"), ("whole", 2, "1"), ("only a header", 1, ""), ("no header", 2, "2")]
+    delivery = take("first", *lines)
+    assert rows(delivery.files) == [("lots", "no header"), ("lots", "only a header"), ("lots", "whole")]
+    assert rows(delivery.headers.select("file_name", "line")) == [("only a header", ""), ("whole", "bbl")]
+    assert "FileScan" not in physical_plan(delivery.files) + physical_plan(delivery.headers)
+    assert take("reversed", *reversed(lines)).fingerprint == delivery.fingerprint
+    assert take("changed", *lines[:-1], ("no header", 2, "3")).fingerprint != delivery.fingerprint
+    assert take("empty").fingerprint == (0, None)
+
+
 def test_each_rejected_line_gets_its_first_reason(spark, tmp_path, warehouse):
     # Made-up lines, damaged on purpose.
     reasons = {
