@@ -28,8 +28,8 @@ from millage.plans.billing.bills import (
 )
 from millage.plans.billing.districts import with_assembly_district
 from millage.plans.billing.parcels import billed_abatements, billed_roll, normalize_roll, sum_abatements
-from millage.sources.tables import read_table
-from millage.sources.warehouse import BUCKETS_PROPERTY, Warehouse
+from millage.sources.tables import files_fingerprint, read_table
+from millage.sources.warehouse import BUCKETS_PROPERTY, ORIGIN_PROPERTY, Warehouse
 
 # The table that holds each large source by parcel.
 PARCEL_TABLES = {"assessments": "parcel_roll", "lots": "parcel_lots", "abatements": "parcel_abatements"}
@@ -55,7 +55,7 @@ def sum_by_parcel(source: DataFrame, dataset: str, config: RunConfig = DEFAULT_R
 
 
 def store_by_parcel(
-    source: DataFrame, dataset: str, warehouse: Warehouse, config: RunConfig = DEFAULT_RUN, buckets: int | None = None
+    data_dir: str, dataset: str, warehouse: Warehouse, config: RunConfig = DEFAULT_RUN, buckets: int | None = None
 ) -> DataFrame:
     """Replace one source's bucketed table and return its rows.
 
@@ -64,8 +64,11 @@ def store_by_parcel(
     """
     stored = (warehouse.table(name).properties().get(BUCKETS_PROPERTY) for name in PARCEL_TABLES.values())
     buckets = buckets or int(next(filter(None, stored), warehouse.spark.conf.get("spark.sql.shuffle.partitions")))
-    sums, rows = sum_by_parcel(source, dataset, config), _billed_rows(dataset, config)
-    return warehouse.replace_bucketed(PARCEL_TABLES[dataset], sums, "BoroughBlockLot", buckets, config.expires_at, rows)
+    # Taken before the files are read, so that one which lands meanwhile makes the table outdated.
+    origin = files_fingerprint(warehouse.spark, data_dir, dataset)
+    sums = sum_by_parcel(read_table(warehouse.spark, data_dir, dataset), dataset, config)
+    name, rows = PARCEL_TABLES[dataset], _billed_rows(dataset, config)
+    return warehouse.replace_bucketed(name, sums, "BoroughBlockLot", buckets, config.expires_at, rows, origin)
 
 
 def outdated_sources(warehouse: Warehouse, config: RunConfig = DEFAULT_RUN) -> list[str]:
@@ -77,6 +80,16 @@ def outdated_sources(warehouse: Warehouse, config: RunConfig = DEFAULT_RUN) -> l
     ]
 
 
+def changed_sources(data_dir: str, warehouse: Warehouse) -> list[str]:
+    """The sources in a data folder whose files are not those that their bucketed table was made from."""
+    origins = {dataset: files_fingerprint(warehouse.spark, data_dir, dataset) for dataset in PARCEL_TABLES}
+    return [
+        dataset
+        for dataset, name in PARCEL_TABLES.items()
+        if origins[dataset] not in (None, warehouse.table(name).properties().get(ORIGIN_PROPERTY))
+    ]
+
+
 def stored_ledger(warehouse: Warehouse, config: RunConfig = DEFAULT_RUN) -> DataFrame:
     """The ``parcel_ledger`` of the bucketed tables. A task reads the same bucket of each, and no row moves."""
     if outdated := outdated_sources(warehouse, config):
@@ -97,7 +110,7 @@ def parcel_buckets(
     warehouse = warehouse or Warehouse(spark)
     reports = []
     for dataset in datasets:
-        stored = store_by_parcel(read_table(spark, data_dir, dataset), dataset, warehouse, config, buckets)
+        stored = store_by_parcel(data_dir, dataset, warehouse, config, buckets)
         sizes = stored.groupBy(F.col("_metadata.file_name")).count()
         reports.append(
             sizes.selectExpr(
@@ -115,12 +128,12 @@ def bucketed_tax_bills(
 ) -> DataFrame:
     """Replace the bills table like ``estimated_tax_bills``, but join the sources bucket by bucket, without a shuffle.
 
-    A source is read only if the warehouse lacks its bucketed table for the run's year and period, or that has
-    expired. After a new delivery, renew its table with ``parcel_buckets``.
+    A source is read only if its files have changed, if the warehouse lacks its bucketed table for the run's year and
+    period, or if that has expired. A source that the data folder does not hold is billed as it was stored.
     """
     warehouse = warehouse or Warehouse(spark)
-    for dataset in outdated_sources(warehouse, config):
-        store_by_parcel(read_table(spark, data_dir, dataset), dataset, warehouse, config)
+    for dataset in sorted({*outdated_sources(warehouse, config), *changed_sources(data_dir, warehouse)}):
+        store_by_parcel(data_dir, dataset, warehouse, config)
     properties = located(roll_up(stored_ledger(warehouse, config), config), config)
     bills = with_assembly_district(properties, read_table(spark, data_dir, "districts")).select(*BILLS_SCHEMA.names)
     return warehouse.replace(BILLS_TABLE, bills.sortWithinPartitions("BoroughBlockLot"), config.expires_at)

@@ -28,6 +28,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def files_fingerprint(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """A digest of the paths, sizes and times of a source table's files, none of which is opened; None without it."""
+    path = posixpath.join(data_dir, f"{name}.parquet")
+    if not SharedPath(spark, path).exists():
+        return None
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A source table as a stream of the files that it has and gains, with its declared schema."""
     path = posixpath.join(data_dir, f"{name}.parquet")

@@ -31,6 +31,7 @@ EXPIRY_PROPERTY = "expires_at"
 RUN_PROPERTY = "run"
 BUCKET_COLUMN_PROPERTY = "bucket_column"
 BUCKETS_PROPERTY = "buckets"
+ORIGIN_PROPERTY = "origin"
 
 _RUN_FILE = "_RUN"
 
@@ -123,11 +124,12 @@ class Warehouse:
         return self.register(name)
 
     def replace_bucketed(
-        self, name: str, df: DataFrame, column: str, buckets: int, expires_at: datetime, run: str
+        self, name: str, df: DataFrame, column: str, buckets: int, expires_at: datetime, run: str, origin: str = ""
     ) -> DataFrame:
         """Like ``replace``, with one sorted file for each of Spark's ``buckets`` of a column.
 
-        Tables with equally many buckets are joined and grouped on that column without a shuffle.
+        Tables with equally many buckets are joined and grouped on that column without a shuffle. ``origin`` is
+        recorded with the table, and says what it was made from.
         """
 
         def write(rows: DataFrame, folder: str) -> None:
@@ -137,7 +139,7 @@ class Warehouse:
             writer.saveAsTable(draft, "parquet", path=folder)
             self._forget(draft)
 
-        layout = {BUCKET_COLUMN_PROPERTY: column, BUCKETS_PROPERTY: str(buckets)}
+        layout = {BUCKET_COLUMN_PROPERTY: column, BUCKETS_PROPERTY: str(buckets), ORIGIN_PROPERTY: origin}
         self.table(name).replace(df, _stamps(expires_at, run) | layout, write)
         return self.register(name)
 

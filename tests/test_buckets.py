@@ -11,6 +11,7 @@ from millage.plans.billing.bills import read_bills_table
 from millage.plans.billing.buckets import (
     PARCEL_TABLES,
     bucketed_tax_bills,
+    changed_sources,
     outdated_sources,
     parcel_buckets,
     stored_ledger,
@@ -54,3 +55,16 @@ def test_one_source_is_renewed_alone_and_a_hot_parcel_is_one_row_of_it(spark, tm
     assert rows(renewed) == [("abatements", 1, 1, 1)] and "Exchange" not in physical_plan(stored_ledger(warehouse))
     bills = bucketed_tax_bills(spark, data_dir, warehouse=warehouse)
     assert dict(rows(bills.select("BoroughBlockLot", "TaxBill")))[H1] == Decimal("103.10")
+
+
+def test_a_new_delivery_renews_its_own_table_and_no_other(spark, tmp_path, warehouse):
+    def bill_and_versions(data_dir):
+        bills = bucketed_tax_bills(spark, data_dir, warehouse=warehouse).select("BoroughBlockLot", "TaxBill")
+        return dict(rows(bills))[H1], [warehouse.table(name).location()[-2:] for name in PARCEL_TABLES.values()]
+
+    town = write_tables(tmp_path / "town", **TOWN | {"abatements": []})
+    assert bill_and_versions(town) == (Decimal("203.10"), ["v1", "v1", "v1"]) and changed_sources(town, warehouse) == []
+    write_tables(tmp_path / "town", abatements=[credit(H1, "3.10")])
+    assert bill_and_versions(town) == (Decimal("200.00"), ["v1", "v1", "v2"])
+    credits_only = write_tables(tmp_path / "later", abatements=[credit(H1, "0.10")], districts=TOWN["districts"])
+    assert bill_and_versions(credits_only) == (Decimal("203.00"), ["v1", "v1", "v3"])
