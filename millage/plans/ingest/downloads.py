@@ -10,8 +10,10 @@ from pyspark.sql.types import StructType
 
 from millage.config import DEFAULT_RUN, RunConfig
 from millage.functions.times import instant
-from millage.sources.csv_records import read_records, typed_rows
+from millage.sources.csv_files import detect_schema
+from millage.sources.csv_records import check_records, header_schema, read_records, typed_rows
 from millage.sources.files import SharedPath
+from millage.sources.scratch import store
 from millage.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -20,22 +22,44 @@ logger = logging.getLogger(__name__)
 def load_csv_file(
     spark: SparkSession,
     path: str,
-    columns: str,
-    name: str,
+    columns: str | None = None,
+    name: str = "download",
     config: RunConfig = DEFAULT_RUN,
     warehouse: Warehouse | None = None,
+    max_bad_records: int = 0,
 ) -> DataFrame:
     """Replace a table with one CSV file, which many tasks read at once even if its values hold line ends.
 
-    ``columns`` has the header's names with their types, as in ``bbl string, latitude double``. Values stay as
-    written, and ``record_no`` is a row's place in the file. The table gets the run's expiry, and its size is
-    recorded in ``<name>_audit``. A file that is empty, ends inside quotes or has a record that does not fit
-    stops the job, and the earlier table stays.
+    ``columns`` has the header's names with their types, as in ``bbl string, latitude double``. Without it the types
+    are detected from all records. Values stay as written, and ``record_no`` is a row's place in the file. The table
+    gets the run's expiry, and its size is recorded in ``<name>_audit``.
+
+    A file that is empty, has a quote open or out of place, or has more than ``max_bad_records`` that do not fit
+    stops the job, and the earlier table stays. If any are allowed, all are listed in ``<name>_quarantine``.
     """
     if SharedPath(spark, path).is_folder() or spark.read.text(path).isEmpty():
         raise ValueError(f"{path} is not a file with a header")
     warehouse = warehouse or Warehouse(spark)
-    rows = typed_rows(read_records(spark, path), StructType.fromDDL(columns))
+    records = read_records(spark, path)
+    if max_bad_records or not columns:
+        # Both take further passes, which should not have to put the records together again.
+        records = store(records)
+    schema = StructType.fromDDL(columns) if columns else header_schema(records)
+    if not schema:
+        raise ValueError(f"the header of {path} has a quote out of place")
+    if len({column.lower() for column in ("record_no", *schema.names)}) <= len(schema):
+        raise ValueError(f"the columns of {path} must differ from each other and from record_no")
+    if not columns:
+        schema = detect_schema(check_records(records, schema).where("reason IS NULL").select("row.*"))
+
+    if max_bad_records:
+        checked = check_records(records, schema)
+        rejected = checked.where("reason IS NOT NULL").select("record_no", "reason", "record")
+        if (bad := warehouse.replace(f"{name}_quarantine", rejected, config.expires_at).count()) > max_bad_records:
+            raise ValueError(f"{bad} records of {path} do not fit the columns; see {name}_quarantine")
+        rows = checked.where("reason IS NULL")
+    else:
+        rows = typed_rows(records, schema)
     stored = warehouse.replace(name, rows.select("record_no", "row.*"), config.expires_at)
     size = stored.select(F.lit(path).alias("path"), F.count("*").alias("row_count"))
     audit = size.withColumn("expires_at", instant(warehouse.expires_at(name)))

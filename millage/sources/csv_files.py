@@ -68,12 +68,17 @@ def read_csv(
         texts = _whole_file_reader(spark, path, line_end).csv(path, schema=schema, enforceSchema=schema is None)
     if schema is not None:
         return texts
-    fields = {name: column_named(name) for name in texts.columns}
-    types = dict(zip(fields, texts.agg(*map(detected_type, fields.values())).first(), strict=True))
-    typed = {name: field.try_cast(types[name]) for name, field in fields.items() if name not in _CODE_COLUMNS}
+    typed = {field.name: column_named(field.name).try_cast(field.dataType) for field in detect_schema(texts)}
     return with_clean_keys(texts.withColumns(typed))
 
 
+def detect_schema(texts: DataFrame) -> StructType:
+    """The narrowest types that keep every value of a table of texts. Keys and postal codes stay text."""
+    detected = texts.agg(*(detected_type(column_named(name)) for name in texts.columns)).first()
+    types = dict(zip(texts.columns, detected, strict=True)) | dict.fromkeys(_CODE_COLUMNS, "string")
+    return texts.select(*(column_named(name).try_cast(types[name]).alias(name) for name in texts.columns)).schema
+
+
 def with_clean_keys(df: DataFrame) -> DataFrame:
     """Normalize whichever key columns a table has."""
     return df.withColumns({name: normalize_key(name) for name in df.columns if name in KEY_COLUMNS})

@@ -12,7 +12,7 @@ from __future__ import annotations
 import operator
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -67,6 +67,14 @@ def gather_records(text: DataFrame, file_name: str, **file_facts: str) -> DataFr
     )
 
 
+def header_schema(records: DataFrame) -> StructType:
+    """Text columns under the names in the first file's header."""
+    names = records.where("record_no = 1").select(split_values(F.min_by("record", "file_name"))).first()[0] or ()
+    if not all(names):
+        raise ValueError("the header leaves a column without a name")
+    return StructType([StructField(name, StringType()) for name in names])
+
+
 def typed_rows(records: DataFrame, schema: StructType | None = None) -> DataFrame:
     """Each record after a header as a ``row`` of the schema, with its ``file_name`` and its ``record_no`` from 1.
 
@@ -74,26 +82,40 @@ def typed_rows(records: DataFrame, schema: StructType | None = None) -> DataFram
     first header's names. A header with other names, or a record that does not fit, stops the job and is named.
     Unless there is just one column, a blank line takes a number but gives no row.
     """
+    checked = check_records(records, header_schema(records) if schema is None else schema)
+    fits = F.when(F.col("reason").isNull(), True).otherwise(_does_not_fit())
+    return checked.where(fits).select("file_name", "record_no", "row")
+
+
+def check_records(records: DataFrame, schema: StructType) -> DataFrame:
+    """Like ``typed_rows``, but with each ``record`` as written, and a ``reason`` if it does not fit.
+
+    The reasons are ``field_count`` and ``bad_value``. A quote out of place still stops the job, since after
+    it nobody can tell where records end.
+    """
     split = records.withColumn("fields", computed_once(split_values("record")))
-    if schema is None:
-        names = split.where("record_no = 1").selectExpr("min_by(fields, file_name)").first()[0]
-        schema = StructType([StructField(name, StringType()) for name in names or ()])
+    split = split.withColumn("record_no", F.col("record_no") - 1)
     if len(schema) > 1:
-        split = split.where("record <> '' OR record_no = 1")
+        split = split.where("record <> '' OR record_no = 0")
 
     texts = [F.get("fields", place) for place in range(len(schema))]
     values = [text.try_cast(field.dataType) for text, field in zip(texts, schema, strict=True)]
     # Files that quote every field write a missing number as quoted empty text.
     readable = (value.isNotNull() | text.isNull() | (text == "") for text, value in zip(texts, values, strict=True))
-    fits = reduce(operator.and_, readable, F.size("fields") == len(schema))
-    is_header, position = F.col("record_no") == 1, F.col("record_no") - 1
-    complaint = F.when(is_header, F.format_string("the header of %s has other columns", "file_name")).otherwise(
-        F.format_string("record %d of %s does not fit the columns", position, "file_name")
+    reason = F.when(F.size("fields") != len(schema), "field_count")
+    reason = reason.when(~reduce(operator.and_, readable, F.lit(True)), "bad_value")
+    other_header = F.raise_error(F.format_string("the header of %s has other columns", "file_name"))
+    is_row = (
+        F.when(F.col("record_no") == 0, F.when(F.col("fields") == F.lit(schema.names), False).otherwise(other_header))
+        .when(F.col("fields").isNotNull(), True)
+        .otherwise(_does_not_fit())
     )
-    is_row = F.when(is_header & (F.col("fields") == F.lit(schema.names)), False).when(~is_header & fits, True)
     row = F.struct(*(value.alias(field.name) for value, field in zip(values, schema, strict=True)))
-    checked = split.where(is_row.otherwise(F.raise_error(complaint)))
-    return checked.select("file_name", position.alias("record_no"), row.alias("row"))
+    return split.where(is_row).select("file_name", "record_no", "record", reason.alias("reason"), row.alias("row"))
+
+
+def _does_not_fit() -> Column:
+    return F.raise_error(F.format_string("record %d of %s does not fit the columns", "record_no", "file_name"))
 
 
 def _describe_blocks(lines: DataFrame) -> DataFrame:

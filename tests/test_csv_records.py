@@ -79,6 +79,43 @@ def test_a_file_is_loaded_stamped_and_counted_and_a_damaged_one_leaves_that_tabl
     assert rows(load_csv_file(spark, str(path), columns, "sizes", warehouse=warehouse)) == []
 
 
+def test_types_are_detected_from_every_block_of_a_file(spark, tmp_path, warehouse):
+    path, usual = tmp_path / "download.csv", '1000010010.00,1,2,7,"a\n9,9,9,9,9"\n'
+    path.write_text("bbl,units,floors,code,the.label\n" + usual * 60 + "1000010011,,2.5,007,\n")
+    with in_blocks(spark, 200):
+        loaded = cli.run_job(spark, cli.build_parser().parse_args(["load", str(path), "--warehouse", warehouse.folder]))
+    assert [kind for _, kind in loaded.dtypes] == ["bigint", "string", "bigint", "double", "string", "string"]
+    assert rows(loaded)[59:] == [
+        (60, "1000010010.00", 1, 2.0, "7", "a\n9,9,9,9,9"),
+        (61, "1000010011", None, 2.5, "007", None),
+    ]
+
+    headers = {"a,A": "must differ", "a,record_no": "must differ", "a,": "without a name", 'a,b""': "out of place"}
+    for header, complaint in headers.items():
+        path.write_text(f"{header}\n1,2\n")
+        with pytest.raises(ValueError, match=complaint):
+            load_csv_file(spark, str(path), warehouse=warehouse)
+
+
+def test_a_few_bad_records_are_set_aside_but_more_or_a_stray_quote_stop_the_load(spark, tmp_path, warehouse):
+    def load(columns, allowed):
+        return rows(load_csv_file(spark, str(path), columns, "sizes", warehouse=warehouse, max_bad_records=allowed))
+
+    path = tmp_path / "download.csv"
+    path.write_text('name,size\na,1\n"b\nc",two\nd,x,y\n\ne,5\n')
+    assert load(None, 1) == [(1, "a", "1"), (2, "b\nc", "two"), (5, "e", "5")]
+    assert load("name string, size int", 2) == [(1, "a", 1), (5, "e", 5)]
+    quarantine = warehouse.table("sizes_quarantine").read()
+    assert rows(quarantine) == [(2, "bad_value", '"b\nc",two'), (3, "field_count", "d,x,y")]
+
+    with pytest.raises(ValueError, match="2 records of .* do not fit"):
+        load("name string, size int", 1)
+    path.write_text('name,size\n3" pipe,1\nsound,2\n4" pipe,3\n')
+    with pytest.raises(Exception, match="record 1 of .* does not fit"):
+        load("name string, size int", 9)
+    assert rows(warehouse.table("sizes").read()) == [(1, "a", 1), (5, "e", 5)]
+
+
 def test_landed_files_may_hold_quoted_line_ends(spark, tmp_path):
     (tmp_path / "lots.csv").write_bytes(b'bbl,ownername\r\n1.0,"Ash\nbbl,ownername\r\nLLC"\r\n2,"Elm",3\r\n3,Fir\r\n')
     with in_blocks(spark, 16):
