@@ -1,23 +1,5 @@
-WITH texts AS (
-    SELECT *, row_number() OVER (ORDER BY source, assembly_district) AS boundary
-    FROM (SELECT 'current' AS source, * FROM districts UNION ALL SELECT 'landed', * FROM {{landed_boundaries}})
-),
-nested AS (
-    SELECT
-        boundary,
-        upper(regexp_extract(the_geom, '^\s*(\w+)\s*\(', 1)) AS kind,
-        translate(
-            regexp_replace(regexp_extract(the_geom, '(?s)\(.*'), '([^\s(),]+)\s+([^\s(),]+)', '[\1,\2]', 'g'),
-            '()', '[]'
-        ) AS lists,
-        flatten(try_cast(
-            CASE kind WHEN 'MULTIPOLYGON' THEN lists WHEN 'POLYGON' THEN '[' || lists || ']' END AS DOUBLE[][][][]
-        )) AS rings
-    FROM texts
-),
-readable AS (
-    SELECT boundary, rings FROM nested WHERE list_bool_and([len(ring) >= 4 AND ring[1] = ring[-1] FOR ring IN rings])
-),
+WITH texts AS MATERIALIZED (FROM {{boundary_polygons}}),
+readable AS (SELECT boundary, flatten(polygons) AS rings FROM texts WHERE polygons IS NOT NULL),
 edges AS MATERIALIZED (
     -- Whole numbers of 1e-12 degrees keep every sign exact.
     SELECT

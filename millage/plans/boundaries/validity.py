@@ -24,6 +24,15 @@ def latest_boundaries(lines: DataFrame) -> DataFrame:
     return accepted.groupBy(number).agg(latest.alias("the_geom")).where("assembly_district IS NOT NULL")
 
 
+def read_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current and the landed boundaries: ``the_geom`` of each ``boundary``, which is its source and district."""
+    districts, lines = read_tables(spark, data_dir, "districts", "extract_lines")
+    return union_all(
+        rows.selectExpr(f"struct('{source}' AS source, assembly_district AS district) AS boundary", "the_geom")
+        for source, rows in (("current", districts), ("landed", latest_boundaries(lines)))
+    )
+
+
 def count_crossings(boundaries: DataFrame, segments_per_cell: int = SEGMENTS_PER_CELL) -> DataFrame:
     """For rows of a unique ``boundary`` and ``the_geom``, one row for each with itself and for each two that cross.
 
@@ -59,12 +68,7 @@ def count_crossings(boundaries: DataFrame, segments_per_cell: int = SEGMENTS_PER
 
 def boundary_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the boundaries that cross themselves or each other, among the current and the newly landed ones."""
-    districts, lines = read_tables(spark, data_dir, "districts", "extract_lines")
-    boundaries = union_all(
-        rows.selectExpr(f"struct('{source}' AS source, assembly_district AS district) AS boundary", "the_geom")
-        for source, rows in (("current", districts), ("landed", latest_boundaries(lines)))
-    )
-    return count_crossings(boundaries).selectExpr(
+    return count_crossings(read_boundaries(spark, data_dir)).selectExpr(
         "boundary.*",
         "other.source AS other_source",
         "other.district AS other_district",
