@@ -100,6 +100,12 @@ def address_words(tidied: ColumnOrName) -> Column:
     return F.regexp_extract_all(tidied, F.lit("[^ ,]++"), 0)
 
 
+def unabbreviated_words(tidied: ColumnOrName) -> Column:
+    """The ``address_words``, with every street type and compass point in full, wherever it stands."""
+    in_full = F.create_map(*(F.lit(word) for pair in (STREET_TYPES | DIRECTIONS).items() for word in pair))
+    return F.transform(address_words(tidied), lambda word: F.coalesce(in_full[F.rtrim(word, F.lit("."))], word))
+
+
 def numbered_address(tidied: ColumnOrName) -> Column:
     """The ``house_number`` and the ``street`` of a tidied text; null unless it starts with a number and a space.
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from millage.operators.joins import broadcast_if_small, lookup, union_all
 from millage.operators.ordered import top_k
+from millage.operators.prefixes import prefix_join
 from millage.sources.scratch import checkpoint, store
 
 # BM25's customary parameters: how soon repeats of a word stop counting, and how much a text's length matters.
@@ -36,10 +37,37 @@ def best_matches(queries: DataFrame, documents: DataFrame, k: int, short_list: i
     without words does not count. The result has ``match_rank``, ``doc`` and ``score``. Queries with the same
     words are answered once, and ``short_list`` never changes the result.
     """
+    worded = documents.where("size(words) > 0").selectExpr("doc", "words", "size(words) AS length")
+    return _rank(queries, worded, k, short_list)
+
+
+def best_completions(queries: DataFrame, documents: DataFrame, k: int, short_list: int = SHORT_LIST) -> DataFrame:
+    """``best_matches`` for queries that also have a ``stem``: the start of a word that may not be finished.
+
+    The stem counts as one more word of the query, which a document has as often as it has words that start so. All
+    of its completions count, however many there are. A null or empty stem adds nothing. No word may hold white space.
+    """
+    occurrences = store(documents.select("doc", F.explode("words").alias("word")))
+    vocabulary = occurrences.select("word").distinct()
+    completions = checkpoint(prefix_join(queries, "stem", vocabulary, "word"))
+    # A stem's completions are a range of the sorted vocabulary, so stems with the same two ends can share one list.
+    ranges = broadcast_if_small(completions.groupBy("stem").agg(F.expr(r"min(word) || '\t' || max(word) AS range")))
+    within = lookup(completions, ranges, "stem", "inner").groupBy("word").agg(F.expr("collect_set(range) AS ranges"))
+    expanded = (
+        lookup(occurrences, broadcast_if_small(within), "word")
+        .groupBy("doc")
+        .agg(F.expr("collect_list(word) || flatten(collect_list(ranges)) AS words"), F.expr("count(*) AS length"))
+    )
+    asked = lookup(queries, ranges, "stem").withColumn("words", F.expr("coalesce(words, array()) || array(range)"))
+    return _rank(asked.withColumn("words", F.array_compact("words")), expanded, k, short_list)
+
+
+def _rank(queries: DataFrame, documents: DataFrame, k: int, short_list: int) -> DataFrame:
+    """``best_matches`` among documents that all have words, and whose ``length`` need not be the number of those."""
     words = "array_sort(array_distinct(words))"
     queries = store(queries.selectExpr("query_id", f"{words} AS words", f"unhex(sha1(to_json({words}))) AS search"))
     asked = queries.select("search", F.explode("words").alias("word")).distinct()
-    indexed, vocabulary = _index(store(documents.where("size(words) > 0").select("doc", "words")), asked)
+    indexed, vocabulary = _index(store(documents), asked)
     searches = store(_order_words(asked, vocabulary))
 
     score = "aggregate(terms, 0D, (total, term) -> total + if(array_contains(words, term.word), term.impact, 0))"
@@ -78,10 +106,10 @@ def find_candidates(searches: DataFrame, indexed: DataFrame, k: int, short_list:
 
 def _index(documents: DataFrame, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each document's asked-for ``terms``, rarest first, and each such word with the greatest impact that it has."""
-    total, mean_length = documents.selectExpr("count(*)", "coalesce(avg(size(words)), 1)").first()
-    damping = f"{K1}D * ({1 - B}D + {B}D * size(words) / {mean_length}D)"
+    total, mean_length = documents.selectExpr("count(*)", "coalesce(avg(length), 1)").first()
+    damping = f"{K1}D * ({1 - B}D + {B}D * length / {mean_length}D)"
     occurrences = (
-        documents.selectExpr("doc", "words", "explode(array_distinct(words)) AS word")
+        documents.selectExpr("*", "explode(array_distinct(words)) AS word")
         .selectExpr("*", "size(words) - size(array_remove(words, word)) AS repeats")
         .selectExpr("doc", "word", f"{K1 + 1}D * repeats / (repeats + {damping}) AS weight")
     )

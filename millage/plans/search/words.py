@@ -6,25 +6,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millage.functions import computed_once
-from millage.functions.addresses import address_words
+from millage.functions.addresses import address_words, unabbreviated_words
 from millage.functions.text import MIN_QUERY_LENGTH
-from millage.operators.word_search import best_matches
+from millage.operators.word_search import best_completions, best_matches
 from millage.plans.search.addresses import MATCHES_PER_QUERY, tidy_lots, tidy_queries
 from millage.sources.tables import read_tables
 
 
 def match_words(queries: DataFrame, lots: DataFrame, k: int = MATCHES_PER_QUERY) -> DataFrame:
     """Each query's first ``k`` lots by BM25 ``score`` and then by key, among those that share a word with it."""
-    searches = tidy_queries(queries).where(f"length(query_text) >= {MIN_QUERY_LENGTH}")
-    addresses = tidy_lots(lots).select(F.struct("bbl", "address").alias("doc"), "address")
-    matches = best_matches(
-        searches.withColumn("words", computed_once(address_words("query_text"))),
-        addresses.withColumn("words", computed_once(address_words("address"))),
-        k,
-    )
-    return matches.select("query_id", "match_rank", "doc.*", "score")
+    searches = _searches(queries).withColumn("words", computed_once(address_words("query_text")))
+    addresses = _addresses(lots).withColumn("words", computed_once(address_words("address")))
+    return best_matches(searches, addresses, k).select("query_id", "match_rank", "doc.*", "score")
+
+
+def complete_words(queries: DataFrame, lots: DataFrame, k: int = MATCHES_PER_QUERY) -> DataFrame:
+    """Like ``match_words``, for texts that are still being typed.
+
+    The last word also scores as the start of any word, so a lot that has it whole ranks above one that only continues
+    it. On both sides, an abbreviated street type or compass point stands for its full word, with or without a stop.
+    """
+    searches = _searches(queries).withColumn("words", computed_once(unabbreviated_words("query_text")))
+    searches = searches.withColumn("stem", F.try_element_at(address_words("query_text"), F.lit(-1)))
+    addresses = _addresses(lots).withColumn("words", computed_once(unabbreviated_words("address")))
+    return best_completions(searches, addresses, k).select("query_id", "match_rank", "doc.*", "score")
 
 
 def address_word_search(spark: SparkSession, data_dir: str, k: int = MATCHES_PER_QUERY) -> DataFrame:
     """Find lots for typed addresses whose words are missing or out of order. Rare words count most."""
     return match_words(*read_tables(spark, data_dir, "address_queries", "lots"), k)
+
+
+def address_word_completion(spark: SparkSession, data_dir: str, k: int = MATCHES_PER_QUERY) -> DataFrame:
+    """Find lots for half-typed addresses: words in any order, some abbreviated, and the last perhaps unfinished."""
+    return complete_words(*read_tables(spark, data_dir, "address_queries", "lots"), k)
+
+
+def _searches(queries: DataFrame) -> DataFrame:
+    return tidy_queries(queries).where(f"length(query_text) >= {MIN_QUERY_LENGTH}")
+
+
+def _addresses(lots: DataFrame) -> DataFrame:
+    return tidy_lots(lots).select(F.struct("bbl", "address").alias("doc"), "address")

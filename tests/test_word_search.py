@@ -8,8 +8,8 @@ from random import Random
 import pytest
 
 from millage.operators import word_search
-from millage.operators.word_search import best_matches
-from millage.plans.search.words import match_words
+from millage.operators.word_search import best_completions, best_matches
+from millage.plans.search.words import complete_words, match_words
 from tests.support import AS_IF_LARGE, frame, rows, source_frame, spark_settings
 
 
@@ -18,13 +18,19 @@ def search(spark, queries, documents, k, **options):
     return rows(best_matches(asked, frame(spark, "doc int, words array<string>", enumerate(documents)), k, **options))
 
 
-def brute_force(queries, documents, k):
+def complete(spark, queries, documents, k, **options):
+    asked = frame(spark, "query_id int, words array<string>, stem string", ((n, *q) for n, q in enumerate(queries)))
+    indexed = frame(spark, "doc int, words array<string>", enumerate(documents))
+    return rows(best_completions(asked, indexed, k, **options))
+
+
+def brute_force(queries, documents, k, length=len):
     filled = [words for words in documents if words]
-    holders, mean = Counter(word for words in filled for word in set(words)), sum(map(len, filled)) / len(filled)
+    holders, mean = Counter(word for words in filled for word in set(words)), sum(map(length, filled)) / len(filled)
 
     def impact(word, words):
         rarity = math.log(1 + (len(filled) - holders[word] + 0.5) / (holders[word] + 0.5))
-        return rarity * 2.2 * words.count(word) / (words.count(word) + 1.2 * (0.25 + 0.75 * len(words) / mean))
+        return rarity * 2.2 * words.count(word) / (words.count(word) + 1.2 * (0.25 + 0.75 * length(words) / mean))
 
     result = []
     for query_id, asked in enumerate(queries):
@@ -76,5 +82,35 @@ def test_a_query_meets_few_lots_although_all_its_words_are_common(spark, monkeyp
     assert candidates[0].groupBy("search").count().agg({"count": "max"}).first()[0] < len(documents) / 50
 
 
+def test_the_last_word_may_be_unfinished_and_others_abbreviated(spark):
+    addresses = ["101 MAIN STREET", "10 MAIN STREET", "10 MAPLE ROAD", "10 WEST ELM ST", "10 EAST ELM STREET", None]
+    lots = [{"bbl": str(key), "address": address} for key, address in enumerate(addresses, 1)]
+    meant = {"street 10 mai": "2", "Main St. 10": "2", "main st 1": "1", "10 map": "3", "elm street w. 1": "4"}
+    queries = [{"query_id": number, "text": text} for number, text in enumerate([*meant, "mai zzz", ",,,", "10", None])]
+    found = complete_words(source_frame(spark, "address_queries", queries), source_frame(spark, "lots", lots * 2), 1)
+    assert rows(found.select("query_id", "bbl")) == list(enumerate(meant.values()))
+
+
+def test_completions_equal_brute_force_over_every_start_of_every_word(spark):
+    random = Random(0)
+
+    def word():
+        return "".join(random.choices("aaaé🏠", k=random.randint(1, 4)))
+
+    def text(longest):
+        return [word() for _ in range(random.randint(0, longest))]
+
+    def whole_words(terms):
+        return sum(not term.endswith("*") for term in terms)
+
+    documents = [text(4) for _ in range(800)]
+    queries = [(None, "a"), (["a"], None), (["a"], ""), ([], "z"), *((text(3), word()) for _ in range(200))]
+    starts = [words + [f"{word[: n + 1]}*" for word in words for n in range(len(word))] for words in documents]
+    expected = brute_force([[*(words or ()), f"{stem}*"] for words, stem in queries], starts, 3, whole_words)
+    with spark_settings(spark, AS_IF_LARGE):
+        assert complete(spark, queries, documents, 3, short_list=3) == expected
+
+
 def test_no_queries_or_no_documents(spark):
+    assert complete(spark, [], [["a"]], 5) == complete(spark, [(["a"], "a")], [None], 5) == []
     assert search(spark, [], [["a"]], 5) == search(spark, [["a"]], [], 5) == []
