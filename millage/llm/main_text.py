@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 import re
 from dataclasses import dataclass
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -55,6 +56,7 @@ _COMPOUND = re.compile(
 # A class such as "has-sidebar" or "tag-cookies" says something about an element, not what it is.
 _ABOUT_WORDS = frozenset("category has no tag with without".split())
 _GROUPS = CONTAINERS | LISTS
+_FLOW = BLOCKS - CONTAINERS
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -147,10 +149,15 @@ def composite_density(own: Measures, body: Measures) -> float:
 def select_parts(nodes: list[Node], measures: list[Measures]) -> set[int]:
     """The places of the subtrees that make up the article.
 
-    Only containers are chosen by their sums, so a long paragraph is never torn from its short neighbours.
+    Only containers are chosen, so a long paragraph is never torn from its short neighbours. A container competes
+    with its own sum or with that of a list within it, since an article may be little else than a list.
     """
-    containers = [place for place, node in enumerate(nodes) if node.tag in CONTAINERS and not measures[place].aside]
-    path = [core := max(containers, key=lambda place: measures[place].density_sum)]
+    containers = (place for place, node in enumerate(nodes) if node.tag in CONTAINERS and not measures[place].aside)
+    sums = {place: measures[place].density_sum for place in containers}
+    for node, own in zip(nodes, measures, strict=True):
+        if node.tag in LISTS and node.parent in sums:
+            sums[node.parent] = max(sums[node.parent], own.density_sum)
+    path = [core := max(sums, key=sums.get)]
     while path[-1]:
         path.append(nodes[path[-1]].parent)
     threshold = min(measures[place].density for place in path)
@@ -158,22 +165,34 @@ def select_parts(nodes: list[Node], measures: list[Measures]) -> set[int]:
     for place, node in enumerate(nodes):
         dense[place] = dense[node.parent] and measures[place].density >= threshold
 
-    least_sum, above = MIN_PART_SHARE * measures[core].density_sum, set(path[1:])
-    parts = {place for place in containers if dense[place] and measures[place].density_sum >= least_sum} - above
-    for place, node in enumerate(nodes[1:], 1):
-        if node.parent == nodes[core].parent:
-            if node.tag == "h1" or node.tag == "p" and dense[place] or _is_continuation(node, nodes[core]):
-                parts.add(place)
+    parts = {place for place in sums if dense[place] and sums[place] >= MIN_PART_SHARE * sums[core]} - set(path[1:])
+    # Elements that hold no other text only wrap the core, so their neighbours are its own.
+    wrapper = min(place for place in path if measures[place].chars == measures[core].chars)
+    parts |= _running_text(nodes, wrapper, dense, parts)
     # An article's headline, lead and short sections belong to it, however little they weigh.
-    return parts | set([place for place in path if nodes[place].tag == "article"][:1])
+    articles = [place for place in path if nodes[place].tag == "article"]
+    articles += [above for place, above in pairwise(path) if nodes[place].tag == "section" and _is_main(nodes[above])]
+    return parts | set(articles[:1])
+
+
+def _running_text(nodes: list[Node], core: int, dense: list[bool], parts: set[int]) -> set[int]:
+    """The headline, paragraphs and continuations beside the core, and the subheadings, lists and code among those."""
+    siblings = {place: node for place, node in enumerate(nodes) if place and node.parent == nodes[core].parent}
+    found = {
+        place
+        for place, node in siblings.items()
+        if place in parts or node.tag == "h1" or node.tag == "p" and dense[place] or _is_continuation(node, nodes[core])
+    }
+    first, last = min(found | {core}), max(found | {core})
+    return found | {place for place, node in siblings.items() if first < place < last and node.tag in _FLOW}
 
 
 def _mark_asides(nodes: list[Node], measures: list[Measures]) -> None:
     """Mark what the page sets aside from its article, what is mostly links without that, and all within either."""
     in_article = [False] * len(nodes)
     for place, node in enumerate(nodes):
-        in_article[place] = in_article[node.parent] or node.tag in ("article", "main")
-    has_main, has_headline = ([node.tag == tag for node in nodes] for tag in ("main", "h1"))
+        in_article[place] = in_article[node.parent] or node.tag == "article" or _is_main(node)
+    has_main, has_headline = list(map(_is_main, nodes)), [node.tag == "h1" for node in nodes]
     chars, link_chars, comments = [0] * len(nodes), [0] * len(nodes), find_comments(nodes)
     for place in range(len(nodes) - 1, 0, -1):
         node, own = nodes[place], measures[place]
@@ -196,6 +215,10 @@ def _mark_asides(nodes: list[Node], measures: list[Measures]) -> None:
         own.aside |= measures[node.parent].aside
 
 
+def _is_main(node: Node) -> bool:
+    return "main" in (node.tag, node.attributes.get("role"))
+
+
 def _is_set_aside(node: Node) -> bool:
     if node.tag in _ASIDE_TAGS or not (attributes := node.attributes):
         return node.tag in _ASIDE_TAGS

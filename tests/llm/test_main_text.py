@@ -116,6 +116,25 @@ def test_parts_of_an_article_that_only_resemble_comments_stay(markup):
     assert main_text(f"<div><h1>News</h1>{markup}").count(STORY) == 2
 
 
+@pytest.mark.parametrize(
+    ("markup", "blocks"),
+    [
+        (
+            f"<div role=main><h2>Use</h2><pre>run</pre><section><p>{STORY}<p>{STORY}</section></div>",
+            ["Use", "run", STORY, STORY],
+        ),
+        (
+            f"<div><h1>Law</h1><p>{STORY}<h2>Text</h2><ul><li>In full</ul><table><td>{f'<p>{STORY}' * 9}</table></div>",
+            ["Law", STORY, "Text", "In full", *[STORY] * 9],
+        ),
+        (f"<div><h2>Steps</h2><ol>{'<li>Stir the pot.' * 90}</ol></div>", ["Steps", *["Stir the pot."] * 90]),
+    ],
+    ids=["the lead before a section", "the text around a long quotation", "little else than a list"],
+)
+def test_an_article_is_more_than_its_densest_paragraphs(markup, blocks):
+    assert main_text(f"{markup}<div>Volunteers keep up this site in their spare time.</div>").split("\n") == blocks
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_densities_and_their_sums_match_the_formula_applied_to_each_subtree(layout):
     nodes = parse_page(built_page(layout, 1)[0])
