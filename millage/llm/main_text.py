@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from millage.llm.comment_threads import find_comments
 from millage.llm.corpus import limit_arrow_batches
-from millage.llm.html_tree import BLOCKS, CONTAINERS, LISTS, TEXT, Node, is_link, parse_page
+from millage.llm.html_tree import BLOCKS, CONTAINERS, HEADINGS, LISTS, TEXT, Node, is_link, parse_page
 from millage.operators.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -57,6 +58,7 @@ _COMPOUND = re.compile(
 _ABOUT_WORDS = frozenset("category has no tag with without".split())
 _GROUPS = CONTAINERS | LISTS
 _FLOW = BLOCKS - CONTAINERS
+_SUBHEADINGS = HEADINGS - {"h1"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -166,25 +168,44 @@ def select_parts(nodes: list[Node], measures: list[Measures]) -> set[int]:
         dense[place] = dense[node.parent] and measures[place].density >= threshold
 
     parts = {place for place in sums if dense[place] and sums[place] >= MIN_PART_SHARE * sums[core]} - set(path[1:])
-    # Elements that hold no other text only wrap the core, so their neighbours are its own.
-    wrapper = min(place for place in path if measures[place].chars == measures[core].chars)
-    parts |= _running_text(nodes, wrapper, dense, parts)
+    parts |= _running_text(nodes, measures, path, dense, parts)
     # An article's headline, lead and short sections belong to it, however little they weigh.
     articles = [place for place in path if nodes[place].tag == "article"]
     articles += [above for place, above in pairwise(path) if nodes[place].tag == "section" and _is_main(nodes[above])]
     return parts | set(articles[:1])
 
 
-def _running_text(nodes: list[Node], core: int, dense: list[bool], parts: set[int]) -> set[int]:
-    """The headline, paragraphs and continuations beside the core, and the subheadings, lists and code among those."""
-    siblings = {place: node for place, node in enumerate(nodes) if place and node.parent == nodes[core].parent}
-    found = {
-        place
-        for place, node in siblings.items()
-        if place in parts or node.tag == "h1" or node.tag == "p" and dense[place] or _is_continuation(node, nodes[core])
-    }
-    first, last = min(found | {core}), max(found | {core})
-    return found | {place for place, node in siblings.items() if first < place < last and node.tag in _FLOW}
+def _running_text(
+    nodes: list[Node], measures: list[Measures], path: list[int], dense: list[bool], parts: set[int]
+) -> set[int]:
+    """The headline, paragraphs and continuations beside the core, and the subheadings, lists and code among those.
+
+    The search goes on up the path while the core is only wrapped, or is a section under a subheading.
+    """
+    opening, children = [""] * len(nodes), defaultdict(list)
+    for place in range(len(nodes) - 1, 0, -1):
+        if measures[place].chars and not measures[place].aside:
+            node = nodes[place]
+            opening[node.parent] = opening[place] = node.tag if node.tag in HEADINGS else opening[place]
+            children[node.parent].append(place)
+
+    def belongs(place: int, beside: int) -> bool:
+        tag = nodes[place].tag
+        if _is_continuation(nodes[place], nodes[beside]):
+            # Further up, like markup may be a mere grid; only like headings make it a run of sections.
+            return beside == path[0] or opening[place] == opening[beside] in _SUBHEADINGS
+        if tag in HEADINGS:
+            return tag == "h1" or tag < opening[beside] and place < beside
+        return tag == "p" and dense[place]
+
+    found: set[int] = set()
+    for beside, above in pairwise(path):
+        run = [place for place in children[above] if place == beside or place in parts or belongs(place, beside)]
+        among = (place for place in children[above] if run and run[-1] < place < run[0] and nodes[place].tag in _FLOW)
+        found |= {*run, *among} - {beside}
+        if measures[above].chars > measures[path[0]].chars and not {opening[beside], opening[above]} <= _SUBHEADINGS:
+            break
+    return found
 
 
 def _mark_asides(nodes: list[Node], measures: list[Measures]) -> None:

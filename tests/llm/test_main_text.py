@@ -128,8 +128,14 @@ def test_parts_of_an_article_that_only_resemble_comments_stay(markup):
             ["Law", STORY, "Text", "In full", *[STORY] * 9],
         ),
         (f"<div><h2>Steps</h2><ol>{'<li>Stir the pot.' * 90}</ol></div>", ["Steps", *["Stir the pot."] * 90]),
+        (
+            "<div><h1>Book</h1><div class=part><h2>One</h2><p>Short.</div><div class=part><h2>Two</h2>"
+            f"<div class=sub><h3>Long</h3><p>{STORY}<p>{STORY}</div><div class=sub><h3>Last</h3>End.</div></div></div>",
+            ["Book", "One", "Short.", "Two", "Long", STORY, STORY, "Last", "End."],
+        ),
+        (f"<div class=row><div><p>{STORY}<p>{STORY}</div></div><div class=row>Open daily.</div>", [STORY, STORY]),
     ],
-    ids=["the lead before a section", "the text around a long quotation", "little else than a list"],
+    ids=["a lead", "a long quotation", "little else than a list", "nested sections", "but no other row of a grid"],
 )
 def test_an_article_is_more_than_its_densest_paragraphs(markup, blocks):
     assert main_text(f"{markup}<div>Volunteers keep up this site in their spare time.</div>").split("\n") == blocks
