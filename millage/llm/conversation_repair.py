@@ -71,8 +71,7 @@ def repair_conversations(turns: DataFrame, turns_per_stretch: int = TURNS_PER_ST
     said = turns.select("conv_id", "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
     said = said.withColumn("content", F.expr("unhex(left(sha2(to_json(struct(conv_id, role)) || text, 256), 32))"))
     stretches = store(_cut_into_stretches(_find_faults(said), turns_per_stretch))
-    doublings = stretches.selectExpr("coalesce(max(stretch), 0)").first()[0].bit_length()
-    edits = _plan_edits(_with_entry(_with_costs_after(stretches, doublings), doublings)).selectExpr(
+    edits = _plan_edits(_linked(stretches)).selectExpr(
         "conv_id",
         f"stretch * {turns_per_stretch:d} + place AS position",
         "new_turn",
@@ -183,6 +182,13 @@ def _cut_into_stretches(marks: DataFrame, length: int) -> DataFrame:
     )
 
 
+def _linked(stretches: DataFrame) -> DataFrame:
+    """Add what each stretch must know of the others in its conversation, which is nothing if none was cut."""
+    if doublings := stretches.selectExpr("coalesce(max(stretch), 0)").first()[0].bit_length():
+        return _with_entry(_with_costs_after(stretches, doublings), doublings)
+    return stretches.selectExpr("*", f"array_repeat(0L, {STATES}) AS costs_after", f"{START}L AS entry", "0L AS before")
+
+
 def _with_costs_after(stretches: DataFrame, doublings: int) -> DataFrame:
     """Add ``costs_after``: what the rest of the conversation costs from each state at the end of a stretch."""
 
