@@ -76,7 +76,8 @@ def test_jagged_shapes_with_holes_share_what_slabs_add_up_to(spark, edges_per_st
         areas, shared = overlaps(spark, texts, edges_per_strip=edges_per_strip)
     expected = areas_by_slabs(shapes)
     assert areas == pytest.approx({name: expected.pop((name, name)) for name in shapes}, abs=0.6)
-    assert len(shared) > 15 and shared == pytest.approx({pair: m2 for pair, m2 in expected.items() if m2 > 0.5}, abs=0.6)
+    assert len(shared) > 15
+    assert shared == pytest.approx({pair: m2 for pair, m2 in expected.items() if m2 > 0.5}, abs=0.6)
 
 
 def test_nested_and_repeated_districts_overlap_but_neighbours_and_enclaves_do_not(spark):
