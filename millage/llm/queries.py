@@ -81,8 +81,12 @@ def host_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str, ledger_path: str | None = None) -> DataFrame:
-    """Every document's secrets as ``kind:start:end``, with the counts and a digest of those of the base rules."""
-    scanned = secret_scan.scan_versions(read_corpus(spark, data_dir), ledger_path or new_scratch_folder(spark))
+    """Every document's secrets as ``kind:start:end``, with the counts and a digest of those of the base rules.
+
+    A base rule's span is its whole match, so that of an assignment starts at the name.
+    """
+    rules = [rule._replace(whole_match=rule.kind == "assign") for rule in secret_scan.RULES]
+    scanned = secret_scan.scan_versions(read_corpus(spark, data_dir), ledger_path or new_scratch_folder(spark), rules)
     base_kinds = [rule.kind for rule in secret_scan.BASE_RULES]
 
     def of_kinds(*kinds: str) -> Column:

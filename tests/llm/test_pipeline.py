@@ -145,4 +145,4 @@ def test_the_queries_report_on_a_known_document(spark, corpus_dir, tmp_path):
     copy = report(queries.near_duplicates, 400)
     assert copy["component_id"] == 100 and copy["fingerprint"] == f"{int(copy['fingerprint'], 16):016x}"
     secrets = list(report(queries.secret_findings).values())
-    assert secrets == [402, 1, 0, 0, sha256(b"assign:9:18").hexdigest(), "assign:9:18"]
+    assert secrets == [402, 1, 0, 0, sha256(b"assign:0:18").hexdigest(), "assign:0:18"]

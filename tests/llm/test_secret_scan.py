@@ -6,6 +6,7 @@ from random import Random
 
 from pyspark.sql import functions as F
 
+from millage.llm.queries import secret_findings
 from millage.llm.secret_scan import BASE_RULES, SecretRule, read_ledger, redact, scan_versions
 from tests.llm.support import ODD_ROWS, assert_native, documents
 from tests.support import AS_IF_LARGE, frame, in_order, rows, spark_settings
@@ -37,6 +38,24 @@ def test_findings_match_brute_force(spark, tmp_path):
     assert_native(scanned)
 
 
+def test_the_report_spans_whole_matches_while_masking_keeps_the_name(spark, tmp_path):
+    cases = {
+        '🏠 Api_Key" : "madeup"': "assign:2:20",
+        "password=short": "",
+        "token: token: abcdefgh": "",
+        f"secret={HEX} my_token={ACCESS}": "assign:0:39,hex:7:39,assign:43:69,access:49:69",
+        None: "",
+    }
+    docs, ledger = documents(spark, list(enumerate(cases))), str(tmp_path / "ledger")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows(secret_findings(spark, str(tmp_path), ledger)) == [
+        (doc_id, *map(spans.count, ("assign", "access", "hex")), sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, spans in enumerate(cases.values())
+    ]
+    scanned = scan_versions(docs, ledger).where("version.doc_id = 0")
+    assert rows(scanned.select(redact(F.col("version.text"), F.col("findings")))) == [('🏠 Api_Key" : "[SECRET]"',)]
+
+
 def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path):
     ledger, logged = str(tmp_path / "ledger"), []
     digits, letters = SecretRule("digits", "[0-9]+"), SecretRule("letters", "[a-z]+")
