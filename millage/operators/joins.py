@@ -71,10 +71,13 @@ def sieve(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> tuple[Data
     slot = f"pmod(xxhash64({', '.join(f'`{key}`' for key in keys)}), {size})"
     page, bit = f"{slot} DIV {_PAGE_BITS} AS _sieve_page", f"{slot} % {_PAGE_BITS} AS _sieve_bit"
     pages = stored.selectExpr(page, bit).groupBy("_sieve_page").agg(F.expr("bitmap_construct_agg(_sieve_bit) _sieve"))
+    # Spark copies a binary value whenever it reads one, whereas it reads an array's element in place.
+    word = "bigint(conv(hex(substring(_sieve, 8 * word + 1, 8)), 16, -10))"
+    pages = pages.withColumn("_sieve", F.expr(f"transform(sequence(0, {_PAGE_BITS // 64 - 1}), word -> {word})"))
 
     tested = lookup(rows.selectExpr("*", page, bit), F.broadcast(pages), "_sieve_page")
-    byte = "int(conv(hex(substring(_sieve, int(_sieve_bit DIV 8) + 1, 1)), 16, 10))"
-    passes = F.expr(f"getbit({byte}, int(_sieve_bit % 8)) <=> 1")
+    # A word's first byte is its highest.
+    passes = F.expr("getbit(_sieve[int(_sieve_bit DIV 64)], int(_sieve_bit % 64) ^ 56) <=> 1")
     return tuple(tested.where(side).drop("_sieve", "_sieve_page", "_sieve_bit") for side in (passes, ~passes))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millage.operators.joins import lookup
-from millage.sources.scratch import checkpoint
+from millage.sources.scratch import checkpoint, store
 
 
 class Running(NamedTuple):
@@ -87,6 +87,15 @@ def top_k(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: in
     return df.withColumn(rank, F.row_number().over(Window.partitionBy(*by).orderBy(*order))).where(f"{rank} <= {k:d}")
 
 
+def store_numbered(df: DataFrame, key: str, number: str) -> DataFrame:
+    """Store the rows with a ``number`` that sorts and ties as their ``key`` does, to be shuffled in its place.
+
+    The numbers have gaps, and differ from one call to the next.
+    """
+    in_order = df.repartitionByRange(key).sortWithinPartitions(key).withColumn(number, F.monotonically_increasing_id())
+    return store(in_order.withColumn(number, F.min(number).over(Window.partitionBy(key))))
+
+
 def _window(partition: Sequence[str], order: Sequence[str], span: str, frame: str) -> str:
     # Spark recomputes a frame that runs to the end for every row, so the later side sorts backwards instead.
     ordering = ", ".join(f"{column} DESC" if span in ("onward", "after") else column for column in order)

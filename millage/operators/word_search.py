@@ -8,6 +8,9 @@ more is in the list of a larger set.
 The sets grow by one word at a time, rarest first. A set stops growing when its list is short enough to be read
 whole, or when even the best that a query's remaining words can add stays below scores that it has already
 found (Turtle and Flood, "Query evaluation: strategies and optimizations", 1995).
+
+A document is in many lists, so these are never stored. Each task derives their entries from its part of the
+index, and an entry is shuffled as a document's number and a score, without its name or its words.
 """
 
 from __future__ import annotations
@@ -15,8 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millage.operators.joins import broadcast_if_small, lookup, union_all
-from millage.operators.ordered import top_k
+from millage.operators.joins import broadcast_if_small, lookup, sieve, union_all
+from millage.operators.ordered import store_numbered, top_k
 from millage.operators.prefixes import prefix_join
 from millage.sources.scratch import checkpoint, store
 
@@ -37,8 +40,9 @@ def best_matches(queries: DataFrame, documents: DataFrame, k: int, short_list: i
     without words does not count. The result has ``match_rank``, ``doc`` and ``score``. Queries with the same
     words are answered once, and ``short_list`` never changes the result.
     """
-    worded = documents.where("size(words) > 0").selectExpr("doc", "words", "size(words) AS length")
-    return _rank(queries, worded, k, short_list)
+    numbered = _number(documents)
+    worded = numbered.selectExpr("number", "words", "size(words) AS length")
+    return _rank(queries, worded, numbered, k, short_list)
 
 
 def best_completions(queries: DataFrame, documents: DataFrame, k: int, short_list: int = SHORT_LIST) -> DataFrame:
@@ -47,61 +51,84 @@ def best_completions(queries: DataFrame, documents: DataFrame, k: int, short_lis
     The stem counts as one more word of the query, which a document has as often as it has words that start so. All
     of its completions count, however many there are. A null or empty stem adds nothing. No word may hold white space.
     """
-    occurrences = store(documents.select("doc", F.explode("words").alias("word")))
+    numbered = _number(documents)
+    occurrences = numbered.select("number", F.explode("words").alias("word"))
     vocabulary = occurrences.select("word").distinct()
     completions = checkpoint(prefix_join(queries, "stem", vocabulary, "word"))
     # A stem's completions are a range of the sorted vocabulary, so stems with the same two ends can share one list.
-    ranges = broadcast_if_small(completions.groupBy("stem").agg(F.expr(r"min(word) || '\t' || max(word) AS range")))
+    ends = completions.groupBy("stem").agg(F.expr("min(word) AS low"), F.expr("max(word) AS high"))
+    ranges = broadcast_if_small(ends.selectExpr("stem", r"min(stem) OVER (PARTITION BY low, high) || '\t' AS range"))
     within = lookup(completions, ranges, "stem", "inner").groupBy("word").agg(F.expr("collect_set(range) AS ranges"))
-    expanded = (
+    expanded = store(
         lookup(occurrences, broadcast_if_small(within), "word")
-        .groupBy("doc")
+        .groupBy("number")
         .agg(F.expr("collect_list(word) || flatten(collect_list(ranges)) AS words"), F.expr("count(*) AS length"))
     )
     asked = lookup(queries, ranges, "stem").withColumn("words", F.expr("coalesce(words, array()) || array(range)"))
-    return _rank(asked.withColumn("words", F.array_compact("words")), expanded, k, short_list)
+    return _rank(asked.withColumn("words", F.array_compact("words")), expanded, numbered, k, short_list)
+
+
+def _number(documents: DataFrame) -> DataFrame:
+    """The documents that have words, each with a ``number`` that breaks ties as its ``doc`` does."""
+    return store_numbered(documents.where("size(words) > 0").select("doc", "words"), "doc", "number")
 
 
-def _rank(queries: DataFrame, documents: DataFrame, k: int, short_list: int) -> DataFrame:
-    """``best_matches`` among documents that all have words, and whose ``length`` need not be the number of those."""
+def _rank(queries: DataFrame, documents: DataFrame, names: DataFrame, k: int, short_list: int) -> DataFrame:
+    """``best_matches`` among numbered documents whose ``length`` need not be the number of their words.
+
+    ``names`` has the ``doc`` that each ``number`` stands for.
+    """
     words = "array_sort(array_distinct(words))"
-    queries = store(queries.selectExpr("query_id", f"{words} AS words", f"unhex(sha1(to_json({words}))) AS search"))
-    asked = queries.select("search", F.explode("words").alias("word")).distinct()
-    indexed, vocabulary = _index(store(documents), asked)
+    queries = store(queries.selectExpr("query_id", f"{words} AS words", f"unhex(sha1(to_json({words}))) AS digest"))
+    numbered = store(queries.select("digest", "words").distinct().withColumn("search", F.monotonically_increasing_id()))
+    asked = numbered.select("search", F.explode("words").alias("word"))
+    indexed, vocabulary = _index(documents, asked)
     searches = store(_order_words(asked, vocabulary))
 
-    score = "aggregate(terms, 0D, (total, term) -> total + if(array_contains(words, term.word), term.impact, 0))"
-    candidates = find_candidates(searches, indexed, k, max(k, short_list)).distinct()
-    scored = lookup(candidates, searches.selectExpr("search", "steps.word AS words"), "search", "inner")
-    scored = scored.selectExpr("search", "doc", f"{score} AS score")
-    best = top_k(scored, ["search"], [F.round("score", SCORE_PLACES).desc(), "doc"], k, "match_rank")
+    scored = _score(find_candidates(searches, indexed, k, max(k, short_list)), searches, indexed)
+    best = top_k(scored, ["search"], [F.round("score", SCORE_PLACES).desc(), "number"], k, "match_rank")
+    best = lookup(best, names.select("number", "doc").distinct(), "number", "inner")
+    queries = lookup(queries, numbered.drop("words"), "digest", "inner")
     return lookup(queries, best, "search", "inner").select("query_id", "match_rank", "doc", "score")
 
 
 def find_candidates(searches: DataFrame, indexed: DataFrame, k: int, short_list: int) -> DataFrame:
-    """Rows of ``search``, ``doc`` and ``terms`` that include each search's ``k`` best, a few from each list."""
-    postings = indexed.selectExpr("doc", "terms", "terms AS rest", "'' AS shared", "0D AS partial")
-    probes = searches.selectExpr("search", "steps", "'' AS shared", "0 AS taken", "0D AS to_beat")
+    """Rows of ``search`` and a document's ``number`` that include each search's ``k`` best, a few from each list.
+
+    ``partial`` is what the list's words score. A row ``is_open`` if the search's other words may add to that, and no
+    list of a larger set was read to find out.
+    """
+    postings = _longer_postings(indexed.selectExpr("number", "terms", "'' AS shared", "0 AS taken", "0D AS partial"))
+    probes = _longer_probes(searches.selectExpr("search", "steps", "'' AS shared", "0 AS taken", "0D AS to_beat"))
     found = []
     while True:
-        probes = (
-            probes.selectExpr("*", "posexplode(slice(steps, taken + 1, size(steps))) AS (skipped, step)")
-            .withColumns({"shared": F.expr("shared || ' ' || step.word"), "taken": F.expr("taken + skipped + 1")})
-            .select("search", "shared", "taken", "to_beat", "step.headroom")
-        )
-        postings = checkpoint(_longer_postings(postings, probes, k))
         heads = checkpoint(_heads(postings, k, short_list))
         probes = checkpoint(
             lookup(probes, heads.drop("head"), "shared", "inner")
             .withColumn("to_beat", F.expr("max(greatest(to_beat, kth_best)) OVER (PARTITION BY search)"))
             .where(f"best + headroom >= to_beat - {_ROUNDING_SLACK}D")
         )
-        paired = lookup(probes.select("search", "shared"), heads.select("shared", "head"), "shared", "inner")
-        found.append(paired.selectExpr("search", "inline(head)").drop("place"))
+        found.append(
+            lookup(probes, heads.select("shared", "head"), "shared", "inner")
+            .selectExpr("search", "to_beat", "if(is_long, 0D, headroom) AS unread", "inline(head)")
+            .where(f"partial + unread >= to_beat - {_ROUNDING_SLACK}D")
+            .selectExpr("search", "number", "partial", "unread > 0 AS is_open")
+        )
         probes = probes.where("is_long AND headroom > 0")
         if probes.isEmpty():
             return union_all(found)
-        probes = lookup(probes, searches, "search", "inner")
+        postings = _longer_postings(_probed(postings, probes))
+        probes = _longer_probes(lookup(probes, searches, "search", "inner"))
+        postings = _probed(postings, probes)
+
+
+def _score(candidates: DataFrame, searches: DataFrame, indexed: DataFrame) -> DataFrame:
+    """Each search's candidates, once each. The ``score`` may be too low, but never for one of its ``k`` best."""
+    score = "aggregate(terms, 0D, (total, term) -> total + if(array_contains(words, term.word), term.impact, 0))"
+    asked = lookup(candidates.where("is_open"), searches.selectExpr("search", "steps.word AS words"), "search", "inner")
+    finished = lookup(asked, indexed, "number", "inner").selectExpr("search", "number", f"{score} AS partial")
+    scores = finished.union(candidates.where("NOT is_open").select(*finished.columns))
+    return scores.repartition("search").groupBy("search", "number").agg(F.expr("max(partial) AS score"))
 
 
 def _index(documents: DataFrame, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -111,7 +138,7 @@ def _index(documents: DataFrame, asked: DataFrame) -> tuple[DataFrame, DataFrame
     occurrences = (
         documents.selectExpr("*", "explode(array_distinct(words)) AS word")
         .selectExpr("*", "size(words) - size(array_remove(words, word)) AS repeats")
-        .selectExpr("doc", "word", f"{K1 + 1}D * repeats / (repeats + {damping}) AS weight")
+        .selectExpr("number", "word", f"{K1 + 1}D * repeats / (repeats + {damping}) AS weight")
     )
     vocabulary = broadcast_if_small(
         occurrences.groupBy("word")
@@ -120,7 +147,8 @@ def _index(documents: DataFrame, asked: DataFrame) -> tuple[DataFrame, DataFrame
         .selectExpr("*", f"ln(1 + ({total}L - holders + 0.5D) / (holders + 0.5D)) AS rarity")
     )
     terms = "sort_array(collect_list(struct(holders, word, rarity * weight AS impact))) AS terms"
-    return lookup(occurrences, vocabulary, "word", "inner").groupBy("doc").agg(F.expr(terms)), vocabulary
+    indexed = lookup(occurrences, vocabulary, "word", "inner").groupBy("number").agg(F.expr(terms))
+    return store(indexed.withColumn("terms", F.transform("terms", lambda term: term.dropFields("holders")))), vocabulary
 
 
 def _order_words(asked: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -134,32 +162,48 @@ def _order_words(asked: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def _longer_postings(postings: DataFrame, probes: DataFrame, k: int) -> DataFrame:
-    """The documents under each probed set that has one word more.
+def _longer_probes(probes: DataFrame) -> DataFrame:
+    """Each search's sets with one more of its words."""
+    return checkpoint(
+        probes.selectExpr("*", "posexplode(slice(steps, taken + 1, size(steps))) AS (skipped, step)")
+        .withColumns({"shared": F.expr("shared || ' ' || step.word"), "taken": F.expr("taken + skipped + 1")})
+        .select("search", "shared", "taken", "to_beat", "step.headroom")
+    )
 
-    Of those that have scored alike so far and have the same words left, no query can want more than the first ``k``.
-    """
-    longer = postings.selectExpr("*", "posexplode(rest) AS (skipped, term)").selectExpr(
-        "doc",
+
+def _longer_postings(postings: DataFrame) -> DataFrame:
+    """Each document's sets with one more of its words."""
+    longer = postings.selectExpr("*", "posexplode(terms) AS (position, term)").where("position >= taken")
+    return longer.selectExpr(
+        "number",
         "terms",
-        "slice(rest, skipped + 2, size(rest)) AS rest",
         "shared || ' ' || term.word AS shared",
+        "position + 1 AS taken",
         "partial + term.impact AS partial",
     )
-    probed = lookup(longer, broadcast_if_small(probes.select("shared").distinct()), "shared", "semi")
-    return top_k(probed, ["shared", "partial", "rest"], ["doc"], k, "place").drop("place")
+
+
+def _probed(postings: DataFrame, probes: DataFrame) -> DataFrame:
+    """The postings of the probed sets, found without a shuffle. A few other lists pass too, and meet no probe."""
+    return sieve(postings, probes, ["shared"])[0]
 
 
 def _heads(postings: DataFrame, k: int, short_list: int) -> DataFrame:
-    """Each list's ``head``, which is all of a short one, and its ``best`` and ``kth_best`` partial scores."""
-    leading = top_k(postings, ["shared"], [F.round("partial", SCORE_PLACES).desc(), "doc"], short_list + 1, "place")
+    """Each list's ``head``, which is all of a short one, and its ``best`` and ``kth_best`` partial scores.
+
+    Of the documents that have scored alike so far and have the same words left, which are compared by a 64-bit hash,
+    no query can want more than the first ``k``.
+    """
+    entries = postings.selectExpr("shared", "partial", "number", "xxhash64(slice(terms, taken + 1, size(terms))) rest")
+    entries = top_k(entries, ["shared", "partial", "rest"], ["number"], k, "place").drop("place")
+    leading = top_k(entries, ["shared"], [F.round("partial", SCORE_PLACES).desc(), "number"], short_list + 1, "place")
     return (
         leading.groupBy("shared")
         .agg(
             F.expr(f"count(*) > {short_list:d} AS is_long"),
             F.expr("max(partial) AS best"),
             F.expr(f"max(if(place = {k:d}, partial, NULL)) AS kth_best"),
-            F.expr("collect_list(struct(place, doc, terms)) AS head"),
+            F.expr("collect_list(struct(place, number, partial)) AS head"),
         )
         .withColumn("head", F.expr(f"filter(head, entry -> entry.place <= {k:d} OR NOT is_long)"))
     )

@@ -111,6 +111,28 @@ def test_completions_equal_brute_force_over_every_start_of_every_word(spark):
         assert complete(spark, queries, documents, 3, short_list=3) == expected
 
 
+def test_a_document_is_not_stored_once_for_each_list_that_it_is_in(spark, monkeypatch):
+    sizes = []
+
+    def counting(keep):
+        def count_and_keep(table):
+            kept = keep(table)
+            sizes.append(kept.count())
+            return kept
+
+        return count_and_keep
+
+    for name in ("checkpoint", "store"):
+        monkeypatch.setattr(word_search, name, counting(getattr(word_search, name)))
+    names = ["".join(letters) for letters in product("AB", repeat=5)]
+    documents = [[str(number), name, "STREET"] for number, name in product(range(100, 164), names)]
+    queries = [([number], name[:size]) for number, name, _ in documents[::33] for size in range(1, 6)]
+    starts = [[*words, *(f"{words[1][:size]}*" for size in range(1, 6))] for words in documents]
+    expected = brute_force([[*words, f"{stem}*"] for words, stem in queries], starts, 5, lambda _: 3)
+    assert complete(spark, queries, documents, 5) == expected
+    assert max(sizes) <= len(documents)
+
+
 def test_no_queries_or_no_documents(spark):
     assert complete(spark, [], [["a"]], 5) == complete(spark, [(["a"], "a")], [None], 5) == []
     assert search(spark, [], [["a"]], 5) == search(spark, [["a"]], [], 5) == []
