@@ -48,7 +48,14 @@ def nearest_sites(
     probe = [*by, *_PLACE]
     points = checkpoint(_distinct_points(probes, sites, k, by))
     slices = tasks_for(points, points_per_slice)
-    sliced = points.repartitionByRange(slices, *by, "curve", *_PLACE).withColumn("slice", F.spark_partition_id())
+    # A place in space is wider than its two angles and does not compress, so it is worked out anew after the shuffle.
+    in_space = geo.cartesian(*_PLACE)
+    sliced = (
+        points.select("*", *in_space)
+        .selectExpr(*points.columns, f"{_curve_position('0')} AS curve")
+        .repartitionByRange(slices, *by, "curve", *_PLACE)
+        .select("*", *in_space, F.spark_partition_id().alias("slice"))
+    )
     found = sliced.selectExpr("*", "array(struct(0L AS distance_m, site)) AS nearest")
 
     # The slices' borders come from a sample, so the result is stored: each step that reads it must see the same ones.
@@ -78,8 +85,7 @@ def _distinct_points(probes: DataFrame, sites: DataFrame, k: int, by: Sequence[s
     return (
         top_k(points.dropna(subset=_PLACE), [*by, *_PLACE, "is_site"], ["site"], k, "copy")
         .where("is_site OR copy = 1")
-        .select(*points.columns, *geo.cartesian(*_PLACE))
-        .selectExpr("*", f"{_curve_position('0')} AS curve")
+        .drop("copy")
     )
 
 

@@ -14,7 +14,7 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millage.operators.joins import lookup, union_all
+from millage.operators.joins import lookup, sieve, union_all
 from millage.sources.scratch import checkpoint
 
 MAX_EDITS = 2
@@ -49,6 +49,8 @@ def close_spellings(typed: DataFrame, known: DataFrame) -> DataFrame:
     candidates = []
     while True:
         typed, known = _refile(typed, _LAYOUTS), _refile(known, _UNEDITED_LAYOUTS)
+        # Few of a known text's buckets are looked into, and the others need not be shuffled.
+        known, _ = sieve(known, typed, ["bucket"])
         crowded = checkpoint(_crowded_buckets(typed, known))
         if crowded.isEmpty():
             candidates.append(_bucket_pairs(typed, known))

@@ -9,6 +9,7 @@ Every lot is known by its full address and by its street alone, and a query is r
 
 Each concession lowers the ``confidence``; among equally confident lots the nearest to the map's centre comes first.
 A reading names a list of lots, and only the few that lead a list are ever paired with a query.
+A lot is in many lists, so it stands there as a number, and gets its key and address back once it is chosen.
 """
 
 from __future__ import annotations
@@ -19,12 +20,12 @@ from pyspark.sql import functions as F
 from millage.functions import addresses, computed_once
 from millage.functions.text import MIN_QUERY_LENGTH, tidy
 from millage.operators.asof import bracket
-from millage.operators.joins import broadcast_if_small, lookup, union_all
-from millage.operators.ordered import top_k
+from millage.operators.joins import broadcast_if_small, lookup, sieve, union_all
+from millage.operators.ordered import store_numbered, top_k
 from millage.operators.prefixes import prefix_join
 from millage.operators.spelling import close_spellings
 from millage.plans.search.addresses import MATCHES_PER_QUERY, MIN_FUZZY_LENGTH, leading_matches, tidy_lots, tidy_queries
-from millage.sources.scratch import checkpoint
+from millage.sources.scratch import checkpoint, store
 from millage.sources.tables import read_tables
 
 # Percentage points of confidence that each concession costs. Any reading as written beats every lenient one.
@@ -45,6 +46,12 @@ _WAY = [*_LIST, "borough"]
 _ASKER = ["query_id", "latitude", "longitude"]
 _SITE = ["lot_borough", "latitude", "longitude", "site"]
 
+# A query is read as an address or as a street, whichever has the match that comes first here.
+_PRECEDENCE = f"""CASE
+    WHEN NOT by_street THEN if(slip < {PER_EDIT}, 1, 3)
+    ELSE if(slip = {RESPELT} AND house_number IS NOT NULL, 2, 4)
+END"""
+
 
 def geocode(queries: DataFrame, lots: DataFrame, boroughs: DataFrame, k: int = MATCHES_PER_QUERY) -> DataFrame:
     """Each query's ``k`` most likely lots, with a ``match_type`` and a ``confidence`` from 0 to 1.
@@ -53,11 +60,11 @@ def geocode(queries: DataFrame, lots: DataFrame, boroughs: DataFrame, k: int = M
     are ranked by ``distance_m``, unknown last, and then by key.
     """
     typed = tidy_queries(queries).where(f"length(query_text) >= {MIN_QUERY_LENGTH}")
-    sites = checkpoint(_sites(lots))
+    sites = store_numbered(_sites(lots), "lot", "site").select("*", "lot.*")
     named_lots, written_lists = _lot_names(sites), _written_lists(sites)
     forms = checkpoint(_query_forms(typed, boroughs))
-    name_matches = checkpoint(_match_names(forms, named_lots))
-    lenient = checkpoint(_lenient_searches(forms, name_matches))
+    form_lists, list_names = _match_names(forms, named_lots)
+    lenient = checkpoint(_lenient_searches(forms, form_lists))
     literal = union_all([_written_forms(typed, boroughs), _neighbours(lenient, sites)])
     literal = lookup(literal, written_lists.select(*_LIST).distinct(), "list_name", "inner").withColumn(
         "match_type", F.expr("coalesce(match_type, if(slip = 0, 'exact', 'street'))")
@@ -65,10 +72,11 @@ def geocode(queries: DataFrame, lots: DataFrame, boroughs: DataFrame, k: int = M
     searches = checkpoint(union_all([literal, lenient]).select(*_ASKER, *_WAY, "doubt", "match_type"))
 
     # Only now do names turn into lots, and only for the lists and boroughs that are still searched.
-    ways = searches.select(*_WAY).distinct()
-    wanted = lookup(name_matches.drop("form").distinct(), ways, _LIST, "inner")
-    listed = union_all([lookup(named_lots, wanted, "name", "inner"), lookup(written_lists, ways, _LIST, "inner")])
-    matches = checkpoint(
+    ways = checkpoint(searches.select(*_WAY).distinct())
+    wanted = lookup(sieve(list_names, ways, _LIST)[0], ways, _LIST, "inner")
+    written = lookup(sieve(written_lists, ways, _LIST)[0], ways, _LIST, "inner")
+    listed = union_all([lookup(named_lots, wanted, "name", "inner"), written])
+    matches = store(
         listed.where("borough IS NULL OR borough = lot_borough").select(*_WAY, "latitude", "longitude", "site")
     )
     candidates = (
@@ -77,8 +85,8 @@ def geocode(queries: DataFrame, lots: DataFrame, boroughs: DataFrame, k: int = M
         .agg(F.expr("min(struct(doubt + slip AS cost, match_type)) AS best"), F.expr("min(distance_m) AS distance_m"))
     )
     ranked = top_k(candidates, ["query_id"], ["best.cost", F.asc_nulls_last("distance_m"), "site"], k, "match_rank")
-    return ranked.selectExpr(
-        "query_id", "match_rank", "site.*", "distance_m", "best.match_type", "(100 - best.cost) / 100 AS confidence"
+    return lookup(ranked, sites.select("site", "lot").distinct(), "site", "inner").selectExpr(
+        "query_id", "match_rank", "lot.*", "distance_m", "best.match_type", "(100 - best.cost) / 100 AS confidence"
     )
 
 
@@ -101,8 +109,8 @@ def _sites(lots: DataFrame) -> DataFrame:
     return (
         tidy_lots(lots.where("address IS NOT NULL"), "borough", "latitude", "longitude")
         .withColumn("line", addresses.spelt_out(addresses.plain_address("address")))
-        .withColumns({"lot_borough": F.upper("borough"), "site": F.struct("bbl", "address", "latitude", "longitude")})
-        .select("line", *_SITE)
+        .withColumns({"lot_borough": F.upper("borough"), "lot": F.struct("bbl", "address", "latitude", "longitude")})
+        .select("line", "lot_borough", "lot")
     )
 
 
@@ -113,8 +121,8 @@ def _lot_names(sites: DataFrame) -> DataFrame:
 
 def _written_lists(sites: DataFrame) -> DataFrame:
     """Each lot in the list of its address as written, and in that of its street."""
-    listed = sites.select(_either("site.address", addresses.without_number("site.address")).alias("list_name"), *_SITE)
-    return listed.withColumn("slip", F.expr(f"if(list_name = site.address, 0, {NO_HOUSE_NUMBER})"))
+    listed = sites.withColumn("list_name", _either("address", addresses.without_number("address")))
+    return listed.selectExpr("list_name", f"if(list_name = address, 0, {NO_HOUSE_NUMBER}) AS slip", *_SITE)
 
 
 def _written_forms(typed: DataFrame, boroughs: DataFrame) -> DataFrame:
@@ -142,7 +150,7 @@ def _neighbours(lenient: DataFrame, sites: DataFrame) -> DataFrame:
     numbered = sites.withColumn("parts", computed_once(addresses.numbered_address("line"))).where("parts IS NOT NULL")
     lost = lenient.where(f"house_number IS NOT NULL AND slip NOT IN ({UNFINISHED_NAME}, {UNFINISHED_WORD})")
     lost = lost.withColumnRenamed("list_name", "street").withColumn("side", side)
-    houses = numbered.select("parts.*", "lot_borough", "site.address").withColumn("side", side)
+    houses = numbered.select("parts.*", "lot_borough", "address").withColumn("side", side)
     houses = checkpoint(lookup(houses, lost.select("street").distinct(), "street", "semi"))
     lost = lookup(lost, houses.select(*row_of_houses).distinct(), ["street", "side"], "inner")
     lost = lost.where("borough IS NULL OR borough = lot_borough")
@@ -212,14 +220,14 @@ def _query_forms(typed: DataFrame, boroughs: DataFrame) -> DataFrame:
     )
 
 
-def _match_names(forms: DataFrame, named_lots: DataFrame) -> DataFrame:
-    """One row per distinct form and name that it matches, with what the match costs as ``slip``.
+def _match_names(forms: DataFrame, named_lots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lists that each distinct ``form`` matches, with what that costs as ``slip``, and each ``name`` in a list.
 
-    The lots that a form matches make up one list, which is named after the form. But a name with
-    many lots may be misspelt in countless ways, so all its misspellings share one list.
+    The lots that a form matches make up one list, which is named after the form. But forms that start the same names
+    share one list, and so do all misspellings of a name with many lots, which are countless.
     """
-    names = named_lots.groupBy("name").agg(F.expr(f"count(*) > {_FEW_LOTS} AS is_common"))
-    started = checkpoint(prefix_join(forms, "form", names.select("name"), "name", MIN_QUERY_LENGTH)).selectExpr(
+    names = store(named_lots.groupBy("name").agg(F.expr(f"count(*) > {_FEW_LOTS} AS is_common")))
+    started = store(prefix_join(forms, "form", names.select("name"), "name", MIN_QUERY_LENGTH)).selectExpr(
         "*",
         "form AS list_name",
         f"""CASE
@@ -228,27 +236,38 @@ def _match_names(forms: DataFrame, named_lots: DataFrame) -> DataFrame:
             ELSE {UNFINISHED_WORD}
         END AS slip""",
     )
-    long_forms = forms.select("form").where(f"length(form) >= {MIN_FUZZY_LENGTH}").distinct()
-    unmatched = long_forms.join(started.select("form").distinct(), "form", "anti")
+    # If two forms start one name, the shorter starts all that the longer does, so equal counts mean equal lists.
+    started_lists = checkpoint(
+        started.groupBy("form", "slip")
+        .agg(F.expr("min(name) AS first_name"), F.expr("count(*) AS names"))
+        .selectExpr("form", "min(form) OVER (PARTITION BY slip, first_name, names) AS list_name", "slip")
+    )
+    # No correction can help a form whose query is already sure to be read the other way.
+    unmatched = (
+        lookup(forms, started_lists, "form")
+        .selectExpr("form", "slip", "by_street", f"min({_PRECEDENCE}) OVER (PARTITION BY query_id) AS precedence")
+        .where(f"slip IS NULL AND length(form) >= {MIN_FUZZY_LENGTH} AND precedence <> if(by_street, 1, 2)")
+        .select("form")
+        .distinct()
+    )
     # Edits are counted against whole names, so the rest of a half-typed "AVEN" is filled in first.
     mistyped = checkpoint(unmatched.withColumn("typed", addresses.with_finished_type("form")))
     close = close_spellings(mistyped.select("typed"), names.select("name")).withColumnRenamed("known", "name")
     spellings = mistyped.join(close, "typed")
-    corrected = lookup(spellings, names, "name").selectExpr(
+    corrected = store(lookup(spellings, names, "name").drop("typed")).selectExpr(
         "form", "name", "if(is_common, name, form) AS list_name", f"edits * {PER_EDIT} AS slip"
     )
-    return started.unionByName(corrected)
+    return (
+        started_lists.unionByName(corrected.drop("name").distinct()),
+        started.drop("form").unionByName(corrected.drop("form").distinct()),
+    )
 
 
-def _lenient_searches(forms: DataFrame, name_matches: DataFrame) -> DataFrame:
+def _lenient_searches(forms: DataFrame, form_lists: DataFrame) -> DataFrame:
     """One row for each way in which a query's form matches; its street counts only if its address does not.
 
     But an unknown number on a well-spelt street is not taken for a typing error: 80 is nearer to 92 than to 800.
     """
-    precedence = f"""CASE
-        WHEN NOT by_street THEN if(slip < {PER_EDIT}, 1, 3)
-        ELSE if(slip = {RESPELT} AND house_number IS NOT NULL, 2, 4)
-    END"""
     match_type = f"""CASE
         WHEN by_street THEN 'street'
         WHEN slip = {RESPELT} THEN 'exact'
@@ -256,8 +275,8 @@ def _lenient_searches(forms: DataFrame, name_matches: DataFrame) -> DataFrame:
         ELSE 'corrected'
     END"""
     return (
-        lookup(forms, name_matches.drop("name").distinct(), "form", "inner")
-        .selectExpr("*", f"min_by(by_street, {precedence}) OVER (PARTITION BY query_id) AS needs_street")
+        lookup(forms, form_lists, "form", "inner")
+        .selectExpr("*", f"min_by(by_street, {_PRECEDENCE}) OVER (PARTITION BY query_id) AS needs_street")
         .where("by_street = needs_street")
         .selectExpr(*_ASKER, *_WAY, "doubt", "house_number", f"{match_type} AS match_type")
     )

@@ -6,6 +6,7 @@ from random import Random
 import pytest
 
 from millage.plain_sql import plain_sql
+from millage.plans.search import geocoding
 from millage.plans.search.geocoding import address_free_text_geocode, geocode
 from millage.sources.tables import read_tables
 from tests.awkward_city import BOROUGHS
@@ -171,3 +172,32 @@ def test_the_sample_queries_find_the_lots_that_they_mean(spark, sample_dirs):
 @pytest.mark.parametrize("queries", [[], [{"query_id": 1, "text": "1 elm street"}]])
 def test_a_city_without_lots(spark, tmp_path, queries):
     assert_resolved_as_meant(spark, write_tables(tmp_path, lots=[], address_queries=queries, boroughs=[]))
+
+
+def test_starts_of_one_street_share_a_list_and_a_missing_number_is_not_corrected(spark, monkeypatch):
+    calls = {}
+
+    def recording(name, function):
+        def record_and_call(*arguments):
+            calls[name] = arguments
+            return function(*arguments)
+
+        return record_and_call
+
+    for name in ("leading_matches", "close_spellings"):
+        monkeypatch.setattr(geocoding, name, recording(name, getattr(geocoding, name)))
+    lots = [
+        {"bbl": str(number), "address": f"{number} QUILLWORT ROAD", "latitude": 40 + number / 1000, "longitude": -74.0}
+        for number in range(10, 50)
+    ]
+    texts = [*("quillwort"[:size] for size in range(3, 9)), "52 quillwort road"]
+    queries = [{"query_id": n, "text": text, "focus_lat": 40.03, "focus_lon": -74.0} for n, text in enumerate(texts)]
+    tables = {"address_queries": queries, "lots": lots, "boroughs": []}
+    found = geocode(*(source_frame(spark, name, records) for name, records in tables.items()), 1)
+    expected = [*((query_id, "30", "street") for query_id in range(6)), (6, "48", "neighbour")]
+    assert rows(found.select("query_id", "bbl", "match_type")) == expected
+
+    # One list for the six starts, one for the whole street, and the neighbour.
+    matches = calls["leading_matches"][1]
+    assert matches.count() == 2 * len(lots) + 1 and dict(matches.dtypes)["site"] == "bigint"
+    assert calls["close_spellings"][0].isEmpty()
