@@ -59,7 +59,7 @@ def nearest_sites(
     found = sliced.selectExpr("*", "array(struct(0L AS distance_m, site)) AS nearest")
 
     # The slices' borders come from a sample, so the result is stored: each step that reads it must see the same ones.
-    marked = found.withColumn("at_border", F.lit(True)).schema.toNullable()
+    marked = found.selectExpr(*sliced.columns, "true AS at_border", "nearest").schema.toNullable()
     searched = checkpoint(sliced.mapInArrow(home_search(k, by, within_m), marked))
     settled, unsettled = searched.where("NOT at_border"), searched.where("at_border AND NOT is_site")
     sites = searched.where("is_site").select(*sliced.columns)

@@ -4,6 +4,7 @@ The slice's sites are sorted along the curve, so every run of consecutive sites
 boxes around runs of 1, 4, 16, ... sites form a tree. All probes descend it together, as arrays.
 Candidates are compared by a single *key*: the distance in the high bits, and below it the site's
 rank among ties. Bounds on keys thus prune even a crowd in which all distances round to the same.
+The answers outweigh the slice several times over, so they are handed on run by run.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ _RANKS = 2**32
 
 # Probes descend in batches that keep the working arrays within the processor's cache.
 _PROBES_AT_ONCE = 1024
+_POINTS_PER_RUN = 4096
 
 
 class _Level(NamedTuple):
@@ -60,14 +62,14 @@ def home_search(
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = [batch for batch in batches if len(batch)]
-        if not batches:
+        points = _gather(batches)
+        if points is None:
             return
-        points = _along_curve(pa.Table.from_batches(batches), by)
+        points = _along_curve(points, by)
         groups = _group_numbers(points, by)
-        at_border = (groups == groups[0]) | (groups == groups[-1])
-        searched = _with_nearest(points, groups, k, within_m).append_column("at_border", [at_border])
-        yield from searched.filter(at_border | ~points["is_site"].to_numpy()).to_batches()
+        points = points.append_column("at_border", [(groups == groups[0]) | (groups == groups[-1])])
+        for run in _with_nearest(points, groups, k, within_m):
+            yield from run.filter(pc.or_(run["at_border"], pc.invert(run["is_site"]))).to_batches()
 
     return search
 
@@ -77,18 +79,27 @@ def visit_search(k: int, by: Sequence[str], within_m: int) -> Callable[[pa.Table
 
     def search(points: pa.Table) -> pa.Table:
         points = _along_curve(points, by)
-        return _with_nearest(points, _group_numbers(points, by), k, within_m).filter(pc.invert(points["is_site"]))
+        runs = _with_nearest(points, _group_numbers(points, by), k, within_m)
+        return pa.concat_tables(run.filter(pc.invert(run["is_site"])) for run in runs)
 
     return search
 
 
+def _gather(batches: Iterator[pa.RecordBatch]) -> pa.Table | None:
+    """The rows in one piece, if there are any. Reordering several pieces would hold the rows three times."""
+    filled = [batch for batch in batches if len(batch)]
+    return pa.Table.from_batches(filled).combine_chunks() if filled else None
+
+
 def _along_curve(points: pa.Table, by: Sequence[str]) -> pa.Table:
     order = points.select([*by, "curve"]).append_column("fine", [_position_within_cell(points)])
     return points.take(_ascending(order))
 
 
-def _with_nearest(points: pa.Table, groups: np.ndarray, k: int, within_m: int) -> pa.Table:
-    """Add to each probe the ``nearest`` sites of its group, and to each site an empty list."""
+def _with_nearest(points: pa.Table, groups: np.ndarray, k: int, within_m: int) -> Iterator[pa.Table]:
+    """The points in runs, each probe with the ``nearest`` sites of its group and each site with an empty list."""
+    # Arrow keeps the memory that sorting has freed, where numpy cannot use it.
+    pa.default_memory_pool().release_unused()
     is_site = points["is_site"].to_numpy()
     places = np.column_stack([points[axis].to_numpy() for axis in "xyz"])
 
@@ -96,16 +107,20 @@ def _with_nearest(points: pa.Table, groups: np.ndarray, k: int, within_m: int) -
     by_rank = _ascending(pa.table({"site": sites}).flatten())
     levels = _box_levels(places[is_site], np.argsort(by_rank), k)
 
-    start, stop = (np.searchsorted(groups[is_site], groups[~is_site], side) for side in ("left", "right"))
-    probes = _Probes(places[~is_site], start, stop, np.cumsum(is_site)[~is_site])
-    batches = zip(*(np.array_split(part, len(start) // _PROBES_AT_ONCE + 1) for part in probes), strict=True)
-    counts, keys = zip(*(_descend(levels, _Probes(*batch), k, within_m) for batch in batches), strict=True)
-
-    distances, ranks = np.divmod(np.concatenate(keys), _RANKS)
-    entries = pa.StructArray.from_arrays([distances, sites.take(by_rank[ranks])], ["distance_m", "site"])
-    sizes = np.zeros(len(points), dtype=np.int64)
-    sizes[~is_site] = np.concatenate(counts)
-    return points.append_column("nearest", pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)), entries))
+    site_groups, spots = groups[is_site], np.cumsum(is_site)
+    for first in range(0, len(points), _POINTS_PER_RUN):
+        run = points.slice(first, _POINTS_PER_RUN)
+        asking = first + np.flatnonzero(~is_site[first : first + len(run)])
+        start, stop = (np.searchsorted(site_groups, groups[asking], side) for side in ("left", "right"))
+        probes = _Probes(places[asking], start, stop, spots[asking])
+        batches = zip(*(np.array_split(part, len(start) // _PROBES_AT_ONCE + 1) for part in probes), strict=True)
+        counts, keys = zip(*(_descend(levels, _Probes(*batch), k, within_m) for batch in batches), strict=True)
+
+        distances, ranks = np.divmod(np.concatenate(keys), _RANKS)
+        entries = pa.StructArray.from_arrays([distances, sites.take(by_rank[ranks])], ["distance_m", "site"])
+        sizes = np.zeros(len(run), dtype=np.int64)
+        sizes[asking - first] = np.concatenate(counts)
+        yield run.append_column("nearest", pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)), entries))
 
 
 def _position_within_cell(points: pa.Table) -> np.ndarray:
