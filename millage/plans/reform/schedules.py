@@ -28,18 +28,19 @@ def compare_schedules(bills: DataFrame, schedules: DataFrame, config: RunConfig
     """Per schedule and class, the tax now and as proposed, and how many would pay more or less.
 
     Tax is linear in the rates, so the sources are joined and rolled up only once: a new bill is the
-    unrounded current one plus the property's base in each class times that class's change.
+    unrounded current one plus the property's base in each class times that class's change. A property
+    meets each schedule once, under its first taxed class, so a task holds nothing but the totals.
     """
-    bases = ", ".join(f"{number:d}L, {column}" for number, column in class_base_columns(config).items())
-    parts = (
-        bills.where("TaxBill IS NOT NULL")
-        .selectExpr("property_key", "TaxClass", "TaxBill", "net_tax", f"explode(map({bases})) AS (tax_class, base)")
-        .where("base IS NOT NULL")
-    )
+    bases = class_base_columns(config)
+    of_schedule = "sum(if(tax_class = {0:d}, change, NULL)) OVER (PARTITION BY schedule_name) AS change_{0:d}"
+    changes = rate_changes(schedules, config).selectExpr("schedule_name", "tax_class", *map(of_schedule.format, bases))
+    first_taxed = F.coalesce(*(F.expr(f"if({base} IS NULL, NULL, {number:d}L)") for number, base in bases.items()))
+    added = " + ".join(f"coalesce({base} * change_{number:d}, 0)" for number, base in bases.items())
     return (
-        parts.join(broadcast_if_small(rate_changes(schedules, config)), "tax_class")
-        .groupBy("property_key", "schedule_name", "TaxClass", "TaxBill")
-        .agg(F.expr("CAST(round(max(net_tax) + sum(base * change), 2) AS decimal(18,2)) AS new_bill"))
+        bills.where("TaxBill IS NOT NULL")
+        .withColumn("tax_class", first_taxed)
+        .join(broadcast_if_small(changes.distinct()), "tax_class")
+        .withColumn("new_bill", F.expr(f"CAST(round(net_tax + ({added}), 2) AS decimal(18,2))"))
         .groupBy("schedule_name", "TaxClass")
         .agg(
             F.expr("count(*) AS properties"),
